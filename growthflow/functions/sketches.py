@@ -1,4 +1,4 @@
-"""Mergeable summaries of sets of logins."""
+"""Mergeable summaries of sets of logins and of small numbers."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,3 +20,12 @@ def login_sketch(precision: int = LIVE_PRECISION) -> Column:
 def estimated_logins() -> Column:
     """Aggregate to the estimated number of distinct non-null logins that live windows store."""
     return F.hll_sketch_estimate(login_sketch())
+
+
+def bit_set(number: Column) -> Column:
+    """Aggregate numbers from 0 to 63 into the bits of one long; others wrap around.
+
+    Counting those bits is a distinct count that needs no shuffle of its own.
+    """
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), number)
+    return F.zeroifnull(F.bit_or(bit))

@@ -5,6 +5,8 @@ Several built-in functions (``date_trunc``, ``date_format``, ``timestamp_diff``
 daylight saving skips. The expressions here use interval arithmetic instead.
 """
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -65,14 +67,27 @@ def floor_time(time: Column, seconds: int) -> Column:
     return slot_start(slot_of(time, seconds), seconds)
 
 
+def month_start(time: str | Column) -> Column:
+    """The first day of a wall time's month."""
+    return F.trunc(F.to_date(time), "month")
+
+
+def clock_angle(time: Column) -> Column:
+    """The hour of the day as an angle, so that 23:00 and 00:00 are neighbours."""
+    return F.hour(time) * (math.tau / 24)
+
+
 def parse_event_time(text: Column) -> Column:
     """ISO-8601 text as UTC wall time; null if it is no such text or an impossible time."""
     offset = F.right(text, F.lit(6))
     has_offset = offset.startswith("+") | offset.startswith("-")
     local = F.left(text, F.length(text) - 6).try_cast("timestamp_ntz")
-    shifted = local - offset.try_cast("interval hour to minute")
-    in_utc = F.btrim(text, F.lit("Z")).try_cast("timestamp_ntz")
-    return F.when(text.rlike(_EVENT_TIME), F.when(has_offset, shifted).otherwise(in_utc))
+    time = (
+        F.when(text.endswith("Z"), F.substring_index(text, "Z", 1).try_cast("timestamp_ntz"))
+        .when(has_offset, local - offset.try_cast("interval hour to minute"))
+        .otherwise(text.try_cast("timestamp_ntz"))
+    )
+    return F.when(text.rlike(_EVENT_TIME), time)
 
 
 def parse_date(text: Column) -> Column:

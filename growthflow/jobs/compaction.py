@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from growthflow.files import Folder
+from growthflow.functions.times import month_start
 from growthflow.reporting import Reporter, log_report
 from growthflow.schemas import EVENTS
 
@@ -20,7 +21,7 @@ def compact_events(events: DataFrame, target: str, report: Reporter = log_report
     """
     spark = events.sparkSession
     parent, _, name = target.rstrip("/").rpartition("/")
-    month = F.trunc(F.to_date("event_created_at"), "month").alias("activity_month")
+    month = month_start("event_created_at").alias("activity_month")
     # Ranges that end in the event id split even one login's month over as many tasks as it needs.
     order = ("activity_month", "actor_login", "event_created_at", "event_id")
     folder = Folder(spark, parent or ".")
@@ -35,25 +36,17 @@ def compact_events(events: DataFrame, target: str, report: Reporter = log_report
 
 def month_layout(compacted: DataFrame) -> DataFrame:
     """What each month of a compacted table holds, and in how many files."""
-    return (
-        compacted.select("*", F.col("_metadata.file_name").alias("file"))
-        .groupBy("activity_month", "file", "actor_login")
-        .agg(
-            F.count("*").alias("events"),
-            F.min("event_created_at").alias("first_event_at"),
-            F.max("event_created_at").alias("last_event_at"),
-            F.max("ingested_at").alias("last_ingested_at"),
-        )
-        .groupBy("activity_month")
-        .agg(
-            F.sum("events").alias("events"),
-            F.count_distinct("actor_login").alias("logins"),
-            F.min("first_event_at").alias("first_event_at"),
-            F.max("last_event_at").alias("last_event_at"),
-            F.max("last_ingested_at").alias("last_ingested_at"),
-            F.count_distinct("file").alias("files"),
-        )
+    logins = compacted.groupBy("activity_month").agg(F.count_distinct("actor_login").alias("logins"))
+    extents = {
+        "first_event_at": F.min("event_created_at"),
+        "last_event_at": F.max("event_created_at"),
+        "last_ingested_at": F.max("ingested_at"),
+        "files": F.count_distinct("_metadata.file_name"),
+    }
+    months = compacted.groupBy("activity_month").agg(
+        F.count("*").alias("events"), *[value.alias(name) for name, value in extents.items()]
     )
+    return months.join(logins, "activity_month").select("activity_month", "events", "logins", *extents)
 
 
 def _read_compacted(events: DataFrame, path: str) -> DataFrame:

@@ -12,7 +12,7 @@ from growthflow.scratch import materialize
 from growthflow.sinks.warehouse import Warehouse
 from growthflow.sources.folder import read_table, stream_table
 from growthflow.streaming.processor import run_processor
-from growthflow.streaming.publisher import PUBLISHED, start_publisher
+from growthflow.streaming.publisher import published_messages, start_publisher
 from growthflow.streaming.runtime import StreamContext, await_all
 
 
@@ -29,8 +29,8 @@ def refresh_all(
     (log_end,) = read_table(spark, data_dir, MESSAGES).agg(F.max("msg_offset")).first()
     await_all(start_publisher(stream_table(spark, data_dir, POLLS), context, log_end or 0))
 
-    published = warehouse.parquet_table(PUBLISHED).stream().select(*MESSAGES.columns)
-    run_processor(stream_table(spark, data_dir, MESSAGES).union(published), context)
+    waiting = stream_table(spark, data_dir, MESSAGES)
+    run_processor(waiting.union(published_messages(warehouse)), context)
     backfill(read_table(spark, data_dir, HISTORY), warehouse, report=report)
 
     define_views(spark, warehouse.table(EVENTS).sql_relation())

@@ -1,12 +1,14 @@
 """Learning from marked bots how automation behaves, to find the accounts that lack the mark."""
 
-import math
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from growthflow.functions.events import CONTRIBUTION_TYPES, ONLOOKER_TYPES, is_bot, is_placeholder
+from growthflow.functions.sketches import bit_set
+from growthflow.functions.times import clock_angle
 from growthflow.models import logistic
 from growthflow.reporting import Reporter, log_report
 from growthflow.scratch import materialize
@@ -39,7 +41,8 @@ def score_accounts(
         model = logistic.fit(accounts.where(F.col("fold") != fold), len(_features()))
         return logistic.predict(model, accounts.where(F.col("fold") == fold))
 
-    scored = materialize(reduce(DataFrame.union, map(held_out, range(folds))))
+    with ThreadPoolExecutor(folds) as pool:
+        scored = materialize(reduce(DataFrame.union, pool.map(held_out, range(folds))))
     report("automation_model", logistic.quality(scored.withColumn("baseline", F.col("events"))))
     return scored.select(
         "actor_login",
@@ -50,19 +53,23 @@ def score_accounts(
 
 
 def _behaviour(events: DataFrame) -> DataFrame:
-    """Per login, totals that describe when, what and where it acts."""
+    """Per login, totals that describe when, what and where it acts.
+
+    ``repos`` and ``days`` count hash buckets and level off at 64. That is enough for a feature,
+    and it keeps the whole profile to a single shuffle.
+    """
     time = F.col("event_created_at")
-    day, angle = F.to_date(time), F.hour(time) * (2 * math.pi / 24)
+    day, angle = F.to_date(time), clock_angle(time)
     return (
         events.where(~is_placeholder())
         .groupBy("actor_login")
         .agg(
             F.count("*").alias("events"),
-            F.count_distinct("repo_name").alias("repos"),
-            F.count_distinct(day).alias("days"),
+            F.bit_count(bit_set(F.hash("repo_name"))).alias("repos"),
+            F.bit_count(bit_set(F.hash(day))).alias("days"),
             F.min(day).alias("first_day"),
             F.max(day).alias("last_day"),
-            F.bit_or(F.call_function("shiftleft", F.lit(1), F.hour(time))).alias("hours"),
+            bit_set(F.hour(time)).alias("hours"),
             F.hypot(F.avg(F.sin(angle)), F.avg(F.cos(angle))).alias("routine"),
             F.count_if(F.weekday(day) >= _SATURDAY).alias("weekend"),
             *[F.count_if(F.col("event_type") == kind).alias(kind) for kind in _TYPES],

@@ -23,17 +23,21 @@ def feature_array(features: list[Column]) -> Column:
 def fit(examples: DataFrame, width: int, regularization: float = 0.01) -> Model:
     """Fit a model with ``width`` features by Newton steps, which need only a handful of passes.
 
-    Four neutral rows join the examples, each label once with all features 0 and once with all 1.
-    They keep the fit defined when there are no examples or all have the same label.
+    Equal examples are passed over once, with a weight. Four neutral rows join them, each label
+    once with all features 0 and once with all 1, to keep the fit defined when there are no
+    examples or all have the same label.
     """
     neutral = examples.sparkSession.range(4, numPartitions=1).select(
         feature_array([F.col("id") % 2] * width), (F.col("id") < 2).alias("label")
     )
-    rows = examples.select("features", "label").union(neutral)
-    vectors = rows.select(array_to_vector("features").alias("vector"), F.col("label").cast("double"))
+    weighted = examples.select("features", "label").union(neutral).groupBy("features", "label").count()
+    vectors = weighted.select(
+        array_to_vector("features").alias("vector"), F.col("label").cast("double"), "count"
+    )
     estimator = GeneralizedLinearRegression(
         family="binomial",
         featuresCol="vector",
+        weightCol="count",
         predictionCol="probability",
         regParam=regularization,
         tol=1e-3,

@@ -10,12 +10,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from growthflow.functions.sketches import bit_set
 from growthflow.models import logistic
 from growthflow.operators.growth import activity_of, with_neighbours
 from growthflow.operators.series import in_order
 from growthflow.reporting import Reporter, log_report
 from growthflow.scratch import materialize
 
+# Spans of months over which a user's recent activity is counted.
+_LOOKBACKS = (3, 6, 12)
+
 
 @dataclass(frozen=True)
 class Forecast:
@@ -70,13 +74,14 @@ def _history(events: DataFrame) -> tuple[DataFrame, int]:
     activity = activity_of(
         events,
         contributions=F.count("*"),
-        days=F.bit_count(F.bit_or(F.call_function("shiftleft", F.lit(1), day - 1))),
+        days=F.bit_count(bit_set(day)),
         last_day=F.max(day),
     )
     so_far = in_order("user_id")
+    recent = {months: so_far.rangeBetween(1 - months, 0) for months in _LOOKBACKS}
     record = {
-        **{f"months_of_last_{n}": F.count("*").over(so_far.rangeBetween(1 - n, 0)) for n in (3, 6, 12)},
-        "days_of_last_6": F.sum("days").over(so_far.rangeBetween(-5, 0)),
+        **{f"months_of_last_{n}": F.count("*").over(recent[n]) for n in _LOOKBACKS},
+        "days_of_last_6": F.sum("days").over(recent[6]),
         "months_ever": F.count("*").over(so_far),
         "tenure": F.col("period") - F.min("period").over(so_far),
     }
@@ -89,7 +94,7 @@ def _features() -> list[Column]:
     counts = ("contributions", "days", "days_of_last_6", "months_ever", "tenure", "months_away")
     return [
         *map(F.log1p, counts),
-        *[F.col(f"months_of_last_{n}") / n for n in (3, 6, 12)],
+        *[F.col(f"months_of_last_{n}") / n for n in _LOOKBACKS],
         F.col("last_day") / 31,
         F.col("status") == "new",
         F.log1p("months_away") * F.log("months_ever"),
@@ -102,7 +107,8 @@ def _examples(forecast: Forecast, history: DataFrame, first: int, last: int) ->
     if forecast.of_active_users:
         moments = history.where(month.between(first, last)).withColumn("as_of", month)
     else:
-        away_from, away_until = F.greatest(month + 1, F.lit(first)), F.least(F.col("next") - 1, F.lit(last))
+        away_from = F.greatest(month + 1, F.lit(first))
+        away_until = F.least(F.col("next") - 1, F.lit(last))
         absence = F.when(away_from <= away_until, F.sequence(away_from, away_until))
         moments = history.withColumn("as_of", F.explode(absence))
     active_next = F.col("next").eqNullSafe(as_of + 1)

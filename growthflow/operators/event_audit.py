@@ -9,13 +9,14 @@ from growthflow.functions.times import (
     MICROS_PER_SECOND,
     MINUTE_SECONDS,
     micros_between,
+    month_start,
 )
 from growthflow.operators.percentiles import exact_percentiles
 
 
 def filter_outcomes(events: DataFrame) -> DataFrame:
     """Per month and type, the events dropped as bots', dropped for their type, and counted."""
-    month = F.trunc(F.to_date("event_created_at"), "month").alias("activity_month")
+    month = month_start("event_created_at").alias("activity_month")
     per_login = events.groupBy(month, "event_type", "actor_login").count()
 
     def events_where(condition: Column) -> Column:

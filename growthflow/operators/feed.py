@@ -21,39 +21,38 @@ _ELEMENT_TYPE = (
 
 
 def parse_pages(polls: DataFrame) -> DataFrame:
-    """Add ``page``: the elements of a poll's body, or null if the poll brought no page.
-
-    Each element has the five event fields as text, and is ``usable`` if none of them is null.
-    """
+    """Add ``page``: the nested elements of a poll's body, or null if the poll brought no page."""
     body = F.when(F.col("status_code") == STATUS_OK, F.col("body"))
     # One element of an unexpected type spoils the fast parse; such a page is read piece by piece.
     elements = F.coalesce(
         parse_strict(body, f"array<{_ELEMENT_TYPE}>"),
         F.transform(parse_strict(body, "array<string>"), lambda e: F.from_json(e, _ELEMENT_TYPE)),
     )
-    parsed = with_costly_column(polls, "page", elements)
-    return parsed.withColumn("page", F.transform("page", _flat_element))
+    return with_costly_column(polls, "page", elements)
 
 
-def _flat_element(element: Column) -> Column:
-    values = (
-        element["id"],
-        element["type"],
-        element["actor"]["login"],
-        element["repo"]["name"],
-        element["created_at"],
-    )
-    return F.struct(
-        *[value.alias(name) for name, value in zip(EVENT_FIELDS, values)],
-        F.least(*[value.isNotNull() for value in values]).alias("usable"),
-    )
+def _event_fields(element: Column) -> list[Column]:
+    return [
+        element["id"].alias("event_id"),
+        element["type"].alias("event_type"),
+        element["actor"]["login"].alias("actor_login"),
+        element["repo"]["name"].alias("repo_name"),
+        element["created_at"].alias("event_created_at"),
+    ]
+
+
+def is_usable(element: Column) -> Column:
+    """Whether a nested element has all five event fields."""
+    return F.least(*[field.isNotNull() for field in _event_fields(element)])
 
 
 def page_elements(pages: DataFrame) -> DataFrame:
-    """One row for each element of each parsed page, with its poll and its position from 0."""
-    return pages.select(
-        "poll_id", "polled_repo", "polled_at", F.posexplode("page").alias("element_no", "element")
-    ).select("poll_id", "polled_repo", "polled_at", "element_no", "element.*")
+    """One row per element: its poll, its position from 0, its fields as text and ``usable``."""
+    element = F.col("element")
+    poll = ("poll_id", "polled_repo", "polled_at")
+    return pages.select(*poll, F.posexplode("page").alias("element_no", "element")).select(
+        *poll, "element_no", *_event_fields(element), is_usable(element).alias("usable")
+    )
 
 
 def first_appearances(pages: DataFrame) -> DataFrame:

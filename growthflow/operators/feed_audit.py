@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from growthflow.functions.times import MINUTE_SECONDS, slot_of
-from growthflow.operators.feed import STATUS_NOT_MODIFIED, page_elements, parse_pages
+from growthflow.operators.feed import STATUS_NOT_MODIFIED, is_usable, page_elements, parse_pages
 from growthflow.operators.keys import absent
 from growthflow.operators.messages import valid_messages
 from growthflow.operators.series import with_earlier
@@ -26,7 +26,7 @@ def poll_outcomes(polls: DataFrame) -> DataFrame:
             "rate_limit_remaining",
             outcome.alias("outcome"),
             F.size(page).cast("bigint").alias("elements"),
-            F.filter(page, lambda element: element["usable"])["event_id"].alias("usable_ids"),
+            F.filter(page, is_usable)["id"].alias("usable_ids"),
         )
     )
     discoveries = (
@@ -49,11 +49,11 @@ def poll_outcomes(polls: DataFrame) -> DataFrame:
 
 def page_gaps(polls: DataFrame) -> DataFrame:
     """The pages that share no event id with the page fetched before them for the repository."""
-    ids = F.array_distinct(F.array_compact(F.col("page.event_id")))
+    ids = F.array_distinct(F.array_compact("page.id"))
     pages = materialize(
         parse_pages(polls)
+        .where(F.array_max("page.id").isNotNull())
         .select("poll_id", "polled_repo", "polled_at", ids.alias("ids"))
-        .where(F.size("ids") > 0)
     )
     paired = with_earlier(
         pages,

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from growthflow.functions.events import ONLOOKER_TYPES, is_bot, is_listed_type
 from growthflow.functions.periods import MONTH
-from growthflow.functions.times import DAY_SECONDS, add_seconds
+from growthflow.functions.times import DAY_SECONDS, add_seconds, month_start
 from growthflow.operators.growth import activity_of, last_period, with_neighbours
 from growthflow.operators.series import fill_gaps, in_order, running_total, tally
 
@@ -100,7 +100,7 @@ def onlooker_funnel(events: DataFrame) -> DataFrame:
     promptly = contributed <= add_seconds(looked, 30 * DAY_SECONDS)
     return (
         firsts.where(contributed.isNull() | (looked < contributed))
-        .groupBy(F.trunc(F.to_date(looked), "month").alias("look_month"))
+        .groupBy(month_start(looked).alias("look_month"))
         .agg(
             F.count("*").alias("onlookers"),
             F.count(contributed).alias("converted"),

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from growthflow.functions.events import is_placeholder
 from growthflow.functions.periods import MONTH
+from growthflow.functions.sketches import bit_set
 from growthflow.operators.growth import activity_of, status_periods, with_neighbours
 from growthflow.operators.history import placeholder_events
 from growthflow.operators.keys import absent, first_per_key
@@ -29,12 +30,11 @@ def unify(events: DataFrame, messages: DataFrame, history: DataFrame) -> DataFra
 
 def coverage(events: DataFrame) -> DataFrame:
     """For every month, how much of it rests on backfilled and on live events."""
-    day_bit = F.call_function("shiftleft", F.lit(1), F.dayofmonth("event_created_at") - 1)
-    # Days are collected as bits, which spares a second distinct count over all rows.
+    live_day = F.when(~is_placeholder(), F.dayofmonth("event_created_at"))
     per_repo = events.groupBy(MONTH.of("event_created_at").alias("period"), "repo_name").agg(
         F.count_if(is_placeholder()).alias("backfilled"),
         F.count_if(~is_placeholder()).alias("live"),
-        F.bit_or(F.when(is_placeholder(), 0).otherwise(day_bit)).alias("days"),
+        bit_set(live_day).alias("days"),
     )
     counts = {
         "backfilled_events": F.sum("backfilled"),

@@ -114,45 +114,51 @@ def spikes(events: DataFrame, min_events: int = 5, deviations: int = 3) -> DataF
 
 
 def bursts(events: DataFrame, pause_seconds: int = PAUSE_SECONDS, min_events: int = 3) -> DataFrame:
-    """Runs of human events on a repository without a longer pause, and who made most of each.
+    """Runs of human events on a repository without a longer pause, and who made most of each."""
+    human = events.where(~is_placeholder() & ~is_bot()).withColumn(
+        "slot", slot_of(F.col("event_created_at"), pause_seconds)
+    )
+    burst = ("repo_name", "burst_start", "burst_end")
+    most_active = F.min(F.struct(-F.col("count"), "actor_login"))["actor_login"]
+    return (
+        human.join(_burst_slots(human, pause_seconds, min_events), ["repo_name", "slot"])
+        .groupBy(*burst, "actor_login")
+        .count()
+        .groupBy(*burst)
+        .agg(
+            F.sum("count").alias("events"),
+            F.count("*").alias("users"),
+            most_active.alias("top_login"),
+            F.max("count").alias("top_login_events"),
+        )
+    )
+
+
+def _burst_slots(events: DataFrame, pause_seconds: int, min_events: int) -> DataFrame:
+    """The slots that belong to a burst, with the times of its first and last event.
 
     Events in one slot as long as the pause always share a run, so runs are chained from slots.
     However busy a repository is, its task orders one row per slot of the calendar at most.
     """
-    time = F.col("event_created_at")
-    extent = (F.min("burst_start").alias("burst_start"), F.max("burst_end").alias("burst_end"))
-    cells = materialize(
-        events.where(~is_placeholder() & ~is_bot())
-        .groupBy("repo_name", slot_of(time, pause_seconds).alias("slot"), "actor_login")
-        .agg(
-            F.count("*").alias("events"),
-            F.min(time).alias("burst_start"),
-            F.max(time).alias("burst_end"),
-        )
+    slots = events.groupBy("repo_name", "slot").agg(
+        F.count("*").alias("events"),
+        F.min("event_created_at").alias("first"),
+        F.max("event_created_at").alias("last"),
     )
     in_order = Window.partitionBy("repo_name").orderBy("slot")
-    resumes = F.col("burst_start") > add_seconds(F.lag("burst_end").over(in_order), pause_seconds)
-    runs = (
-        cells.groupBy("repo_name", "slot")
-        .agg(*extent)
-        .withColumn("resumes", resumes)
-        .select("repo_name", "slot", F.count_if("resumes").over(in_order).alias("run"))
-    )
-    most_active = F.min(F.struct(-F.col("events"), "actor_login"))["actor_login"]
+    resumes = F.col("first") > add_seconds(F.lag("last").over(in_order), pause_seconds)
+    run = Window.partitionBy("repo_name", "run")
     return (
-        cells.join(runs, ["repo_name", "slot"])
-        .groupBy("repo_name", "run", "actor_login")
-        .agg(F.sum("events").alias("events"), *extent)
-        .groupBy("repo_name", "run")
-        .agg(
-            *extent,
-            F.sum("events").alias("events"),
-            F.count("*").alias("users"),
-            most_active.alias("top_login"),
-            F.max("events").alias("top_login_events"),
+        slots.withColumn("resumes", resumes)
+        .withColumn("run", F.count_if("resumes").over(in_order))
+        .select(
+            "repo_name",
+            "slot",
+            F.min("first").over(run).alias("burst_start"),
+            F.max("last").over(run).alias("burst_end"),
+            F.sum("events").over(run).alias("events"),
         )
         .where(F.col("events") >= min_events)
-        .drop("run")
     )
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from growthflow.models import next_month
+from growthflow.models import linking, next_month
 from growthflow.models.automation import score_accounts
 from growthflow.models.segments import segment_contributors
 from growthflow.schemas import EVENTS
@@ -17,7 +17,9 @@ def _tested(
     return next_month.train_and_test(forecast, read_table(spark, data_dir, EVENTS), model_path)
 
 
-def churn_risk_model(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+def churn_risk_model(
+    spark: SparkSession, data_dir: str, model_path: str | None = None
+) -> DataFrame:
     """Each active contributor's chance of churning in the newest month, and whether they did."""
     tested = _tested(next_month.CHURN, spark, data_dir, model_path)
     return tested.toDF("user_id", "churn_probability", "churned")
@@ -37,3 +39,14 @@ def automation_account_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def contributor_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four groups of contributors, from drive-by to core."""
     return segment_contributors(read_table(spark, data_dir, EVENTS))
+
+
+def link_renamed_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of an old and a new login that probably belong to one person, with the evidence."""
+    return linking.link_logins(read_table(spark, data_dir, EVENTS))
+
+
+def linked_growth_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly growth summary without the false churn and newcomers of changed logins."""
+    events = read_table(spark, data_dir, EVENTS)
+    return linking.growth_of_people(events, linking.link_logins(events))

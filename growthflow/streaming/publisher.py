@@ -10,6 +10,7 @@ from growthflow.operators.messages import message_json
 from growthflow.schemas import EVENT_FIELDS, MESSAGES, TableSpec
 from growthflow.scratch import cached
 from growthflow.sinks.parquet_table import ParquetTable
+from growthflow.sinks.warehouse import Warehouse
 from growthflow.sources.kafka import Topic, messages_to_records
 from growthflow.streaming.runtime import StreamContext
 
@@ -44,6 +45,11 @@ def start_publisher(
     return context.start(PUBLISHED.name, polls, publish)
 
 
+def published_messages(warehouse: Warehouse) -> DataFrame:
+    """The output log as a message stream."""
+    return warehouse.parquet_table(PUBLISHED).stream().select(*MESSAGES.columns)
+
+
 def start_relay(topic: Topic, context: StreamContext) -> StreamingQuery:
     """Forward the output log to Kafka. A crash may repeat messages, which ingestion drops."""
     records = messages_to_records(context.warehouse.parquet_table(PUBLISHED).stream())

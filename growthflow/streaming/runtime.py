@@ -1,9 +1,10 @@
 """Starting streams and waiting for them."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -74,6 +75,17 @@ def await_all(*queries: StreamingQuery) -> None:
             query.stop()
 
 
+@contextmanager
+def stream_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a setting for the streams started in a block, which keep a copy of it."""
+    previous = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, previous)
+
+
 def with_event_time(events: DataFrame, lateness_seconds: int) -> DataFrame:
     """Add ``event_time``, the events' time as an instant, with a watermark that far behind."""
     timed = events.withColumn("event_time", to_instant(F.col("event_created_at")))

@@ -1,9 +1,6 @@
 """Live sessions: one person doing several things without a long pause."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,7 +9,7 @@ from growthflow.functions.times import to_wall_time
 from growthflow.operators.messages import valid_messages
 from growthflow.schemas import EVENT_FIELDS, TableSpec
 from growthflow.streaming.dedup import drop_nearby_repeats
-from growthflow.streaming.runtime import StreamContext, with_event_time
+from growthflow.streaming.runtime import StreamContext, stream_setting, with_event_time
 from growthflow.timing import LATENESS_SECONDS, PAUSE_SECONDS
 
 SESSIONS = TableSpec(
@@ -52,16 +49,5 @@ def start_sessions(
             "events",
         )
     )
-    # A stream copies the session's settings as it starts.
-    with _enabled(messages.sparkSession, _MERGE_LOCALLY):
+    with stream_setting(messages.sparkSession, _MERGE_LOCALLY, "true"):
         return context.start_inserting(sessions, SESSIONS)
-
-
-@contextmanager
-def _enabled(spark: SparkSession, setting: str) -> Iterator[None]:
-    previous = spark.conf.get(setting)
-    spark.conf.set(setting, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, previous)

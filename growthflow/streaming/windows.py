@@ -14,7 +14,7 @@ from growthflow.functions.sketches import estimated_logins
 from growthflow.functions.times import MINUTE_SECONDS, to_wall_time
 from growthflow.operators.messages import timed_messages, valid_messages
 from growthflow.schemas import EVENT_FIELDS, WINDOW_COUNTS, WINDOW_KEY, WINDOWS, TableSpec
-from growthflow.streaming.runtime import StreamContext, with_event_time
+from growthflow.streaming.runtime import StreamContext, stream_setting, with_event_time
 from growthflow.timing import LATENESS_SECONDS, WINDOW_SECONDS
 
 _BOUNDS = dict.fromkeys(WINDOW_KEY, "timestamp_ntz")
@@ -28,13 +28,16 @@ REPO_WINDOWS = TableSpec(
     key=("window_start", "repo_name"),
 )
 
+# By default a task sorts its input once it meets 128 windows, as it does in any backlog. Sketches
+# are small, so it may hold this many instead: 64 MB at most.
+_SKETCHES_IN_MEMORY = ("spark.sql.objectHashAggregate.sortBased.fallbackThreshold", "16384")
+
 
 def start_window_activity(
     messages: DataFrame, context: StreamContext, lateness_seconds: int = LATENESS_SECONDS
 ) -> StreamingQuery:
     """Count messages and estimate distinct logins per window, into the window table."""
-    counts = _estimated_activity(messages, WINDOW_SECONDS, lateness_seconds)
-    return context.start_inserting(counts, WINDOWS)
+    return _start_estimating(messages, context, WINDOWS, _window(), lateness_seconds)
 
 
 def start_sliding_activity(
@@ -44,8 +47,8 @@ def start_sliding_activity(
     lateness_seconds: int = LATENESS_SECONDS,
 ) -> StreamingQuery:
     """Count messages and estimate distinct logins in overlapping windows."""
-    counts = _estimated_activity(messages, slide_seconds, lateness_seconds)
-    return context.start_inserting(counts, SLIDING_WINDOWS)
+    window = _window(slide_seconds)
+    return _start_estimating(messages, context, SLIDING_WINDOWS, window, lateness_seconds)
 
 
 def start_exact_activity(
@@ -92,13 +95,21 @@ def start_repo_activity(
     return context.start_inserting(distinct, REPO_WINDOWS, add_up)
 
 
-def _estimated_activity(messages: DataFrame, slide_seconds: int, lateness_seconds: int) -> DataFrame:
-    return (
+def _start_estimating(
+    messages: DataFrame,
+    context: StreamContext,
+    target: TableSpec,
+    window: Column,
+    lateness_seconds: int,
+) -> StreamingQuery:
+    counts = (
         with_event_time(timed_messages(messages), lateness_seconds)
-        .groupBy(_window(slide_seconds))
+        .groupBy(window)
         .agg(F.count("*").alias("total_events"), estimated_logins().alias("unique_active_users"))
         .select(*_bounds(), *WINDOW_COUNTS)
     )
+    with stream_setting(messages.sparkSession, *_SKETCHES_IN_MEMORY):
+        return context.start_inserting(counts, target)
 
 
 def _window(slide_seconds: int = WINDOW_SECONDS) -> Column:
