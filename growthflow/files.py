@@ -15,16 +15,14 @@ class Folder:
         self._context = spark.sparkContext
         self._hadoop = self._context._jvm.org.apache.hadoop.fs
         self._settings = self._context._jsc.hadoopConfiguration()
-        self._fs = self._hadoop.Path(path).getFileSystem(self._settings)
-        self._fs.mkdirs(self._hadoop.Path(path))
+        self._path_of = self._hadoop.Path
+        self._fs = self._path_of(path).getFileSystem(self._settings)
+        self._fs.mkdirs(self._path_of(path))
 
-    def count(self, pattern: str) -> int:
-        """Return how many entries match a glob pattern."""
-        return len(self._matches(pattern))
-
-    def find(self, pattern: str) -> list[str]:
-        """Return the paths of the entries that match a glob pattern."""
-        return [status.getPath().toString() for status in self._matches(pattern)]
+    def last(self, pattern: str) -> str | None:
+        """The name of the last entry, in text order, that matches a glob pattern."""
+        matches = self._fs.globStatus(self._path_of(f"{self.path}/{pattern}"))
+        return matches[len(matches) - 1].getPath().getName() if matches else None
 
     @contextmanager
     def staging(self) -> Iterator[str]:
@@ -33,7 +31,7 @@ class Folder:
         try:
             yield staged
         finally:
-            self._fs.delete(self._hadoop.Path(staged), True)
+            self._fs.delete(self._path_of(staged), True)
 
     def publish(self, staged: str, name: str, replace: bool = False) -> None:
         """Rename a staged file or folder to ``name``; fail if it exists, unless ``replace``."""
@@ -47,12 +45,9 @@ class Folder:
     def temporary_child(self, label: str) -> str:
         """Make a new subfolder that is removed when the application ends."""
         child = f"{self.path}/{label}-{uuid4().hex}"
-        self._fs.mkdirs(self._hadoop.Path(child))
-        self._fs.deleteOnExit(self._hadoop.Path(child))
+        self._fs.mkdirs(self._path_of(child))
+        self._fs.deleteOnExit(self._path_of(child))
         return child
 
     def _qualified(self, path: str):
-        return self._fs.makeQualified(self._hadoop.Path(path))
-
-    def _matches(self, pattern: str):
-        return self._fs.globStatus(self._hadoop.Path(f"{self.path}/{pattern}")) or []
+        return self._fs.makeQualified(self._path_of(path))

@@ -1,73 +1,72 @@
 """Rewriting the event table so that reads by time and by login stay cheap."""
 
-from pyspark.sql import Column, DataFrame
+import operator
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from growthflow.files import Folder
 from growthflow.functions.times import month_start
 from growthflow.reporting import Reporter, log_report
 from growthflow.schemas import EVENTS
+from growthflow.sinks.warehouse import Warehouse
+
+# Ranges that end in the event id split even one login's month over as many tasks as it needs.
+_ORDER = ("activity_month", "actor_login", "event_created_at", "event_id")
 
 
 class CompactionError(Exception):
-    """The rewritten table failed its checks and was not published."""
+    """The rewritten table failed its checks and was not put to use."""
 
 
-def compact_events(events: DataFrame, target: str, report: Reporter = log_report) -> DataFrame:
-    """Write the events to the new folder ``target``, by month and login, and return that table.
+def compact_events(warehouse: Warehouse, report: Reporter = log_report) -> DataFrame:
+    """Rewrite the event table by month and login, and return the copy with ``activity_month``.
 
-    The source is only read, and ``target`` appears only once the copy is complete and verified,
-    so an interruption loses nothing. Open the event table with it as its base from then on.
+    The old files are only read, and the table turns to the copy only once that is complete and
+    verified, so an interruption loses nothing. Ingestion can go on meanwhile.
     """
-    spark = events.sparkSession
-    parent, _, name = target.rstrip("/").rpartition("/")
-    month = month_start("event_created_at").alias("activity_month")
-    # Ranges that end in the event id split even one login's month over as many tasks as it needs.
-    order = ("activity_month", "actor_login", "event_created_at", "event_id")
-    folder = Folder(spark, parent or ".")
-    with folder.staging() as staged:
-        arranged = events.select(*EVENTS.columns, month).orderBy(*order)
-        arranged.write.partitionBy("activity_month").parquet(staged)
-        rows = _verify(events, _read_compacted(events, staged))
-        folder.publish(staged, name)
-    report("compaction", {"written": rows})
-    return _read_compacted(events, target)
+    spark = warehouse.spark
+
+    def rewrite(events: DataFrame, path: str) -> None:
+        by_month = events.withColumn("activity_month", month_start("event_created_at"))
+        by_month.orderBy(*_ORDER).write.partitionBy("activity_month").parquet(path)
+        rows = events.count()
+        _verify(_read_copy(spark, path), rows)
+        report("compaction", {"written": rows})
+
+    return _read_copy(spark, warehouse.parquet_table(EVENTS).compact(rewrite))
 
 
 def month_layout(compacted: DataFrame) -> DataFrame:
     """What each month of a compacted table holds, and in how many files."""
-    logins = compacted.groupBy("activity_month").agg(F.count_distinct("actor_login").alias("logins"))
-    extents = {
-        "first_event_at": F.min("event_created_at"),
-        "last_event_at": F.max("event_created_at"),
-        "last_ingested_at": F.max("ingested_at"),
-        "files": F.count_distinct("_metadata.file_name"),
-    }
-    months = compacted.groupBy("activity_month").agg(
-        F.count("*").alias("events"), *[value.alias(name) for name, value in extents.items()]
+    file = F.xxhash64("_metadata.file_name").alias("file")
+    pieces = compacted.groupBy("activity_month", file, "actor_login").agg(
+        F.count("*").alias("events"),
+        F.min("event_created_at").alias("first"),
+        F.max("event_created_at").alias("last"),
+        F.max("ingested_at").alias("ingested"),
+    )
+    return pieces.groupBy("activity_month").agg(
+        F.sum("events").alias("events"),
+        F.count_distinct("actor_login").alias("logins"),
+        F.min("first").alias("first_event_at"),
+        F.max("last").alias("last_event_at"),
+        F.max("ingested").alias("last_ingested_at"),
+        F.count_distinct("file").alias("files"),
     )
-    return months.join(logins, "activity_month").select("activity_month", "events", "logins", *extents)
-
-
-def _read_compacted(events: DataFrame, path: str) -> DataFrame:
-    return events.sparkSession.read.schema(f"{EVENTS.ddl}, activity_month date").parquet(path)
 
 
-def _fingerprint() -> list[Column]:
-    return [F.count("*").alias("rows"), F.bit_xor(F.xxhash64(*EVENTS.columns)).alias("checksum")]
+def _read_copy(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(f"{EVENTS.ddl}, activity_month date").parquet(path)
 
 
-def _verify(source: DataFrame, copy: DataFrame) -> int:
-    expected = source.agg(*_fingerprint()).first()
-    found = copy.agg(
-        *_fingerprint(),
-        F.count_distinct("event_id").alias("ids"),
-        F.count_if(F.greatest(*[F.col(name).isNull() for name in EVENTS.columns])).alias("nulls"),
-    ).first()
-    if (found.rows, found.checksum) != (expected.rows, expected.checksum):
-        raise CompactionError(f"The {found.rows} rows written differ from the {expected.rows} read.")
-    if found.nulls:
-        raise CompactionError(f"{found.nulls} events have a null column.")
-    if found.ids != found.rows:
-        raise CompactionError(f"{found.rows - found.ids} events repeat another's event_id.")
-    return found.rows
+def _verify(copy: DataFrame, expected_rows: int) -> None:
+    """Only the ids are read: Parquet's statistics show which files could hold a null."""
+    has_null = reduce(operator.or_, [F.col(name).isNull() for name in EVENTS.columns])
+    if incomplete := copy.where(has_null).count():
+        raise CompactionError(f"{incomplete} events have a null column.")
+    rows, ids = copy.agg(F.count("*"), F.count_distinct("event_id")).first()
+    if rows != expected_rows:
+        raise CompactionError(f"{rows} events were written, but {expected_rows} were read.")
+    if ids != rows:
+        raise CompactionError(f"{rows - ids} events repeat another's event_id.")

@@ -35,9 +35,10 @@ def quarantine_messages(
     decoded: DataFrame, warehouse: Warehouse, report: Reporter = log_report
 ) -> None:
     """Store each invalid one of some decoded messages once, and report them by reason."""
+    table = warehouse.table(BAD_MESSAGES)
     with cached(messages.rejected_messages(decoded)) as rejected:
         counts = _count_reasons(rejected, messages.REJECT_REASONS)
-        written = warehouse.table(BAD_MESSAGES).insert_absent(rejected) if any(counts.values()) else 0
+        written = table.insert_absent(rejected) if any(counts.values()) else 0
     report(BAD_MESSAGES.name, {**counts, "written": written})
 
 

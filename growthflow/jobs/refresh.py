@@ -1,7 +1,6 @@
 """The whole chain in one run, from feed pages to the dashboard's files."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from growthflow.jobs.backfill import backfill
 from growthflow.jobs.export import export_dashboard
@@ -26,9 +25,7 @@ def refresh_all(
     spark = warehouse.spark
     context = StreamContext.drain(warehouse, report)
 
-    (log_end,) = read_table(spark, data_dir, MESSAGES).agg(F.max("msg_offset")).first()
-    await_all(start_publisher(stream_table(spark, data_dir, POLLS), context, log_end or 0))
-
+    await_all(start_publisher(stream_table(spark, data_dir, POLLS), context))
     waiting = stream_table(spark, data_dir, MESSAGES)
     run_processor(waiting.union(published_messages(warehouse)), context)
     backfill(read_table(spark, data_dir, HISTORY), warehouse, report=report)

@@ -1,18 +1,22 @@
 """Stored sketches of the contributors of each day and month.
 
-Sketches merge, so newly ingested events are added to those stored without reading older events.
-Passing an event twice leaves the users as they are but counts its contribution again.
+Sketches merge, so a run reads only the events stored since the last one. Each row records in
+``as_of`` the last commit of the event table that it reflects, so no event is counted twice.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from growthflow.operators import estimates
-from growthflow.schemas import TableSpec
+from growthflow.reporting import Reporter, log_report
+from growthflow.schemas import EVENTS, TableSpec
 from growthflow.sinks.warehouse import Warehouse
 
 
 def _sketch_table(name: str, period: str) -> TableSpec:
-    columns = {period: "date", "contributions": "bigint", "users": "binary"}
+    columns = {period: "date", "contributions": "bigint", "users": "binary", "as_of": "int"}
     return TableSpec(name, columns, key=(period,), revisable=True)
 
 
@@ -20,23 +24,32 @@ DAILY_SKETCHES = _sketch_table("daily_sketches", "activity_day")
 MONTHLY_SKETCHES = _sketch_table("monthly_sketches", "activity_month")
 
 
-def store_daily_sketches(events: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Merge events into the table of daily sketches and return the table."""
-    sketches = estimates.daily_sketches(events)
-    return _merge_into(warehouse, DAILY_SKETCHES, sketches, estimates.daily_union())
+def update_daily_sketches(warehouse: Warehouse, report: Reporter = log_report) -> DataFrame:
+    """Bring the daily sketches up to date with the event table and return them."""
+    union = estimates.daily_union()
+    return _update(warehouse, DAILY_SKETCHES, estimates.daily_sketches, union, report)
 
 
-def store_monthly_sketches(events: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Merge events into the table of monthly sketches and return the table."""
-    sketches = estimates.monthly_sketches(events)
-    return _merge_into(warehouse, MONTHLY_SKETCHES, sketches, estimates.monthly_union())
+def update_monthly_sketches(warehouse: Warehouse, report: Reporter = log_report) -> DataFrame:
+    """Bring the monthly sketches up to date with the event table and return them."""
+    union = estimates.monthly_union()
+    return _update(warehouse, MONTHLY_SKETCHES, estimates.monthly_sketches, union, report)
 
 
-def _merge_into(
-    warehouse: Warehouse, spec: TableSpec, sketches: DataFrame, union: Column
+def _update(
+    warehouse: Warehouse,
+    spec: TableSpec,
+    sketch: Callable[[DataFrame], DataFrame],
+    union: Column,
+    report: Reporter,
 ) -> DataFrame:
-    table = warehouse.parquet_table(spec)
-    if not table.is_blank():
-        sketches = estimates.merge_sketches(sketches.unionByName(table.read()), *spec.key, union)
-    table.upsert(sketches)
-    return table.read()
+    events, table = warehouse.parquet_table(EVENTS), warehouse.parquet_table(spec)
+    applied, newest = table.latest("as_of"), events.last_commit()
+    due = events.history() if applied is None else events.written_after(applied)
+    sketches = sketch(due.where(F.col("commit") <= newest)).withColumn("as_of", F.lit(newest))
+    if applied is not None:
+        both = sketches.unionByName(table.read())
+        merged = estimates.merge_sketches(both, *spec.key, union, F.max("as_of").alias("as_of"))
+        sketches = merged.where(F.col("as_of") > applied)
+    report(spec.name, {"written": table.upsert(sketches)})
+    return table.read().drop("as_of")

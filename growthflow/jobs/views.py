@@ -20,16 +20,18 @@ WHERE {is_contribution}
 """
 
 # Each user's months are gathered once and the grid is generated from that row, so the grid itself
-# is never joined, sorted or shuffled.
+# is never joined, sorted or shuffled. The span asks for whole rows, which lets it share the scan
+# and the first shuffle with the rest.
 _CLASSIFICATION_SQL = f"""
-WITH span AS (
-    SELECT min(activity_month) AS first_month,
+WITH activity AS (SELECT * FROM {ACTIVITY_VIEW}),
+span AS (
+    SELECT min_by(struct(*), activity_month).activity_month AS first_month,
            int(months_between(max(activity_month), min(activity_month))) AS later_months
-    FROM {ACTIVITY_VIEW}
+    FROM activity
 ),
 contributors AS (
     SELECT user_id, collect_list(activity_month) AS months, min(activity_month) AS joined
-    FROM {ACTIVITY_VIEW}
+    FROM activity
     GROUP BY user_id
 ),
 grid AS (

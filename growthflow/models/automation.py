@@ -3,6 +3,7 @@
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,8 +42,10 @@ def score_accounts(
         model = logistic.fit(accounts.where(F.col("fold") != fold), len(_features()))
         return logistic.predict(model, accounts.where(F.col("fold") == fold))
 
+    spark = events.sparkSession
     with ThreadPoolExecutor(folds) as pool:
-        scored = materialize(reduce(DataFrame.union, pool.map(held_out, range(folds))))
+        fits = [pool.submit(inheritable_thread_target(spark)(held_out), n) for n in range(folds)]
+    scored = materialize(reduce(DataFrame.union, [fit.result() for fit in fits]))
     report("automation_model", logistic.quality(scored.withColumn("baseline", F.col("events"))))
     return scored.select(
         "actor_login",

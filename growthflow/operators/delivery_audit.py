@@ -17,7 +17,7 @@ from growthflow.functions.times import (
     slot_of,
     slot_start,
 )
-from growthflow.operators.keys import absent, matching
+from growthflow.operators.keys import Probe, matching
 from growthflow.operators.messages import decode, is_valid, timed_messages, valid_messages
 from growthflow.operators.series import with_earlier
 from growthflow.schemas import EVENT_FIELDS
@@ -63,11 +63,9 @@ def batch_counts(messages: DataFrame, events: DataFrame) -> DataFrame:
     """Per batch, the messages received, rejected, repeated and inserted, and the table's size."""
     event_id = F.when(is_valid(), F.col("event_id")).alias("event_id")
     arrivals = materialize(decode(messages).select(_batch(), event_id))
-    inserts = (
-        absent(arrivals.where(F.col("event_id").isNotNull()), events, ["event_id"])
-        .groupBy("event_id")
-        .agg(F.min("batch").alias("batch"))
-    )
+    valid = arrivals.where(F.col("event_id").isNotNull())
+    firsts = valid.groupBy("event_id").agg(F.min("batch").alias("batch"))
+    inserts = Probe.of(valid, ["event_id"]).misses(firsts, events)
     is_insert = F.col("is_insert")
     batches = materialize(
         arrivals.withColumn("is_insert", F.lit(False))

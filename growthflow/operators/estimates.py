@@ -30,10 +30,10 @@ def monthly_union(precision: int = MONTHLY_PRECISION) -> Column:
     return F.theta_union_agg("users", precision)
 
 
-def merge_sketches(sketches: DataFrame, period: str, union: Column) -> DataFrame:
-    """Merge the sketches of each period into one."""
+def merge_sketches(sketches: DataFrame, period: str, union: Column, *more: Column) -> DataFrame:
+    """Merge the sketches of each period into one, optionally with further aggregates."""
     return sketches.groupBy(period).agg(
-        F.sum("contributions").alias("contributions"), union.alias("users")
+        F.sum("contributions").alias("contributions"), union.alias("users"), *more
     )
 
 
@@ -51,11 +51,14 @@ def monthly_sketches(events: DataFrame, precision: int = MONTHLY_PRECISION) -> D
     return _sketches(events, MONTH, sketch, monthly_union(precision))
 
 
+def _merge_group() -> Column:
+    return F.spark_partition_id() % _MERGE_GROUPS
+
+
 def _sketches(events: DataFrame, grain: Grain, sketch: Column, union: Column) -> DataFrame:
-    merge_group = F.spark_partition_id() % _MERGE_GROUPS
     partial = (
         events.where(is_contribution())
-        .withColumns({"period": grain.of("event_created_at"), "merge_group": merge_group})
+        .withColumns({"period": grain.of("event_created_at"), "merge_group": _merge_group()})
         .groupBy("period", "merge_group")
         .agg(F.count("*").alias("contributions"), sketch.alias("users"))
     )
@@ -148,12 +151,17 @@ def heavy_actors(events: DataFrame, share: float = 0.01) -> DataFrame:
     less than a quarter of the share, which makes three quarters of it a safe threshold.
     """
     candidates, tracked = int(2 / share), int(16 / share)
-    leaders = F.call_function(
-        "approx_top_k", F.col("actor_login"), F.lit(candidates), F.lit(tracked)
-    )
+    sketch = F.expr(f"approx_top_k_accumulate(actor_login, {tracked})")
+    merged = F.expr(f"approx_top_k_combine(sketch, {tracked})")
+    leaders = F.expr(f"approx_top_k_estimate(sketch, {candidates})")
     return (
-        events.agg(F.count("*").alias("total"), leaders.alias("leaders"))
-        .select("total", F.inline("leaders").alias("actor_login", "estimated_events"))
+        events.withColumn("merge_group", _merge_group())
+        .groupBy("merge_group")
+        .agg(F.count("*").alias("total"), sketch.alias("sketch"))
+        # Grouped by a constant, no events give no row; Spark cannot combine zero sketches.
+        .groupBy(F.lit(True))
+        .agg(F.sum("total").alias("total"), merged.alias("sketch"))
+        .select("total", F.inline(leaders).alias("actor_login", "estimated_events"))
         .where(F.col("estimated_events") >= 0.75 * share * F.col("total"))
         .select("actor_login", "estimated_events", is_bot().alias("is_bot"))
     )

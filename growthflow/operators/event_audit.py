@@ -55,18 +55,11 @@ def ingest_lags(events: DataFrame) -> DataFrame:
         F.to_date("ingested_at").alias("ingest_day"),
         micros_between(F.col("event_created_at"), F.col("ingested_at")).alias("lag"),
     )
-    totals = lags.groupBy("ingest_day").agg(
-        F.count("*").alias("events"),
-        (F.max(lag) / MICROS_PER_SECOND).alias("max_lag"),
-        F.count_if(lag > 10 * MINUTE_SECONDS * MICROS_PER_SECOND).alias("over_ten_minutes"),
-        F.count_if(lag > DAY_SECONDS * MICROS_PER_SECOND).alias("over_one_day"),
-    )
-    wanted = {"median_lag": 50, "p95_lag": 95}
-    picked = [
-        (F.max(F.when(F.col("percent") == percent, lag)) / MICROS_PER_SECOND).alias(name)
-        for name, percent in wanted.items()
-    ]
-    percentiles = exact_percentiles(lags, "ingest_day", "lag", list(wanted.values()))
-    return totals.join(percentiles.groupBy("ingest_day").agg(*picked), "ingest_day").select(
-        "ingest_day", "events", *wanted, "max_lag", "over_ten_minutes", "over_one_day"
-    )
+    percents = {"median_lag": 50, "p95_lag": 95, "max_lag": 100}
+    late = {
+        "over_ten_minutes": lag > 10 * MINUTE_SECONDS * MICROS_PER_SECOND,
+        "over_one_day": lag > DAY_SECONDS * MICROS_PER_SECOND,
+    }
+    days = exact_percentiles(lags, "ingest_day", "lag", percents, events=F.lit(True), **late)
+    seconds = [(F.col(name) / MICROS_PER_SECOND).alias(name) for name in percents]
+    return days.select("ingest_day", "events", *seconds, *late)

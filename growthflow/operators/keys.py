@@ -1,4 +1,9 @@
-"""Picking, finding and excluding rows by key."""
+"""Picking, finding and excluding rows by key.
+
+Lookups are made for a batch that is small against the table. They measure the batch's keys first,
+then read only the table's files in that range, and broadcast the keys if they are few enough. A
+larger batch is joined by a shuffle instead.
+"""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -19,47 +24,63 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: str | Column) -> D
     """
     rest = [name for name in rows.columns if name not in key]
     first = rows.groupBy(*key).agg(F.min_by(F.struct(*rest), order).alias("first"))
-    return first.select(*key, "first.*").select(*rows.columns)
+    return first.select(*[name if name in key else f"first.{name}" for name in rows.columns])
 
 
-def matching(stored: DataFrame, probe: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows of a large table whose key occurs in ``probe``, which should be cached."""
-    extent = _measure(probe, key)
-    wanted = probe.select(*key)
-    wanted = F.broadcast(wanted) if extent.is_small else wanted.distinct()
-    return stored.where(extent.key_range).join(wanted, list(key), "left_semi")
+@dataclass(frozen=True)
+class Probe:
+    """The keys of a batch, measured for lookups in a large table."""
 
+    keys: DataFrame
+    in_range: Column
+    size_bytes: int
 
-def absent(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Those of ``rows``, which should be cached, whose key a large table lacks.
+    @classmethod
+    def of(cls, rows: DataFrame, key: Sequence[str]) -> "Probe":
+        """Measure the keys of ``rows``. Those are read again, so they should be cached."""
+        leading = key[0]
+        width = sum(F.octet_length(F.col(name).cast("string")) for name in key)
+        # The bounds travel as text, which keeps times clear of this machine's time zone.
+        least, greatest, size = rows.agg(
+            F.min(leading).cast("string"),
+            F.max(leading).cast("string"),
+            F.sum(F.zeroifnull(width) + _ROW_OVERHEAD_BYTES),
+        ).first()
+        kind = rows.schema[leading].dataType
+        in_range = F.col(leading).between(F.lit(least).cast(kind), F.lit(greatest).cast(kind))
+        return cls(rows.select(*key), in_range, size or 0)
 
-    Only the table's key columns are read, and only in the range of the rows' keys. If those are
-    few enough to broadcast, the table is not shuffled and its hits are no more than they are.
-    """
-    extent = _measure(rows, key)
-    known = stored.select(*key).where(extent.key_range)
-    if extent.is_small:
-        known = F.broadcast(known.join(F.broadcast(rows.select(*key)), list(key), "left_semi"))
-    return rows.join(known, list(key), "left_anti")
+    @property
+    def is_empty(self) -> bool:
+        """Whether the batch has no rows."""
+        return self.size_bytes == 0
 
+    @property
+    def is_small(self) -> bool:
+        """Whether the keys may be broadcast."""
+        return self.size_bytes <= BROADCAST_LIMIT_BYTES
 
-@dataclass(frozen=True)
-class _Extent:
-    key_range: Column
-    is_small: bool
-
-
-def _measure(rows: DataFrame, key: Sequence[str]) -> _Extent:
-    leading = key[0]
-    width = sum(F.octet_length(F.col(name).cast("string")) for name in key)
-    # The bounds travel as text, which keeps times clear of this machine's time zone.
-    least, greatest, size = rows.agg(
-        F.min(leading).cast("string"),
-        F.max(leading).cast("string"),
-        F.sum(width + _ROW_OVERHEAD_BYTES),
-    ).first()
-    kind = rows.schema[leading].dataType
-    return _Extent(
-        key_range=F.col(leading).between(F.lit(least).cast(kind), F.lit(greatest).cast(kind)),
-        is_small=(size or 0) <= BROADCAST_LIMIT_BYTES,
-    )
+    def hits(self, stored: DataFrame) -> DataFrame:
+        """The rows of a table that have one of the keys."""
+        wanted = F.broadcast(self.keys) if self.is_small else self.keys.distinct()
+        return stored.where(self.in_range).join(wanted, self.keys.columns, "left_semi")
+
+    def misses(self, rows: DataFrame, stored: DataFrame) -> DataFrame:
+        """Those of ``rows``, all of whose keys were measured, that a table lacks.
+
+        The table must hold each key once, so that its hits are no larger than the batch.
+        """
+        key = self.keys.columns
+        known = stored.select(*key)
+        known = F.broadcast(self.hits(known)) if self.is_small else known.where(self.in_range)
+        return rows.join(known, key, "left_anti")
+
+
+def matching(stored: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows of a large table whose key occurs in ``rows``, which should be cached."""
+    return Probe.of(rows, key).hits(stored)
+
+
+def absent(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Those of ``rows``, which should be cached, whose key a large table lacks."""
+    return Probe.of(rows, key).misses(rows, stored)

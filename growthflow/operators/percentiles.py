@@ -1,6 +1,6 @@
 """Exact percentiles of groups that are too large for one task."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,34 +12,49 @@ _STEP_BITS = 20
 
 
 def exact_percentiles(
-    rows: DataFrame, group: str, value: str, percents: Sequence[int]
+    rows: DataFrame, group: str, value: str, percents: Mapping[str, int], **counted: Column
 ) -> DataFrame:
-    """Per group and ``percent``, the integer value at rank ``ceil(percent * n / 100)``.
+    """Per group and named percent, the integer value at rank ``ceil(percent * n / 100)``.
 
     This is radix selection on histograms: each step finds the bucket that holds the rank, and
     the next looks inside that bucket only. The rows are read twice but never sorted, and the
     number of buckets that a task orders does not grow with the group.
+
+    Each keyword names a condition, whose rows are counted in the first of those passes.
     """
-    values = rows.select(group, F.col(value).alias("bucket"), F.lit(1).alias("count"))
-    fine = materialize(_coarsened(values, group))
-    coarse = _coarsened(fine, group)
+    flags = [condition.cast("int").alias(name) for name, condition in counted.items()]
+    values = rows.select(group, F.col(value).alias("bucket"), F.lit(1).alias("count"), *flags)
+    fine = materialize(_coarsened(values, group, *counted))
     size = F.sum("count").over(Window.partitionBy(group, "percent"))
     candidates = (
-        coarse.withColumn("percent", F.explode(F.lit(list(percents))))
+        _coarsened(fine, group)
+        .withColumn("percent", F.explode(F.lit(sorted(set(percents.values())))))
         .withColumn("rank", F.call_function("div", size * F.col("percent") + 99, F.lit(100)))
     )
     in_coarse = _locate(candidates, group)
     in_fine = materialize(_locate(_inside(fine, in_coarse, group), group))
     exact = _locate(_inside(values, in_fine, group), group)
-    return exact.select(group, "percent", F.col("parent").alias(value))
+    found = [
+        F.max(F.when(F.col("percent") == percent, F.col("parent"))).alias(name)
+        for name, percent in percents.items()
+    ]
+    return (
+        exact.unionByName(fine.select(group, *counted), allowMissingColumns=True)
+        .groupBy(group)
+        .agg(*found, *_sums(counted))
+    )
+
+
+def _sums(names: Iterable[str]) -> list[Column]:
+    return [F.sum(name).alias(name) for name in names]
 
 
 def _parent() -> Column:
     return F.shiftright("bucket", _STEP_BITS)
 
 
-def _coarsened(histogram: DataFrame, group: str) -> DataFrame:
-    return histogram.groupBy(group, _parent().alias("bucket")).agg(F.sum("count").alias("count"))
+def _coarsened(histogram: DataFrame, group: str, *more_counts: str) -> DataFrame:
+    return histogram.groupBy(group, _parent().alias("bucket")).agg(*_sums(["count", *more_counts]))
 
 
 def _inside(histogram: DataFrame, located: DataFrame, group: str) -> DataFrame:

@@ -92,9 +92,18 @@ def spikes(events: DataFrame, min_events: int = 5, deviations: int = 3) -> DataF
     counts = materialize(_slot_counts(events))
     slot, volume = F.col("slot"), F.col("total_events").cast("decimal(14,0)")
     own_day = F.floor(slot / per_day)
-    baseline = Window.partitionBy("day").orderBy(slot).rangeBetween(-per_day, -1)
-    total = F.zeroifnull(F.sum("total_events").over(baseline)).cast("decimal(16,0)")
-    squares = F.zeroifnull(F.sum(volume * volume).over(baseline))
+
+    def in_baseline(value: Column) -> Column:
+        """A difference of two running totals; a sliding frame is added up anew for each row."""
+        days = Window.partitionBy("day").orderBy(slot)
+        before, long_before = (
+            F.zeroifnull(F.sum(value).over(days.rangeBetween(Window.unboundedPreceding, -distance)))
+            for distance in (1, per_day + 1)
+        )
+        return before - long_before
+
+    total = in_baseline(F.col("total_events")).cast("decimal(16,0)")
+    squares = in_baseline(volume * volume)
     # With n windows in the baseline, excess is n times the distance from the mean and spread is
     # n squared times the variance.
     excess, spread = per_day * volume - F.col("total"), F.col("spread")
@@ -115,50 +124,57 @@ def spikes(events: DataFrame, min_events: int = 5, deviations: int = 3) -> DataF
 
 def bursts(events: DataFrame, pause_seconds: int = PAUSE_SECONDS, min_events: int = 3) -> DataFrame:
     """Runs of human events on a repository without a longer pause, and who made most of each."""
-    human = events.where(~is_placeholder() & ~is_bot()).withColumn(
-        "slot", slot_of(F.col("event_created_at"), pause_seconds)
+    time = F.col("event_created_at")
+    visits = (
+        events.withColumn("slot", slot_of(time, pause_seconds))
+        .where(~is_placeholder() & ~is_bot())
+        # The join would add this test to one of its sides only, and they could not share a scan.
+        .where(F.col("slot").isNotNull() & F.col("repo_name").isNotNull())
+        .groupBy("repo_name", "slot", "actor_login")
+        .agg(F.count("*").alias("events"), F.min(time).alias("first"), F.max(time).alias("last"))
     )
-    burst = ("repo_name", "burst_start", "burst_end")
-    most_active = F.min(F.struct(-F.col("count"), "actor_login"))["actor_login"]
+    most_active = F.min(F.struct(-F.col("events"), "actor_login"))["actor_login"]
     return (
-        human.join(_burst_slots(human, pause_seconds, min_events), ["repo_name", "slot"])
-        .groupBy(*burst, "actor_login")
-        .count()
-        .groupBy(*burst)
+        visits.join(_burst_slots(visits, pause_seconds, min_events), ["repo_name", "slot"])
+        .groupBy("repo_name", "run", "actor_login")
+        .agg(*_merged_extent())
+        .groupBy("repo_name", "run")
         .agg(
-            F.sum("count").alias("events"),
+            F.min("first").alias("burst_start"),
+            F.max("last").alias("burst_end"),
+            F.sum("events").alias("events"),
             F.count("*").alias("users"),
             most_active.alias("top_login"),
-            F.max("count").alias("top_login_events"),
+            F.max("events").alias("top_login_events"),
         )
+        .drop("run")
     )
 
 
-def _burst_slots(events: DataFrame, pause_seconds: int, min_events: int) -> DataFrame:
-    """The slots that belong to a burst, with the times of its first and last event.
+def _merged_extent() -> list[Column]:
+    return [
+        F.sum("events").alias("events"),
+        F.min("first").alias("first"),
+        F.max("last").alias("last"),
+    ]
+
+
+def _burst_slots(visits: DataFrame, pause_seconds: int, min_events: int) -> DataFrame:
+    """The slots that belong to a burst, with the number of its ``run`` in the repository.
 
     Events in one slot as long as the pause always share a run, so runs are chained from slots.
     However busy a repository is, its task orders one row per slot of the calendar at most.
     """
-    slots = events.groupBy("repo_name", "slot").agg(
-        F.count("*").alias("events"),
-        F.min("event_created_at").alias("first"),
-        F.max("event_created_at").alias("last"),
-    )
     in_order = Window.partitionBy("repo_name").orderBy("slot")
     resumes = F.col("first") > add_seconds(F.lag("last").over(in_order), pause_seconds)
-    run = Window.partitionBy("repo_name", "run")
     return (
-        slots.withColumn("resumes", resumes)
+        visits.groupBy("repo_name", "slot")
+        .agg(*_merged_extent())
+        .withColumn("resumes", resumes)
         .withColumn("run", F.count_if("resumes").over(in_order))
-        .select(
-            "repo_name",
-            "slot",
-            F.min("first").over(run).alias("burst_start"),
-            F.max("last").over(run).alias("burst_end"),
-            F.sum("events").over(run).alias("events"),
-        )
-        .where(F.col("events") >= min_events)
+        .withColumn("size", F.sum("events").over(Window.partitionBy("repo_name", "run")))
+        .where(F.col("size") >= min_events)
+        .select("repo_name", "slot", "run")
     )
 
 
@@ -177,6 +193,9 @@ def estimate_errors(timed: DataFrame, lengths_minutes: Sequence[int] = (10, 1440
         timed.select(F.inline(F.array(*windows)), "actor_login")
         .distinct()
         .groupBy("window_minutes", "window_start")
-        .agg(F.count("actor_login").alias("exact_users"), estimated_logins().alias("estimated_users"))
+        .agg(
+            F.count("actor_login").alias("exact_users"),
+            estimated_logins().alias("estimated_users"),
+        )
         .withColumn("relative_error", F.try_divide(F.col("estimated_users") - exact, exact))
     )

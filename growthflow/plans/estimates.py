@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from growthflow.jobs.sketches import store_daily_sketches, store_monthly_sketches
+from growthflow.jobs.sketches import update_daily_sketches, update_monthly_sketches
 from growthflow.operators import delivery_audit, estimates
 from growthflow.schemas import EVENTS, MESSAGES
 from growthflow.sinks.warehouse import Warehouse
@@ -11,8 +11,7 @@ from growthflow.sources.folder import read_table
 
 def approx_active_user_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active contributors per day, week, month and year, all from stored daily sketches."""
-    warehouse = Warehouse.temporary(spark, data_dir)
-    days = store_daily_sketches(read_table(spark, data_dir, EVENTS), warehouse)
+    days = update_daily_sketches(Warehouse.temporary(spark, data_dir, EVENTS))
     return estimates.active_user_rollup(days)
 
 
@@ -24,8 +23,7 @@ def approx_rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame
 
 def approx_growth_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly status counts from one stored sketch per month, without rows per user."""
-    warehouse = Warehouse.temporary(spark, data_dir)
-    months = store_monthly_sketches(read_table(spark, data_dir, EVENTS), warehouse)
+    months = update_monthly_sketches(Warehouse.temporary(spark, data_dir, EVENTS))
     return estimates.estimated_growth(months)
 
 

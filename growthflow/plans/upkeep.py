@@ -9,7 +9,6 @@ from growthflow.jobs.repair import repair_windows
 from growthflow.jobs.statuses import build_statuses, refresh_statuses
 from growthflow.operators import event_audit, timeline
 from growthflow.schemas import EVENTS, HISTORY, WINDOWS
-from growthflow.scratch import scratch_folder
 from growthflow.sinks.warehouse import Warehouse
 from growthflow.sources.folder import read_table
 
@@ -43,8 +42,7 @@ def ingest_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compact_raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the event table by month and login, and return what each month then holds."""
-    target = f"{scratch_folder(spark, 'compaction')}/{EVENTS.name}"
-    return month_layout(compact_events(read_table(spark, data_dir, EVENTS), target))
+    return month_layout(compact_events(Warehouse.temporary(spark, data_dir, EVENTS)))
 
 
 def repair_stored_windows(spark: SparkSession, data_dir: str) -> DataFrame:

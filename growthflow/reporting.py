@@ -1,9 +1,7 @@
 """How jobs tell what they did: each passes a stage name and its figures to a reporter."""
 
 import logging
-from collections import Counter, defaultdict
 from collections.abc import Callable, Mapping
-from threading import Lock
 
 Figures = Mapping[str, float | None]
 Reporter = Callable[[str, Figures], None]
@@ -14,16 +12,3 @@ logger = logging.getLogger("growthflow")
 def log_report(stage: str, figures: Figures) -> None:
     """Write one line to the ``growthflow`` logger. This is every job's default reporter."""
     logger.info("%s: %s", stage, ", ".join(f"{name}={value}" for name, value in figures.items()))
-
-
-class Totals:
-    """A reporter that logs like the default one and adds up the counts of each stage."""
-
-    def __init__(self) -> None:
-        self.stages: dict[str, Counter] = defaultdict(Counter)
-        self._lock = Lock()
-
-    def __call__(self, stage: str, figures: Figures) -> None:
-        log_report(stage, figures)
-        with self._lock:
-            self.stages[stage].update(figures)

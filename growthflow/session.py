@@ -1,16 +1,22 @@
 """The Spark session that the command line uses."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import SparkSession
 
+# No result depends on these. The time zone only makes logs show the same times as the tables.
+# The last three cut the fixed cost of a micro-batch: generated code is compiled once and shared
+# by all streams, and building an expression does not record where in Python it was written.
+SETTINGS = {
+    "spark.app.name": "growthflow",
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
-def build_session(app_name: str = "growthflow") -> SparkSession:
-    """Return the running session or start one; the master and sizing come from ``spark-submit``.
 
-    No result depends on the session's time zone. It is set only so that logs and progress
-    reports show the same times as the tables.
-    """
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.sql.session.timeZone", "UTC")
-        .getOrCreate()
-    )
+def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Return the running session or start one; the master and sizing come from ``spark-submit``."""
+    return SparkSession.builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()

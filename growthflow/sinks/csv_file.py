@@ -29,8 +29,8 @@ def write_csv_file(rows: DataFrame, order: Sequence[str], folder: str, name: str
     with target.staging() as staged:
         counted = ordered.observe(written, F.count("*").alias("rows"))
         counted.write.option("maxRecordsPerFile", 0).csv(staged, header=True, escape='"')
-        (part,) = Folder(spark, staged).find("part-*")
-        target.publish(part, name, replace=True)
+        part = Folder(spark, staged).last("part-*")
+        target.publish(f"{staged}/{part}", name, replace=True)
     return written.get["rows"]
 
 

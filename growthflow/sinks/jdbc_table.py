@@ -15,6 +15,7 @@ class JdbcTable(KeyedTable):
     ``options`` needs ``url`` and may set ``dbtable``, credentials, ``numPartitions`` and the like.
     Spark creates a missing table without constraints. Create it beforehand with its primary
     key, so that the database also refuses rows that a retried task would write twice.
+    Lookups ask for ranges of keys, so text keys need a collation that orders by code point.
     """
 
     def __init__(self, spark: SparkSession, spec: TableSpec, options: Mapping[str, str]) -> None:
@@ -25,6 +26,9 @@ class JdbcTable(KeyedTable):
     def read(self) -> DataFrame:
         return self.spark.read.load(format="jdbc", **self._options).select(*self.spec.columns)
 
+    def is_blank(self) -> bool:
+        return False
+
     def sql_relation(self) -> str:
         view = f"jdbc_{self.spec.name}"
         self.read().createOrReplaceTempView(view)

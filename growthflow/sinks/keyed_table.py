@@ -1,13 +1,12 @@
 """What all stored tables share: a primary key, required columns and a time stamp."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from growthflow.functions.times import to_wall_time
-from growthflow.operators import keys
+from growthflow.operators.keys import Probe
 from growthflow.schemas import TableSpec
 from growthflow.scratch import cached
 
@@ -27,6 +26,10 @@ class KeyedTable(ABC):
     def read(self) -> DataFrame:
         """The rows that the table holds now."""
 
+    @abstractmethod
+    def is_blank(self) -> bool:
+        """Whether the table is known to hold no rows, so that nothing needs to be looked up."""
+
     @abstractmethod
     def sql_relation(self) -> str:
         """SQL for a ``FROM`` clause that gives the table's current rows whenever it is run."""
@@ -39,21 +42,18 @@ class KeyedTable(ABC):
         """Add rows without looking at the stored keys and return their number."""
         return self._write(rows.select(*map(self._stored_value, self.spec.columns)))
 
-    def insert_absent(self, rows: DataFrame) -> int:
+    def insert_absent(self, rows: DataFrame, keys_from: DataFrame | None = None) -> int:
         """Add the rows whose key is not stored and return their number.
 
         ``rows`` must hold each key once. Stored rows win, so repeating a call changes nothing.
+        If the rows were picked from a batch that is cached already, pass that as ``keys_from``
+        to spare caching them as well.
         """
-        with cached(rows):
-            return self.append(self.absent(rows))
-
-    def absent(self, rows: DataFrame) -> DataFrame:
-        """Those of ``rows``, which should be cached, whose key is not stored."""
-        return keys.absent(rows, self.read(), self.spec.key)
-
-    def lookup(self, probe: DataFrame, columns: Sequence[str]) -> DataFrame:
-        """The stored rows that agree with a row of ``probe`` in some of the key's columns."""
-        return keys.matching(self.read(), probe, columns)
+        if self.is_blank():
+            return self.append(rows)
+        with cached(rows if keys_from is None else keys_from) as batch:
+            probe = Probe.of(batch, self.spec.key)
+            return 0 if probe.is_empty else self.append(probe.misses(rows, self.read()))
 
     def _stored_value(self, name: str) -> Column:
         if name == self.spec.stamp:

@@ -1,17 +1,20 @@
 """A keyed table as a plain Parquet folder."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from growthflow.files import Folder
-from growthflow.operators import keys
+from growthflow.operators.keys import first_per_key, matching
 from growthflow.schemas import TableSpec
 from growthflow.sinks.keyed_table import KeyedTable
 from growthflow.sources.folder import parquet_relation
 
+# Spark skips folders that start with an underscore, so copies are not read along with commits.
+_COMPACTED = "_compacted"
+
 
 class ParquetTable(KeyedTable):
     """A Parquet folder with one partition, ``commit=N``, for each write.
@@ -19,8 +22,9 @@ class ParquetTable(KeyedTable):
     A write is staged and then renamed into place, so readers see all of it or none, and no
     stored file is ever changed or removed.
 
-    ``base`` names existing Parquet data, such as a compacted table, whose rows the table begins
-    with. They are read where they lie, as commit 0, so the copy costs nothing at any size.
+    ``base`` names existing Parquet data whose rows the table begins with. They are read where
+    they lie, as commit 0, so the copy costs nothing at any size. A compacted copy,
+    ``_compacted/N``, is read in place of the base and of all commits up to N.
     """
 
     def __init__(
@@ -28,24 +32,16 @@ class ParquetTable(KeyedTable):
     ) -> None:
         super().__init__(spark, spec)
         self.path = path
-        self.base = base
+        self._base = base
         self._folder = Folder(spark, path)
 
     def last_commit(self) -> int:
         """The number of the newest write, 0 before the first."""
-        return self._folder.count("commit=*")
+        newest = self._folder.last("commit=*") or "0"
+        return max(int(newest.removeprefix("commit=")), self._start()[0])
 
     def is_blank(self) -> bool:
-        """Whether the table has no base and has never been written to."""
-        return self.base is None and self.last_commit() == 0
-
-    def history(self) -> DataFrame:
-        """Every row ever written, replaced ones included, with the number of its ``commit``."""
-        written = self.spark.read.schema(f"{self.spec.ddl}, commit int").parquet(self.path)
-        if self.base is None:
-            return written
-        base = self.spark.read.schema(self.spec.ddl).parquet(self.base)
-        return base.select(*self.spec.columns, F.lit(0).alias("commit")).unionByName(written)
+        return self._base is None and self.last_commit() == 0
 
     def read(self) -> DataFrame:
         return self.read_with_commit().drop("commit")
@@ -54,22 +50,47 @@ class ParquetTable(KeyedTable):
         """The current rows, each with the number of the ``commit`` that wrote it."""
         return self._current(self.history())
 
+    def history(self) -> DataFrame:
+        """All rows, replaced ones included, each with the number of its ``commit``."""
+        commit, path = self._start()
+        numbered = self._read_whole(path).withColumn("commit", F.lit(commit))
+        return numbered.unionByName(self.written_after(commit))
+
+    def starting_rows(self) -> DataFrame:
+        """The rows of the base or the compacted copy, which :meth:`stream` may not deliver."""
+        return self._read_whole(self._start()[1])
+
+    def written_after(self, commit: int) -> DataFrame:
+        """The rows of all later writes, each with the number of its ``commit``."""
+        written = self.spark.read.schema(f"{self.spec.ddl}, commit int").parquet(self.path)
+        return written.where(F.col("commit") > commit)
+
+    def latest(self, column: str) -> int | None:
+        """The greatest value of a counter in the newest write, or ``None`` before the first."""
+        newest = self.last_commit()
+        return self.written_after(newest - 1).agg(F.max(column)).first()[0] if newest else None
+
+    def lookup(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """The stored rows that agree with one of ``rows`` in some of the key's columns."""
+        return self._current(matching(self.history(), rows, columns)).drop("commit")
+
     def stream(self) -> DataFrame:
-        """The written rows, without those of the base, as a stream."""
+        """The rows of the commits as a stream."""
         reader = self.spark.readStream.schema(self.spec.ddl)
         return reader.option("recursiveFileLookup", True).parquet(self.path)
 
     def sql_relation(self) -> str:
-        if self.last_commit() == 0:
+        if self.spec.revisable:
+            raise ValueError(f"Plain SQL would also show the replaced rows of {self.spec.name}.")
+        commit, path = self._start()
+        if self.last_commit() == commit:
             # SQL can name a folder only if some file in it gives the schema.
             self._write(self.read().limit(0), keep_empty=True)
-        columns = ", ".join(self.spec.columns)
-        paths = filter(None, (self.base, self.path))
-        selects = [f"SELECT {columns} FROM {parquet_relation(path)}" for path in paths]
-        return f"({' UNION ALL '.join(selects)})"
-
-    def insert_absent(self, rows: DataFrame) -> int:
-        return self.append(rows) if self.is_blank() else super().insert_absent(rows)
+        select = f"SELECT {', '.join(self.spec.columns)} FROM"
+        parts = [f"{select} {parquet_relation(self.path)} WHERE commit > {commit}"]
+        if path is not None:
+            parts.append(f"{select} {parquet_relation(path)}")
+        return f"({' UNION ALL '.join(parts)})"
 
     def upsert(self, rows: DataFrame) -> int:
         """Add rows that replace the stored ones with the same key; return their number."""
@@ -77,16 +98,34 @@ class ParquetTable(KeyedTable):
             raise ValueError(f"Rows of {self.spec.name} cannot be replaced.")
         return self.append(rows)
 
-    def absent(self, rows: DataFrame) -> DataFrame:
-        return keys.absent(rows, self.history(), self.spec.key)
-
-    def lookup(self, probe: DataFrame, columns: Sequence[str]) -> DataFrame:
-        return self._current(keys.matching(self.history(), probe, columns)).drop("commit")
+    def compact(self, rewrite: Callable[[DataFrame, str], None]) -> str:
+        """Have ``rewrite`` store the current rows at a path, and read them from there afterwards.
+
+        Returns the folder of the copy. Other jobs may go on writing meanwhile. If ``rewrite``
+        fails, or nothing was written since the last copy, the table stays as it is.
+        """
+        commit = self.last_commit()
+        copies, name = Folder(self.spark, f"{self.path}/{_COMPACTED}"), _sortable(commit)
+        if copies.last(name) is None:
+            rows = self._current(self.history().where(F.col("commit") <= commit)).drop("commit")
+            with copies.staging() as staged:
+                rewrite(rows, staged)
+                copies.publish(staged, name)
+        return f"{copies.path}/{name}"
+
+    def _start(self) -> tuple[int, str | None]:
+        """The commit from which reading starts, and the data that holds all rows up to it."""
+        copy = self._folder.last(f"{_COMPACTED}/[0-9]*")
+        return (int(copy), f"{self.path}/{_COMPACTED}/{copy}") if copy else (0, self._base)
+
+    def _read_whole(self, path: str | None) -> DataFrame:
+        if path is None:
+            return self.written_after(0).drop("commit").limit(0)
+        return self.spark.read.schema(self.spec.ddl).parquet(path).select(*self.spec.columns)
 
     def _current(self, history: DataFrame) -> DataFrame:
-        if not self.spec.revisable or self.last_commit() == 0:
-            return history
-        return keys.first_per_key(history, self.spec.key, -F.col("commit"))
+        versions = self.last_commit() + (self._base is not None) if self.spec.revisable else 1
+        return first_per_key(history, self.spec.key, -F.col("commit")) if versions > 1 else history
 
     def _write(self, rows: DataFrame, keep_empty: bool = False) -> int:
         written = Observation()
@@ -98,11 +137,15 @@ class ParquetTable(KeyedTable):
         return count
 
     def _commit(self, staged: str) -> None:
-        name = f"commit={self.last_commit() + 1}"
+        number = self.last_commit() + 1
         try:
-            self._folder.publish(staged, name)
+            self._folder.publish(staged, f"commit={_sortable(number)}")
         except Py4JJavaError:
-            taken_by_another_writer = name != f"commit={self.last_commit() + 1}"
+            taken_by_another_writer = self.last_commit() >= number
             if not taken_by_another_writer:
                 raise
             self._commit(staged)
+
+
+def _sortable(commit: int) -> str:
+    return f"{commit:09d}"

@@ -34,7 +34,7 @@ def start_arrivals(messages: DataFrame, context: StreamContext) -> StreamingQuer
         unannounced = [F.lit(None).alias(name) for name in KNOWN_MONTHS.optional]
         known.append(stored.select("user_id", MONTH.label(), *unannounced))
 
-    def announce(batch: DataFrame, _batch_id: int) -> int:
+    def announce(batch: DataFrame) -> int:
         with cached(activity_of(valid_messages(batch), msg_offset=F.min("msg_offset"))) as firsts:
             return known.append(_announcements(firsts, known.lookup(firsts, ["user_id"])))
 

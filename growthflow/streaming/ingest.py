@@ -21,10 +21,10 @@ def start_ingest(
     """
     events = context.warehouse.table(target)
 
-    def ingest(batch: DataFrame, _batch_id: int) -> int:
+    def ingest(batch: DataFrame) -> int:
         invalid_bytes = F.when(~is_valid(), F.col("value"))
         with cached(decode(batch).withColumn("value", invalid_bytes)) as decoded:
             quarantine_messages(decoded, context.warehouse, context.report)
-            return events.insert_absent(first_deliveries(decoded))
+            return events.insert_absent(first_deliveries(decoded), keys_from=decoded)
 
     return context.start(target.name, messages, ingest)

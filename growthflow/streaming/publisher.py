@@ -6,10 +6,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from growthflow.jobs.quarantine import BAD_FEED_ITEMS
 from growthflow.operators.feed import first_appearances, parse_pages, rejected_feed_items
+from growthflow.operators.keys import absent
 from growthflow.operators.messages import message_json
 from growthflow.schemas import EVENT_FIELDS, MESSAGES, TableSpec
 from growthflow.scratch import cached
-from growthflow.sinks.parquet_table import ParquetTable
 from growthflow.sinks.warehouse import Warehouse
 from growthflow.sources.kafka import Topic, messages_to_records
 from growthflow.streaming.runtime import StreamContext
@@ -22,25 +22,28 @@ PUBLISHED = TableSpec(
     stamp="appended_at",
 )
 
+# Its offsets lie in the upper half of their range. Read together with another log, its messages
+# therefore stand behind all of that log's, however far that one grows.
+OFFSET_BASE = 2**62
 
-def start_publisher(
-    polls: DataFrame, context: StreamContext, after_offset: int = 0
-) -> StreamingQuery:
-    """Publish each event of a stream of polls once, and quarantine what cannot be published.
+# ``monotonically_increasing_id`` starts each partition at a multiple of this.
+_IDS_PER_PARTITION = 2**33
 
-    Offsets rise in order of appearance, with gaps. They begin after ``after_offset``, which lets
-    the output continue another log.
-    """
+
+def start_publisher(polls: DataFrame, context: StreamContext) -> StreamingQuery:
+    """Publish each event of a stream of polls once, and quarantine what cannot be published."""
     log = context.warehouse.parquet_table(PUBLISHED)
     quarantine = context.warehouse.table(BAD_FEED_ITEMS)
 
-    def publish(batch: DataFrame, _batch_id: int) -> int:
+    def publish(batch: DataFrame) -> int:
         unparsed_body = F.when(F.col("page").isNull(), F.col("body"))
         with cached(parse_pages(batch).withColumn("body", unparsed_body)) as pages:
             rejected = quarantine.insert_absent(rejected_feed_items(pages))
             context.report(BAD_FEED_ITEMS.name, {"written": rejected})
             with cached(first_appearances(pages)) as events:
-                return log.append(_as_messages(log.absent(events), _log_end(log, after_offset)))
+                fresh = events if log.is_blank() else absent(events, log.read(), PUBLISHED.key)
+                log_end = log.latest("msg_offset") or OFFSET_BASE
+                return log.append(_as_messages(fresh, log_end, events.count()))
 
     return context.start(PUBLISHED.name, polls, publish)
 
@@ -57,12 +60,10 @@ def start_relay(topic: Topic, context: StreamContext) -> StreamingQuery:
     return writer.options(**topic.connection, topic=topic.name).start()
 
 
-def _log_end(log: ParquetTable, at_least: int) -> int:
-    newest = log.history().where(F.col("commit") == log.last_commit())
-    return newest.agg(F.greatest(F.max("msg_offset"), F.lit(at_least))).first()[0]
-
-
-def _as_messages(events: DataFrame, log_end: int) -> DataFrame:
+def _as_messages(events: DataFrame, log_end: int, at_most: int) -> DataFrame:
+    """Number up to ``at_most`` events in order of appearance, each partition in its own range."""
+    position = F.monotonically_increasing_id() % _IDS_PER_PARTITION
+    offset = F.spark_partition_id().cast("bigint") * at_most + position + log_end + 1
     return events.orderBy("poll_id", "element_no").withColumns(
-        {"msg_offset": F.monotonically_increasing_id() + log_end + 1, "value": message_json()}
+        {"msg_offset": offset, "value": message_json()}
     )

@@ -40,16 +40,14 @@ class StreamContext:
             return writer.trigger(availableNow=True)
         return writer.trigger(processingTime=f"{self.trigger_seconds} seconds")
 
-    def start(
-        self, job: str, rows: DataFrame, write: Callable[[DataFrame, int], int]
-    ) -> StreamingQuery:
-        """Pass each batch and its number to ``write``, and report the row count that it returns.
+    def start(self, job: str, rows: DataFrame, write: Callable[[DataFrame], int]) -> StreamingQuery:
+        """Pass each batch to ``write``, and report the number of rows that it returns.
 
         After a crash the last batch comes again, so ``write`` must be safe to repeat.
         """
 
         def handle(batch: DataFrame, batch_id: int) -> None:
-            self.report(job, {"written": write(batch, batch_id)})
+            self.report(job, {"batch": batch_id, "written": write(batch)})
 
         return self.writer(job, rows).foreachBatch(handle).start()
 
@@ -61,7 +59,7 @@ class StreamContext:
     ) -> StreamingQuery:
         """Insert each batch, after ``finish``, into a table unless its keys are stored."""
         table = self.warehouse.table(spec)
-        return self.start(spec.name, rows, lambda batch, _: table.insert_absent(finish(batch)))
+        return self.start(spec.name, rows, lambda batch: table.insert_absent(finish(batch)))
 
 
 def await_all(*queries: StreamingQuery) -> None:

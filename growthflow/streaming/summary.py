@@ -22,7 +22,7 @@ USER_MONTHS = TableSpec(
 )
 
 # The counts include the churn after the newest month, ready for when a further month begins.
-# ``as_of`` is the last commit of the user months that they reflect.
+# ``as_of`` is the last commit of the user months that they reflect. Every write holds all months.
 GROWTH_COUNTS = TableSpec(
     "growth_counts",
     {"activity_month": "date", **dict.fromkeys(_COUNTS, "bigint"), "as_of": "int"},
@@ -38,40 +38,51 @@ def start_summary(context: StreamContext) -> StreamingQuery:
     user_months = warehouse.parquet_table(USER_MONTHS)
     counts = warehouse.parquet_table(GROWTH_COUNTS)
 
-    def absorb(batch: DataFrame, _batch_id: int) -> int:
+    def absorb(batch: DataFrame) -> int:
         user_months.insert_absent(activity_of(batch).select("user_id", MONTH.label()))
         return _catch_up(counts, user_months)
 
     if counts.is_blank():
-        absorb(events.history().where(F.col("commit") == 0), 0)
+        absorb(events.starting_rows())
     return context.start(GROWTH_COUNTS.name, events.stream(), absorb)
 
 
 def read_summary(warehouse: Warehouse) -> DataFrame:
     """The monthly growth summary as :func:`start_summary` has left it."""
-    counts = _numbered(warehouse.table(GROWTH_COUNTS).read())
+    counts = _stored_counts(warehouse.parquet_table(GROWTH_COUNTS))
     return trim_to(counts, "active_users").select(MONTH.label(), *summary_columns())
 
 
 def _catch_up(counts: ParquetTable, user_months: ParquetTable) -> int:
     """Apply the user months that the counts do not reflect yet; return the months written.
 
-    Only their users are classified: once without them, which is taken back, and once with them.
     What is due follows from the two tables alone, so a crash between the writes loses nothing.
     """
-    (applied,) = counts.history().agg(F.zeroifnull(F.max("as_of"))).first()
-    newest = user_months.last_commit()
+    applied, newest = counts.latest("as_of") or 0, user_months.last_commit()
     if applied == newest:
         return 0
-    stored = user_months.history()
+    if applied:
+        revised = _revised(_stored_counts(counts), _numbered(user_months.history()), applied)
+    else:
+        revised = status_counts(_numbered(user_months.read()))
+    return counts.upsert(revised.select(MONTH.label(), *_COUNTS, F.lit(newest).alias("as_of")))
+
+
+def _revised(counts: DataFrame, user_months: DataFrame, applied: int) -> DataFrame:
+    """The counts after the commits that follow ``applied``.
+
+    Only their users are classified: once without them, which is taken back, and once with them.
+    """
     is_due = F.col("commit") > applied
-    affected = _numbered(matching(stored, stored.where(is_due), ["user_id"]))
+    affected = matching(user_months, user_months.where(is_due), ["user_id"])
     signs = F.when(is_due, F.lit([1])).otherwise(F.lit([-1, 1]))
     versions = status_counts(affected.withColumn("sign", F.explode(signs)), by=["sign"])
-    current = _numbered(counts.read()).select(F.lit(1).alias("sign"), "period", *_COUNTS)
     totals = [F.sum(F.col("sign") * F.col(name)).alias(name) for name in _COUNTS]
-    revised = versions.unionByName(current).groupBy("period").agg(*totals)
-    return counts.upsert(revised.select(MONTH.label(), *_COUNTS, F.lit(newest).alias("as_of")))
+    return versions.unionByName(counts.withColumn("sign", F.lit(1))).groupBy("period").agg(*totals)
+
+
+def _stored_counts(counts: ParquetTable) -> DataFrame:
+    return _numbered(counts.written_after(counts.last_commit() - 1)).select("period", *_COUNTS)
 
 
 def _numbered(rows: DataFrame) -> DataFrame:
