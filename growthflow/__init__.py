@@ -3,7 +3,7 @@
 The packages build on each other in this order:
 
 ``functions``  column expressions: the business rules, times, periods and strict JSON
-``sources``    readers for data folders, history files and Kafka
+``sources``    readers for data folders, fetched pages, history files and Kafka
 ``operators``  transformations from DataFrames to DataFrames
 ``sinks``      keyed tables and CSV files
 ``jobs``       batch jobs that write: backfill, export, upkeep and the whole chain

@@ -4,13 +4,17 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from growthflow.jobs.backfill import backfill
 from growthflow.jobs.compaction import compact_events
 from growthflow.jobs.export import export_dashboard
 from growthflow.jobs.refresh import refresh_all
 from growthflow.jobs.repair import repair_windows
+from growthflow.jobs.sketches import update_daily_sketches, update_monthly_sketches
+from growthflow.jobs.statuses import build_statuses, ingested_since, refresh_statuses
+from growthflow.jobs.views import define_views
+from growthflow.models import next_month
 from growthflow.operators.growth import growth_summary
 from growthflow.operators.history import HISTORY_REPO
 from growthflow.plans import catalog
@@ -21,19 +25,38 @@ from growthflow.sinks.warehouse import Warehouse
 from growthflow.sources.folder import stream_log
 from growthflow.sources.history_csv import read_history_csv
 from growthflow.sources.kafka import Topic
+from growthflow.sources.page_files import stream_page_files
+from growthflow.streaming import windows
+from growthflow.streaming.arrivals import start_arrivals
+from growthflow.streaming.dedup import start_dedup
 from growthflow.streaming.processor import run_processor
 from growthflow.streaming.publisher import published_messages, start_publisher, start_relay
 from growthflow.streaming.runtime import StreamContext, await_all
+from growthflow.streaming.sessions import start_sessions
 from growthflow.streaming.summary import start_summary
 from growthflow.timing import BATCH_SECONDS
 
-Command = Callable[[SparkSession, argparse.Namespace], None]
+Arguments = argparse.Namespace
+Parser = argparse.ArgumentParser
 
+LIVE_JOBS = {
+    "arrivals": start_arrivals,
+    "dedup": start_dedup,
+    "exact-windows": windows.start_exact_activity,
+    "repo-windows": windows.start_repo_activity,
+    "sessions": start_sessions,
+    "sliding-windows": windows.start_sliding_activity,
+}
+FORECASTS = {"churn": next_month.CHURN, "comeback": next_month.COMEBACK}
 
-def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Turn logged polls into one message per event."""
+
+def _publish(spark: SparkSession, args: Arguments) -> None:
+    """Turn polls of the feed into one message per event."""
     context = _context(spark, args)
-    polls = stream_log(spark, args.polls, POLLS, args.max_files)
+    if args.pages:
+        polls = stream_page_files(spark, *args.pages)
+    else:
+        polls = stream_log(spark, args.polls, POLLS, args.max_files)
     publisher = start_publisher(polls, context)
     if args.once or not args.kafka:
         await_all(publisher)
@@ -41,72 +64,117 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
         await_all(publisher, start_relay(Topic(*args.kafka), context))
 
 
-def _process(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Feed the event table and the window table, by default from the published messages."""
-    context = _context(spark, args)
-    if args.kafka:
-        messages = Topic(*args.kafka).stream(spark)
-    elif args.messages:
-        messages = stream_log(spark, args.messages, MESSAGES, args.max_files)
-    else:
-        messages = published_messages(context.warehouse)
-    run_processor(messages, context)
+def _process(spark: SparkSession, args: Arguments) -> None:
+    """Feed the event table and the window table from the messages."""
+    run_processor(_messages(spark, args), _context(spark, args))
+
+
+def _live(spark: SparkSession, args: Arguments) -> None:
+    """Feed one of the further live tables from the messages."""
+    await_all(LIVE_JOBS[args.job](_messages(spark, args), _context(spark, args)))
 
 
-def _summarize(spark: SparkSession, args: argparse.Namespace) -> None:
+def _summarize(spark: SparkSession, args: Arguments) -> None:
     """Keep the stored monthly summary current with the event table."""
     await_all(start_summary(_context(spark, args)))
 
 
-def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
+def _backfill(spark: SparkSession, args: Arguments) -> None:
     """Add placeholder events for the user months in history CSV files."""
-    backfill(read_history_csv(spark, args.history), _warehouse(spark, args), args.repo)
+    history = read_history_csv(spark, args.history, multiline=not args.single_line)
+    backfill(history, _warehouse(spark, args), args.repo)
 
 
-def _export(spark: SparkSession, args: argparse.Namespace) -> None:
+def _export(spark: SparkSession, args: Arguments) -> None:
     """Write the dashboard's two CSV files."""
-    warehouse = _warehouse(spark, args)
-    summary = growth_summary(warehouse.table(EVENTS).read())
-    export_dashboard(args.to, summary, warehouse.table(WINDOWS).read())
+    stored_windows = _warehouse(spark, args).table(WINDOWS).read()
+    export_dashboard(args.to, growth_summary(_events(spark, args)), stored_windows)
 
 
-def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
+def _refresh(spark: SparkSession, args: Arguments) -> None:
     """Publish, process, backfill and export everything that waits in a data folder."""
     refresh_all(args.data, _warehouse(spark, args), args.to)
 
 
-def _repair(spark: SparkSession, args: argparse.Namespace) -> None:
+def _repair(spark: SparkSession, args: Arguments) -> None:
     """Correct the stored windows from the event table."""
     repair_windows(_warehouse(spark, args))
 
 
-def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Rewrite the event table by month and login into a new folder."""
-    compact_events(_warehouse(spark, args).table(EVENTS).read(), args.to)
+def _compact(spark: SparkSession, args: Arguments) -> None:
+    """Rewrite the event table by month and login."""
+    compact_events(_warehouse(spark, args))
 
 
-def _query(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run a ready-made query on a data folder."""
-    result = catalog()[args.name](spark, args.data)
-    if args.to:
-        result.write.parquet(args.to)
+def _classify(spark: SparkSession, args: Arguments) -> None:
+    """Build the stored table of growth statuses, or refresh it from later events."""
+    events, warehouse = _events(spark, args), _warehouse(spark, args)
+    if args.since:
+        refresh_statuses(events.where(ingested_since(args.since)), warehouse)
     else:
-        result.show(args.show, truncate=False)
+        build_statuses(events, warehouse)
 
 
-def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
+def _sketch(spark: SparkSession, args: Arguments) -> None:
+    """Bring the stored daily and monthly sketches of contributors up to date."""
+    warehouse = _warehouse(spark, args)
+    update_daily_sketches(warehouse)
+    update_monthly_sketches(warehouse)
+
+
+def _forecast(spark: SparkSession, args: Arguments) -> None:
+    """Give each contributor's chance of churning or coming back next month."""
+    forecast, history = FORECASTS[args.outcome], next_month.user_history(_events(spark, args))
+    if args.train:
+        next_month.train_and_test(forecast, history, args.model)
+    _deliver(next_month.score_newest_month(forecast, history, args.model), args)
+
+
+def _sql(spark: SparkSession, args: Arguments) -> None:
+    """Run SQL on the event table, the window table and the three growth views."""
+    warehouse = _warehouse(spark, args)
+    for spec in (EVENTS, WINDOWS):
+        warehouse.table(spec).read().createOrReplaceTempView(spec.name)
+    define_views(spark, EVENTS.name)
+    _deliver(spark.sql(args.statement), args)
+
+
+def _query(spark: SparkSession, args: Arguments) -> None:
+    """Run a ready-made query on a data folder."""
+    _deliver(catalog()[args.name](spark, args.data), args)
+
+
+def _warehouse(spark: SparkSession, args: Arguments) -> Warehouse:
     databases = {table: {"url": url, "dbtable": name} for table, url, name in args.jdbc}
     return Warehouse(spark, args.warehouse, dict(args.base), databases)
 
 
-def _context(spark: SparkSession, args: argparse.Namespace) -> StreamContext:
+def _events(spark: SparkSession, args: Arguments) -> DataFrame:
+    return _warehouse(spark, args).table(EVENTS).read()
+
+
+def _context(spark: SparkSession, args: Arguments) -> StreamContext:
     return StreamContext(_warehouse(spark, args), None if args.once else args.trigger_seconds)
 
 
-def _warehouse_options() -> argparse.ArgumentParser:
-    options = argparse.ArgumentParser(add_help=False)
-    options.add_argument("--warehouse", required=True, help="folder of tables and stream progress")
-    options.add_argument(
+def _messages(spark: SparkSession, args: Arguments) -> DataFrame:
+    if args.kafka:
+        return Topic(*args.kafka).stream(spark)
+    if args.messages:
+        return stream_log(spark, args.messages, MESSAGES, args.max_files)
+    return published_messages(_warehouse(spark, args))
+
+
+def _deliver(result: DataFrame, args: Arguments) -> None:
+    if args.to:
+        result.write.parquet(args.to)
+    else:
+        result.show(args.show, truncate=False)
+
+
+def _warehouse_options(command: Parser) -> None:
+    command.add_argument("--warehouse", required=True, help="folder of tables and stream progress")
+    command.add_argument(
         "--base",
         nargs=2,
         action="append",
@@ -114,7 +182,7 @@ def _warehouse_options() -> argparse.ArgumentParser:
         metavar=("TABLE", "PATH"),
         help="Parquet data that a table begins with; pass it to every command",
     )
-    options.add_argument(
+    command.add_argument(
         "--jdbc",
         nargs=3,
         action="append",
@@ -122,72 +190,90 @@ def _warehouse_options() -> argparse.ArgumentParser:
         metavar=("TABLE", "URL", "NAME"),
         help="keep a table in a database, under that name",
     )
-    return options
 
 
-def _stream_options() -> argparse.ArgumentParser:
-    options = argparse.ArgumentParser(add_help=False, parents=[_warehouse_options()])
-    options.add_argument("--once", action="store_true", help="handle what is waiting, then end")
-    options.add_argument(
+def _stream_options(command: Parser) -> None:
+    _warehouse_options(command)
+    command.add_argument("--once", action="store_true", help="handle what is waiting, then end")
+    command.add_argument(
         "--trigger-seconds", type=int, default=BATCH_SECONDS, help="time between batches"
     )
-    return options
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="growthflow", description="Contributor growth accounting.")
+def _message_options(command: Parser) -> None:
+    _stream_options(command)
+    source = command.add_mutually_exclusive_group()
+    source.add_argument("--messages", help="read this Parquet log, not the published messages")
+    source.add_argument("--kafka", nargs=2, metavar=("SERVERS", "TOPIC"), help="read a topic")
+    command.add_argument("--max-files", type=int, help="most files of the log per batch")
+
+
+def _result_options(command: Parser) -> None:
+    command.add_argument("--to", help="write the whole result to this new Parquet folder")
+    command.add_argument("--show", type=int, default=50, help="rows to print otherwise")
+
+
+def _parser() -> Parser:
+    parser = Parser(prog="growthflow", description="Contributor growth accounting on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    stored, streaming = _warehouse_options(), _stream_options()
-    kafka = {"nargs": 2, "metavar": ("SERVERS", "TOPIC")}
-    max_files = {"type": int, "help": "most input files per batch"}
-
-    def add(name: str, run: Command, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        command = commands.add_parser(
-            name, help=run.__doc__, description=run.__doc__, parents=list(parents)
-        )
+
+    def add(
+        name: str, run: Callable[[SparkSession, Arguments], None], *shared: Callable[[Parser], None]
+    ) -> Parser:
+        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
+        for add_options in shared:
+            add_options(command)
         return command
 
-    command = add("publish", _publish, streaming)
-    command.add_argument("--polls", required=True, help="Parquet log of polls")
-    command.add_argument("--kafka", **kafka, help="also forward the messages to a topic")
-    command.add_argument("--max-files", **max_files)
-
-    command = add("process", _process, streaming)
-    source = command.add_mutually_exclusive_group()
-    source.add_argument("--messages", help="read a Parquet log of messages")
-    source.add_argument("--kafka", **kafka, help="read a topic")
-    command.add_argument("--max-files", **max_files)
+    command = add("publish", _publish, _stream_options)
+    source = command.add_mutually_exclusive_group(required=True)
+    source.add_argument("--polls", help="Parquet log of polls")
+    source.add_argument("--pages", nargs=2, metavar=("FOLDER", "REPO"), help="POLL_ID.json files")
+    command.add_argument("--max-files", type=int, help="most files of the log per batch")
+    command.add_argument("--kafka", nargs=2, metavar=("SERVERS", "TOPIC"), help="also feed a topic")
 
-    add("summarize", _summarize, streaming)
+    add("process", _process, _message_options)
+    add("live", _live, _message_options).add_argument("job", choices=LIVE_JOBS)
+    add("summarize", _summarize, _stream_options)
 
-    command = add("backfill", _backfill, stored)
+    command = add("backfill", _backfill, _warehouse_options)
     command.add_argument("--history", required=True, help="CSV file or folder")
     command.add_argument("--repo", default=HISTORY_REPO, help="repository of the history")
+    command.add_argument(
+        "--single-line", action="store_true", help="no field spans lines, so files can be split"
+    )
 
-    command = add("export", _export, stored)
+    command = add("export", _export, _warehouse_options)
     command.add_argument("--to", required=True, help="export folder")
 
-    command = add("refresh", _refresh, stored)
+    command = add("refresh", _refresh, _warehouse_options)
     command.add_argument("--data", required=True, help="data folder")
     command.add_argument("--to", required=True, help="export folder")
 
-    add("repair", _repair, stored)
+    add("repair", _repair, _warehouse_options)
+    add("compact", _compact, _warehouse_options)
+    add("sketch", _sketch, _warehouse_options)
+
+    command = add("classify", _classify, _warehouse_options)
+    command.add_argument("--since", help="apply only events ingested from this UTC time on")
 
-    command = add("compact", _compact, stored)
-    command.add_argument("--to", required=True, help="folder that does not exist yet")
+    command = add("forecast", _forecast, _warehouse_options, _result_options)
+    command.add_argument("outcome", choices=FORECASTS)
+    command.add_argument("--model", required=True, help="folder of the saved model")
+    command.add_argument("--train", action="store_true", help="first train and save a new model")
 
-    command = add("query", _query)
+    add("sql", _sql, _warehouse_options, _result_options).add_argument("statement")
+
+    command = add("query", _query, _result_options)
     command.add_argument("name", choices=sorted(catalog()), metavar="NAME", help="%(choices)s")
     command.add_argument("--data", required=True, help="data folder")
-    command.add_argument("--to", help="write the whole result to this new Parquet folder")
-    command.add_argument("--show", type=int, default=50, help="rows to print otherwise")
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command."""
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run one command, in the given session or else in one of its own."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logger.setLevel(logging.INFO)
-    args.run(build_session(), args)
+    args.run(spark or build_session(), args)

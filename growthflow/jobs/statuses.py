@@ -1,9 +1,10 @@
 """A stored table of growth statuses that is kept current without reading old events again."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from growthflow.functions.periods import MONTH
+from growthflow.functions.times import wall_time
 from growthflow.operators.growth import activity_of, growth_statuses, status_rows
 from growthflow.reporting import Reporter, log_report
 from growthflow.schemas import TableSpec
@@ -18,6 +19,11 @@ GROWTH_STATUSES = TableSpec(
 )
 
 
+def ingested_since(time: str) -> Column:
+    """Whether an event was stored at or after a UTC time such as ``"2025-08-01 12:00:00"``."""
+    return F.col("ingested_at") >= wall_time(time)
+
+
 def build_statuses(events: DataFrame, warehouse: Warehouse, report: Reporter = log_report) -> None:
     """Write the status table in full."""
     written = warehouse.parquet_table(GROWTH_STATUSES).upsert(growth_statuses(events))
@@ -37,7 +43,8 @@ def refresh_statuses(
     month = MONTH.of("activity_month").alias("period")
     arrived = materialize(activity_of(later_events))
     stored_keys = table.history().select("user_id", month)
-    stored_last, arrived_last = (rows.agg(F.max("period")).scalar() for rows in (stored_keys, arrived))
+    stored_last = stored_keys.agg(F.max("period")).scalar()
+    arrived_last = arrived.agg(F.max("period")).scalar()
 
     at_the_edge = stored_keys.where(F.col("period") == stored_last)
     affected = materialize(arrived.union(at_the_edge).select("user_id").distinct())

@@ -11,6 +11,7 @@ from growthflow.functions.events import CONTRIBUTION_TYPES, ONLOOKER_TYPES, is_b
 from growthflow.functions.sketches import bit_set
 from growthflow.functions.times import clock_angle
 from growthflow.models import logistic
+from growthflow.operators.growth import activity_of, summarize
 from growthflow.reporting import Reporter, log_report
 from growthflow.scratch import materialize
 
@@ -55,6 +56,13 @@ def score_accounts(
     )
 
 
+def growth_of_humans(events: DataFrame, scores: DataFrame, threshold: float = 0.5) -> DataFrame:
+    """The monthly growth summary without the accounts whose score reaches a threshold."""
+    automated = scores.where(F.col("bot_probability") >= threshold)
+    logins = automated.select(F.col("actor_login").alias("user_id"))
+    return summarize(activity_of(events).join(logins, "user_id", "left_anti"))
+
+
 def _behaviour(events: DataFrame) -> DataFrame:
     """Per login, totals that describe when, what and where it acts.
 

@@ -40,9 +40,17 @@ CHURN = Forecast("churn_model", True, lambda: -F.col("months_of_last_6"))
 COMEBACK = Forecast("comeback_model", False, lambda: -F.col("months_away"))
 
 
+@dataclass(frozen=True)
+class UserHistory:
+    """Each active user month with the user's record up to then, and the newest month's number."""
+
+    months: DataFrame
+    newest: int
+
+
 def train_and_test(
     forecast: Forecast,
-    events: DataFrame,
+    history: UserHistory,
     model_path: str,
     training_months: int = 12,
     report: Reporter = log_report,
@@ -51,25 +59,25 @@ def train_and_test(
 
     Returns ``user_id``, ``probability`` and what really happened, as ``label``.
     """
-    history, last = _history(events)
-    training = _examples(forecast, history, last - 1 - training_months, last - 2)
+    before = history.newest - 1
+    training = _examples(forecast, history.months, before - training_months, before - 1)
     model = logistic.fit(training, len(_features()))
     model.save(model_path)
-    tested = materialize(logistic.predict(model, _examples(forecast, history, last - 1, last - 1)))
+    held_out = _examples(forecast, history.months, before, before)
+    tested = materialize(logistic.predict(model, held_out))
     report(forecast.name, logistic.quality(tested))
     return tested.select("user_id", "probability", "label")
 
 
-def score_newest_month(forecast: Forecast, events: DataFrame, model_path: str) -> DataFrame:
+def score_newest_month(forecast: Forecast, history: UserHistory, model_path: str) -> DataFrame:
     """With a saved model, each user's ``probability`` for the month after the newest."""
-    history, last = _history(events)
-    examples = _examples(forecast, history, last, last)
+    examples = _examples(forecast, history.months, history.newest, history.newest)
     scored = logistic.predict(logistic.Model.load(model_path), examples)
     return scored.select("user_id", "probability")
 
 
-def _history(events: DataFrame) -> tuple[DataFrame, int]:
-    """Each active user month with the user's record up to then, and the newest month's number."""
+def user_history(events: DataFrame) -> UserHistory:
+    """Condense the events to what training and scoring need."""
     day = F.dayofmonth("event_created_at")
     activity = activity_of(
         events,
@@ -78,16 +86,16 @@ def _history(events: DataFrame) -> tuple[DataFrame, int]:
         last_day=F.max(day),
     )
     so_far = in_order("user_id")
-    recent = {months: so_far.rangeBetween(1 - months, 0) for months in _LOOKBACKS}
+    recent = {n: so_far.rangeBetween(1 - n, 0) for n in _LOOKBACKS}
     record = {
         **{f"months_of_last_{n}": F.count("*").over(recent[n]) for n in _LOOKBACKS},
         "days_of_last_6": F.sum("days").over(recent[6]),
         "months_ever": F.count("*").over(so_far),
         "tenure": F.col("period") - F.min("period").over(so_far),
     }
-    history = materialize(with_neighbours(activity).withColumns(record))
-    (last,) = history.agg(F.zeroifnull(F.max("period"))).first()
-    return history, last
+    months = materialize(with_neighbours(activity).withColumns(record))
+    (newest,) = months.agg(F.zeroifnull(F.max("period"))).first()
+    return UserHistory(months, newest)
 
 
 def _features() -> list[Column]:

@@ -7,10 +7,8 @@ from growthflow.functions.strict_json import parse_strict
 from growthflow.operators.columns import with_costly_column
 from growthflow.operators.keys import first_per_key
 from growthflow.operators.messages import message_json
-from growthflow.schemas import EVENT_FIELDS
+from growthflow.schemas import EVENT_FIELDS, STATUS_OK
 
-STATUS_OK = 200
-STATUS_NOT_MODIFIED = 304
 # The ``element_no`` under which a whole page is quarantined.
 WHOLE_PAGE = -1
 

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from growthflow.functions.times import MINUTE_SECONDS, slot_of
-from growthflow.operators.feed import STATUS_NOT_MODIFIED, is_usable, page_elements, parse_pages
+from growthflow.functions.times import HOUR_SECONDS, MINUTE_SECONDS, floor_time, slot_of
+from growthflow.operators.feed import is_broken_page, is_usable, page_elements, parse_pages
 from growthflow.operators.keys import absent
 from growthflow.operators.messages import valid_messages
 from growthflow.operators.series import with_earlier
+from growthflow.schemas import STATUS_NOT_MODIFIED, STATUS_OK
 from growthflow.scratch import materialize
 
 
@@ -47,6 +48,24 @@ def poll_outcomes(polls: DataFrame) -> DataFrame:
     )
 
 
+def hourly_health(polls: DataFrame) -> DataFrame:
+    """Per hour, the polls by how they ended and the closest approach to the rate limit."""
+    status = F.col("status_code")
+    return (
+        parse_pages(polls)
+        .groupBy(floor_time(F.col("polled_at"), HOUR_SECONDS).alias("hour_start"))
+        .agg(
+            F.count("*").alias("polls"),
+            F.count("page").alias("pages"),
+            F.count_if(status == STATUS_NOT_MODIFIED).alias("not_modified"),
+            F.count_if(is_broken_page()).alias("broken_pages"),
+            F.count_if(~status.isin(STATUS_OK, STATUS_NOT_MODIFIED)).alias("errors"),
+            F.count_if(status.isNull()).alias("timeouts"),
+            F.min("rate_limit_remaining").alias("least_rate_limit_remaining"),
+        )
+    )
+
+
 def page_gaps(polls: DataFrame) -> DataFrame:
     """The pages that share no event id with the page fetched before them for the repository."""
     ids = F.array_distinct(F.array_compact("page.id"))

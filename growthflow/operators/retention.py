@@ -3,7 +3,13 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from growthflow.functions.events import ONLOOKER_TYPES, is_bot, is_listed_type
+from growthflow.functions.events import (
+    CONTRIBUTION_TYPES,
+    ONLOOKER_TYPES,
+    is_bot,
+    is_listed_type,
+    is_placeholder,
+)
 from growthflow.functions.periods import MONTH
 from growthflow.functions.times import DAY_SECONDS, add_seconds, month_start
 from growthflow.operators.growth import activity_of, last_period, with_neighbours
@@ -31,6 +37,32 @@ def cohorts(events: DataFrame) -> DataFrame:
     )
 
 
+def cohorts_by_entry(events: DataFrame) -> DataFrame:
+    """Each month's newcomers by the type of their first contribution, and how many came again.
+
+    Equal times go to the type that sorts first. Users who began in the backfilled history are
+    left out, because it does not know types.
+    """
+    time, types = F.col("event_created_at"), sorted(CONTRIBUTION_TYPES)
+    firsts = {
+        "backfilled": F.min(F.when(is_placeholder(), time)),
+        **{kind: F.min(F.when(F.col("event_type") == kind, time)) for kind in types},
+    }
+    entry = F.coalesce(*[F.when(F.col(kind) == F.least(*firsts), kind) for kind in firsts])
+    return (
+        with_neighbours(activity_of(events, **firsts))
+        .withColumn("entry_type", entry)
+        .where((F.col("status") == "new") & F.col("entry_type").isin(*types))
+        .groupBy(MONTH.label(name="cohort_month"), "entry_type")
+        .agg(
+            F.count("*").alias("newcomers"),
+            F.count_if(~F.col("leaves")).alias("retained"),
+            F.count("next").alias("ever_returned"),
+        )
+        .withColumn("retention", F.col("retained") / F.col("newcomers"))
+    )
+
+
 def comeback_rates(events: DataFrame) -> DataFrame:
     """For each length of absence, the chance that it ends with a comeback right then."""
     activity = activity_of(events)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from growthflow.operators import contributors, retention
+from growthflow.operators import contributors, engagement, retention
 from growthflow.schemas import EVENTS
 from growthflow.sources.folder import read_table
 
@@ -12,6 +12,11 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention.cohorts(read_table(spark, data_dir, EVENTS))
 
 
+def newcomer_entry_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which kind of first contribution is most often followed by a second month."""
+    return retention.cohorts_by_entry(read_table(spark, data_dir, EVENTS))
+
+
 def resurrection_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the chance of a comeback falls with the months that a contributor has been away."""
     return retention.comeback_rates(read_table(spark, data_dir, EVENTS))
@@ -35,3 +40,18 @@ def contributor_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_churned_contributors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most active contributors lost in each month, and when they returned."""
     return contributors.top_churned(read_table(spark, data_dir, EVENTS))
+
+
+def contribution_growth_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly growth weighted by contributions, in which losing a maintainer counts for more."""
+    return engagement.volume_summary(read_table(spark, data_dir, EVENTS))
+
+
+def active_days_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """On how many days of each month contributors were active, and who was back the month after."""
+    return engagement.active_day_curve(read_table(spark, data_dir, EVENTS))
+
+
+def contributor_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How few people carry each repository in each month, which is its exposure to churn."""
+    return engagement.concentration(read_table(spark, data_dir, EVENTS))

@@ -30,6 +30,11 @@ def poll_new_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_audit.poll_outcomes(read_table(spark, data_dir, POLLS))
 
 
+def poll_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly errors, timeouts and rate-limit headroom of the polling, which explain feed gaps."""
+    return feed_audit.hourly_health(read_table(spark, data_dir, POLLS))
+
+
 def feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where events may have been missed, because a page does not overlap the one before it."""
     return feed_audit.page_gaps(read_table(spark, data_dir, POLLS))

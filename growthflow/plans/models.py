@@ -2,38 +2,52 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from growthflow.models import linking, next_month
-from growthflow.models.automation import score_accounts
+from growthflow.models import automation, linking, next_month
 from growthflow.models.segments import segment_contributors
 from growthflow.schemas import EVENTS
 from growthflow.scratch import scratch_folder
 from growthflow.sources.folder import read_table
 
 
-def _tested(
-    forecast: next_month.Forecast, spark: SparkSession, data_dir: str, model_path: str | None
-) -> DataFrame:
-    model_path = model_path or f"{scratch_folder(spark, 'models')}/{forecast.name}"
-    return next_month.train_and_test(forecast, read_table(spark, data_dir, EVENTS), model_path)
+def _history(spark: SparkSession, data_dir: str) -> next_month.UserHistory:
+    return next_month.user_history(read_table(spark, data_dir, EVENTS))
 
 
-def churn_risk_model(
-    spark: SparkSession, data_dir: str, model_path: str | None = None
-) -> DataFrame:
+def _model_path(spark: SparkSession) -> str:
+    return f"{scratch_folder(spark, 'models')}/model"
+
+
+def churn_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each active contributor's chance of churning in the newest month, and whether they did."""
-    tested = _tested(next_month.CHURN, spark, data_dir, model_path)
+    history = _history(spark, data_dir)
+    tested = next_month.train_and_test(next_month.CHURN, history, _model_path(spark))
     return tested.toDF("user_id", "churn_probability", "churned")
 
 
-def comeback_model(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+def comeback_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each lapsed contributor's chance of returning in the newest month, and whether they did."""
-    tested = _tested(next_month.COMEBACK, spark, data_dir, model_path)
+    history = _history(spark, data_dir)
+    tested = next_month.train_and_test(next_month.COMEBACK, history, _model_path(spark))
     return tested.toDF("user_id", "comeback_probability", "resurrected")
 
 
+def churn_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each current contributor's chance of churning next month, while there is time to act."""
+    history, path = _history(spark, data_dir), _model_path(spark)
+    next_month.train_and_test(next_month.CHURN, history, path)
+    scored = next_month.score_newest_month(next_month.CHURN, history, path)
+    return scored.toDF("user_id", "churn_probability")
+
+
 def automation_account_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each busy account behaves like a marked bot, to find unmarked automation."""
-    return score_accounts(read_table(spark, data_dir, EVENTS))
+    return automation.score_accounts(read_table(spark, data_dir, EVENTS))
+
+
+def human_growth_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly growth summary without the unmarked accounts that behave like bots."""
+    events = read_table(spark, data_dir, EVENTS)
+    return automation.growth_of_humans(events, automation.score_accounts(events))
 
 
 def contributor_segments(spark: SparkSession, data_dir: str) -> DataFrame:

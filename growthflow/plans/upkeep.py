@@ -1,12 +1,10 @@
 """Checking and maintaining the stored tables."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from growthflow.functions.times import wall_time
 from growthflow.jobs.compaction import compact_events, month_layout
 from growthflow.jobs.repair import repair_windows
-from growthflow.jobs.statuses import build_statuses, refresh_statuses
+from growthflow.jobs.statuses import build_statuses, ingested_since, refresh_statuses
 from growthflow.operators import event_audit, timeline
 from growthflow.schemas import EVENTS, HISTORY, WINDOWS
 from growthflow.sinks.warehouse import Warehouse
@@ -56,6 +54,5 @@ def incremental_growth_refresh(
     """Store the statuses as known before a time, apply later events, and return what changed."""
     warehouse = Warehouse.temporary(spark, data_dir)
     events = read_table(spark, data_dir, EVENTS)
-    is_later = F.col("ingested_at") >= wall_time(since)
-    build_statuses(events.where(~is_later), warehouse)
-    return refresh_statuses(events.where(is_later), warehouse)
+    build_statuses(events.where(~ingested_since(since)), warehouse)
+    return refresh_statuses(events.where(ingested_since(since)), warehouse)

@@ -45,6 +45,10 @@ EVENT_FIELDS = tuple(EVENT_COLUMNS)
 WINDOW_KEY = ("window_start", "window_end")
 WINDOW_COUNTS = ("total_events", "unique_active_users")
 
+# The status codes of a poll that brought a page, and of one that found the feed unchanged.
+STATUS_OK = 200
+STATUS_NOT_MODIFIED = 304
+
 POLLS = TableSpec(
     "api_polls",
     {

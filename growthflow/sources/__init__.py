@@ -1 +1 @@
-"""Readers for data folders, history files and Kafka."""
+"""Readers for data folders, fetched pages, history files and Kafka."""
