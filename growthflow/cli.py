@@ -130,6 +130,12 @@ def _forecast(spark: SparkSession, args: Arguments) -> None:
     _deliver(next_month.score_newest_month(forecast, history, args.model), args)
 
 
+def _views(spark: SparkSession, args: Arguments) -> None:
+    """Put the three growth views into the catalog, for other applications to query."""
+    events = _warehouse(spark, args).parquet_table(EVENTS)
+    define_views(spark, events.sql_relation(), permanent=True)
+
+
 def _sql(spark: SparkSession, args: Arguments) -> None:
     """Run SQL on the event table, the window table and the three growth views."""
     warehouse = _warehouse(spark, args)
@@ -214,7 +220,12 @@ def _result_options(command: Parser) -> None:
 
 
 def _parser() -> Parser:
-    parser = Parser(prog="growthflow", description="Contributor growth accounting on Spark.")
+    parser = Parser(
+        prog="growthflow",
+        description="Contributor growth accounting on Spark.",
+        epilog="@FILE stands for the arguments in that file, one per line.",
+        fromfile_prefix_chars="@",
+    )
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add(
@@ -254,6 +265,7 @@ def _parser() -> Parser:
     add("repair", _repair, _warehouse_options)
     add("compact", _compact, _warehouse_options)
     add("sketch", _sketch, _warehouse_options)
+    add("views", _views, _warehouse_options)
 
     command = add("classify", _classify, _warehouse_options)
     command.add_argument("--since", help="apply only events ingested from this UTC time on")

@@ -19,6 +19,10 @@ class Folder:
         self._fs = self._path_of(path).getFileSystem(self._settings)
         self._fs.mkdirs(self._path_of(path))
 
+    def has(self, name: str) -> bool:
+        """Whether the folder holds an entry of that name."""
+        return self._fs.exists(self._path_of(f"{self.path}/{name}"))
+
     def last(self, pattern: str) -> str | None:
         """The name of the last entry, in text order, that matches a glob pattern."""
         matches = self._fs.globStatus(self._path_of(f"{self.path}/{pattern}"))

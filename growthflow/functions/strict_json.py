@@ -14,13 +14,14 @@ def parse_strict(text: Column, data_type: str) -> Column:
     """Parse text as one JSON value of a Spark type; null if it is anything else.
 
     On its own, ``from_json`` ignores whatever follows the first value, keeps parts of damaged
-    ones and reads a lone object as an array. Parsing the text inside an envelope shows all
-    three in the same pass: the envelope is then damaged, unclosed or holds several values.
+    ones and reads a lone object as an array. Parsing the text between two nulls in an envelope
+    shows all three in the same pass: the envelope is then damaged or holds something else.
     """
     envelope = F.from_json(
-        F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}')),
-        f"values array<{data_type}>, closed boolean, damaged string",
+        F.concat(F.lit('{"values":[null,'), text, F.lit(",null]}")),
+        f"values array<{data_type}>, damaged string",
         _OPTIONS,
     )
-    intact = envelope["damaged"].isNull() & envelope["closed"] & (F.size(envelope["values"]) == 1)
-    return F.when(intact, F.get(envelope["values"], 0))
+    values = envelope["values"]
+    intact = envelope["damaged"].isNull() & (F.size(values) == 3) & F.get(values, 2).isNull()
+    return F.when(intact, F.get(values, 1))

@@ -98,25 +98,31 @@ ORDER BY activity_month
 _VIEWS_ON_ACTIVITY = {CLASSIFICATION_VIEW: _CLASSIFICATION_SQL, SUMMARY_VIEW: _SUMMARY_SQL}
 
 
-def define_views(spark: SparkSession, events: str) -> None:
-    """Create or replace all three views over ``events``, a table name or other SQL relation."""
-    _define_activity(spark, events)
-    for name, query in _VIEWS_ON_ACTIVITY.items():
-        _define(spark, name, query)
+def define_views(spark: SparkSession, events: str, permanent: bool = False) -> None:
+    """Create or replace all three views over ``events``, a table name or other SQL relation.
+
+    Permanent views go into the current database of the catalog, where other applications find
+    them. The others last as long as the session.
+    """
+    for name, query in {ACTIVITY_VIEW: _activity_sql(events), **_VIEWS_ON_ACTIVITY}.items():
+        _define(spark, name, query, permanent)
 
 
 def define_view(spark: SparkSession, events: str, name: str) -> DataFrame:
     """Create or replace one view, along with the one that it is built on, and return it."""
-    _define_activity(spark, events)
+    _define(spark, ACTIVITY_VIEW, _activity_sql(events))
     if name != ACTIVITY_VIEW:
         _define(spark, name, _VIEWS_ON_ACTIVITY[name])
     return spark.table(name)
 
 
-def _define_activity(spark: SparkSession, events: str) -> None:
-    query = _ACTIVITY_SQL.format(events=events, is_contribution=IS_CONTRIBUTION_SQL)
-    _define(spark, ACTIVITY_VIEW, query)
+def _activity_sql(events: str) -> str:
+    return _ACTIVITY_SQL.format(events=events, is_contribution=IS_CONTRIBUTION_SQL)
 
 
-def _define(spark: SparkSession, name: str, query: str) -> None:
-    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {query}")
+def _define(spark: SparkSession, name: str, query: str, permanent: bool = False) -> None:
+    if permanent:
+        # A temporary view of the same name would hide the permanent one.
+        spark.catalog.dropTempView(name)
+    kind = "VIEW" if permanent else "TEMPORARY VIEW"
+    spark.sql(f"CREATE OR REPLACE {kind} {name} AS {query}")

@@ -30,7 +30,7 @@ def fit(examples: DataFrame, width: int, regularization: float = 0.01) -> Model:
     neutral = examples.sparkSession.range(4, numPartitions=1).select(
         feature_array([F.col("id") % 2] * width), (F.col("id") < 2).alias("label")
     )
-    weighted = examples.select("features", "label").union(neutral).groupBy("features", "label").count()
+    weighted = examples.select(*neutral.columns).union(neutral).groupBy(*neutral.columns).count()
     vectors = weighted.select(
         array_to_vector("features").alias("vector"), F.col("label").cast("double"), "count"
     )

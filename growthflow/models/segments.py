@@ -31,7 +31,8 @@ def segment_contributors(
     profiles = materialize(_profiles(clustered))
     for profile in profiles.orderBy("segment").collect():
         report(f"segment_{profile.segment}", {name: profile[name] for name in ("users", *_TRAITS)})
-    numbered = materialize(clustered.drop("point").join(profiles.select("cluster", "segment"), "cluster"))
+    numbers = profiles.select("cluster", "segment")
+    numbered = materialize(clustered.drop("point").join(numbers, "cluster"))
     return users.join(numbered, list(_TRAITS)).select("user_id", *_TRAITS, "segment")
 
 

@@ -37,7 +37,9 @@ def tally(rows: DataFrame, by: Sequence[str] = (), **counted_in: Column) -> Data
     return entries.where(F.col("period").isNotNull()).groupBy(*by, "period").agg(*counts)
 
 
-def fill_gaps(calendar: DataFrame, by: Sequence[str] = (), until: Column | None = None) -> DataFrame:
+def fill_gaps(
+    calendar: DataFrame, by: Sequence[str] = (), until: Column | None = None
+) -> DataFrame:
     """Add rows of zeros for missing periods, and for those after the last one up to ``until``."""
     counts = [name for name in calendar.columns if name not in (*by, "period")]
     stored = F.col("period")

@@ -24,7 +24,18 @@ from growthflow.plans import (
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_AREAS = (feed, ingestion, growth, contributors, dashboard, live, windows, upkeep, estimates, models)
+_AREAS = (
+    feed,
+    ingestion,
+    growth,
+    contributors,
+    dashboard,
+    live,
+    windows,
+    upkeep,
+    estimates,
+    models,
+)
 
 
 def catalog() -> dict[str, Query]:

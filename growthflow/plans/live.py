@@ -1,7 +1,6 @@
 """The live jobs, each run once over all waiting messages."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from growthflow.operators.windows import stored_beside_counted
 from growthflow.plans.runs import drain_messages, with_new_flag

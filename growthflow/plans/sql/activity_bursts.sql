@@ -6,7 +6,8 @@ WITH pauses AS (
     FROM live_events WHERE NOT contains(lower(actor_login), '[bot]')
 ),
 runs AS (
-    SELECT *, count(*) FILTER (resumes) OVER (PARTITION BY repo_name ORDER BY event_created_at) AS run
+    SELECT *,
+           count(*) FILTER (resumes) OVER (PARTITION BY repo_name ORDER BY event_created_at) AS run
     FROM pauses
 ),
 shares AS (

@@ -2,7 +2,8 @@
 WITH users AS (SELECT repo_name, month, user_id, count(*) AS made FROM contributions GROUP BY ALL),
 ranked AS (
     SELECT *, sum(made) OVER (PARTITION BY repo_name, month) AS total,
-           sum(made) OVER (PARTITION BY repo_name, month ORDER BY made DESC, user_id) - made AS ahead
+           sum(made) OVER (PARTITION BY repo_name, month ORDER BY made DESC, user_id) - made
+               AS ahead
     FROM users
 )
 SELECT repo_name, month AS activity_month, CAST(sum(made) AS BIGINT) AS contributions,

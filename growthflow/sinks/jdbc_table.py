@@ -21,7 +21,7 @@ class JdbcTable(KeyedTable):
     def __init__(self, spark: SparkSession, spec: TableSpec, options: Mapping[str, str]) -> None:
         super().__init__(spark, spec)
         self._options = {"dbtable": spec.name, "preferTimestampNTZ": "true", **options}
-        self._save(spark.createDataFrame([], spec.ddl), mode="ignore")
+        self._save(self._no_rows(), mode="ignore")
 
     def read(self) -> DataFrame:
         return self.spark.read.load(format="jdbc", **self._options).select(*self.spec.columns)

@@ -55,6 +55,10 @@ class KeyedTable(ABC):
             probe = Probe.of(batch, self.spec.key)
             return 0 if probe.is_empty else self.append(probe.misses(rows, self.read()))
 
+    def _no_rows(self) -> DataFrame:
+        nulls = [f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in self.spec.columns.items()]
+        return self.spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
+
     def _stored_value(self, name: str) -> Column:
         if name == self.spec.stamp:
             return to_wall_time(F.current_timestamp()).alias(name)

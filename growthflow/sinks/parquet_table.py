@@ -20,11 +20,12 @@ class ParquetTable(KeyedTable):
     """A Parquet folder with one partition, ``commit=N``, for each write.
 
     A write is staged and then renamed into place, so readers see all of it or none, and no
-    stored file is ever changed or removed.
+    stored file is ever changed or removed. The file system must rename folders atomically.
 
     ``base`` names existing Parquet data whose rows the table begins with. They are read where
     they lie, as commit 0, so the copy costs nothing at any size. A compacted copy,
-    ``_compacted/N``, is read in place of the base and of all commits up to N.
+    ``_compacted/N``, is read in place of the base and of all commits up to N, which are then not
+    even listed.
     """
 
     def __init__(
@@ -36,9 +37,17 @@ class ParquetTable(KeyedTable):
         self._folder = Folder(spark, path)
 
     def last_commit(self) -> int:
-        """The number of the newest write, 0 before the first."""
-        newest = self._folder.last("commit=*") or "0"
-        return max(int(newest.removeprefix("commit=")), self._start()[0])
+        """The number of the newest write, 0 before the first.
+
+        The numbers have no gaps, so a few probes find it among millions without a listing.
+        """
+        newest, step = self._start()[0], 1
+        while step:
+            if self._folder.has(_partition(newest + step)):
+                newest, step = newest + step, step * 2
+            else:
+                step //= 2
+        return newest
 
     def is_blank(self) -> bool:
         return self._base is None and self.last_commit() == 0
@@ -53,22 +62,32 @@ class ParquetTable(KeyedTable):
     def history(self) -> DataFrame:
         """All rows, replaced ones included, each with the number of its ``commit``."""
         commit, path = self._start()
-        numbered = self._read_whole(path).withColumn("commit", F.lit(commit))
-        return numbered.unionByName(self.written_after(commit))
+        later = self.written_after(commit)
+        if path is None:
+            return later
+        return self._read_whole(path).withColumn("commit", F.lit(commit)).unionByName(later)
 
     def starting_rows(self) -> DataFrame:
         """The rows of the base or the compacted copy, which :meth:`stream` may not deliver."""
-        return self._read_whole(self._start()[1])
+        path = self._start()[1]
+        return self._no_rows() if path is None else self._read_whole(path)
 
     def written_after(self, commit: int) -> DataFrame:
         """The rows of all later writes, each with the number of its ``commit``."""
-        written = self.spark.read.schema(f"{self.spec.ddl}, commit int").parquet(self.path)
-        return written.where(F.col("commit") > commit)
+        later = range(commit + 1, self.last_commit() + 1)
+        if not later:
+            return self._no_rows().withColumn("commit", F.lit(commit))
+        reader = self.spark.read.schema(f"{self.spec.ddl}, commit int")
+        partitions = [f"{self.path}/{_partition(number)}" for number in later]
+        return reader.option("basePath", self.path).parquet(*partitions)
+
+    def newest_write(self) -> DataFrame:
+        """The rows of the last commit; none before the first."""
+        return self.written_after(max(self.last_commit() - 1, 0))
 
     def latest(self, column: str) -> int | None:
         """The greatest value of a counter in the newest write, or ``None`` before the first."""
-        newest = self.last_commit()
-        return self.written_after(newest - 1).agg(F.max(column)).first()[0] if newest else None
+        return self.newest_write().agg(F.max(column)).first()[0] if self.last_commit() else None
 
     def lookup(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         """The stored rows that agree with one of ``rows`` in some of the key's columns."""
@@ -85,7 +104,7 @@ class ParquetTable(KeyedTable):
         commit, path = self._start()
         if self.last_commit() == commit:
             # SQL can name a folder only if some file in it gives the schema.
-            self._write(self.read().limit(0), keep_empty=True)
+            self._write(self._no_rows(), keep_empty=True)
         select = f"SELECT {', '.join(self.spec.columns)} FROM"
         parts = [f"{select} {parquet_relation(self.path)} WHERE commit > {commit}"]
         if path is not None:
@@ -118,9 +137,7 @@ class ParquetTable(KeyedTable):
         copy = self._folder.last(f"{_COMPACTED}/[0-9]*")
         return (int(copy), f"{self.path}/{_COMPACTED}/{copy}") if copy else (0, self._base)
 
-    def _read_whole(self, path: str | None) -> DataFrame:
-        if path is None:
-            return self.written_after(0).drop("commit").limit(0)
+    def _read_whole(self, path: str) -> DataFrame:
         return self.spark.read.schema(self.spec.ddl).parquet(path).select(*self.spec.columns)
 
     def _current(self, history: DataFrame) -> DataFrame:
@@ -139,7 +156,7 @@ class ParquetTable(KeyedTable):
     def _commit(self, staged: str) -> None:
         number = self.last_commit() + 1
         try:
-            self._folder.publish(staged, f"commit={_sortable(number)}")
+            self._folder.publish(staged, _partition(number))
         except Py4JJavaError:
             taken_by_another_writer = self.last_commit() >= number
             if not taken_by_another_writer:
@@ -149,3 +166,7 @@ class ParquetTable(KeyedTable):
 
 def _sortable(commit: int) -> str:
     return f"{commit:09d}"
+
+
+def _partition(commit: int) -> str:
+    return f"commit={_sortable(commit)}"

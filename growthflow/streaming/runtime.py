@@ -59,7 +59,12 @@ class StreamContext:
     ) -> StreamingQuery:
         """Insert each batch, after ``finish``, into a table unless its keys are stored."""
         table = self.warehouse.table(spec)
-        return self.start(spec.name, rows, lambda batch: table.insert_absent(finish(batch)))
+        # Packing hides how the state is partitioned. Spark would otherwise not recognize the
+        # cached batch on both sides of the lookup, and would run the stateful stage twice.
+        packed = rows.select(F.struct("*").alias("row"))
+        return self.start(
+            spec.name, packed, lambda batch: table.insert_absent(finish(batch.select("row.*")))
+        )
 
 
 def await_all(*queries: StreamingQuery) -> None:

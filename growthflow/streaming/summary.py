@@ -82,7 +82,7 @@ def _revised(counts: DataFrame, user_months: DataFrame, applied: int) -> DataFra
 
 
 def _stored_counts(counts: ParquetTable) -> DataFrame:
-    return _numbered(counts.written_after(counts.last_commit() - 1)).select("period", *_COUNTS)
+    return _numbered(counts.newest_write()).select("period", *_COUNTS)
 
 
 def _numbered(rows: DataFrame) -> DataFrame:
