@@ -1,0 +1,76 @@
+"""The session and the stores that tests work on. ``pyproject.toml`` loads this as a plugin."""
+
+import os
+from collections.abc import Iterator
+from pathlib import Path
+
+import pytest
+from pyspark.sql import SparkSession
+
+from growthflow.schemas import MESSAGES
+from growthflow.session import build_session
+from growthflow.sinks.warehouse import Warehouse
+from growthflow.streaming.runtime import StreamContext
+from tests.support.odd_tables import odd_tables
+from tests.support.rows import write_data_folder
+from tests.support.streams import Log, Reports
+
+
+@pytest.fixture(scope="session", autouse=True)
+def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
+    """A session in a zone with daylight saving, which no result may depend on."""
+    home = tmp_path_factory.mktemp("spark")
+    # Tests run each plan once, on few rows, so only the JVM's quick compiler pays off.
+    java_options = (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+        f" -Dderby.stream.error.file={home}/derby.log"
+    )
+    session = build_session(
+        {
+            "spark.master": "local[*]",
+            "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": java_options,
+            "spark.checkpoint.dir": str(home / "shared"),
+            "spark.sql.warehouse.dir": str(home / "catalog"),
+            "spark.sql.shuffle.partitions": "8",
+            "spark.sql.session.timeZone": "America/New_York",
+            "spark.ui.showConsoleProgress": "false",
+        }
+    )
+    session.sparkContext.setLogLevel("OFF")
+    yield session
+    session.stop()
+
+
+@pytest.fixture(scope="session")
+def folders(tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
+    """Data folders by name: two samples, one of awkward rows and one without any rows."""
+    samples, tables = Path(os.environ["TEST_DATA_DIR"]), odd_tables()
+    return {
+        "small": str(samples / "sf0.001"),
+        "sample": str(samples / "sf0.01"),
+        "odd": write_data_folder(tmp_path_factory.mktemp("odd"), **tables),
+        "empty": write_data_folder(tmp_path_factory.mktemp("empty")),
+    }
+
+
+@pytest.fixture
+def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
+    return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def reports() -> Reports:
+    return Reports()
+
+
+@pytest.fixture
+def context(warehouse: Warehouse, reports: Reports) -> StreamContext:
+    """Jobs started in this context handle what is waiting and then end."""
+    return StreamContext.drain(warehouse, reports)
+
+
+@pytest.fixture
+def log(tmp_path: Path) -> Log:
+    """An empty message log."""
+    return Log(tmp_path / "messages", MESSAGES)
