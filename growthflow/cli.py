@@ -31,7 +31,7 @@ from growthflow.streaming.arrivals import start_arrivals
 from growthflow.streaming.dedup import start_dedup
 from growthflow.streaming.processor import run_processor
 from growthflow.streaming.publisher import published_messages, start_publisher, start_relay
-from growthflow.streaming.runtime import StreamContext, await_all
+from growthflow.streaming.runtime import STATE_ON_DISK, StreamContext, await_all, stream_setting
 from growthflow.streaming.sessions import start_sessions
 from growthflow.streaming.summary import start_summary
 from growthflow.timing import BATCH_SECONDS
@@ -71,7 +71,9 @@ def _process(spark: SparkSession, args: Arguments) -> None:
 
 def _live(spark: SparkSession, args: Arguments) -> None:
     """Feed one of the further live tables from the messages."""
-    await_all(LIVE_JOBS[args.job](_messages(spark, args), _context(spark, args)))
+    with stream_setting(spark, *STATE_ON_DISK):
+        query = LIVE_JOBS[args.job](_messages(spark, args), _context(spark, args))
+    await_all(query)
 
 
 def _summarize(spark: SparkSession, args: Arguments) -> None:

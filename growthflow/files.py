@@ -7,6 +7,14 @@ from uuid import uuid4
 from pyspark.sql import SparkSession
 
 
+def size_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of everything in a folder."""
+    context = spark.sparkContext
+    location = context._jvm.org.apache.hadoop.fs.Path(path)
+    file_system = location.getFileSystem(context._jsc.hadoopConfiguration())
+    return file_system.getContentSummary(location).getLength()
+
+
 class Folder:
     """A folder on the file system that its path names. It is created if absent."""
 

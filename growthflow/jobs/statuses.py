@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from growthflow.functions.periods import MONTH
 from growthflow.functions.times import wall_time
 from growthflow.operators.growth import activity_of, growth_statuses, status_rows
+from growthflow.operators.keys import Probe
 from growthflow.reporting import Reporter, log_report
 from growthflow.schemas import TableSpec
 from growthflow.scratch import materialize
@@ -47,8 +48,9 @@ def refresh_statuses(
     arrived_last = arrived.agg(F.max("period")).scalar()
 
     at_the_edge = stored_keys.where(F.col("period") == stored_last)
-    affected = materialize(arrived.union(at_the_edge).select("user_id").distinct())
-    before = materialize(table.lookup(affected, ["user_id"]).select("user_id", month, "status"))
+    affected = arrived.union(at_the_edge).select("user_id").distinct()
+    stored = table.lookup(Probe.materializing(affected, ["user_id"]))
+    before = materialize(stored.select("user_id", month, "status"))
 
     activity = before.where(F.col("status") != "churned").drop("status").union(arrived).distinct()
     after = status_rows(activity, F.greatest(stored_last, arrived_last))

@@ -1,20 +1,23 @@
 """Linking the logins of people who changed theirs.
 
-A change looks like one login falling silent for good and another appearing afterwards. The two
-are linked on either of two kinds of evidence:
+A change looks like one login falling silent for good and another taking its place. Logins have
+*traits*: their plain spelling, and each two of the repositories in which they mostly work. A login
+*succeeds* the one that was the last with one of its traits to fall silent before it appeared.
+That follows from ordering each trait's logins by time, so accounts are never paired up in groups.
 
-``spelling``  They differ only in case, padding or Unicode form.
+A succession is a link on either of two kinds of evidence:
+
+``spelling``  The two differ only in case, padding or Unicode form.
 ``habits``    The new one soon works at the same hour in the same repositories, and those are
               so little visited that no other account is expected to share them by chance.
-
-Accounts are never paired up within a group. For each of its traits, a login is compared only with
-its predecessor: the login with that trait that fell silent last before it appeared.
 """
 
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import combinations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,7 +25,7 @@ from growthflow.functions.events import is_bot, is_placeholder
 from growthflow.functions.times import DAY_SECONDS, add_seconds, clock_angle
 from growthflow.operators.growth import activity_of, summarize
 from growthflow.operators.keys import first_per_key
-from growthflow.operators.renames import current_names
+from growthflow.operators.renames import chain_ends
 from growthflow.operators.series import with_earlier
 from growthflow.scratch import materialize
 
@@ -46,15 +49,18 @@ class HabitRule:
     max_hour_shift: float = 2.0
 
 
-def link_logins(events: DataFrame, rule: HabitRule = HabitRule()) -> DataFrame:
+CAUTIOUS = HabitRule()
+
+
+def link_logins(events: DataFrame, rule: HabitRule = CAUTIOUS) -> DataFrame:
     """One row per change of login, with its ``evidence`` and the person's ``current_login``.
 
     A login has one predecessor and one successor at most. Spelling beats habits, and then the
     greater ``repo_overlap`` wins.
     """
     old, new = F.col("old"), F.col("new")
-    candidates = _successions(_accounts(events, rule))
-    links = candidates.where((F.col("evidence") == "spelling") | _habits_agree(rule)).select(
+    successions = _successions(_accounts(events, rule))
+    links = successions.where((F.col("evidence") == "spelling") | _habits_agree(rule)).select(
         old["login"].alias("old_login"),
         new["login"].alias("new_login"),
         old["last_seen"].alias("last_seen_at"),
@@ -79,10 +85,28 @@ def growth_of_people(events: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _accounts(events: DataFrame, rule: HabitRule) -> DataFrame:
-    """Per human login: when it was seen, its usual hour and, if it has habits, its ``homes``."""
+    """Per human login: when it was seen, its usual hour, its ``homes`` and its ``traits``."""
+    usage = materialize(_usage(events))
+    logins = usage.groupBy("login").agg(
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+        F.sum("events").alias("events"),
+        F.atan2(F.sum("sin"), F.sum("cos")).alias("usual_angle"),
+    )
+    accounts = logins.join(_homes(usage, rule.homes), "login", "left").withColumns(
+        {
+            "homes": F.when(F.col("events") >= rule.min_events, F.col("homes")),
+            "population": logins.agg(F.count("*")).scalar(),
+        }
+    )
+    return materialize(accounts.withColumn("traits", _traits(rule.homes)))
+
+
+def _usage(events: DataFrame) -> DataFrame:
+    """Per human login and repository, the span of all events and the hours of the live ones."""
     time, is_live = F.col("event_created_at"), ~is_placeholder()
     angle = F.when(is_live, clock_angle(time))
-    usage = materialize(
+    return (
         events.where(~is_bot())
         .groupBy(F.col("actor_login").alias("login"), "repo_name")
         .agg(
@@ -93,25 +117,13 @@ def _accounts(events: DataFrame, rule: HabitRule) -> DataFrame:
             F.sum(F.cos(angle)).alias("cos"),
         )
     )
-    accounts = usage.groupBy("login").agg(
-        F.min("first_seen").alias("first_seen"),
-        F.max("last_seen").alias("last_seen"),
-        F.sum("events").alias("events"),
-        F.atan2(F.sum("sin"), F.sum("cos")).alias("usual_angle"),
-    )
-    population = accounts.agg(F.count("*")).scalar()
-    return accounts.join(_homes(usage, rule.homes), "login", "left").withColumns(
-        {
-            "homes": F.when(F.col("events") >= rule.min_events, F.col("homes")),
-            "population": population,
-        }
-    )
 
 
 def _homes(usage: DataFrame, count: int) -> DataFrame:
     """Per login, its most used repositories, with its events there and all their visitors."""
     live = usage.where(F.col("events") > 0)
-    visitors = live.groupBy("repo_name").agg(F.count("*").alias("visitors"))
+    # Spark splits a popular repository's rows in a join with a table, but not with an aggregate.
+    visitors = materialize(live.groupBy("repo_name").agg(F.count("*").alias("visitors")))
     place = F.row_number().over(Window.partitionBy("login").orderBy(F.desc("events"), "repo_name"))
     entry = F.struct("repo_name", "events", "visitors")
     return (
@@ -123,36 +135,41 @@ def _homes(usage: DataFrame, count: int) -> DataFrame:
     )
 
 
+def _traits(homes: int) -> Column:
+    """The plain spelling, followed by each pair of homes."""
+
+    @F.pandas_udf("string")
+    def plain_spelling(logins: pd.Series) -> pd.Series:
+        return logins.str.normalize("NFKC").str.strip().str.casefold()
+
+    names = [F.get("homes.repo_name", position) for position in range(homes)]
+    pairs = [F.when(pair[1].isNotNull(), F.array(*pair)) for pair in combinations(names, 2)]
+    return F.array_compact(F.array(F.array(plain_spelling("login")), *pairs))
+
+
 def _successions(accounts: DataFrame) -> DataFrame:
-    """Each account as ``new``, with its predecessor as ``old``, once for each of its traits."""
+    """Each account as ``new``, with the one that it succeeds as ``old``, for each of its traits."""
     # The time of falling silent comes first, which makes the greatest account the latest to go.
-    account = F.struct("last_seen", *[name for name in accounts.columns if name != "last_seen"])
-    traits = F.array_prepend(F.coalesce("homes.repo_name", F.array()), _plain_spelling("login"))
+    account = F.struct("last_seen", *accounts.drop("last_seen", "traits").columns)
     leaves, new = F.col("leaves"), F.col("new")
     moments = (
-        materialize(accounts.select(account.alias("new"), traits.alias("traits")))
-        .select(new, F.posexplode("traits").alias("position", "trait"))
+        accounts.select(account.alias("new"), F.posexplode("traits").alias("position", "trait"))
         .withColumn("evidence", F.when(F.col("position") == 0, "spelling").otherwise("habits"))
         .withColumn("leaves", F.explode(F.lit([False, True])))
         .withColumn("time", F.when(leaves, new["last_seen"]).otherwise(new["first_seen"]))
     )
     paired = with_earlier(
         moments,
-        value=F.when(leaves, F.col("new")),
+        value=F.when(leaves, new),
         aggregate=F.max,
         combine=F.greatest,
         order=["time", "leaves", "new.login"],
         block=F.to_date("time"),
-        by=["evidence", "trait"],
+        by=["trait"],
     )
     return paired.withColumnRenamed("earlier", "old").where(~leaves & F.col("old").isNotNull())
 
 
-def _plain_spelling(login: str) -> Column:
-    plain = F.pandas_udf(lambda s: s.str.normalize("NFKC").str.strip().str.casefold(), "string")
-    return plain(login)
-
-
 def _overlap() -> Column:
     """The share of events that both accounts spend on the same homes; null without habits."""
     old_events, new_events = F.col("old.events"), F.col("new.events")
@@ -179,13 +196,14 @@ def _sum_over_common_homes(term: Callable[[Column, Column], Column]) -> Column:
 
     def add(total: Column, old: Column) -> Column:
         position = F.array_position("new.homes.repo_name", old["repo_name"]).cast("int")
-        return total + F.when(position > 0, term(old, F.get("new.homes", position - 1))).otherwise(0)
+        new = F.get("new.homes", position - 1)
+        return total + F.when(new.isNotNull(), term(old, new)).otherwise(0)
 
     return F.when(F.col("new.homes").isNotNull(), F.aggregate("old.homes", F.lit(0.0), add))
 
 
 def _with_current_login(links: DataFrame) -> DataFrame:
     changes = links.select("old_login", "new_login", "first_seen_at")
-    chains = current_names(changes.toDF("old_name", "new_name", "renamed_at"))
-    ends = chains.select("repo_name", "current_name").toDF("old_login", "current_login")
+    chains = chain_ends(changes.toDF("old_name", "new_name", "renamed_at"))
+    ends = chains.select("old_name", "current_name").toDF("old_login", "current_login")
     return links.join(ends, "old_login")

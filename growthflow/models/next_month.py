@@ -15,7 +15,7 @@ from growthflow.models import logistic
 from growthflow.operators.growth import activity_of, with_neighbours
 from growthflow.operators.series import in_order
 from growthflow.reporting import Reporter, log_report
-from growthflow.scratch import materialize
+from growthflow.scratch import materialize, materialize_measuring
 
 # Spans of months over which a user's recent activity is counted.
 _LOOKBACKS = (3, 6, 12)
@@ -93,9 +93,9 @@ def user_history(events: DataFrame) -> UserHistory:
         "months_ever": F.count("*").over(so_far),
         "tenure": F.col("period") - F.min("period").over(so_far),
     }
-    months = materialize(with_neighbours(activity).withColumns(record))
-    (newest,) = months.agg(F.zeroifnull(F.max("period"))).first()
-    return UserHistory(months, newest)
+    records = with_neighbours(activity).withColumns(record)
+    months, span = materialize_measuring(records, newest=F.max("period"))
+    return UserHistory(months, span["newest"] or 0)
 
 
 def _features() -> list[Column]:

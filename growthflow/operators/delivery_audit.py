@@ -17,7 +17,7 @@ from growthflow.functions.times import (
     slot_of,
     slot_start,
 )
-from growthflow.operators.keys import Probe, matching
+from growthflow.operators.keys import Probe
 from growthflow.operators.messages import decode, is_valid, timed_messages, valid_messages
 from growthflow.operators.series import with_earlier
 from growthflow.schemas import EVENT_FIELDS
@@ -42,11 +42,12 @@ def _window_start() -> Column:
 
 def repeated_ids(messages: DataFrame, events: DataFrame) -> DataFrame:
     """The event ids delivered more than once or already stored, and in how many versions."""
-    delivered = materialize(valid_messages(messages).select(*EVENT_FIELDS, "msg_offset"))
-    stored = matching(events.select(*EVENT_FIELDS), delivered, ["event_id"])
     offset = F.col("msg_offset")
+    valid = valid_messages(messages).select(*EVENT_FIELDS, offset)
+    delivered = Probe.materializing(valid, ["event_id"])
+    stored = delivered.hits(events.select(*EVENT_FIELDS))
     return (
-        delivered.unionByName(stored, allowMissingColumns=True)
+        delivered.rows.unionByName(stored, allowMissingColumns=True)
         .groupBy("event_id")
         .agg(
             F.count(offset).alias("deliveries"),
@@ -62,13 +63,12 @@ def repeated_ids(messages: DataFrame, events: DataFrame) -> DataFrame:
 def batch_counts(messages: DataFrame, events: DataFrame) -> DataFrame:
     """Per batch, the messages received, rejected, repeated and inserted, and the table's size."""
     event_id = F.when(is_valid(), F.col("event_id")).alias("event_id")
-    arrivals = materialize(decode(messages).select(_batch(), event_id))
-    valid = arrivals.where(F.col("event_id").isNotNull())
-    firsts = valid.groupBy("event_id").agg(F.min("batch").alias("batch"))
-    inserts = Probe.of(valid, ["event_id"]).misses(firsts, events)
+    arrivals = Probe.materializing(decode(messages).select(_batch(), event_id), ["event_id"])
+    firsts = arrivals.rows.dropna().groupBy("event_id").agg(F.min("batch").alias("batch"))
+    inserts = arrivals.misses(events, among=firsts)
     is_insert = F.col("is_insert")
     batches = materialize(
-        arrivals.withColumn("is_insert", F.lit(False))
+        arrivals.rows.withColumn("is_insert", F.lit(False))
         .unionByName(inserts.withColumn("is_insert", F.lit(True)))
         .groupBy("batch")
         .agg(

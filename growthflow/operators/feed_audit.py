@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from growthflow.functions.times import HOUR_SECONDS, MINUTE_SECONDS, floor_time, slot_of
 from growthflow.operators.feed import is_broken_page, is_usable, page_elements, parse_pages
-from growthflow.operators.keys import absent
+from growthflow.operators.keys import Probe
 from growthflow.operators.messages import valid_messages
 from growthflow.operators.series import with_earlier
 from growthflow.schemas import STATUS_NOT_MODIFIED, STATUS_OK
@@ -112,7 +112,7 @@ def unpublished_events(polls: DataFrame, messages: DataFrame, events: DataFrame)
 
     One is ``lost`` if the message log has moved on since it was first seen, else ``pending``.
     """
-    seen = materialize(
+    seen = (
         page_elements(parse_pages(polls))
         .where("usable")
         .groupBy("event_id")
@@ -121,7 +121,8 @@ def unpublished_events(polls: DataFrame, messages: DataFrame, events: DataFrame)
     delivered = valid_messages(messages).select("event_id").distinct()
     log_end = messages.agg(F.max("appended_at")).scalar()
     return (
-        absent(seen, events, ["event_id"])
+        Probe.materializing(seen, ["event_id"])
+        .misses(events)
         .join(delivered, "event_id", "left_anti")
         .withColumn("state", F.when(F.col("first_seen") < log_end, "lost").otherwise("pending"))
     )

@@ -11,6 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from growthflow.scratch import materialize_measuring
+
 # Keys are broadcast only if their measured size stays below this.
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 _ROW_OVERHEAD_BYTES = 48
@@ -29,26 +31,34 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: str | Column) -> D
 
 @dataclass(frozen=True)
 class Probe:
-    """The keys of a batch, measured for lookups in a large table."""
+    """A batch whose keys have been measured for lookups in a large table.
+
+    Attributes:
+        rows: The batch.
+        key: The columns that are looked up.
+        least: The smallest value of the first of them. It travels as text, which keeps times
+            clear of this machine's time zone.
+        greatest: Its largest value, likewise.
+        size_bytes: The size of all keys together, repeats included.
+    """
 
-    keys: DataFrame
-    in_range: Column
+    rows: DataFrame
+    key: list[str]
+    least: str | None
+    greatest: str | None
     size_bytes: int
 
     @classmethod
     def of(cls, rows: DataFrame, key: Sequence[str]) -> "Probe":
-        """Measure the keys of ``rows``. Those are read again, so they should be cached."""
-        leading = key[0]
-        width = sum(F.octet_length(F.col(name).cast("string")) for name in key)
-        # The bounds travel as text, which keeps times clear of this machine's time zone.
-        least, greatest, size = rows.agg(
-            F.min(leading).cast("string"),
-            F.max(leading).cast("string"),
-            F.sum(F.zeroifnull(width) + _ROW_OVERHEAD_BYTES),
-        ).first()
-        kind = rows.schema[leading].dataType
-        in_range = F.col(leading).between(F.lit(least).cast(kind), F.lit(greatest).cast(kind))
-        return cls(rows.select(*key), in_range, size or 0)
+        """Measure rows that are cheap to read again, such as cached ones."""
+        measures = [measure.alias(name) for name, measure in _measures(key).items()]
+        return cls(rows, list(key), **rows.agg(*measures).first().asDict())
+
+    @classmethod
+    def materializing(cls, rows: DataFrame, key: Sequence[str]) -> "Probe":
+        """Materialize rows, and measure them in the same pass."""
+        table, measured = materialize_measuring(rows, **_measures(key))
+        return cls(table, list(key), **measured)
 
     @property
     def is_empty(self) -> bool:
@@ -62,25 +72,29 @@ class Probe:
 
     def hits(self, stored: DataFrame) -> DataFrame:
         """The rows of a table that have one of the keys."""
-        wanted = F.broadcast(self.keys) if self.is_small else self.keys.distinct()
-        return stored.where(self.in_range).join(wanted, self.keys.columns, "left_semi")
+        keys = self.rows.select(self.key)
+        wanted = F.broadcast(keys) if self.is_small else keys.distinct()
+        return self._in_range(stored).join(wanted, self.key, "left_semi")
 
-    def misses(self, rows: DataFrame, stored: DataFrame) -> DataFrame:
-        """Those of ``rows``, all of whose keys were measured, that a table lacks.
+    def misses(self, stored: DataFrame, among: DataFrame | None = None) -> DataFrame:
+        """The rows of the batch, or ``among`` some derived from it, whose key a table lacks.
 
         The table must hold each key once, so that its hits are no larger than the batch.
         """
-        key = self.keys.columns
-        known = stored.select(*key)
-        known = F.broadcast(self.hits(known)) if self.is_small else known.where(self.in_range)
-        return rows.join(known, key, "left_anti")
-
-
-def matching(stored: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows of a large table whose key occurs in ``rows``, which should be cached."""
-    return Probe.of(rows, key).hits(stored)
-
-
-def absent(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Those of ``rows``, which should be cached, whose key a large table lacks."""
-    return Probe.of(rows, key).misses(rows, stored)
+        known = stored.select(self.key)
+        known = F.broadcast(self.hits(known)) if self.is_small else self._in_range(known)
+        return (self.rows if among is None else among).join(known, self.key, "left_anti")
+
+    def _in_range(self, stored: DataFrame) -> DataFrame:
+        leading = self.rows.schema[self.key[0]]
+        bounds = [F.lit(text).cast(leading.dataType) for text in (self.least, self.greatest)]
+        return stored.where(F.col(leading.name).between(*bounds))
+
+
+def _measures(key: Sequence[str]) -> dict[str, Column]:
+    width = sum(F.octet_length(F.col(name).cast("string")) for name in key)
+    return {
+        "least": F.min(key[0]).cast("string"),
+        "greatest": F.max(key[0]).cast("string"),
+        "size_bytes": F.coalesce(F.sum(width), F.lit(0)) + F.count("*") * _ROW_OVERHEAD_BYTES,
+    }

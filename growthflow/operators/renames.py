@@ -1,72 +1,77 @@
-"""Following repositories through renames."""
+"""Following names through a log of renames."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from growthflow.functions.times import to_instant
-from growthflow.operators.growth import activity_of, summarize
+from growthflow.operators.growth import growth_summary
 from growthflow.operators.keys import first_per_key
-from growthflow.scratch import materialize
+from growthflow.scratch import materialize_measuring
 
 
 def current_names(renames: DataFrame) -> DataFrame:
     """For every name in a log of renames, where its chain ends and after how many renames."""
-    usable = renames.dropna().where(F.col("old_name") != F.col("new_name"))
-    names = usable.select(F.explode(F.array("old_name", "new_name")).alias("repo_name")).distinct()
-    return names.join(_finished_walks(usable), "repo_name", "left").select(
-        "repo_name",
-        F.coalesce("current_name", "repo_name").alias("current_name"),
-        F.zeroifnull("hops").alias("hops"),
-        "last_renamed_at",
+    name = F.col("repo_name")
+    names = _usable(renames).select(F.explode(F.array("old_name", "new_name")).alias("repo_name"))
+    return (
+        names.distinct()
+        .join(chain_ends(renames), name == F.col("old_name"), "left")
+        .select(
+            name,
+            F.coalesce("current_name", name).alias("current_name"),
+            F.zeroifnull("hops").alias("hops"),
+            "last_renamed_at",
+        )
     )
 
 
-def _finished_walks(renames: DataFrame) -> DataFrame:
-    """Walk from each renamed name along latest renames for as long as their times rise.
+def growth_across_renames(events: DataFrame, renames: DataFrame) -> DataFrame:
+    """The monthly growth summary per repository, with all its names counted as the current one.
+
+    The chain ends are a written table. Spark broadcasts it if it is small, and otherwise splits
+    the events of a busy repository over several tasks of the join.
+    """
+    named = events.join(chain_ends(renames), F.col("repo_name") == F.col("old_name"), "left")
+    current = named.withColumn("current_name", F.coalesce("current_name", "repo_name"))
+    return growth_summary(current, by=["current_name"])
+
+
+def chain_ends(renames: DataFrame) -> DataFrame:
+    """Walk from each ``old_name`` along latest renames for as long as their times rise.
 
     Every pass joins each unfinished walk to the walk that starts where it stands, which doubles
     its length, so a chain of n renames takes about log2(n) passes. Rising times rule out loops.
     """
     newest_first = F.struct(-F.unix_micros(to_instant(F.col("renamed_at"))), "new_name")
-    walks = materialize(
-        first_per_key(renames, ["old_name"], newest_first).select(
-            F.col("old_name").alias("repo_name"),
-            F.col("renamed_at").alias("first_renamed_at"),
-            F.col("new_name").alias("current_name"),
-            F.col("renamed_at").alias("last_renamed_at"),
-            F.lit(1).alias("hops"),
-            F.lit(False).alias("finished"),
-        )
+    walks = first_per_key(_usable(renames), ["old_name"], newest_first).select(
+        "old_name",
+        F.col("renamed_at").alias("first_renamed_at"),
+        F.col("new_name").alias("current_name"),
+        F.col("renamed_at").alias("last_renamed_at"),
+        F.lit(1).alias("hops"),
+        F.lit(False).alias("finished"),
     )
-    while not walks.where(~F.col("finished")).isEmpty():
-        walks = materialize(walks.where("finished").unionByName(_doubled(walks)))
-    return walks
+    while True:
+        walks, progress = materialize_measuring(walks, unfinished=F.count_if(~F.col("finished")))
+        if not progress["unfinished"]:
+            return walks
+        walks = walks.where("finished").unionByName(_doubled(walks))
+
+
+def _usable(renames: DataFrame) -> DataFrame:
+    return renames.dropna().where(F.col("old_name") != F.col("new_name"))
 
 
 def _doubled(walks: DataFrame) -> DataFrame:
     head, tail = walks.where(~F.col("finished")).alias("head"), walks.alias("tail")
-    continues = (F.col("head.current_name") == F.col("tail.repo_name")) & (
+    continues = (F.col("head.current_name") == F.col("tail.old_name")) & (
         F.col("head.last_renamed_at") < F.col("tail.first_renamed_at")
     )
     return head.join(tail, continues, "left").select(
-        "head.repo_name",
+        "head.old_name",
         "head.first_renamed_at",
         F.coalesce("tail.current_name", "head.current_name").alias("current_name"),
         F.coalesce("tail.last_renamed_at", "head.last_renamed_at").alias("last_renamed_at"),
         (F.col("head.hops") + F.zeroifnull("tail.hops")).alias("hops"),
         F.coalesce("tail.finished", F.lit(True)).alias("finished"),
     )
-
-
-def growth_across_renames(events: DataFrame, renames: DataFrame) -> DataFrame:
-    """The monthly growth summary per repository, with all its names counted as the current one.
-
-    Names are looked up after the events have shrunk to one row per name, user and month.
-    """
-    activity = (
-        activity_of(events, by=["repo_name"])
-        .join(current_names(renames), "repo_name", "left")
-        .select(F.coalesce("current_name", "repo_name").alias("current_name"), "user_id", "period")
-        .distinct()
-    )
-    return summarize(activity, by=["current_name"])

@@ -8,11 +8,10 @@ from growthflow.functions.periods import MONTH
 from growthflow.functions.sketches import bit_set
 from growthflow.operators.growth import activity_of, status_periods, with_neighbours
 from growthflow.operators.history import placeholder_events
-from growthflow.operators.keys import absent, first_per_key
+from growthflow.operators.keys import Probe, first_per_key
 from growthflow.operators.messages import valid_messages
 from growthflow.operators.series import fill_gaps, tally, trim_to
 from growthflow.schemas import EVENT_FIELDS
-from growthflow.scratch import materialize
 
 
 def unify(events: DataFrame, messages: DataFrame, history: DataFrame) -> DataFrame:
@@ -23,9 +22,9 @@ def unify(events: DataFrame, messages: DataFrame, history: DataFrame) -> DataFra
     backfilled = placeholder_events(history).withColumn("origin", F.lit("history"))
     candidates = delivered.unionByName(backfilled, allowMissingColumns=True)
     precedence = F.struct(F.col("origin") == "history", "msg_offset")
-    incoming = materialize(first_per_key(candidates, ["event_id"], precedence).drop("msg_offset"))
+    incoming = first_per_key(candidates, ["event_id"], precedence).drop("msg_offset")
     stored = events.select(*EVENT_FIELDS, F.lit("stored").alias("origin"))
-    return stored.unionByName(absent(incoming, events, ["event_id"]))
+    return stored.unionByName(Probe.materializing(incoming, ["event_id"]).misses(events))
 
 
 def coverage(events: DataFrame) -> DataFrame:
@@ -48,10 +47,10 @@ def coverage(events: DataFrame) -> DataFrame:
 
 def history_parity(events: DataFrame, history: DataFrame) -> DataFrame:
     """Monthly counts from the history alone, beside those of the event table once backfilled."""
-    placeholders = materialize(placeholder_events(history))
+    placeholders = Probe.materializing(placeholder_events(history), ["event_id"])
     sides = {
-        "history": placeholders,
-        "table": events.select(*EVENT_FIELDS).union(absent(placeholders, events, ["event_id"])),
+        "history": placeholders.rows,
+        "table": events.select(*EVENT_FIELDS).union(placeholders.misses(events)),
     }
     from_history, from_table = (rows.withColumn("side", F.lit(s)) for s, rows in sides.items())
     activity = activity_of(from_history.unionByName(from_table), by=["side"])

@@ -16,7 +16,7 @@ from growthflow.functions.times import (
     slot_start,
 )
 from growthflow.schemas import WINDOW_COUNTS, WINDOW_KEY
-from growthflow.scratch import materialize
+from growthflow.scratch import materialize_measuring
 from growthflow.timing import PAUSE_SECONDS, WINDOW_SECONDS
 
 
@@ -89,7 +89,7 @@ def spikes(events: DataFrame, min_events: int = 5, deviations: int = 3) -> DataF
     The test is done in whole numbers, so a volume exactly at the limit is never a spike.
     """
     per_day = DAY_SECONDS // WINDOW_SECONDS
-    counts = materialize(_slot_counts(events))
+    counts, span = materialize_measuring(_slot_counts(events), first=F.min("slot"))
     slot, volume = F.col("slot"), F.col("total_events").cast("decimal(14,0)")
     own_day = F.floor(slot / per_day)
 
@@ -111,7 +111,7 @@ def spikes(events: DataFrame, min_events: int = 5, deviations: int = 3) -> DataF
         counts.withColumn("day", F.explode(F.array(own_day, own_day + 1)))
         .withColumns({"total": total, "squares": squares})
         .withColumn("spread", per_day * F.col("squares") - F.col("total") * F.col("total"))
-        .where((F.col("day") == own_day) & (slot >= counts.agg(F.min(slot)).scalar() + per_day))
+        .where((F.col("day") == own_day) & (slot >= F.lit(span["first"]) + per_day))
         .where((volume >= min_events) & (excess > 0) & (excess * excess > deviations**2 * spread))
         .select(
             slot_start(slot, WINDOW_SECONDS).alias("window_start"),
@@ -172,9 +172,10 @@ def _burst_slots(visits: DataFrame, pause_seconds: int, min_events: int) -> Data
         .agg(*_merged_extent())
         .withColumn("resumes", resumes)
         .withColumn("run", F.count_if("resumes").over(in_order))
-        .withColumn("size", F.sum("events").over(Window.partitionBy("repo_name", "run")))
+        .groupBy("repo_name", "run")
+        .agg(F.sum("events").alias("size"), F.sequence(F.min("slot"), F.max("slot")).alias("slots"))
         .where(F.col("size") >= min_events)
-        .select("repo_name", "slot", "run")
+        .select("repo_name", F.explode("slots").alias("slot"), "run")
     )
 
 

@@ -53,7 +53,7 @@ class KeyedTable(ABC):
             return self.append(rows)
         with cached(rows if keys_from is None else keys_from) as batch:
             probe = Probe.of(batch, self.spec.key)
-            return 0 if probe.is_empty else self.append(probe.misses(rows, self.read()))
+            return 0 if probe.is_empty else self.append(probe.misses(self.read(), among=rows))
 
     def _no_rows(self) -> DataFrame:
         nulls = [f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in self.spec.columns.items()]

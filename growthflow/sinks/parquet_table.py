@@ -1,13 +1,13 @@
 """A keyed table as a plain Parquet folder."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from growthflow.files import Folder
-from growthflow.operators.keys import first_per_key, matching
+from growthflow.operators.keys import Probe, first_per_key
 from growthflow.schemas import TableSpec
 from growthflow.sinks.keyed_table import KeyedTable
 from growthflow.sources.folder import parquet_relation
@@ -89,9 +89,9 @@ class ParquetTable(KeyedTable):
         """The greatest value of a counter in the newest write, or ``None`` before the first."""
         return self.newest_write().agg(F.max(column)).first()[0] if self.last_commit() else None
 
-    def lookup(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-        """The stored rows that agree with one of ``rows`` in some of the key's columns."""
-        return self._current(matching(self.history(), rows, columns)).drop("commit")
+    def lookup(self, probe: Probe) -> DataFrame:
+        """The current rows that a probe on some of the key's columns hits."""
+        return self._current(probe.hits(self.history())).drop("commit")
 
     def stream(self) -> DataFrame:
         """The rows of the commits as a stream."""

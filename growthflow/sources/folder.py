@@ -2,7 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from growthflow.schemas import TableSpec
+from growthflow.files import size_bytes
+from growthflow.schemas import MESSAGES, POLLS, TableSpec
+
+_JSON_LOGS = (MESSAGES, POLLS)
+# By default Spark gives a task at least this much of a file.
+_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+# Compressed JSON takes so long to parse that this much is worth a task of its own.
+_JSON_TASK_BYTES = 256 * 1024
 
 
 def table_path(data_dir: str, spec: TableSpec) -> str:
@@ -17,12 +24,14 @@ def parquet_relation(path: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
     """Read a table of a data folder with its declared schema."""
-    return spark.read.schema(spec.ddl).parquet(table_path(data_dir, spec))
+    path = table_path(data_dir, spec)
+    return _spread(spark.read.schema(spec.ddl).parquet(path), path, spec)
 
 
 def stream_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
     """Read a table of a data folder as a stream; all that is waiting comes in the first batch."""
-    return stream_log(spark, table_path(data_dir, spec), spec)
+    path = table_path(data_dir, spec)
+    return _spread(stream_log(spark, path, spec), path, spec)
 
 
 def stream_log(
@@ -39,3 +48,14 @@ def stream_log(
     # File streams refuse the path of a single file, but accept a pattern that matches only it.
     parent, slash, name = path.rstrip("/").rpartition("/")
     return reader.parquet(f"{parent}{slash}{{{name}}}")
+
+
+def _spread(rows: DataFrame, path: str, spec: TableSpec) -> DataFrame:
+    """Shuffle a JSON log only if it is so small that most cores would get none of it to parse."""
+    if spec not in _JSON_LOGS:
+        return rows
+    spark = rows.sparkSession
+    size = size_bytes(spark, path)
+    tasks = min(size // _JSON_TASK_BYTES, spark.sparkContext.defaultParallelism)
+    splits = size // _SMALLEST_SPLIT_BYTES + 1
+    return rows.repartition(tasks, *spec.key) if tasks > 2 * splits else rows

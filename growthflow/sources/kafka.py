@@ -18,10 +18,14 @@ class Topic:
     name: str
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        """Read the topic as a message log, from its earliest record on a first start."""
+        """Read the topic as a message log, from its earliest record on a first start.
+
+        All cores share the reading, even if the topic has fewer partitions.
+        """
         records = (
             spark.readStream.format("kafka")
             .options(**self.connection, subscribe=self.name, startingOffsets="earliest")
+            .option("minPartitions", spark.sparkContext.defaultParallelism)
             .load()
         )
         return records_to_messages(records)

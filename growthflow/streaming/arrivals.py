@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from growthflow.functions.periods import MONTH
 from growthflow.operators.growth import active_status, activity_of
+from growthflow.operators.keys import Probe
 from growthflow.operators.messages import valid_messages
 from growthflow.operators.series import in_order
 from growthflow.schemas import EVENTS, TableSpec
@@ -36,7 +37,8 @@ def start_arrivals(messages: DataFrame, context: StreamContext) -> StreamingQuer
 
     def announce(batch: DataFrame) -> int:
         with cached(activity_of(valid_messages(batch), msg_offset=F.min("msg_offset"))) as firsts:
-            return known.append(_announcements(firsts, known.lookup(firsts, ["user_id"])))
+            their_months = known.lookup(Probe.of(firsts, ["user_id"]))
+            return known.append(_announcements(firsts, their_months))
 
     return context.start(KNOWN_MONTHS.name, messages, announce)
 

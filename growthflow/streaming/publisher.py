@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from growthflow.jobs.quarantine import BAD_FEED_ITEMS
 from growthflow.operators.feed import first_appearances, parse_pages, rejected_feed_items
-from growthflow.operators.keys import absent
+from growthflow.operators.keys import Probe
 from growthflow.operators.messages import message_json
 from growthflow.schemas import EVENT_FIELDS, MESSAGES, TableSpec
 from growthflow.scratch import cached
@@ -35,15 +35,17 @@ def start_publisher(polls: DataFrame, context: StreamContext) -> StreamingQuery:
     log = context.warehouse.parquet_table(PUBLISHED)
     quarantine = context.warehouse.table(BAD_FEED_ITEMS)
 
+    def unpublished(events: DataFrame) -> DataFrame:
+        return events if log.is_blank() else Probe.of(events, PUBLISHED.key).misses(log.read())
+
     def publish(batch: DataFrame) -> int:
         unparsed_body = F.when(F.col("page").isNull(), F.col("body"))
         with cached(parse_pages(batch).withColumn("body", unparsed_body)) as pages:
             rejected = quarantine.insert_absent(rejected_feed_items(pages))
             context.report(BAD_FEED_ITEMS.name, {"written": rejected})
             with cached(first_appearances(pages)) as events:
-                fresh = events if log.is_blank() else absent(events, log.read(), PUBLISHED.key)
                 log_end = log.latest("msg_offset") or OFFSET_BASE
-                return log.append(_as_messages(fresh, log_end, events.count()))
+                return log.append(_as_messages(unpublished(events), log_end, events.count()))
 
     return context.start(PUBLISHED.name, polls, publish)
 

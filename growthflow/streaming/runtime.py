@@ -14,6 +14,12 @@ from growthflow.schemas import TableSpec
 from growthflow.sinks.warehouse import Warehouse
 from growthflow.timing import BATCH_SECONDS
 
+# For :func:`stream_setting`: state with a row per event or login may outgrow an executor's heap.
+STATE_ON_DISK = (
+    "spark.sql.streaming.stateStore.providerClass",
+    "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+)
+
 _WATCH_SECONDS = 1
 
 

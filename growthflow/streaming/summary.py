@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from growthflow.functions.periods import MONTH
 from growthflow.operators.growth import STATUS_COUNTS, activity_of, status_counts, summary_columns
-from growthflow.operators.keys import matching
+from growthflow.operators.keys import Probe
 from growthflow.operators.series import trim_to
 from growthflow.schemas import EVENTS, TableSpec
 from growthflow.sinks.parquet_table import ParquetTable
@@ -74,7 +74,7 @@ def _revised(counts: DataFrame, user_months: DataFrame, applied: int) -> DataFra
     Only their users are classified: once without them, which is taken back, and once with them.
     """
     is_due = F.col("commit") > applied
-    affected = matching(user_months, user_months.where(is_due), ["user_id"])
+    affected = Probe.of(user_months.where(is_due), ["user_id"]).hits(user_months)
     signs = F.when(is_due, F.lit([1])).otherwise(F.lit([-1, 1]))
     versions = status_counts(affected.withColumn("sign", F.explode(signs)), by=["sign"])
     totals = [F.sum(F.col("sign") * F.col(name)).alias(name) for name in _COUNTS]

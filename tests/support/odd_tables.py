@@ -14,7 +14,7 @@ from growthflow.functions.events import CONTRIBUTION_TYPES, ONLOOKER_TYPES
 from tests.support.rows import at, element, event, message, poll
 
 ODD_LOGINS = (
-    *("", " ", "ann", "Ann", " ann", "ann ", "café", "café", "～", "\U0001f600"),
+    *("", " ", "ann", "Ann", " ann", "ann ", "caf\u00e9", "cafe\u0301", "\uff5e", "\U0001f600"),
     *('a,"b"', "back\\slash", "two\nlines", "#hash", "100%s", "null", "x" * 250),
     *("ci[bot]", "x[BOT]", "[Bot]y", "robot", "x(bot)", "[b]ot"),
 )
@@ -80,7 +80,7 @@ def _history(random: Random) -> list[tuple]:
     dates = ("2023-06-01", "2023-6-1", "2023-07-01", "2023-07-17", "2023-10-01", "2023-11-01")
     bad_dates = (None, "", "2023-07", "2023-02-30", " 2023-07-01", "2023-07-01\n", "0000-01-01")
     valid = [(login, random.choice(dates)) for login in _LOGINS[:60] * 3]
-    invalid = [("ann", text) for text in (*bad_dates, "2023-07-01 00:00", "２023-07-01")]
+    invalid = [("ann", text) for text in (*bad_dates, "2023-07-01 00:00", "\uff12023-07-01")]
     nameless = [(None, "2023-07-01"), ("", None), (None, None), ("user_id", "activity_month")]
     return valid + invalid + nameless * 2
 
@@ -166,7 +166,7 @@ def _renames() -> list[tuple]:
         ("loop/a", "loop/b", first),
         ("loop/b", "loop/a", second),
         ("Org/lib", "\U0001f600", first),
-        ("Org/lib", "～", first),
+        ("Org/lib", "\uff5e", first),
         ("org/lib", "org/lib", first),
         ("org/lib", None, first),
         (None, "org/lib", first),

@@ -20,14 +20,14 @@ def decoded(*values):
 
 def test_decoding_keeps_every_field_that_can_be_read():
     found = decoded(
-        message(12345678901234567890123, actor_login=' A\t"é" ', extra={"event_id": "inner"}),
+        message(12345678901234567890123, actor_login=' A\t"\u00e9" ', extra={"event_id": "inner"}),
         message("", event_type=""),
         message("no-login", actor_login=None),
         message("bad-time", "2025-02-30T00:00:00Z"),
         b'{"EVENT_ID": "1", "repo_name": "\\u006frg"}',
     )
     assert rows_of(found, "msg_offset", *EVENT_FIELDS) == [
-        (0, "12345678901234567890123", "PushEvent", ' A\t"é" ', REPO, NOON),
+        (0, "12345678901234567890123", "PushEvent", ' A\t"\u00e9" ', REPO, NOON),
         (1, "", "", "ann", REPO, NOON),
         (2, "no-login", "PushEvent", None, REPO, NOON),
         (3, "bad-time", "PushEvent", "ann", REPO, None),

@@ -19,18 +19,20 @@ NOON = at("2025-01-01 12:00")
 
 
 @pytest.mark.parametrize("limit", [keys.BROADCAST_LIMIT_BYTES, 0], ids=["broadcast", "shuffle"])
-def test_lookups_agree_on_both_sides_of_the_broadcast_limit(monkeypatch, limit):
+@pytest.mark.parametrize("measure", [keys.Probe.of, keys.Probe.materializing])
+def test_lookups_agree_on_both_sides_of_the_broadcast_limit(monkeypatch, measure, limit):
     monkeypatch.setattr(keys, "BROADCAST_LIMIT_BYTES", limit)
-    stored = frame("id string", zip(["", "10", "5", "9", "a", "～", "\U0001f600"]))
+    stored = frame("id string", zip(["", "10", "5", "9", "a", "\uff5e", "\U0001f600"]))
     batch = frame("id string", zip(["10", "10", "9 ", "A", "\U0001f600"]))
-    assert keys.Probe.of(batch, ["id"]).is_small == bool(limit)
-    assert rows_of(keys.matching(stored, batch, ["id"])) == [("10",), ("\U0001f600",)]
-    assert rows_of(keys.absent(batch, stored, ["id"])) == [("9 ",), ("A",)]
+    probe = measure(batch, ["id"])
+    assert probe.is_small == bool(limit)
+    assert rows_of(probe.hits(stored)) == [("10",), ("\U0001f600",)]
+    assert rows_of(probe.misses(stored)) == [("9 ",), ("A",)]
 
 
 def test_lookups_by_time_find_the_hour_that_daylight_saving_skips():
     times = frame("time timestamp_ntz", [(at("2025-03-09 02:30:00.000001"),)])
-    assert rows_of(keys.matching(times, times, ["time"])) == rows_of(times)
+    assert rows_of(keys.Probe.of(times, ["time"]).hits(times)) == rows_of(times)
 
 
 @pytest.mark.parametrize("block_size", [1, 7, 1000])

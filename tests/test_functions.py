@@ -27,7 +27,7 @@ def either_sql_mode(request, spark):
 
 def test_only_the_literal_mark_makes_a_bot():
     bots = ["ci[bot]", "x[BOT]", "[Bot]y", "a[bOt]b", "two\n[bot]"]
-    people = ["", "bot", "robot", "x-bot", "x(bot)", "[b]ot", "[bot", "t", "［bot］"]
+    people = ["", "bot", "robot", "x-bot", "x(bot)", "[b]ot", "[bot", "t", "\uff3bbot\uff3d"]
     found = evaluate(events.is_bot(), "actor_login string", bots + people)
     assert [login for login, is_bot in found.items() if is_bot] == bots
 

@@ -98,8 +98,16 @@ def test_filters_do_not_parse_a_message_again(spark, folders, executed_plan):
 
 
 def test_a_small_batch_is_looked_up_without_shuffling_the_table(spark, hot_folder, executed_plan):
-    batch = frame("event_id string", [("17",), ("18",)])
-    plan = executed_plan(keys.absent(batch, read_table(spark, hot_folder, EVENTS), EVENTS.key))
+    probe = keys.Probe.of(frame("event_id string", [("17",), ("18",)]), EVENTS.key)
+    plan = executed_plan(probe.misses(read_table(spark, hot_folder, EVENTS)))
     assert shuffled_rows(plan) == []
     assert "GreaterThanOrEqual(event_id,17)" in plan
     assert "ReadSchema: struct<event_id:string>" in plan
+
+
+@pytest.mark.parametrize(("size", "tasks"), [(1_000, 1), (3_000_000, 8), (10**12, 1)])
+def test_a_log_is_shuffled_only_to_occupy_idle_cores(spark, folders, monkeypatch, size, tasks):
+    monkeypatch.setattr("growthflow.sources.folder.size_bytes", lambda *_: size)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 8)
+    log = read_table(spark, folders["odd"], MESSAGES)
+    assert log.select(F.spark_partition_id()).distinct().count() == tasks

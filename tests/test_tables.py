@@ -11,6 +11,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from growthflow import scratch
+from growthflow.operators.keys import Probe
 from growthflow.schemas import TableSpec
 from growthflow.sinks.csv_file import read_lines, write_csv_file
 from growthflow.sinks.warehouse import Warehouse
@@ -82,7 +83,7 @@ def test_the_base_is_read_but_never_touched(spark, tmp_path):
     assert table.insert_absent(notes((1, "ignored"), (2, "added"))) == 1
     table.upsert(notes((1, "revised")))
     assert rows_of(table.read(), "id", "text") == [(1, "revised"), (2, "added")]
-    assert rows_of(table.lookup(notes((1, "")), ["id"]), "text") == [("revised",)]
+    assert rows_of(table.lookup(Probe.of(notes((1, "")), ["id"])), "text") == [("revised",)]
     assert files_in(base) == before
 
 
