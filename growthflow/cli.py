@@ -3,6 +3,7 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,7 +35,7 @@ from growthflow.streaming.publisher import published_messages, start_publisher,
 from growthflow.streaming.runtime import STATE_ON_DISK, StreamContext, await_all, stream_setting
 from growthflow.streaming.sessions import start_sessions
 from growthflow.streaming.summary import start_summary
-from growthflow.timing import BATCH_SECONDS
+from growthflow.timing import BATCH_SECONDS, LATENESS_SECONDS
 
 Arguments = argparse.Namespace
 Parser = argparse.ArgumentParser
@@ -66,13 +67,13 @@ def _publish(spark: SparkSession, args: Arguments) -> None:
 
 def _process(spark: SparkSession, args: Arguments) -> None:
     """Feed the event table and the window table from the messages."""
-    run_processor(_messages(spark, args), _context(spark, args))
+    run_processor(_messages(spark, args), _window_context(spark, args))
 
 
 def _live(spark: SparkSession, args: Arguments) -> None:
     """Feed one of the further live tables from the messages."""
     with stream_setting(spark, *STATE_ON_DISK):
-        query = LIVE_JOBS[args.job](_messages(spark, args), _context(spark, args))
+        query = LIVE_JOBS[args.job](_messages(spark, args), _window_context(spark, args))
     await_all(query)
 
 
@@ -165,6 +166,14 @@ def _context(spark: SparkSession, args: Arguments) -> StreamContext:
     return StreamContext(_warehouse(spark, args), None if args.once else args.trigger_seconds)
 
 
+def _window_context(spark: SparkSession, args: Arguments) -> StreamContext:
+    return replace(
+        _context(spark, args),
+        lateness_seconds=args.lateness_seconds,
+        max_ahead_seconds=args.max_ahead_seconds,
+    )
+
+
 def _messages(spark: SparkSession, args: Arguments) -> DataFrame:
     if args.kafka:
         return Topic(*args.kafka).stream(spark)
@@ -214,6 +223,12 @@ def _message_options(command: Parser) -> None:
     source.add_argument("--messages", help="read this Parquet log, not the published messages")
     source.add_argument("--kafka", nargs=2, metavar=("SERVERS", "TOPIC"), help="read a topic")
     command.add_argument("--max-files", type=int, help="most files of the log per batch")
+    command.add_argument(
+        "--lateness-seconds", type=int, default=LATENESS_SECONDS, help="how long windows stay open"
+    )
+    command.add_argument(
+        "--max-ahead-seconds", type=int, help="keep events dated further ahead out of the windows"
+    )
 
 
 def _result_options(command: Parser) -> None:

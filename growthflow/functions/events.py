@@ -13,6 +13,8 @@ CONTRIBUTION_TYPES = (
     "IssueCommentEvent",
     "PullRequestReviewEvent",
 )
+# Those of them that change code.
+CODE_TYPES = ("PushEvent", "PullRequestEvent")
 # Event types that show interest without contributing.
 ONLOOKER_TYPES = ("WatchEvent", "ForkEvent")
 # Text that marks a login as a bot's, anywhere in it and in any case.

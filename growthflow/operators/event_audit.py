@@ -1,17 +1,22 @@
 """Audits of the event table: what the filters drop, and how fresh the table is."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from growthflow.functions.events import is_bot, is_contribution, is_listed_type, is_placeholder
 from growthflow.functions.times import (
     DAY_SECONDS,
+    HOUR_SECONDS,
     MICROS_PER_SECOND,
     MINUTE_SECONDS,
+    add_seconds,
     micros_between,
     month_start,
+    slot_of,
 )
 from growthflow.operators.percentiles import exact_percentiles
+from growthflow.scratch import materialize
+from growthflow.timing import LATENESS_SECONDS
 
 
 def filter_outcomes(events: DataFrame) -> DataFrame:
@@ -63,3 +68,39 @@ def ingest_lags(events: DataFrame) -> DataFrame:
     days = exact_percentiles(lags, "ingest_day", "lag", percents, events=F.lit(True), **late)
     seconds = [(F.col(name) / MICROS_PER_SECOND).alias(name) for name in percents]
     return days.select("ingest_day", "events", *seconds, *late)
+
+
+def outages(events: DataFrame, min_events: int = 3) -> DataFrame:
+    """The stretches of over an hour in which nothing was stored although events kept happening.
+
+    An event was *held* if it happened in the stretch, so early that it was late by its end. Those
+    held past the end of their month were missing when that month was first reported.
+    """
+    live = events.where(~is_placeholder())
+    time, start, end = map(F.col, ("event_created_at", "outage_start", "outage_end"))
+    is_held = (time > start) & (add_seconds(time, LATENESS_SECONDS) < end)
+    return (
+        live.join(materialize(_silent_hours(live)), slot_of(time, HOUR_SECONDS) == F.col("hour"))
+        .where(is_held & (F.col("ingested_at") >= end))
+        .groupBy(start, end)
+        .agg(
+            F.count("*").alias("held_events"),
+            F.count_distinct("actor_login").alias("held_logins"),
+            F.count_if(month_start(time) < month_start(end)).alias("held_past_month_end"),
+        )
+        .where(F.col("held_events") >= min_events)
+    )
+
+
+def _silent_hours(live: DataFrame) -> DataFrame:
+    """Each pause of over an hour between two writes, once for every ``hour`` that it touches."""
+    stored, start, end = map(F.col, ("ingested_at", "outage_start", "outage_end"))
+    hours = live.groupBy(slot_of(stored, HOUR_SECONDS).alias("hour")).agg(
+        F.min(stored).alias("outage_end"), F.max(stored).alias("last_write")
+    )
+    touched = F.sequence(slot_of(start, HOUR_SECONDS), "hour")
+    return (
+        hours.withColumn("outage_start", F.lag("last_write").over(Window.orderBy("hour")))
+        .where(end > add_seconds(start, HOUR_SECONDS))
+        .select(start, end, F.explode(touched).alias("hour"))
+    )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from growthflow.functions.periods import MONTH
 from growthflow.operators.growth import ACTIVE_STATUSES, STATUSES, activity_of, status_calendar
 from growthflow.operators.series import earlier, running_total
+from growthflow.scratch import materialize
 
 STATES = (*STATUSES, "dormant")
 
@@ -59,8 +60,39 @@ def projection(events: DataFrame, months_ahead: int = 12, base_months: int = 12)
     Chances and inflow are pooled over the last ``base_months``. Nobody is expected to be active
     after a state from which no move was seen.
     """
-    age = F.row_number().over(Window.orderBy(F.desc("period")))
-    base = _monthly_flows(events).withColumn("age", age).where(F.col("age") <= base_months)
+    return _project(_with_age(_monthly_flows(events)), 0, months_ahead, base_months)
+
+
+def backtest(events: DataFrame, held_out_months: int = 6, base_months: int = 12) -> DataFrame:
+    """The projection as it would have been made some months ago, beside what then happened.
+
+    ``unchanged_users`` is the simplest rival: the active users of the month in which it was made.
+    """
+    flows = materialize(_with_age(_monthly_flows(events)))
+    age, actual = F.col("age"), F.col("actual_users")
+    projected = _project(flows, held_out_months, held_out_months, base_months).select(
+        "months_ahead", MONTH.column, F.col("active_users").alias("projected_users")
+    )
+    unchanged = flows.where(age == held_out_months).select("active_users").scalar()
+    happened = flows.select(
+        MONTH.label(),
+        unchanged.alias("unchanged_users"),
+        F.col("active_users").alias("actual_users"),
+    )
+    errors = {
+        f"{guess}_error": F.try_divide(F.col(f"{guess}_users") - actual, actual)
+        for guess in ("projected", "unchanged")
+    }
+    return projected.join(happened, MONTH.column).withColumns(errors)
+
+
+def _with_age(flows: DataFrame) -> DataFrame:
+    return flows.withColumn("age", F.max("period").over(Window.partitionBy()) - F.col("period"))
+
+
+def _project(flows: DataFrame, from_age: int, months_ahead: int, base_months: int) -> DataFrame:
+    """Project from the month that lies ``from_age`` months before the newest."""
+    base = flows.where(F.col("age").between(from_age, from_age + base_months - 1))
     counts = F.struct(*[F.col(f"{s}_users").cast("double").alias(f"{s}_users") for s in STATES])
     chain = base.agg(
         F.max("period").alias("last"),

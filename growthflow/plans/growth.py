@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from growthflow.functions.periods import DAY, WEEK
 from growthflow.jobs import views
-from growthflow.operators import growth, growth_trends, renames, transitions
+from growthflow.operators import breakdowns, growth, growth_trends, renames, transitions
 from growthflow.schemas import EVENTS, RENAMES
 from growthflow.sources.folder import parquet_relation, read_table, table_path
 
@@ -83,11 +83,27 @@ def project_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return transitions.projection(read_table(spark, data_dir, EVENTS))
 
 
+def projection_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far off the projection would have been over the last six months."""
+    return transitions.backtest(read_table(spark, data_dir, EVENTS))
+
+
+def growth_rule_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly summary with bots, with all types, with code only and without the history."""
+    events = read_table(spark, data_dir, EVENTS)
+    return breakdowns.growth_by_rule(events, breakdowns.activity_rules())
+
+
 def repo_growth_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly growth summary of each repository name as recorded."""
     return growth.growth_summary(read_table(spark, data_dir, EVENTS), by=["repo_name"])
 
 
+def repo_contributor_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a repository gains and loses people outright, or trades them with other ones."""
+    return breakdowns.repo_flows(read_table(spark, data_dir, EVENTS))
+
+
 def resolve_repo_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current name of every repository name in the log of renames."""
     return renames.current_names(read_table(spark, data_dir, RENAMES))

@@ -38,6 +38,11 @@ def ingest_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return event_audit.ingest_lags(read_table(spark, data_dir, EVENTS))
 
 
+def ingest_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When ingestion stood still, and how many events that held back, also past a month's end."""
+    return event_audit.outages(read_table(spark, data_dir, EVENTS))
+
+
 def compact_raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the event table by month and login, and return what each month then holds."""
     return month_layout(compact_events(Warehouse.temporary(spark, data_dir, EVENTS)))

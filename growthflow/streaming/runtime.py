@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from growthflow.functions.times import to_instant
+from growthflow.functions.times import add_seconds, to_instant
 from growthflow.reporting import Reporter, log_report
 from growthflow.schemas import TableSpec
 from growthflow.sinks.warehouse import Warehouse
-from growthflow.timing import BATCH_SECONDS
+from growthflow.timing import BATCH_SECONDS, LATENESS_SECONDS
 
 # For :func:`stream_setting`: state with a row per event or login may outgrow an executor's heap.
 STATE_ON_DISK = (
@@ -25,20 +25,35 @@ _WATCH_SECONDS = 1
 
 @dataclass(frozen=True)
 class StreamContext:
-    """Where streaming jobs write, how often they run and to whom they report.
-
-    With ``trigger_seconds=None`` a job handles what is waiting and then ends.
+    """The settings that streaming jobs share.
+
+    Attributes:
+        warehouse: Where they keep their tables and their progress.
+        trigger_seconds: Time between batches; with ``None`` a job ends once nothing is waiting.
+        report: Is told what each batch did.
+        lateness_seconds: How long windows and sessions stay open, in event time.
+        max_ahead_seconds: If set, windows and sessions ignore a message whose event is dated
+            further after its arrival. One such message would close everything up to its date.
     """
 
     warehouse: Warehouse
     trigger_seconds: int | None = BATCH_SECONDS
     report: Reporter = log_report
+    lateness_seconds: int = LATENESS_SECONDS
+    max_ahead_seconds: int | None = None
 
     @classmethod
     def drain(cls, warehouse: Warehouse, report: Reporter = log_report) -> "StreamContext":
         """A context for jobs that handle what is waiting and then end."""
         return cls(warehouse, None, report)
 
+    def plausible(self, decoded: DataFrame) -> DataFrame:
+        """The messages that are not dated more than ``max_ahead_seconds`` into the future."""
+        if self.max_ahead_seconds is None:
+            return decoded
+        limit = add_seconds(F.col("appended_at"), self.max_ahead_seconds)
+        return decoded.where(F.col("event_created_at") <= limit)
+
     def writer(self, job: str, rows: DataFrame) -> DataStreamWriter:
         """A writer with this context's trigger, which resumes from the progress of ``job``."""
         writer = rows.writeStream.option("checkpointLocation", self.warehouse.progress(job))

@@ -10,7 +10,7 @@ from growthflow.operators.messages import valid_messages
 from growthflow.schemas import EVENT_FIELDS, TableSpec
 from growthflow.streaming.dedup import drop_nearby_repeats
 from growthflow.streaming.runtime import StreamContext, stream_setting, with_event_time
-from growthflow.timing import LATENESS_SECONDS, PAUSE_SECONDS
+from growthflow.timing import PAUSE_SECONDS
 
 SESSIONS = TableSpec(
     "activity_sessions",
@@ -32,12 +32,11 @@ def start_sessions(
     context: StreamContext,
     pause_seconds: int = PAUSE_SECONDS,
     min_events: int = 2,
-    lateness_seconds: int = LATENESS_SECONDS,
 ) -> StreamingQuery:
     """Write each finished session of a login without the bot mark; equal messages count once."""
-    human = valid_messages(messages).where(~is_bot()).select(*EVENT_FIELDS)
+    human = context.plausible(valid_messages(messages)).where(~is_bot()).select(*EVENT_FIELDS)
     sessions = (
-        with_event_time(drop_nearby_repeats(human, EVENT_FIELDS), lateness_seconds)
+        with_event_time(drop_nearby_repeats(human, EVENT_FIELDS), context.lateness_seconds)
         .dropDuplicates()
         .groupBy("actor_login", F.session_window("event_time", f"{pause_seconds} seconds"))
         .agg(F.count("*").alias("events"))

@@ -15,7 +15,7 @@ from growthflow.functions.times import MINUTE_SECONDS, to_wall_time
 from growthflow.operators.messages import timed_messages, valid_messages
 from growthflow.schemas import EVENT_FIELDS, WINDOW_COUNTS, WINDOW_KEY, WINDOWS, TableSpec
 from growthflow.streaming.runtime import StreamContext, stream_setting, with_event_time
-from growthflow.timing import LATENESS_SECONDS, WINDOW_SECONDS
+from growthflow.timing import WINDOW_SECONDS
 
 _BOUNDS = dict.fromkeys(WINDOW_KEY, "timestamp_ntz")
 _ACTIVITY = {**_BOUNDS, **dict.fromkeys(WINDOW_COUNTS, "bigint")}
@@ -33,37 +33,26 @@ REPO_WINDOWS = TableSpec(
 _SKETCHES_IN_MEMORY = ("spark.sql.objectHashAggregate.sortBased.fallbackThreshold", "16384")
 
 
-def start_window_activity(
-    messages: DataFrame, context: StreamContext, lateness_seconds: int = LATENESS_SECONDS
-) -> StreamingQuery:
+def start_window_activity(messages: DataFrame, context: StreamContext) -> StreamingQuery:
     """Count messages and estimate distinct logins per window, into the window table."""
-    return _start_estimating(messages, context, WINDOWS, _window(), lateness_seconds)
+    return _start_estimating(messages, context, WINDOWS, _window())
 
 
 def start_sliding_activity(
-    messages: DataFrame,
-    context: StreamContext,
-    slide_seconds: int = MINUTE_SECONDS,
-    lateness_seconds: int = LATENESS_SECONDS,
+    messages: DataFrame, context: StreamContext, slide_seconds: int = MINUTE_SECONDS
 ) -> StreamingQuery:
     """Count messages and estimate distinct logins in overlapping windows."""
-    window = _window(slide_seconds)
-    return _start_estimating(messages, context, SLIDING_WINDOWS, window, lateness_seconds)
+    return _start_estimating(messages, context, SLIDING_WINDOWS, _window(slide_seconds))
 
 
-def start_exact_activity(
-    messages: DataFrame, context: StreamContext, lateness_seconds: int = LATENESS_SECONDS
-) -> StreamingQuery:
+def start_exact_activity(messages: DataFrame, context: StreamContext) -> StreamingQuery:
     """Count messages and, exactly, distinct logins per window.
 
     The state has a row for each window and login. All rows of a window leave it in the same
     batch, where a plain aggregation adds them up.
     """
-    per_login = (
-        with_event_time(timed_messages(messages), lateness_seconds)
-        .groupBy(_window(), "actor_login")
-        .count()
-    )
+    timed = _watermarked(timed_messages(messages), context)
+    per_login = timed.groupBy(_window(), "actor_login").count()
 
     def add_up(closed: DataFrame) -> DataFrame:
         return closed.groupBy(*_bounds()).agg(
@@ -74,17 +63,13 @@ def start_exact_activity(
     return context.start_inserting(per_login, EXACT_WINDOWS, add_up)
 
 
-def start_repo_activity(
-    messages: DataFrame, context: StreamContext, lateness_seconds: int = LATENESS_SECONDS
-) -> StreamingQuery:
+def start_repo_activity(messages: DataFrame, context: StreamContext) -> StreamingQuery:
     """Count distinct contributions and contributors per repository and window.
 
     The state has a row for each distinct contribution of an open window.
     """
     contributions = valid_messages(messages).where(is_contribution())
-    distinct = (
-        with_event_time(contributions, lateness_seconds).groupBy(_window(), *EVENT_FIELDS).count()
-    )
+    distinct = _watermarked(contributions, context).groupBy(_window(), *EVENT_FIELDS).count()
 
     def add_up(closed: DataFrame) -> DataFrame:
         return closed.groupBy("repo_name", *_bounds()).agg(
@@ -96,14 +81,10 @@ def start_repo_activity(
 
 
 def _start_estimating(
-    messages: DataFrame,
-    context: StreamContext,
-    target: TableSpec,
-    window: Column,
-    lateness_seconds: int,
+    messages: DataFrame, context: StreamContext, target: TableSpec, window: Column
 ) -> StreamingQuery:
     counts = (
-        with_event_time(timed_messages(messages), lateness_seconds)
+        _watermarked(timed_messages(messages), context)
         .groupBy(window)
         .agg(F.count("*").alias("total_events"), estimated_logins().alias("unique_active_users"))
         .select(*_bounds(), *WINDOW_COUNTS)
@@ -112,6 +93,10 @@ def _start_estimating(
         return context.start_inserting(counts, target)
 
 
+def _watermarked(decoded: DataFrame, context: StreamContext) -> DataFrame:
+    return with_event_time(context.plausible(decoded), context.lateness_seconds)
+
+
 def _window(slide_seconds: int = WINDOW_SECONDS) -> Column:
     return F.window("event_time", f"{WINDOW_SECONDS} seconds", f"{slide_seconds} seconds")
 

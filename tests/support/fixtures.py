@@ -15,6 +15,15 @@ from tests.support.odd_tables import odd_tables
 from tests.support.rows import write_data_folder
 from tests.support.streams import Log, Reports
 
+# Without Hadoop's native library, the default way of writing a checkpoint starts many processes.
+QUICK_CHECKPOINTS = {
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 @pytest.fixture(scope="session", autouse=True)
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -35,6 +44,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.ui.showConsoleProgress": "false",
+            **QUICK_CHECKPOINTS,
         }
     )
     session.sparkContext.setLogLevel("OFF")

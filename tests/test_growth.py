@@ -9,11 +9,13 @@ from pyspark.errors import PySparkException
 from growthflow.functions.periods import DAY
 from growthflow.jobs import views
 from growthflow.operators import contributors, dashboard, growth, growth_trends, retention
+from growthflow.operators.breakdowns import repo_flows
 from growthflow.operators.engagement import concentration, volume_summary
 from growthflow.operators.renames import growth_across_renames
-from growthflow.operators.transitions import projection
+from growthflow.operators.transitions import backtest, projection
 from growthflow.schemas import EVENTS, RENAMES
 from growthflow.sinks.warehouse import Warehouse
+from growthflow.sources.folder import read_table
 from tests.support.rows import active_in, at, event, events_of, frame, rows_of
 
 JAN, FEB, MAR, APR, MAY = (date(2024, number, 1) for number in range(1, 6))
@@ -193,6 +195,32 @@ def test_projection_without_observed_moves_lets_everyone_lapse():
     ]
 
 
+def test_the_backtest_projects_from_earlier_events_alone(spark, folders):
+    events = read_table(spark, folders["odd"], EVENTS)
+    active = dict(rows_of(growth_trends.ledger(events), "activity_month", "closing_users"))
+    origin, *held_out = sorted(active)[-7:]
+    known = events.where(events.event_created_at.cast("date") < held_out[0])
+    projected = rows_of(projection(known, months_ahead=6), "activity_month", "active_users")
+
+    def expected(first_day, guess):
+        actual = active[first_day]
+        errors = [(n - actual) / actual if actual else None for n in (guess, active[origin])]
+        return pytest.approx((first_day, guess, active[origin], actual, *errors))
+
+    assert rows_of(backtest(events).drop("months_ahead")) == [expected(*row) for row in projected]
+
+
+def test_a_move_between_repositories_is_no_loss_overall():
+    visits = [("ann", JAN, "a"), ("ann", FEB, "b"), ("bob", JAN, "a"), ("bob", MAR, "b")]
+    events = events_of(*[event(user, day, repo=repo) for user, day, repo in visits])
+    assert rows_of(repo_flows(events)) == [
+        ("a", JAN, 2, 0, 0, 0, 0),
+        ("a", FEB, 0, 0, 0, 1, 1),
+        ("b", FEB, 0, 1, 0, 0, 0),
+        ("b", MAR, 0, 0, 1, 0, 1),
+    ]
+
+
 def test_even_and_unknown_months_neither_make_nor_hide_a_crossing():
     ratios = [None, 2.0, 1.0, None, 0.5, 1.0, 0.0, 1.5]
     months = [(date(2024, number, 1), ratio) for number, ratio in enumerate(ratios, 1)]

@@ -41,5 +41,7 @@ def test_estimates_and_models_of_nothing_have_no_rows(results, folder, name):
     assert len(results[folder, name].result()) == 0
 
 
-def test_every_query_says_what_it_is_for():
-    assert all(query.__doc__ for query in QUERIES.values())
+def test_the_documentation_says_what_each_query_is_for(pytestconfig):
+    listing = (pytestconfig.rootpath / "docs" / "queries.md").read_text(encoding="utf-8")
+    for name, query in QUERIES.items():
+        assert f"`{name}`" in listing and query.__doc__.splitlines()[0] in listing

@@ -20,6 +20,7 @@ SINGLE_PASS_QUERIES = (
     "growth_status_rows",
     "rolling_growth_summary",
     "growth_restatements",
+    "growth_rule_sensitivity",
     "repo_growth_summary",
     "status_transitions",
     "cohort_retention",

@@ -1,5 +1,6 @@
 """Live windows and sessions: when they are written, what they count and what they forget."""
 
+from dataclasses import replace
 from datetime import timedelta
 
 import pytest
@@ -58,6 +59,15 @@ def test_live_windows_count_every_message_that_has_a_time(log, context, warehous
     assert reports.written(WINDOWS.name) == [0, 1]
 
 
+def test_a_message_from_the_future_can_be_kept_from_closing_windows(log, context, warehouse):
+    log.add_rows([(0, minute(0), sent(0)), (1, minute(0), sent(-MONTHS_AGO))])
+    log.add_rows([(2, minute(1), sent(1))])
+    log.add_rows([(3, minute(2), sent(2)), (4, minute(11), sent(11))])
+    wary = replace(context, lateness_seconds=60, max_ahead_seconds=300)
+    log.run(windows.start_window_activity, wary)
+    assert rows_of(warehouse.table(WINDOWS).read(), "window_start", "total_events") == [(NOON, 3)]
+
+
 def test_repository_windows_count_each_human_contribution_once(log, context, warehouse):
     log.add(sent(1), sent(2, repo_name="other"), sent(3, "ci[bot]"), sent(4, event_type="Other"))
     log.add(sent(1), sent(5), sent(20))
