@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from growthflow.functions.events import is_bot, is_placeholder
 from growthflow.functions.times import DAY_SECONDS, add_seconds, clock_angle
 from growthflow.operators.growth import activity_of, summarize
+from growthflow.operators.joins import join_lookup
 from growthflow.operators.keys import first_per_key
 from growthflow.operators.renames import chain_ends
 from growthflow.operators.series import with_earlier
@@ -122,14 +123,13 @@ def _usage(events: DataFrame) -> DataFrame:
 def _homes(usage: DataFrame, count: int) -> DataFrame:
     """Per login, its most used repositories, with its events there and all their visitors."""
     live = usage.where(F.col("events") > 0)
-    # Spark splits a popular repository's rows in a join with a table, but not with an aggregate.
-    visitors = materialize(live.groupBy("repo_name").agg(F.count("*").alias("visitors")))
+    visitors = live.groupBy("repo_name").agg(F.count("*").alias("visitors"))
     place = F.row_number().over(Window.partitionBy("login").orderBy(F.desc("events"), "repo_name"))
     entry = F.struct("repo_name", "events", "visitors")
     return (
-        live.withColumn("place", place)
+        join_lookup(live, visitors, ["repo_name"], spread_by=["login"])
+        .withColumn("place", place)
         .where(F.col("place") <= count)
-        .join(visitors, "repo_name")
         .groupBy("login")
         .agg(F.sort_array(F.collect_list(entry)).alias("homes"))
     )

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from growthflow.operators.growth import activity_of, last_period
+from growthflow.operators.joins import join_lookup
 from growthflow.reporting import Reporter, log_report
 from growthflow.scratch import materialize
 
@@ -32,8 +33,9 @@ def segment_contributors(
     for profile in profiles.orderBy("segment").collect():
         report(f"segment_{profile.segment}", {name: profile[name] for name in ("users", *_TRAITS)})
     numbers = profiles.select("cluster", "segment")
-    numbered = materialize(clustered.drop("point").join(numbers, "cluster"))
-    return users.join(numbered, list(_TRAITS)).select("user_id", *_TRAITS, "segment")
+    numbered = clustered.join(numbers, "cluster").select(*_TRAITS, "segment")
+    assigned = join_lookup(users, numbered, _TRAITS, spread_by=["user_id"])
+    return assigned.select("user_id", *_TRAITS, "segment")
 
 
 def _traits(events: DataFrame) -> DataFrame:

@@ -14,8 +14,9 @@ from growthflow.functions.events import (
 )
 from growthflow.functions.periods import MONTH
 from growthflow.operators.growth import activity_of, summarize, with_neighbours
+from growthflow.operators.joins import join_lookup
 from growthflow.operators.series import tally
-from growthflow.scratch import materialize, materialize_measuring
+from growthflow.scratch import materialize_measuring
 
 
 def repo_flows(events: DataFrame) -> DataFrame:
@@ -26,11 +27,8 @@ def repo_flows(events: DataFrame) -> DataFrame:
     """
     month, overall = F.col("period"), F.col("overall")
     activity, span = materialize_measuring(activity_of(events, by=["repo_name"]), last=F.max(month))
-    # As a table, this side lets Spark split the join for a login with very many repositories.
-    anywhere = materialize(
-        with_neighbours(activity.select("user_id", month).distinct()).select(
-            "user_id", month, F.col("status").alias("overall"), F.col("leaves").alias("quits")
-        )
+    anywhere = with_neighbours(activity.select("user_id", month).distinct()).select(
+        "user_id", month, F.col("status").alias("overall"), F.col("leaves").alias("quits")
     )
     joins, leaves, quits = F.col("status") != "retained", F.col("leaves"), F.col("quits")
     counted_in = {
@@ -40,9 +38,9 @@ def repo_flows(events: DataFrame) -> DataFrame:
         "to_other_repos": F.when(leaves & ~quits, month + 1),
         "gone_inactive": F.when(quits, month + 1),
     }
-    moves = with_neighbours(activity, by=["repo_name"]).join(anywhere, ["user_id", "period"])
+    both = join_lookup(activity, anywhere, ["user_id", "period"], spread_by=["repo_name"])
     return (
-        tally(moves, ["repo_name"], **counted_in)
+        tally(with_neighbours(both, by=["repo_name"]), ["repo_name"], **counted_in)
         .where(month <= span["last"])
         .select("repo_name", MONTH.label(), *counted_in)
     )

@@ -17,6 +17,7 @@ from growthflow.functions.times import (
     slot_of,
     slot_start,
 )
+from growthflow.operators.joins import join_lookup
 from growthflow.operators.keys import Probe
 from growthflow.operators.messages import decode, is_valid, timed_messages, valid_messages
 from growthflow.operators.series import with_earlier
@@ -102,7 +103,7 @@ def late_for_windows(messages: DataFrame, lateness_seconds: int = LATENESS_SECON
     timed = materialize(timed_messages(messages).select(*shown, _batch()))
     watermark = add_seconds(F.col("frontier"), -lateness_seconds)
     return (
-        timed.join(materialize(_frontiers(timed)), "batch")
+        join_lookup(timed, _frontiers(timed), ["batch"], spread_by=["msg_offset"])
         .select(*shown, _window_start(), watermark.alias("watermark"))
         .where(add_seconds(F.col("window_start"), WINDOW_SECONDS) <= F.col("watermark"))
     )

@@ -14,8 +14,8 @@ from growthflow.functions.times import (
     month_start,
     slot_of,
 )
+from growthflow.operators.joins import join_lookup
 from growthflow.operators.percentiles import exact_percentiles
-from growthflow.scratch import materialize
 from growthflow.timing import LATENESS_SECONDS
 
 
@@ -79,8 +79,9 @@ def outages(events: DataFrame, min_events: int = 3) -> DataFrame:
     live = events.where(~is_placeholder())
     time, start, end = map(F.col, ("event_created_at", "outage_start", "outage_end"))
     is_held = (time > start) & (add_seconds(time, LATENESS_SECONDS) < end)
+    by_hour = live.withColumn("hour", slot_of(time, HOUR_SECONDS))
     return (
-        live.join(materialize(_silent_hours(live)), slot_of(time, HOUR_SECONDS) == F.col("hour"))
+        join_lookup(by_hour, _silent_hours(live), ["hour"], spread_by=["event_id"])
         .where(is_held & (F.col("ingested_at") >= end))
         .groupBy(start, end)
         .agg(

@@ -80,7 +80,7 @@ def page_gaps(polls: DataFrame) -> DataFrame:
         aggregate=F.max,
         combine=F.greatest,
         order=["polled_at", "poll_id"],
-        block=slot_of(F.col("polled_at"), MINUTE_SECONDS),
+        block=slot_of(F.col("polled_at"), 10 * MINUTE_SECONDS),
         by=["polled_repo"],
     )
     return paired.where(~F.arrays_overlap("ids", "earlier.ids")).select(

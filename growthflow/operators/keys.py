@@ -11,12 +11,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from growthflow.operators.joins import may_broadcast, size_of
 from growthflow.scratch import materialize_measuring
 
-# Keys are broadcast only if their measured size stays below this.
-BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
-_ROW_OVERHEAD_BYTES = 48
-
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: str | Column) -> DataFrame:
     """Keep the row with the least ``order`` for each key.
@@ -68,7 +65,7 @@ class Probe:
     @property
     def is_small(self) -> bool:
         """Whether the keys may be broadcast."""
-        return self.size_bytes <= BROADCAST_LIMIT_BYTES
+        return may_broadcast(self.size_bytes)
 
     def hits(self, stored: DataFrame) -> DataFrame:
         """The rows of a table that have one of the keys."""
@@ -92,9 +89,8 @@ class Probe:
 
 
 def _measures(key: Sequence[str]) -> dict[str, Column]:
-    width = sum(F.octet_length(F.col(name).cast("string")) for name in key)
     return {
         "least": F.min(key[0]).cast("string"),
         "greatest": F.max(key[0]).cast("string"),
-        "size_bytes": F.coalesce(F.sum(width), F.lit(0)) + F.count("*") * _ROW_OVERHEAD_BYTES,
+        "size_bytes": size_of(key),
     }

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from growthflow.functions.times import to_instant
 from growthflow.operators.growth import growth_summary
+from growthflow.operators.joins import join_lookup
 from growthflow.operators.keys import first_per_key
 from growthflow.scratch import materialize_measuring
 
@@ -26,12 +27,10 @@ def current_names(renames: DataFrame) -> DataFrame:
 
 
 def growth_across_renames(events: DataFrame, renames: DataFrame) -> DataFrame:
-    """The monthly growth summary per repository, with all its names counted as the current one.
-
-    The chain ends are a written table. Spark broadcasts it if it is small, and otherwise splits
-    the events of a busy repository over several tasks of the join.
-    """
-    named = events.join(chain_ends(renames), F.col("repo_name") == F.col("old_name"), "left")
+    """The monthly growth summary per repository, with all its names counted as the current one."""
+    ends = chain_ends(renames).select(F.col("old_name").alias("repo_name"), "current_name")
+    spread_by = ["actor_login", "event_created_at"]
+    named = join_lookup(events, ends, ["repo_name"], spread_by, keep_unmatched=True)
     current = named.withColumn("current_name", F.coalesce("current_name", "repo_name"))
     return growth_summary(current, by=["current_name"])
 

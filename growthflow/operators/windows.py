@@ -5,19 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from growthflow.functions.events import is_bot, is_placeholder
+from growthflow.functions.events import is_placeholder
 from growthflow.functions.sketches import estimated_logins
-from growthflow.functions.times import (
-    DAY_SECONDS,
-    MINUTE_SECONDS,
-    add_seconds,
-    floor_time,
-    slot_of,
-    slot_start,
-)
+from growthflow.functions.times import DAY_SECONDS, MINUTE_SECONDS, floor_time, slot_of, slot_start
 from growthflow.schemas import WINDOW_COUNTS, WINDOW_KEY
 from growthflow.scratch import materialize_measuring
-from growthflow.timing import PAUSE_SECONDS, WINDOW_SECONDS
+from growthflow.timing import WINDOW_SECONDS
 
 
 def _slot() -> Column:
@@ -122,63 +115,6 @@ def spikes(events: DataFrame, min_events: int = 5, deviations: int = 3) -> DataF
     )
 
 
-def bursts(events: DataFrame, pause_seconds: int = PAUSE_SECONDS, min_events: int = 3) -> DataFrame:
-    """Runs of human events on a repository without a longer pause, and who made most of each."""
-    time = F.col("event_created_at")
-    visits = (
-        events.withColumn("slot", slot_of(time, pause_seconds))
-        .where(~is_placeholder() & ~is_bot())
-        # The join would add this test to one of its sides only, and they could not share a scan.
-        .where(F.col("slot").isNotNull() & F.col("repo_name").isNotNull())
-        .groupBy("repo_name", "slot", "actor_login")
-        .agg(F.count("*").alias("events"), F.min(time).alias("first"), F.max(time).alias("last"))
-    )
-    most_active = F.min(F.struct(-F.col("events"), "actor_login"))["actor_login"]
-    return (
-        visits.join(_burst_slots(visits, pause_seconds, min_events), ["repo_name", "slot"])
-        .groupBy("repo_name", "run", "actor_login")
-        .agg(*_merged_extent())
-        .groupBy("repo_name", "run")
-        .agg(
-            F.min("first").alias("burst_start"),
-            F.max("last").alias("burst_end"),
-            F.sum("events").alias("events"),
-            F.count("*").alias("users"),
-            most_active.alias("top_login"),
-            F.max("events").alias("top_login_events"),
-        )
-        .drop("run")
-    )
-
-
-def _merged_extent() -> list[Column]:
-    return [
-        F.sum("events").alias("events"),
-        F.min("first").alias("first"),
-        F.max("last").alias("last"),
-    ]
-
-
-def _burst_slots(visits: DataFrame, pause_seconds: int, min_events: int) -> DataFrame:
-    """The slots that belong to a burst, with the number of its ``run`` in the repository.
-
-    Events in one slot as long as the pause always share a run, so runs are chained from slots.
-    However busy a repository is, its task orders one row per slot of the calendar at most.
-    """
-    in_order = Window.partitionBy("repo_name").orderBy("slot")
-    resumes = F.col("first") > add_seconds(F.lag("last").over(in_order), pause_seconds)
-    return (
-        visits.groupBy("repo_name", "slot")
-        .agg(*_merged_extent())
-        .withColumn("resumes", resumes)
-        .withColumn("run", F.count_if("resumes").over(in_order))
-        .groupBy("repo_name", "run")
-        .agg(F.sum("events").alias("size"), F.sequence(F.min("slot"), F.max("slot")).alias("slots"))
-        .where(F.col("size") >= min_events)
-        .select("repo_name", F.explode("slots").alias("slot"), "run")
-    )
-
-
 def estimate_errors(timed: DataFrame, lengths_minutes: Sequence[int] = (10, 1440)) -> DataFrame:
     """Per window length and window, the live estimate of distinct logins beside the exact count."""
     time = F.col("event_created_at")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from growthflow.operators import delivery_audit, windows
+from growthflow.operators.bursts import bursts
 from growthflow.operators.messages import timed_messages
 from growthflow.schemas import EVENTS, MESSAGES
 from growthflow.sources.folder import read_table
@@ -20,7 +21,7 @@ def window_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def activity_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bursts of human activity on a repository, and how few people make them."""
-    return windows.bursts(read_table(spark, data_dir, EVENTS))
+    return bursts(read_table(spark, data_dir, EVENTS))
 
 
 def late_messages(spark: SparkSession, data_dir: str) -> DataFrame:

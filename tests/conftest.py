@@ -1,4 +1,4 @@
-"""The session and the stores that tests work on. ``pyproject.toml`` loads this as a plugin."""
+"""The session and the stores that tests work on."""
 
 import os
 from collections.abc import Iterator

@@ -1,4 +1,4 @@
-"""Fixtures, row builders and comparisons that the tests share."""
+"""Row builders, stream controls and comparisons that the tests share."""
 
 import pytest
 

@@ -9,7 +9,8 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from growthflow.operators import keys, series, windows
+from growthflow.operators import joins, keys, series, windows
+from growthflow.operators.bursts import bursts
 from growthflow.operators.percentiles import exact_percentiles
 from growthflow.operators.renames import current_names
 from growthflow.schemas import RENAMES
@@ -18,10 +19,28 @@ from tests.support.rows import at, event, events_of, frame, in_any_order, rows_o
 NOON = at("2025-01-01 12:00")
 
 
-@pytest.mark.parametrize("limit", [keys.BROADCAST_LIMIT_BYTES, 0], ids=["broadcast", "shuffle"])
+@pytest.fixture(params=[joins.BROADCAST_LIMIT_BYTES, 0], ids=["broadcast", "shuffle"])
+def limit(request, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", request.param)
+    return request.param
+
+
+@pytest.mark.usefixtures("limit")
+@pytest.mark.parametrize("keep_unmatched", [False, True])
+def test_a_skewed_join_gives_each_match_once(keep_unmatched):
+    rows = list(enumerate([7] * 900 + [None] * 50 + list(range(1500))))
+    entries = [(key, -key) for key in range(1, 1500, 2)] + [(7, 0)]
+    left, lookup = frame("id int, key int", rows), frame("key int, entry int", entries)
+    found = joins.join_lookup(left, lookup, ["key"], ["id"], keep_unmatched)
+    assert rows_of(found) == in_any_order(
+        (key, row_id, entry)
+        for row_id, key in rows
+        for entry in [e for k, e in entries if k == key] or [None] * keep_unmatched
+    )
+
+
 @pytest.mark.parametrize("measure", [keys.Probe.of, keys.Probe.materializing])
-def test_lookups_agree_on_both_sides_of_the_broadcast_limit(monkeypatch, measure, limit):
-    monkeypatch.setattr(keys, "BROADCAST_LIMIT_BYTES", limit)
+def test_lookups_agree_on_both_sides_of_the_broadcast_limit(measure, limit):
     stored = frame("id string", zip(["", "10", "5", "9", "a", "\uff5e", "\U0001f600"]))
     batch = frame("id string", zip(["10", "10", "9 ", "A", "\U0001f600"]))
     probe = measure(batch, ["id"])
@@ -98,11 +117,27 @@ def test_a_pause_of_exactly_ten_minutes_continues_a_burst_across_midnight():
     start = at("2025-01-01 23:45")
     seconds = {"bob": (0, 600), "ann": (1200, 1200), "ci[bot]": (1500,), "cy": (1800.000001, 1801)}
     events = events_of(*[event(u, start + timedelta(0, s)) for u in seconds for s in seconds[u]])
-    assert rows_of(windows.bursts(events).drop("repo_name")) == [
+    assert rows_of(bursts(events).drop("repo_name")) == [
         (start, start + timedelta(minutes=20), 4, 2, "ann", 2)
     ]
 
 
+@pytest.mark.parametrize("block_slots", [3, 512])
+@pytest.mark.parametrize("pause_seconds", [600, 7_000, 100_000])
+def test_bursts_match_a_scan_in_time_order(monkeypatch, pause_seconds, block_slots):
+    monkeypatch.setattr("growthflow.operators.bursts._BLOCK_SLOTS", block_slots)
+    random, pause = Random(6), timedelta(seconds=pause_seconds)
+    steps = [pause * random.choice((0, 0.3, 1, 1, 1, 1.01, 2)) for _ in range(900)] + [pause] * 400
+    times, runs = list(accumulate(steps, initial=NOON)), []
+    for time in times:
+        if not runs or time - runs[-1][-1] > pause:
+            runs.append([])
+        runs[-1].append(time)
+    found = bursts(events_of(*[event("ann", time) for time in times]), pause_seconds)
+    expected = [(run[0], run[-1], len(run)) for run in runs if len(run) >= 3]
+    assert rows_of(found, "burst_start", "burst_end", "events") == expected
+
+
 @pytest.mark.parametrize(("volume", "is_spike"), [(8, False), (9, True)])
 def test_a_spike_lies_strictly_above_three_deviations(volume, is_spike):
     # Four events in every other window make a mean of 2 and a deviation of 2.

@@ -28,6 +28,7 @@ def crowd(spark):
     login = (
         F.when(number % 3 == 0, "a third")
         .when(number % 300 < 5, "one percent")
+        .when(number % 300 > 294, "")
         .when(number % 300 == 5, "a third of a percent")
         .otherwise(F.pmod(F.hash(number), 400_000).cast("string"))
     )
@@ -158,7 +159,8 @@ def test_heavy_actors(spark, data_dir):
 
 def test_heavy_actors_stand_out_from_a_crowd(crowd):
     found = rows_of(sketching.heavy_actors(crowd), "actor_login", "estimated_events")
-    assert_estimates(found, [("a third", 333_334), ("one percent", 10_002)], 1, 0, at_least=5000)
+    exact = [("", 13_332), ("a third", 333_334), ("one percent", 10_002)]
+    assert_estimates(found, exact, 1, share=0, at_least=5000)
 
 
 def test_growth_stays_close_once_sketches_are_samples(crowd):

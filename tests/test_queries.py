@@ -1,6 +1,7 @@
 """Every ready-made query against its plain SQL definition, on ordinary, odd and empty tables."""
 
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -41,7 +42,7 @@ def test_estimates_and_models_of_nothing_have_no_rows(results, folder, name):
     assert len(results[folder, name].result()) == 0
 
 
-def test_the_documentation_says_what_each_query_is_for(pytestconfig):
-    listing = (pytestconfig.rootpath / "docs" / "queries.md").read_text(encoding="utf-8")
+def test_the_documentation_says_what_each_query_is_for():
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
     for name, query in QUERIES.items():
         assert f"`{name}`" in listing and query.__doc__.splitlines()[0] in listing

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from growthflow.operators import keys, messages
+from growthflow.operators import joins, keys, messages
 from growthflow.plans import catalog
 from growthflow.schemas import EVENTS, MESSAGES
 from growthflow.sources.folder import read_table, table_path
@@ -85,6 +85,18 @@ def test_copies_of_one_message_shrink_before_the_shuffle(spark, executed_plan):
     assert shuffled_rows(executed_plan(messages.first_deliveries(decoded))) == [4]
 
 
+def test_a_hot_key_is_spread_when_the_lookup_is_too_large_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    rows = session.range(COPIES).withColumn("key", F.least("id", F.lit(5)))
+    joined = joins.join_lookup(rows, session.range(9).toDF("key"), ["key"], spread_by=["id"])
+    per_task = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == COPIES
+    assert max(per_task) < COPIES / 5
+
+
 def test_the_growth_report_reads_three_columns_and_pushes_its_filter(
     spark, hot_folder, executed_plan
 ):
