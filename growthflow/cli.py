@@ -8,12 +8,18 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from growthflow.jobs.backfill import backfill
-from growthflow.jobs.compaction import compact_events
+from growthflow.jobs.compaction import compact_by_key, compact_events
 from growthflow.jobs.export import export_dashboard
+from growthflow.jobs.quarantine import BAD_FEED_ITEMS, BAD_MESSAGES
 from growthflow.jobs.refresh import refresh_all
 from growthflow.jobs.repair import repair_windows
 from growthflow.jobs.sketches import update_daily_sketches, update_monthly_sketches
-from growthflow.jobs.statuses import build_statuses, ingested_since, refresh_statuses
+from growthflow.jobs.statuses import (
+    GROWTH_STATUSES,
+    build_statuses,
+    ingested_since,
+    refresh_statuses,
+)
 from growthflow.jobs.views import define_views
 from growthflow.models import next_month
 from growthflow.operators.growth import growth_summary
@@ -28,13 +34,18 @@ from growthflow.sources.history_csv import read_history_csv
 from growthflow.sources.kafka import Topic
 from growthflow.sources.page_files import stream_page_files
 from growthflow.streaming import windows
-from growthflow.streaming.arrivals import start_arrivals
+from growthflow.streaming.arrivals import KNOWN_MONTHS, start_arrivals
 from growthflow.streaming.dedup import start_dedup
 from growthflow.streaming.processor import run_processor
-from growthflow.streaming.publisher import published_messages, start_publisher, start_relay
+from growthflow.streaming.publisher import (
+    PUBLISHED,
+    published_messages,
+    start_publisher,
+    start_relay,
+)
 from growthflow.streaming.runtime import STATE_ON_DISK, StreamContext, await_all, stream_setting
-from growthflow.streaming.sessions import start_sessions
-from growthflow.streaming.summary import start_summary
+from growthflow.streaming.sessions import SESSIONS, start_sessions
+from growthflow.streaming.summary import USER_MONTHS, start_summary
 from growthflow.timing import BATCH_SECONDS, LATENESS_SECONDS
 
 Arguments = argparse.Namespace
@@ -49,6 +60,19 @@ LIVE_JOBS = {
     "sliding-windows": windows.start_sliding_activity,
 }
 FORECASTS = {"churn": next_month.CHURN, "comeback": next_month.COMEBACK}
+GROWING_TABLES = (
+    WINDOWS,
+    PUBLISHED,
+    BAD_FEED_ITEMS,
+    BAD_MESSAGES,
+    GROWTH_STATUSES,
+    USER_MONTHS,
+    KNOWN_MONTHS,
+    SESSIONS,
+    windows.EXACT_WINDOWS,
+    windows.REPO_WINDOWS,
+    windows.SLIDING_WINDOWS,
+)
 
 
 def _publish(spark: SparkSession, args: Arguments) -> None:
@@ -105,8 +129,13 @@ def _repair(spark: SparkSession, args: Arguments) -> None:
 
 
 def _compact(spark: SparkSession, args: Arguments) -> None:
-    """Rewrite the event table by month and login."""
-    compact_events(_warehouse(spark, args))
+    """Rewrite the event table by month and login, and the other growing tables by their keys."""
+    warehouse = _warehouse(spark, args)
+    if EVENTS.name not in warehouse.databases:
+        compact_events(warehouse)
+    for spec in GROWING_TABLES:
+        if spec.name not in warehouse.databases:
+            compact_by_key(warehouse, spec)
 
 
 def _classify(spark: SparkSession, args: Arguments) -> None:

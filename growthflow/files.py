@@ -45,14 +45,26 @@ class Folder:
         finally:
             self._fs.delete(self._path_of(staged), True)
 
-    def publish(self, staged: str, name: str, replace: bool = False) -> None:
-        """Rename a staged file or folder to ``name``; fail if it exists, unless ``replace``."""
+    def publish_folder(self, staged: str, name: str) -> bool:
+        """Rename a folder from :meth:`staging` to ``name``; return false if that name is taken."""
+        moved = not self.has(name) and self._rename(staged, f"{self.path}/{name}")
+        # If another writer has just taken the name, Hadoop moves the folder inside that one's.
+        inside = f"{name}/{staged.rpartition('/')[2]}"
+        if moved and not self.has(inside):
+            return True
+        still_staged = self._rename(f"{self.path}/{inside}", staged) if moved else self.has(name)
+        if not still_staged:
+            raise OSError(f"Cannot rename {staged} to {self.path}/{name}.")
+        return False
+
+    def publish_file(self, staged: str, name: str) -> None:
+        """Rename a finished file to ``name``, where it takes the place of an earlier version."""
         rename = self._hadoop.Options.Rename
         options = self._context._gateway.new_array(rename, 1)
-        options[0] = rename.OVERWRITE if replace else rename.NONE
-        self._hadoop.FileContext.getFileContext(self._fs.getUri(), self._settings).rename(
-            self._qualified(staged), self._qualified(f"{self.path}/{name}"), options
-        )
+        options[0] = rename.OVERWRITE
+        paths = [self._fs.makeQualified(self._path_of(p)) for p in (staged, f"{self.path}/{name}")]
+        files = self._hadoop.FileContext.getFileContext(self._fs.getUri(), self._settings)
+        files.rename(*paths, options)
 
     def temporary_child(self, label: str) -> str:
         """Make a new subfolder that is removed when the application ends."""
@@ -61,5 +73,5 @@ class Folder:
         self._fs.deleteOnExit(self._path_of(child))
         return child
 
-    def _qualified(self, path: str):
-        return self._fs.makeQualified(self._path_of(path))
+    def _rename(self, source: str, target: str) -> bool:
+        return self._fs.rename(self._path_of(source), self._path_of(target))

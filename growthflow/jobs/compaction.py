@@ -1,4 +1,4 @@
-"""Rewriting the event table so that reads by time and by login stay cheap."""
+"""Rewriting tables that have grown from many small writes, so that reading them stays cheap."""
 
 import operator
 from functools import reduce
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from growthflow.functions.times import month_start
 from growthflow.reporting import Reporter, log_report
-from growthflow.schemas import EVENTS
+from growthflow.schemas import EVENTS, TableSpec
 from growthflow.sinks.warehouse import Warehouse
 
 # Ranges that end in the event id split even one login's month over as many tasks as it needs.
@@ -37,6 +37,13 @@ def compact_events(warehouse: Warehouse, report: Reporter = log_report) -> DataF
     return _read_copy(spark, warehouse.parquet_table(EVENTS).compact(rewrite))
 
 
+def compact_by_key(warehouse: Warehouse, spec: TableSpec) -> None:
+    """Rewrite any other keyed table in the order of its key, without its replaced rows."""
+    table = warehouse.parquet_table(spec)
+    if table.last_commit():
+        table.compact(lambda rows, path: rows.orderBy(*spec.key).write.parquet(path))
+
+
 def month_layout(compacted: DataFrame) -> DataFrame:
     """What each month of a compacted table holds, and in how many files."""
     file = F.xxhash64("_metadata.file_name").alias("file")

@@ -8,6 +8,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from growthflow.files import Folder
+from growthflow.session import is_local
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -21,7 +22,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="growthflow-"))
     return context.getCheckpointDir()

@@ -1,4 +1,4 @@
-"""The Spark session that the command line uses."""
+"""Starting a Spark session, and telling where one runs."""
 
 from collections.abc import Mapping
 
@@ -20,3 +20,8 @@ SETTINGS = {
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return the running session or start one; the master and sizing come from ``spark-submit``."""
     return SparkSession.builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether a session runs all its tasks in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"

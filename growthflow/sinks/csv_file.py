@@ -30,7 +30,7 @@ def write_csv_file(rows: DataFrame, order: Sequence[str], folder: str, name: str
         counted = ordered.observe(written, F.count("*").alias("rows"))
         counted.write.option("maxRecordsPerFile", 0).csv(staged, header=True, escape='"')
         part = Folder(spark, staged).last("part-*")
-        target.publish(f"{staged}/{part}", name, replace=True)
+        target.publish_file(f"{staged}/{part}", name)
     return written.get["rows"]
 
 

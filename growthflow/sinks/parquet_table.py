@@ -1,8 +1,7 @@
 """A keyed table as a plain Parquet folder."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +34,7 @@ class ParquetTable(KeyedTable):
         self.path = path
         self._base = base
         self._folder = Folder(spark, path)
+        self._listed: dict[str, DataFrame] = {}
 
     def last_commit(self) -> int:
         """The number of the newest write, 0 before the first.
@@ -74,16 +74,12 @@ class ParquetTable(KeyedTable):
 
     def written_after(self, commit: int) -> DataFrame:
         """The rows of all later writes, each with the number of its ``commit``."""
-        later = range(commit + 1, self.last_commit() + 1)
-        if not later:
-            return self._no_rows().withColumn("commit", F.lit(commit))
-        reader = self.spark.read.schema(f"{self.spec.ddl}, commit int")
-        partitions = [f"{self.path}/{_partition(number)}" for number in later]
-        return reader.option("basePath", self.path).parquet(*partitions)
+        return self._read_commits(range(commit + 1, self.last_commit() + 1))
 
     def newest_write(self) -> DataFrame:
         """The rows of the last commit; none before the first."""
-        return self.written_after(max(self.last_commit() - 1, 0))
+        newest = self.last_commit()
+        return self._read_commits([newest] if newest else [])
 
     def latest(self, column: str) -> int | None:
         """The greatest value of a counter in the newest write, or ``None`` before the first."""
@@ -129,7 +125,7 @@ class ParquetTable(KeyedTable):
             rows = self._current(self.history().where(F.col("commit") <= commit)).drop("commit")
             with copies.staging() as staged:
                 rewrite(rows, staged)
-                copies.publish(staged, name)
+                copies.publish_folder(staged, name)
         return f"{copies.path}/{name}"
 
     def _start(self) -> tuple[int, str | None]:
@@ -138,7 +134,18 @@ class ParquetTable(KeyedTable):
         return (int(copy), f"{self.path}/{_COMPACTED}/{copy}") if copy else (0, self._base)
 
     def _read_whole(self, path: str) -> DataFrame:
-        return self.spark.read.schema(self.spec.ddl).parquet(path).select(*self.spec.columns)
+        """A base or a copy never changes, so its files are listed once and not for every batch."""
+        if path not in self._listed:
+            rows = self.spark.read.schema(self.spec.ddl).parquet(path)
+            self._listed = {path: rows.select(*self.spec.columns)}
+        return self._listed[path]
+
+    def _read_commits(self, numbers: Sequence[int]) -> DataFrame:
+        if not numbers:
+            return self._no_rows().withColumn("commit", F.lit(0))
+        reader = self.spark.read.schema(f"{self.spec.ddl}, commit int")
+        partitions = [f"{self.path}/{_partition(number)}" for number in numbers]
+        return reader.option("basePath", self.path).parquet(*partitions)
 
     def _current(self, history: DataFrame) -> DataFrame:
         versions = self.last_commit() + (self._base is not None) if self.spec.revisable else 1
@@ -155,13 +162,8 @@ class ParquetTable(KeyedTable):
 
     def _commit(self, staged: str) -> None:
         number = self.last_commit() + 1
-        try:
-            self._folder.publish(staged, _partition(number))
-        except Py4JJavaError:
-            taken_by_another_writer = self.last_commit() >= number
-            if not taken_by_another_writer:
-                raise
-            self._commit(staged)
+        while not self._folder.publish_folder(staged, _partition(number)):
+            number += 1
 
 
 def _sortable(commit: int) -> str:

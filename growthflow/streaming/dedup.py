@@ -26,8 +26,9 @@ def start_dedup(
     """
     events = drop_nearby_repeats(valid_messages(messages).select(*EVENT_FIELDS), ["event_id"])
     unique = with_event_time(events, horizon_seconds).dropDuplicatesWithinWatermark(["event_id"])
-    writer = context.writer(UNIQUE_EVENTS.name, unique.select(*EVENT_FIELDS))
-    return writer.format("parquet").start(context.warehouse.path(UNIQUE_EVENTS.name))
+    writer = unique.select(*EVENT_FIELDS).writeStream.format("parquet")
+    output = context.warehouse.path(UNIQUE_EVENTS.name)
+    return context.launch(UNIQUE_EVENTS.name, writer.option("path", output))
 
 
 def read_unique_events(warehouse: Warehouse) -> DataFrame:

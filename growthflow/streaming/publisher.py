@@ -58,8 +58,8 @@ def published_messages(warehouse: Warehouse) -> DataFrame:
 def start_relay(topic: Topic, context: StreamContext) -> StreamingQuery:
     """Forward the output log to Kafka. A crash may repeat messages, which ingestion drops."""
     records = messages_to_records(context.warehouse.parquet_table(PUBLISHED).stream())
-    writer = context.writer("kafka_relay", records).format("kafka")
-    return writer.options(**topic.connection, topic=topic.name).start()
+    writer = records.writeStream.format("kafka").options(**topic.connection, topic=topic.name)
+    return context.launch("kafka_relay", writer)
 
 
 def _as_messages(events: DataFrame, log_end: int, at_most: int) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from growthflow.functions.times import add_seconds, to_instant
 from growthflow.reporting import Reporter, log_report
 from growthflow.schemas import TableSpec
+from growthflow.session import is_local
 from growthflow.sinks.warehouse import Warehouse
 from growthflow.timing import BATCH_SECONDS, LATENESS_SECONDS
 
@@ -20,6 +21,7 @@ STATE_ON_DISK = (
     "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 )
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _WATCH_SECONDS = 1
 
 
@@ -54,12 +56,15 @@ class StreamContext:
         limit = add_seconds(F.col("appended_at"), self.max_ahead_seconds)
         return decoded.where(F.col("event_created_at") <= limit)
 
-    def writer(self, job: str, rows: DataFrame) -> DataStreamWriter:
-        """A writer with this context's trigger, which resumes from the progress of ``job``."""
-        writer = rows.writeStream.option("checkpointLocation", self.warehouse.progress(job))
+    def launch(self, job: str, writer: DataStreamWriter) -> StreamingQuery:
+        """Start a writer with this context's trigger, resuming from the progress of ``job``."""
+        spark = self.warehouse.spark
         if self.trigger_seconds is None:
-            return writer.trigger(availableNow=True)
-        return writer.trigger(processingTime=f"{self.trigger_seconds} seconds")
+            writer = writer.trigger(availableNow=True)
+        else:
+            writer = writer.trigger(processingTime=f"{self.trigger_seconds} seconds")
+        with stream_setting(spark, _PARTITIONS, _state_partitions(spark)):
+            return writer.option("checkpointLocation", self.warehouse.progress(job)).start()
 
     def start(self, job: str, rows: DataFrame, write: Callable[[DataFrame], int]) -> StreamingQuery:
         """Pass each batch to ``write``, and report the number of rows that it returns.
@@ -70,7 +75,7 @@ class StreamContext:
         def handle(batch: DataFrame, batch_id: int) -> None:
             self.report(job, {"batch": batch_id, "written": write(batch)})
 
-        return self.writer(job, rows).foreachBatch(handle).start()
+        return self.launch(job, rows.writeStream.foreachBatch(handle))
 
     def start_inserting(
         self,
@@ -102,15 +107,25 @@ def await_all(*queries: StreamingQuery) -> None:
 @contextmanager
 def stream_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     """Change a setting for the streams started in a block, which keep a copy of it."""
-    previous = spark.conf.get(name)
+    previous = spark.conf.get(name, None)
     spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(name, previous)
+        if previous is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, previous)
 
 
 def with_event_time(events: DataFrame, lateness_seconds: int) -> DataFrame:
     """Add ``event_time``, the events' time as an instant, with a watermark that far behind."""
     timed = events.withColumn("event_time", to_instant(F.col("event_created_at")))
     return timed.withWatermark("event_time", f"{lateness_seconds} seconds")
+
+
+def _state_partitions(spark: SparkSession) -> str:
+    """Spark never merges partitions of state, so its default of 200 is slow on one machine."""
+    if is_local(spark):
+        return spark.conf.get(_PARTITIONS, str(spark.sparkContext.defaultParallelism))
+    return spark.conf.get(_PARTITIONS)

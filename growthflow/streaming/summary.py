@@ -61,20 +61,22 @@ def _catch_up(counts: ParquetTable, user_months: ParquetTable) -> int:
     applied, newest = counts.latest("as_of") or 0, user_months.last_commit()
     if applied == newest:
         return 0
+    known = _numbered(user_months.read())
     if applied:
-        revised = _revised(_stored_counts(counts), _numbered(user_months.history()), applied)
+        due = _numbered(user_months.written_after(applied))
+        revised = _revised(_stored_counts(counts), known, due)
     else:
-        revised = status_counts(_numbered(user_months.read()))
+        revised = status_counts(known)
     return counts.upsert(revised.select(MONTH.label(), *_COUNTS, F.lit(newest).alias("as_of")))
 
 
-def _revised(counts: DataFrame, user_months: DataFrame, applied: int) -> DataFrame:
-    """The counts after the commits that follow ``applied``.
+def _revised(counts: DataFrame, known: DataFrame, due: DataFrame) -> DataFrame:
+    """The counts once they also reflect ``due``, the newest of the known user months.
 
     Only their users are classified: once without them, which is taken back, and once with them.
     """
-    is_due = F.col("commit") > applied
-    affected = Probe.of(user_months.where(is_due), ["user_id"]).hits(user_months)
+    affected = Probe.of(due, ["user_id"]).hits(known).join(due, ["user_id", "period"], "left")
+    is_due = F.col("commit").isNotNull()
     signs = F.when(is_due, F.lit([1])).otherwise(F.lit([-1, 1]))
     versions = status_counts(affected.withColumn("sign", F.explode(signs)), by=["sign"])
     totals = [F.sum(F.col("sign") * F.col(name)).alias(name) for name in _COUNTS]

@@ -3,7 +3,7 @@
 import pyarrow.parquet as pq
 import pytest
 
-from growthflow.jobs.compaction import compact_events
+from growthflow.jobs.compaction import compact_by_key, compact_events
 from growthflow.operators.growth import growth_summary
 from growthflow.plans.definitions import definition
 from growthflow.schemas import EVENTS, MESSAGES
@@ -79,11 +79,14 @@ def test_late_events_revise_the_summary_once(log, context, warehouse, reports):
     assert rows_of(read_summary(warehouse)) == rows_of(growth_summary(events.read()))
 
 
-def test_the_summary_recovers_from_a_crash_between_its_two_writes(context, warehouse):
+@pytest.mark.parametrize("compacted", [False, True])
+def test_the_summary_recovers_from_a_crash_between_its_two_writes(context, warehouse, compacted):
     events = warehouse.table(EVENTS)
     events.append(active_in(ann="2024-01"))
     await_all(start_summary(context))
     events.append(active_in(ann="2024-02"))
     warehouse.table(USER_MONTHS).append(frame(USER_MONTHS.ddl, [("ann", month("2024-02"))]))
+    if compacted:
+        compact_by_key(warehouse, USER_MONTHS)
     await_all(start_summary(context))
     assert rows_of(read_summary(warehouse)) == rows_of(growth_summary(events.read()))

@@ -1,21 +1,24 @@
 """Publishing, ingesting and deduplicating, across batches, crashes and restarts."""
 
 import json
+from dataclasses import replace
 from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from growthflow.jobs.compaction import compact_by_key
 from growthflow.jobs.quarantine import BAD_FEED_ITEMS, BAD_MESSAGES
 from growthflow.operators.feed import WHOLE_PAGE
 from growthflow.plans.ingestion import stream_dedup_events
-from growthflow.schemas import EVENT_FIELDS, EVENTS, POLLS, WINDOWS
+from growthflow.schemas import EVENT_FIELDS, EVENTS, MESSAGES, POLLS, WINDOWS
+from growthflow.sources.folder import stream_log
 from growthflow.streaming.dedup import drop_nearby_repeats, read_unique_events, start_dedup
 from growthflow.streaming.ingest import start_ingest
 from growthflow.streaming.processor import run_processor
 from growthflow.streaming.publisher import PUBLISHED, start_publisher
-from growthflow.streaming.runtime import StreamContext
+from growthflow.streaming.runtime import StreamContext, await_all
 from tests.support.comparisons import sql_rows
 from tests.support.rows import element, frame, message, poll, rows_of
 from tests.support.streams import Log, state_rows
@@ -31,6 +34,7 @@ def test_each_event_is_published_once_and_in_order(tmp_path, context, warehouse,
     polls.add_rows([poll(5, [element("c", "later"), element("b")])])
 
     polls.crash(start_publisher, context, PUBLISHED.name)
+    compact_by_key(warehouse, PUBLISHED)
     polls.run(start_publisher, context)
 
     published = rows_of(warehouse.table(PUBLISHED).read(), "msg_offset", "value")
@@ -115,6 +119,18 @@ def test_deduplication_keeps_one_whole_message_per_id(spark, folders, folder):
     assert set(kept) <= set(valid)
 
 
+def test_an_unconfigured_local_stream_has_one_partition_of_state_per_core(spark, log, warehouse):
+    setting, session = "spark.sql.shuffle.partitions", spark.newSession()
+    session.conf.unset(setting)
+    log.add(message("1"))
+    context = StreamContext.drain(replace(warehouse, spark=session))
+    query = start_dedup(stream_log(session, str(log.path), MESSAGES), context)
+    await_all(query)
+    (state,) = query.lastProgress.stateOperators
+    assert state.numShufflePartitions == spark.sparkContext.defaultParallelism
+    assert session.conf.get(setting, None) is None
+
+
 def test_a_flood_of_one_message_is_thinned_before_the_shuffle():
     flood = frame("id string, copy int", [("same", n) for n in range(5000)] + [("other", 0)])
     thinned = drop_nearby_repeats(flood.coalesce(1), ["id"])

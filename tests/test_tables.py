@@ -11,6 +11,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from growthflow import scratch
+from growthflow.files import Folder
 from growthflow.operators.keys import Probe
 from growthflow.schemas import TableSpec
 from growthflow.sinks.csv_file import read_lines, write_csv_file
@@ -101,6 +102,20 @@ def test_simultaneous_writers_lose_nothing(warehouse):
     assert rows_of(table.read(), "id") == [(n,) for n in range(len(batches))]
 
 
+def test_a_writer_overtaken_at_the_last_moment_takes_the_next_number(warehouse, monkeypatch):
+    rename = Folder._rename
+
+    def overtaken(folder, source, target):
+        monkeypatch.undo()
+        warehouse.table(NOTES).append(notes((1, "faster")))
+        return rename(folder, source, target)
+
+    monkeypatch.setattr(Folder, "_rename", overtaken)
+    table = warehouse.parquet_table(NOTES)
+    table.append(notes((2, "slower")))
+    assert rows_of(table.read_with_commit(), "commit", "text") == [(1, "faster"), (2, "slower")]
+
+
 def test_a_compacted_table_reads_the_copy_and_later_writes_only(warehouse):
     table = warehouse.parquet_table(DRAFTS)
     table.append(notes((1, "old"), (2, "old")))
