@@ -8,7 +8,6 @@ from growthflow.functions.events import is_bot
 from growthflow.functions.times import to_wall_time
 from growthflow.operators.messages import valid_messages
 from growthflow.schemas import EVENT_FIELDS, TableSpec
-from growthflow.streaming.dedup import drop_nearby_repeats
 from growthflow.streaming.runtime import StreamContext, stream_setting, with_event_time
 from growthflow.timing import PAUSE_SECONDS
 
@@ -34,11 +33,12 @@ def start_sessions(
     min_events: int = 2,
 ) -> StreamingQuery:
     """Write each finished session of a login without the bot mark; equal messages count once."""
-    human = context.plausible(valid_messages(messages)).where(~is_bot()).select(*EVENT_FIELDS)
+    human = context.plausible(valid_messages(messages)).where(~is_bot())
+    timed = with_event_time(human, context.lateness_seconds)
+    # Unlike ``dropDuplicates``, an aggregation combines a flood of copies before the shuffle.
+    distinct = timed.groupBy(*EVENT_FIELDS, "event_time").count()
     sessions = (
-        with_event_time(drop_nearby_repeats(human, EVENT_FIELDS), context.lateness_seconds)
-        .dropDuplicates()
-        .groupBy("actor_login", F.session_window("event_time", f"{pause_seconds} seconds"))
+        distinct.groupBy("actor_login", F.session_window("event_time", f"{pause_seconds} seconds"))
         .agg(F.count("*").alias("events"))
         .where(F.col("events") >= min_events)
         .select(
