@@ -22,7 +22,7 @@ BOT_MARK = "[bot]"
 
 # Format of the events that stand in for backfilled history.
 PLACEHOLDER_PREFIX = "bf_"
-PLACEHOLDER_HASHED_TEXT = "backfill-%s-%s"
+PLACEHOLDER_HASH_LABEL = "backfill"
 PLACEHOLDER_HASH_DIGITS = 16
 PLACEHOLDER_TYPE = "PushEvent"
 
@@ -57,5 +57,5 @@ def is_placeholder() -> Column:
 
 def placeholder_id(user: Column, month: Column) -> Column:
     """The event id of a history row. It depends only on the row's text, so reloads repeat it."""
-    digest = F.sha1(F.format_string(PLACEHOLDER_HASHED_TEXT, user, month))
+    digest = F.sha1(F.concat_ws("-", F.lit(PLACEHOLDER_HASH_LABEL), user, month))
     return F.concat(F.lit(PLACEHOLDER_PREFIX), F.left(digest, F.lit(PLACEHOLDER_HASH_DIGITS)))

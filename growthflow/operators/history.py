@@ -37,5 +37,5 @@ def placeholder_events(history: DataFrame, repo_name: str = HISTORY_REPO) -> Dat
         F.lit(PLACEHOLDER_TYPE).alias("event_type"),
         user.alias("actor_login"),
         F.lit(repo_name).alias("repo_name"),
-        parse_date(month).cast("timestamp_ntz").alias("event_created_at"),
+        month.try_cast("timestamp_ntz").alias("event_created_at"),
     )

@@ -11,7 +11,8 @@ from growthflow.functions.times import DAY_SECONDS
 from growthflow.operators.messages import valid_messages
 from growthflow.schemas import EVENT_COLUMNS, EVENT_FIELDS, TableSpec
 from growthflow.sinks.warehouse import Warehouse
-from growthflow.streaming.runtime import StreamContext, with_event_time
+from growthflow.streaming.event_time import with_event_time
+from growthflow.streaming.runtime import StreamContext
 
 UNIQUE_EVENTS = TableSpec("unique_events", EVENT_COLUMNS)
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from growthflow.functions.times import add_seconds, to_instant
+from growthflow.functions.times import add_seconds
 from growthflow.reporting import Reporter, log_report
 from growthflow.schemas import TableSpec
 from growthflow.session import is_local
@@ -118,12 +118,6 @@ def stream_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]
             spark.conf.set(name, previous)
 
 
-def with_event_time(events: DataFrame, lateness_seconds: int) -> DataFrame:
-    """Add ``event_time``, the events' time as an instant, with a watermark that far behind."""
-    timed = events.withColumn("event_time", to_instant(F.col("event_created_at")))
-    return timed.withWatermark("event_time", f"{lateness_seconds} seconds")
-
-
 def _state_partitions(spark: SparkSession) -> str:
     """Spark never merges partitions of state, so its default of 200 is slow on one machine."""
     if is_local(spark):

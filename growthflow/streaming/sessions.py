@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from growthflow.functions.events import is_bot
-from growthflow.functions.times import to_wall_time
 from growthflow.operators.messages import valid_messages
 from growthflow.schemas import EVENT_FIELDS, TableSpec
-from growthflow.streaming.runtime import StreamContext, stream_setting, with_event_time
+from growthflow.streaming.event_time import bounds, with_event_time
+from growthflow.streaming.runtime import StreamContext, stream_setting
 from growthflow.timing import PAUSE_SECONDS
 
 SESSIONS = TableSpec(
@@ -41,12 +41,7 @@ def start_sessions(
         distinct.groupBy("actor_login", F.session_window("event_time", f"{pause_seconds} seconds"))
         .agg(F.count("*").alias("events"))
         .where(F.col("events") >= min_events)
-        .select(
-            "actor_login",
-            to_wall_time(F.col("session_window.start")).alias("session_start"),
-            to_wall_time(F.col("session_window.end")).alias("session_end"),
-            "events",
-        )
+        .select("actor_login", *bounds("session_window", name="session"), "events")
     )
     with stream_setting(messages.sparkSession, _MERGE_LOCALLY, "true"):
         return context.start_inserting(sessions, SESSIONS)

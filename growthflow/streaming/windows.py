@@ -11,10 +11,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from growthflow.functions.events import is_contribution
 from growthflow.functions.sketches import estimated_logins
-from growthflow.functions.times import MINUTE_SECONDS, to_wall_time
+from growthflow.functions.times import MINUTE_SECONDS
 from growthflow.operators.messages import timed_messages, valid_messages
 from growthflow.schemas import EVENT_FIELDS, WINDOW_COUNTS, WINDOW_KEY, WINDOWS, TableSpec
-from growthflow.streaming.runtime import StreamContext, stream_setting, with_event_time
+from growthflow.streaming.event_time import bounds, with_event_time
+from growthflow.streaming.runtime import StreamContext, stream_setting
 from growthflow.timing import WINDOW_SECONDS
 
 _BOUNDS = dict.fromkeys(WINDOW_KEY, "timestamp_ntz")
@@ -55,7 +56,7 @@ def start_exact_activity(messages: DataFrame, context: StreamContext) -> Streami
     per_login = timed.groupBy(_window(), "actor_login").count()
 
     def add_up(closed: DataFrame) -> DataFrame:
-        return closed.groupBy(*_bounds()).agg(
+        return closed.groupBy(*bounds()).agg(
             F.sum("count").alias("total_events"),
             F.count("actor_login").alias("unique_active_users"),
         )
@@ -72,7 +73,7 @@ def start_repo_activity(messages: DataFrame, context: StreamContext) -> Streamin
     distinct = _watermarked(contributions, context).groupBy(_window(), *EVENT_FIELDS).count()
 
     def add_up(closed: DataFrame) -> DataFrame:
-        return closed.groupBy("repo_name", *_bounds()).agg(
+        return closed.groupBy("repo_name", *bounds()).agg(
             F.count("*").alias("contributions"),
             F.count_distinct("actor_login").alias("contributors"),
         )
@@ -87,7 +88,7 @@ def _start_estimating(
         _watermarked(timed_messages(messages), context)
         .groupBy(window)
         .agg(F.count("*").alias("total_events"), estimated_logins().alias("unique_active_users"))
-        .select(*_bounds(), *WINDOW_COUNTS)
+        .select(*bounds(), *WINDOW_COUNTS)
     )
     with stream_setting(messages.sparkSession, *_SKETCHES_IN_MEMORY):
         return context.start_inserting(counts, target)
@@ -99,7 +100,3 @@ def _watermarked(decoded: DataFrame, context: StreamContext) -> DataFrame:
 
 def _window(slide_seconds: int = WINDOW_SECONDS) -> Column:
     return F.window("event_time", f"{WINDOW_SECONDS} seconds", f"{slide_seconds} seconds")
-
-
-def _bounds() -> list[Column]:
-    return [to_wall_time(F.col(f"window.{e}")).alias(f"window_{e}") for e in ("start", "end")]

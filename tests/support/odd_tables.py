@@ -106,6 +106,8 @@ def _time_text(random: Random, time: datetime) -> str:
 
 def _messages(random: Random) -> list[tuple]:
     arrivals = [(_near(random, _LIVE_MOMENTS), value) for value in BROKEN_MESSAGES * 2]
+    ancient = ("1970-01-01T00:00:00Z", "1969-12-31T23:59:59Z", "0001-01-02T00:00:00Z")
+    arrivals += [(at(_LIVE_MOMENTS[0]), message(t, t, event_type="WatchEvent")) for t in ancient]
     looping = message("looping", "2025-08-31T12:00:00Z")
     arrivals += [(_near(random, _LIVE_MOMENTS), looping) for _ in range(250)]
     for _ in range(500):
