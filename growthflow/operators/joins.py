@@ -33,6 +33,7 @@ def join_lookup(
     key: Sequence[str],
     spread_by: Sequence[str],
     keep_unmatched: bool = False,
+    size_bytes: int | None = None,
 ) -> DataFrame:
     """Join ``rows``, of which any share may have one key, to a table with few rows for each key.
 
@@ -42,15 +43,18 @@ def join_lookup(
 
     Args:
         rows: The large side.
-        lookup: The other side, which is materialized here.
+        lookup: The other side. It is materialized and measured here, unless its size is given.
         key: Columns that both sides have.
         spread_by: Columns of ``rows`` that take many values within a frequent key.
         keep_unmatched: Whether to make a left join instead of an inner one.
+        size_bytes: The size of a ``lookup`` that has been materialized and measured already.
     """
     key, how = list(key), "left" if keep_unmatched else "inner"
-    table, measured = materialize_measuring(lookup, size=size_of(lookup.columns))
-    if may_broadcast(measured["size"]):
-        return rows.join(F.broadcast(table), key, how)
+    if size_bytes is None:
+        lookup, measured = materialize_measuring(lookup, size=size_of(lookup.columns))
+        size_bytes = measured["size"]
+    if may_broadcast(size_bytes):
+        return rows.join(F.broadcast(lookup), key, how)
 
     splits = F.broadcast(materialize(_frequent_keys(rows, key)))
     salts = F.coalesce("salts", F.lit(1))
@@ -59,7 +63,7 @@ def join_lookup(
         return side.join(splits, key, "left").withColumn("salt", salt).drop("salts")
 
     spread = salted(rows, F.pmod(F.hash(*spread_by), salts))
-    copied = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
+    copied = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(copied, [*key, "salt"], how).drop("salt")
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from growthflow.functions.times import to_instant
 from growthflow.operators.growth import growth_summary
-from growthflow.operators.joins import join_lookup
+from growthflow.operators.joins import join_lookup, size_of
 from growthflow.operators.keys import first_per_key
 from growthflow.scratch import materialize_measuring
 
@@ -50,27 +50,34 @@ def chain_ends(renames: DataFrame) -> DataFrame:
         F.lit(1).alias("hops"),
         F.lit(False).alias("finished"),
     )
+    measures = {"unfinished": F.count_if(~F.col("finished")), "size": size_of(walks.columns)}
     while True:
-        walks, progress = materialize_measuring(walks, unfinished=F.count_if(~F.col("finished")))
-        if not progress["unfinished"]:
+        walks, measured = materialize_measuring(walks, **measures)
+        if not measured["unfinished"]:
             return walks
-        walks = walks.where("finished").unionByName(_doubled(walks))
+        walks = walks.where("finished").unionByName(_doubled(walks, measured["size"]))
 
 
 def _usable(renames: DataFrame) -> DataFrame:
     return renames.dropna().where(F.col("old_name") != F.col("new_name"))
 
 
-def _doubled(walks: DataFrame) -> DataFrame:
-    head, tail = walks.where(~F.col("finished")).alias("head"), walks.alias("tail")
-    continues = (F.col("head.current_name") == F.col("tail.old_name")) & (
-        F.col("head.last_renamed_at") < F.col("tail.first_renamed_at")
+def _doubled(walks: DataFrame, size_bytes: int) -> DataFrame:
+    """Each unfinished walk, continued by the one that starts where it stands if that is later."""
+    paired = join_lookup(
+        walks.where(~F.col("finished")),
+        walks.select(F.col("old_name").alias("current_name"), F.struct("*").alias("onward")),
+        key=["current_name"],
+        spread_by=["old_name"],
+        keep_unmatched=True,
+        size_bytes=size_bytes,
     )
-    return head.join(tail, continues, "left").select(
-        "head.old_name",
-        "head.first_renamed_at",
-        F.coalesce("tail.current_name", "head.current_name").alias("current_name"),
-        F.coalesce("tail.last_renamed_at", "head.last_renamed_at").alias("last_renamed_at"),
-        (F.col("head.hops") + F.zeroifnull("tail.hops")).alias("hops"),
-        F.coalesce("tail.finished", F.lit(True)).alias("finished"),
+    onward = F.when(F.col("onward.first_renamed_at") > F.col("last_renamed_at"), F.col("onward"))
+    return paired.select(
+        "old_name",
+        "first_renamed_at",
+        F.coalesce(onward["current_name"], "current_name").alias("current_name"),
+        F.coalesce(onward["last_renamed_at"], "last_renamed_at").alias("last_renamed_at"),
+        (F.col("hops") + F.zeroifnull(onward["hops"])).alias("hops"),
+        F.coalesce(onward["finished"], F.lit(True)).alias("finished"),
     )
