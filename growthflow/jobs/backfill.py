@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 
 from growthflow.jobs.quarantine import quarantine_history
 from growthflow.operators.history import HISTORY_REPO, placeholder_events
+from growthflow.operators.keys import Probe
 from growthflow.reporting import Reporter, log_report
 from growthflow.schemas import EVENTS
-from growthflow.scratch import cached
 from growthflow.sinks.warehouse import Warehouse
 
 
@@ -22,7 +22,7 @@ def backfill(
     """
     events = warehouse.table(EVENTS)
     quarantine_history(history, warehouse, report)
-    with cached(placeholder_events(history, repo_name)) as placeholders:
-        prepared = placeholders.count()
-        written = events.insert_absent(placeholders)
+    placeholders = Probe.materializing(placeholder_events(history, repo_name), EVENTS.key)
+    prepared = placeholders.rows.count()
+    written = events.append(placeholders.misses(events.read()))
     report("backfill", {"prepared": prepared, "written": written, "total": events.read().count()})
