@@ -31,6 +31,11 @@ class Folder:
         """Whether the folder holds an entry of that name."""
         return self._fs.exists(self._path_of(f"{self.path}/{name}"))
 
+    def names(self, pattern: str) -> list[str]:
+        """The names of the entries that match a glob pattern, in text order."""
+        matches = self._fs.globStatus(self._path_of(f"{self.path}/{pattern}")) or []
+        return [entry.getPath().getName() for entry in matches]
+
     def last(self, pattern: str) -> str | None:
         """The name of the last entry, in text order, that matches a glob pattern."""
         matches = self._fs.globStatus(self._path_of(f"{self.path}/{pattern}"))
