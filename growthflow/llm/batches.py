@@ -4,7 +4,7 @@ A batch is split into words once. Whatever depends on a word alone is then compu
 distinct word, and gathered for its occurrences.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -142,3 +142,22 @@ class Words:
         gaps = np.flatnonzero(self.codes == self.vocabulary.index("").as_py())
         offsets = self.offsets - np.searchsorted(gaps, self.offsets)
         return Words(self.vocabulary, np.delete(self.codes, gaps), offsets)
+
+
+class Memo:
+    """A costly function of distinct strings that remembers its results up to a fixed size."""
+
+    def __init__(self, function: Callable[[pa.Array], pa.Array], max_bytes: int = 32 * MEGABYTE):
+        self._function, self._max_bytes = function, max_bytes
+        self._strings = pa.array([], pa.string())
+        self._results = function(self._strings)
+
+    def __call__(self, strings: pa.Array) -> pa.Array:
+        places = pc.index_in(strings, self._strings).fill_null(-1).to_numpy().copy()
+        missing = np.flatnonzero(places < 0)
+        places[missing] = len(self._strings) + np.arange(len(missing))
+        new = strings.take(missing)
+        results = pa.concat_arrays([self._results, self._function(new)])
+        if self._strings.nbytes + new.nbytes + results.nbytes <= self._max_bytes:
+            self._strings, self._results = pa.concat_arrays([self._strings, new]), results
+        return results.take(places)

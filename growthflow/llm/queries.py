@@ -11,8 +11,11 @@ from growthflow.llm.backoff import score_against_rest
 from growthflow.llm.batches import flat_lists
 from growthflow.llm.bpe import Tokenizer
 from growthflow.llm.decontamination import find_contamination
+from growthflow.llm.language import train_language_identifier
 from growthflow.llm.near_duplicates import find_near_duplicates
+from growthflow.llm.quality_classifier import train_quality_classifier
 from growthflow.llm.quality_rules import calibrate
+from growthflow.llm.toxicity import train_on_documents
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 
@@ -72,6 +75,37 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality by a vote of its neighbours. A quarter of the labels is held out."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(2, of=4)
+    model = train_quality_classifier(docs, read_labels(spark, data_dir, "quality").where(~held_out))
+    return _predictions(docs, held_out, model.score(), threshold=0.7)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being toxic. A fifth of the labels is held out."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(0, of=5)
+    model = train_on_documents(docs, read_labels(spark, data_dir, "toxic").where(~held_out))
+    return _predictions(docs, held_out, model.score(), threshold=0.5)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, with its probability. A fifth of the documents is held out."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(0, of=5)
+    model = train_language_identifier(docs.where(~held_out))
+    found = docs.select("doc_id", held_out.alias("held_out"), model.predict().alias("found"))
+    return found.select("doc_id", "held_out", "found.*")
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
+
+
+def _predictions(docs: DataFrame, held_out: Column, score: Column, threshold: float) -> DataFrame:
+    scored = docs.select("doc_id", held_out.alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+
+
 def _digest_of_ids(ids: Column) -> Column:
     """SHA-256 of ids as little-endian 32-bit integers, which is how training jobs store them."""
 
