@@ -19,19 +19,14 @@ import tokenizers
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from growthflow.llm.batches import (
-    MEGABYTE,
-    list_array,
-    offsets_of,
-    python_values,
-    slices,
-)
+from growthflow.llm.batches import MEGABYTE, Memo, list_array, offsets_of, python_values, slices
 from growthflow.llm.bpe_trie import Merges
 from growthflow.llm.text import text_or_empty
+from growthflow.llm.workers import batch_function
 
 _SLICE_BYTES = 8 * MEGABYTE
 _CHUNKS_PER_TRIE = 50_000
-_REMEMBERED_BYTES = 32 * MEGABYTE
+_IDS = pa.list_(pa.int32())
 
 # The last byte but one of the white space characters beyond ASCII, in UTF-8.
 _WIDE_SPACE_MARKS = (0x80, 0x81, 0x9A, 0xC2)
@@ -64,7 +59,7 @@ class Tokenizer:
         """The ids of a text, as ``array<int>``. A null or empty text has none."""
         codec = self._codec
 
-        @F.arrow_udf("array<int>")
+        @batch_function("array<int>")
         def encode(texts: pa.Array) -> pa.Array:
             return pa.concat_arrays([codec.value.encode(s) for s in slices(texts, _SLICE_BYTES)])
 
@@ -74,7 +69,7 @@ class Tokenizer:
         """The text of some ids, special tokens included. Null and unknown ids yield nothing."""
         codec = self._codec
 
-        @F.arrow_udf("string")
+        @batch_function("string")
         def decode(lists: pa.Array) -> pa.Array:
             runs = [lists[start : start + 1000] for start in range(0, len(lists), 1000)]
             return pa.concat_arrays([codec.value.decode(run) for run in runs])
@@ -94,25 +89,12 @@ class Codec:
         _check_supported(description)
         self._description = description
         self._special = {token["content"]: token["id"] for token in description["added_tokens"]}
-        self._chunks = pa.array([], pa.string())
-        self._chunk_ids = pa.array([], pa.list_(pa.int32()))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of each text. Chunks from earlier batches are remembered up to a fixed size."""
+        """The ids of each text."""
         chunks, offsets = _cut_before_spaces(texts)
-        encoded = chunks.dictionary_encode()
-        places = pc.index_in(encoded.dictionary, self._chunks).fill_null(-1).to_numpy().copy()
-        missing = np.flatnonzero(places < 0)
-        # In this order the words that share a prefix mostly meet in the same trie.
-        spelling = pc.ascii_lower(pc.ascii_ltrim_whitespace(encoded.dictionary.take(missing)))
-        missing = missing[pc.sort_indices(spelling).to_numpy()]
-        places[missing] = len(self._chunks) + np.arange(len(missing))
-        new = encoded.dictionary.take(missing)
-        runs = slices(new, MEGABYTE, _CHUNKS_PER_TRIE)
-        ids = pa.concat_arrays([self._chunk_ids, *map(self._encode_chunks, runs)])
-        if self._chunks.nbytes + new.nbytes + ids.nbytes <= _REMEMBERED_BYTES:
-            self._chunks, self._chunk_ids = pa.concat_arrays([self._chunks, new]), ids
-        return _concatenate(ids.take(places[encoded.indices.to_numpy()]), offsets)
+        distinct = chunks.dictionary_encode()
+        return _concatenate(self._chunk_ids(distinct.dictionary).take(distinct.indices), offsets)
 
     def decode(self, lists: pa.ListArray) -> pa.Array:
         """Join the tokens' bytes or, if the tokenizer has no decoder, their names with spaces."""
@@ -139,11 +121,22 @@ class Codec:
                 elif part:
                     words += [word for word, _ in split(normalize(part))]
         distinct = pa.array(words, pa.string()).dictionary_encode()
-        special = pa.array([[token] for token in self._special.values()], pa.list_(pa.int32()))
+        special = pa.array([[token] for token in self._special.values()], _IDS)
         ordinary = self._merges.encode(distinct.dictionary[len(special) :])
         ids = pa.concat_arrays([special, ordinary]).take(distinct.indices)
         return _concatenate(ids, np.array([*offsets, len(words)]))
 
+    @cached_property
+    def _chunk_ids(self) -> Memo:
+        def encode_new(chunks: pa.Array) -> pa.ListArray:
+            # In this order the words that share a prefix mostly meet in the same trie.
+            order = pc.sort_indices(pc.ascii_lower(pc.ascii_ltrim_whitespace(chunks)))
+            runs = slices(chunks.take(order), MEGABYTE, _CHUNKS_PER_TRIE)
+            ids = pa.concat_arrays([pa.array([], _IDS), *map(self._encode_chunks, runs)])
+            return ids.take(pc.sort_indices(order))
+
+        return Memo(encode_new)
+
     @cached_property
     def _rules(self) -> tokenizers.Tokenizer:
         without_tokens = {"model": {"type": "BPE", "vocab": {}, "merges": []}, "added_tokens": []}

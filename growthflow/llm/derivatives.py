@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from growthflow.llm.http_payload import Response, read_response
 from growthflow.llm.warc import digest, header, new_record, parse_headers, record_id
+from growthflow.llm.workers import batch_function
 from growthflow.operators.columns import with_costly_column
 
 _RESPONSE = pa.struct(
@@ -70,7 +71,7 @@ def derive_records(records: DataFrame) -> DataFrame:
 
 
 def _read_responses(block: Column) -> Column:
-    @F.arrow_udf("head string, problem string, text string, title string, links array<string>")
+    @batch_function("head string, problem string, text string, title string, links array<string>")
     def read_responses(blocks: pa.Array) -> pa.Array:
         return pa.array((read_response(data.as_py()) for data in blocks), _RESPONSE, size=len(blocks))
 

@@ -22,6 +22,7 @@ from growthflow.llm.batches import (
     slices,
 )
 from growthflow.llm.text import text_or_empty
+from growthflow.llm.workers import batch_function
 
 # The shingles of this much text stay in the processor's cache while they are hashed many times.
 _SLICE_BYTES = MEGABYTE
@@ -30,7 +31,7 @@ _SLICE_BYTES = MEGABYTE
 def shingle_set(text: Column | str, size: int) -> Column:
     """The distinct shingles of ``size`` words, as ``array<long>``."""
 
-    @F.arrow_udf("array<long>")
+    @batch_function("array<long>")
     def shingles(texts: pa.Array) -> pa.Array:
         sets = (_shingle_sets(run, size) for run in slices(texts, _SLICE_BYTES))
         return pa.concat_arrays([list_array(v.view(np.int64), offsets) for v, offsets in sets])
@@ -61,7 +62,7 @@ def fingerprint(text: Column | str, size: int, digits: int) -> Column:
         fields = [pa.array(sizes), pa.array(digests), binary_rows(signatures)]
         return pa.StructArray.from_arrays(fields, ["n_shingles", "digest", "signature"])
 
-    @F.arrow_udf("struct<n_shingles: long, digest: binary, signature: binary>")
+    @batch_function("struct<n_shingles: long, digest: binary, signature: binary>")
     def fingerprints(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([summarize(run) for run in slices(texts, _SLICE_BYTES)])
 

@@ -26,6 +26,7 @@ from growthflow.llm.training import (
     sample_examples,
     sum_over,
 )
+from growthflow.llm.workers import batch_function
 from growthflow.scratch import materialize
 
 _BLOCK_ROWS = 256
@@ -96,7 +97,7 @@ def train_quality_classifier(
         buckets: The number of hashed terms.
     """
 
-    @F.arrow_udf("binary")
+    @batch_function("binary")
     def count_terms(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([_count_terms(run, buckets) for run in slices(texts, SLICE_BYTES)])
 
@@ -108,7 +109,7 @@ def train_quality_classifier(
     idf = inverse_document_frequency(examples, buckets)
     projection = idf[:, None] * _leading_directions(examples, idf, dimensions)
 
-    @F.arrow_udf("binary")
+    @batch_function("binary")
     def embed(packed: pa.Array) -> pa.Array:
         return pa.concat_arrays([binary_rows(block) for block in _embed(packed, projection)])
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from growthflow.llm.batches import MEGABYTE, python_values, slices
 from growthflow.llm.text import text_or_empty
+from growthflow.llm.workers import batch_function
 from growthflow.operators.joins import join_lookup
 from growthflow.scratch import materialize
 
@@ -100,7 +101,7 @@ class Model:
         """Broadcast the model and apply it to runs of texts that fit into a worker's memory."""
         model = SparkSession.active().sparkContext.broadcast(self)
 
-        @F.arrow_udf(returns)
+        @batch_function(returns)
         def predict(texts: pa.Array) -> pa.Array:
             return pa.concat_arrays([apply(model.value, run) for run in slices(texts, SLICE_BYTES)])
 
