@@ -2,7 +2,8 @@
 
 The kernel of two sentences is the sum of the kernels (see ``string_kernel``) of all their pairs of
 words. Words are in lower case and of letters only, and letters that are spelled out one by one are
-joined, so ``i.d.i.o.t`` and ``i d i o t`` are plain words. The kernel tolerates inserted letters.
+joined, so ``i.d.i.o.t`` and ``i d i o t`` are plain words. The kernel tolerates inserted letters,
+and the machine is also shown its examples with some, so that its margin has room for them.
 
 The Nyström method replaces the kernel by its projection on a few landmark words: those that mark
 toxic sentences, and the harmless ones that are most like them. The machine is linear in that space
@@ -44,6 +45,7 @@ from growthflow.llm.training import (
     sigmoid,
     sum_over,
 )
+from growthflow.llm.workers import batch_function
 from growthflow.scratch import cached, materialize, materialize_measuring
 
 # A longer sentence is cut into pieces, so that harmless words cannot outweigh an insult.
@@ -116,7 +118,7 @@ class ToxicityModel(Model):
 
 
 def train_on_sentences(
-    sentences: DataFrame, max_sentences: int = 60_000, landmarks: int = 512, cost: float = 2.0
+    sentences: DataFrame, max_sentences: int = 40_000, landmarks: int = 512, cost: float = 2.0
 ) -> ToxicityModel:
     """Train the machine. A text then scores over one half if it has a sentence that is toxic.
 
@@ -139,7 +141,8 @@ def train_on_sentences(
     chance = F.pmod(F.xxhash64("text"), F.lit(2**52)) / 2**52
     quota = F.when(F.col("label") == 1, 0.25 / seen["toxic"]).otherwise(0.75 / max(seen["clean"], 1))
     sample = rows.where(chance < max_sentences * quota).repartition(SHARDS)
-    coefficients, bias = _fit_machine(sample, pa.array(chosen), cost)
+    spellings = F.explode(F.array("text", _with_inserted_letters("text")))
+    coefficients, bias = _fit_machine(sample.withColumn("text", spellings), pa.array(chosen), cost)
     return ToxicityModel(np.array(chosen), coefficients, bias, by_worst_margin)
 
 
@@ -186,7 +189,7 @@ def label_sentences(examples: DataFrame) -> DataFrame:
     cues = dict(strongest.select("word", "evidence").limit(_MAX_CUES).collect())
     beyond_chance = math.log(counted["words"] + 1)
 
-    @F.arrow_udf("array<string>")
+    @batch_function("array<string>")
     def suspect(documents: pa.Array) -> pa.Array:
         def pick(sentences: list[str]) -> list[str]:
             scores = [max(cues.get(word, 0) for word in s.split(" ")) for s in sentences]
@@ -232,7 +235,7 @@ def _spell(words: Words) -> pa.Array:
 
 
 def _sentences_of(text: str) -> Column:
-    @F.arrow_udf("array<string>")
+    @batch_function("array<string>")
     def sentences(texts: pa.Array) -> pa.Array:
         split = map(_split_sentences, slices(texts, SLICE_BYTES))
         return pa.concat_arrays([list_array(_spell(words), offsets) for words, offsets in split])
@@ -240,6 +243,17 @@ def _sentences_of(text: str) -> Column:
     return sentences(text_or_empty(text))
 
 
+def _with_inserted_letters(text: str) -> Column:
+    """A sentence with one arbitrary letter put into each of its words."""
+
+    def disguised(word: Column) -> Column:
+        place = F.pmod(F.hash(text, word), F.length(word) + 1) + 1
+        letter = F.char(ord("a") + F.pmod(F.hash(word, text), F.lit(26)))
+        return F.overlay(word, letter, place, 0)
+
+    return F.array_join(F.transform(F.split(text, " "), disguised), " ")
+
+
 def _label_counts() -> dict[str, Column]:
     return {"toxic": F.count_if(F.col("label") == 1), "clean": F.count_if(F.col("label") == 0)}
 
@@ -273,7 +287,7 @@ def _choose_landmarks(evidence: DataFrame, count: int) -> list[str]:
     words = materialize(evidence)
     cues = top(words.where(F.col("evidence") > 0), F.col("evidence"), count // 2)
 
-    @F.arrow_udf("double")
+    @batch_function("double")
     def likeness(candidates: pa.Array) -> pa.Array:
         blocks = SubsequenceKernel(pa.array(cues)).blocks(candidates)
         return pa.array(np.concatenate([block.max(axis=1) for block in blocks]), pa.float64())
@@ -288,7 +302,7 @@ def _fit_machine(sample: DataFrame, landmarks: pa.Array, cost: float) -> tuple[n
     values, vectors = np.linalg.eigh(kernel.matrix(landmarks).astype(np.float64))
     whitening = (vectors / np.sqrt(np.maximum(values, 1e-3))).astype(np.float32)
 
-    @F.arrow_udf("binary")
+    @batch_function("binary")
     def nystroem_features(texts: pa.Array) -> pa.Array:
         def embed(words: Words) -> pa.Array:
             sums = segment_sums(kernel.matrix(words.vocabulary)[words.codes], words.offsets)
