@@ -26,18 +26,22 @@ from growthflow.llm.batches import (
     matrix_rows,
     mix,
     ngram_hashes,
+    offsets_of,
+    place_in_segment,
     segment_of,
     segment_sums,
     slices,
 )
 from growthflow.llm.term_counts import TermCounts, inverse_document_frequency
 from growthflow.llm.text import let
-from growthflow.llm.training import SHARDS, SLICE_BYTES, Model, sample_examples
+from growthflow.llm.training import SHARDS, SLICE_BYTES, Model, sample_examples, sum_over
+from growthflow.llm.workers import batch_function
 from growthflow.scratch import materialize
 
 UNDETERMINED = "und"
 
 _LONGEST_NGRAM = 4
+_CHARACTERS = 1 << 16
 _MAX_WEIGHTS = 1 << 25
 # Whole documents are too easy to learn much from, so each also gives excerpts of these many words.
 _EXCERPT_WORDS = (1, 2, 4, 8, 32)
@@ -78,9 +82,18 @@ class Ftrl:
 
 @dataclass(frozen=True, eq=False)
 class LanguageIdentifier(Model):
-    """The sorted ``languages``, each term's ``idf`` and ``weights``, and the ``temperature``."""
+    """A trained model.
+
+    Attributes:
+        languages: Their names, sorted.
+        alphabet: Whether each character, by its code point modulo 65,536, is familiar.
+        idf: The inverse document frequency of each term.
+        weights: The weight of each term for each language.
+        temperature: What the logits are divided by.
+    """
 
     languages: np.ndarray
+    alphabet: np.ndarray
     idf: np.ndarray
     weights: np.ndarray
     temperature: float
@@ -88,8 +101,9 @@ class LanguageIdentifier(Model):
     def predict(self, text: Column | str = "text") -> Column:
         """A struct of the likeliest language ``lang_pred`` and its probability ``score``.
 
-        A tie goes to the language that sorts first. A text that is null or has no letter is
-        ``und`` with a score of 0, and so is every text if no language was learned.
+        The probability is scaled by the share of familiar letters, so a text in a script that was
+        not learned scores low. A tie goes to the language that sorts first. A text that is null or
+        has no letter is ``und`` with a score of 0, and so is every text if no language was learned.
         """
         return self._column(type(self)._predict, text, "struct<lang_pred: string, score: double>")
 
@@ -101,19 +115,24 @@ class LanguageIdentifier(Model):
         return docs.where(found["lang_pred"].isin(wanted) & (found["score"] >= min_score))
 
     def _predict(self, texts: pa.Array) -> pa.StructArray:
-        words, terms, offsets = _terms_of_words(texts, len(self.idf))
+        words = _plain_words(texts)
+        terms = _terms_of(words.vocabulary, len(self.idf))
+        points, offsets = code_points(words.vocabulary)
+        letters = points % _CHARACTERS, offsets
 
-        def total(of_term: np.ndarray) -> np.ndarray:
-            of_word = segment_sums(of_term[terms], offsets).astype(np.float64)
+        def total(values: np.ndarray, entries: np.ndarray, of_words: np.ndarray) -> np.ndarray:
+            of_word = segment_sums(values.astype(np.float64)[entries], of_words)
             return segment_sums(of_word[words.codes], words.offsets)
 
-        scale = np.sqrt(np.maximum(total(self.idf**2), 1)) * self.temperature
-        logits = [total(self.idf * weights) / scale for weights in self.weights.T]
+        length = np.maximum(total(np.ones(_CHARACTERS), *letters), 1)
+        familiar = total(self.alphabet, *letters) / length
+        scale = np.sqrt(np.maximum(total(self.idf**2, *terms), 1)) * self.temperature
+        logits = [total(self.idf * weights, *terms) / scale for weights in self.weights.T]
         shares = _softmax(np.column_stack(logits)) if logits else np.zeros((len(texts), 1))
         best = pa.array([*self.languages.tolist(), UNDETERMINED]).take(shares.argmax(axis=1))
         has_letter = pc.match_substring_regex(texts, r"\pL")
         language = pc.if_else(has_letter, best, UNDETERMINED)
-        score = pc.if_else(has_letter, shares.max(axis=1), 0.0)
+        score = pc.if_else(has_letter, shares.max(axis=1) * familiar, 0.0)
         return pa.StructArray.from_arrays([language, score], ["lang_pred", "score"])
 
 
@@ -136,7 +155,7 @@ def train_language_identifier(
         raise ValueError(f"{len(languages)} languages need fewer than {buckets} buckets.")
     state = np.zeros((2, buckets, len(languages)), np.float32)
     if not len(languages):
-        return LanguageIdentifier(languages, np.ones(buckets, np.float32), state[0], 1.0)
+        return LanguageIdentifier(languages, np.zeros(_CHARACTERS), np.ones(buckets), state[0], 1.0)
 
     examples = materialize(_featurize(sample, languages, buckets))
     idf = inverse_document_frequency(examples.where("whole"), buckets)
@@ -144,30 +163,50 @@ def train_language_identifier(
         state = state + _mean_change(examples.where(~F.col("held_out")), idf, state, learner)
     weights = learner.weights(state)
     temperature = _fit_temperature(examples.where("held_out"), idf, weights)
-    return LanguageIdentifier(languages, idf, weights, temperature)
+    return LanguageIdentifier(languages, _alphabet(sample), idf, weights, temperature)
 
 
-def _terms_of_words(texts: pa.Array, buckets: int) -> tuple[Words, np.ndarray, np.ndarray]:
-    """The words, the hashed n-grams of each distinct word in turn, and their offsets."""
+def _plain_words(texts: pa.Array) -> Words:
     words = Words.of(texts)
-    letters = pc.replace_substring_regex(pc.utf8_lower(words.vocabulary), r"[^\pL\pM]+", "")
-    words = words.respelled(letters)
-    points, offsets = code_points(pc.binary_join_element_wise(" ", words.vocabulary, " ", ""))
+    lowered = pc.utf8_lower(words.vocabulary)
+    return words.respelled(pc.replace_substring_regex(lowered, r"[^\pL\pM]+", ""))
+
+
+def _terms_of(words: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashed n-grams of each word in turn, other than a lone space, and their offsets."""
+    points, offsets = code_points(pc.binary_join_element_wise(" ", words, " ", ""))
     terms = np.empty((len(points), _LONGEST_NGRAM), np.int32)
     for n, hashes in enumerate(ngram_hashes(mix(points.astype(np.uint64)), offsets, _LONGEST_NGRAM)):
         terms[:, n] = (hashes >> 32) * buckets >> 32
-    return words, terms.ravel(), offsets * _LONGEST_NGRAM
+    whole = place_in_segment(offsets)[:, None] >= np.arange(_LONGEST_NGRAM)
+    whole[:, 0] = points != ord(" ")
+    return terms[whole], offsets_of(whole.sum(axis=1))[offsets]
+
+
+def _alphabet(sample: DataFrame) -> np.ndarray:
+    """The characters that make up more than a millionth of the letters of the sample."""
+
+    def count(batch: pa.RecordBatch) -> np.ndarray:
+        counts = np.zeros(_CHARACTERS)
+        for words in map(_plain_words, slices(batch["text"], SLICE_BYTES)):
+            points, offsets = code_points(words.vocabulary)
+            uses = np.bincount(words.codes, minlength=len(words.vocabulary))
+            counts += np.bincount(points % _CHARACTERS, uses[segment_of(offsets)], _CHARACTERS)
+        return counts
+
+    letters = sum_over(sample.select("text"), count)
+    return letters > letters.sum() / 1e6
 
 
 def _featurize(sample: DataFrame, languages: np.ndarray, buckets: int) -> DataFrame:
     """The packed ``terms`` and the ``class`` of each ``whole`` text and of its excerpts."""
 
-    @F.arrow_udf("binary")
+    @batch_function("binary")
     def count_terms(texts: pa.Array) -> pa.Array:
         packed = []
         for run in slices(texts, SLICE_BYTES):
-            words, terms, offsets = _terms_of_words(run, buckets)
-            of_word = list_array(terms, offsets)
+            words = _plain_words(run)
+            of_word = list_array(*_terms_of(words.vocabulary, buckets))
             for codes in np.split(words.codes, words.offsets[1:-1]):
                 packed.append(TermCounts.pack(of_word.take(codes).flatten().to_numpy()))
         return pa.array(packed, pa.binary())
@@ -227,7 +266,7 @@ def _mean_change(
 def _fit_temperature(held_out: DataFrame, idf: np.ndarray, weights: np.ndarray) -> float:
     """The temperature under which the held-out labels are likeliest, or 1 without any."""
 
-    @F.arrow_udf("array<double>")
+    @batch_function("array<double>")
     def logits_of(packed: pa.Array) -> pa.Array:
         rows, values = _weighted(packed, idf)
         sums = [segment_sums(values * of_class[rows.terms], rows.offsets) for of_class in weights.T]
