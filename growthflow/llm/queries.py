@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+from importlib.resources import files
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +17,7 @@ from growthflow.llm.near_duplicates import find_near_duplicates
 from growthflow.llm.quality_classifier import train_quality_classifier
 from growthflow.llm.quality_rules import calibrate
 from growthflow.llm.toxicity import train_on_documents
+from growthflow.llm.workers import batch_function
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 
@@ -35,6 +37,11 @@ def load_tokenizer(spark: SparkSession, folder: str | None = None) -> Tokenizer:
     return Tokenizer(spark, os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
 
 
+def definition(name: str) -> str:
+    """What a query returns, as plain SQL for DuckDB that shares no logic with the operator."""
+    return (files("growthflow.llm") / "sql" / f"{name}.sql").read_text(encoding="utf-8")
+
+
 def backoff_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the word trigrams of all the other documents predict each document."""
     return score_against_rest(read_table(spark, data_dir, "documents"))
@@ -109,7 +116,7 @@ def _predictions(docs: DataFrame, held_out: Column, score: Column, threshold: fl
 def _digest_of_ids(ids: Column) -> Column:
     """SHA-256 of ids as little-endian 32-bit integers, which is how training jobs store them."""
 
-    @F.arrow_udf("string")
+    @batch_function("string")
     def digest(lists: pa.Array) -> pa.Array:
         values, offsets = flat_lists(lists)
         stored = (values[start:stop].astype("<u4") for start, stop in zip(offsets, offsets[1:]))
