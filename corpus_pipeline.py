@@ -69,8 +69,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to a folder's ``documents``, writing each result to the shared folder."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs, seen = materialize_measuring(stage(spark, docs, sf_dir), rows=F.count("*"))
-        _LOG.info("%s: %d documents", name, seen["rows"])
+        docs, seen = materialize_measuring(stage(spark, docs, sf_dir), kept=F.count("*"))
+        _LOG.info("%s: %d documents", name, seen["kept"])
     return docs
 
 
