@@ -14,14 +14,41 @@ def parse_strict(text: Column, data_type: str) -> Column:
     """Parse text as one JSON value of a Spark type; null if it is anything else.
 
     On its own, ``from_json`` ignores whatever follows the first value, keeps parts of damaged
-    ones and reads a lone object as an array. Parsing the text between two nulls in an envelope
-    shows all three in the same pass: the envelope is then damaged or holds something else.
+    ones and reads a lone object as an array. Parsing the text between two seals in an envelope
+    shows all three in the same pass: the envelope is then damaged or holds something else. A seal
+    is a value of the same type that holds a hash of the text, so a text that closes the envelope
+    or opens another cannot supply one. The type's first field, at any depth, must be a string.
     """
+    opening, closing, path = _first_string(data_type)
+    seal = F.xxhash64(text).cast("string")
+    sealed = F.concat(F.lit(opening), seal, F.lit(closing))
     envelope = F.from_json(
-        F.concat(F.lit('{"values":[null,'), text, F.lit(",null]}")),
+        F.concat(F.lit('{"values":['), sealed, F.lit(","), text, F.lit(","), sealed, F.lit("]}")),
         f"values array<{data_type}>, damaged string",
         _OPTIONS,
     )
     values = envelope["values"]
-    intact = envelope["damaged"].isNull() & (F.size(values) == 3) & F.get(values, 2).isNull()
+
+    def is_sealed(place: int) -> Column:
+        found = F.get(values, place)
+        for field in path:
+            found = found[field] if field else F.get(found, 0)
+        return found == seal
+
+    intact = envelope["damaged"].isNull() & (F.size(values) == 3) & is_sealed(0) & is_sealed(2)
     return F.when(intact, F.get(values, 1))
+
+
+def _first_string(data_type: str) -> tuple[str, str, list[str | None]]:
+    """The JSON before and after a type's first string, and the fields that lead to it."""
+    kind, _, inside = data_type.strip().partition("<")
+    if kind == "array":
+        opening, closing, path = _first_string(inside)
+        return f"[{opening}", f"{closing}]", [None, *path]
+    if kind == "struct":
+        field, _, inside = inside.partition(":")
+        opening, closing, path = _first_string(inside)
+        return f'{{"{field}":{opening}', f"{closing}}}", [field, *path]
+    if not kind.startswith("string"):
+        raise ValueError(f"The first field must be a string, not {kind}.")
+    return '"', '"', []

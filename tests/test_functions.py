@@ -129,8 +129,11 @@ def test_strict_json_accepts_exactly_what_python_does():
 
 def test_strict_json_is_not_fooled_by_text_that_closes_its_brackets():
     texts = ['{"a": "1"}], "more": [2', '{"a": "1"}], "closed": true}', '], "values": [{"a": "1"}']
-    found = evaluate(parse_strict(F.col("text"), "struct<a: string>"), "text string", texts)
-    assert found == dict.fromkeys(texts)
+    tails = [",null]} junk", ',{"a": "1"}]} junk', ',null], "more": [1', '], "values": [null, {}']
+    texts += [value + tail for value in ('{"a": "1"}', '[{"a": "1"}]') for tail in tails]
+    for data_type in ("struct<a: string>", "array<struct<a: string>>", "array<string>"):
+        found = evaluate(parse_strict(F.col("text"), data_type), "text string", texts)
+        assert found == dict.fromkeys(texts)
 
 
 def test_login_estimates_count_the_empty_login_but_not_null():
