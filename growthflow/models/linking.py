@@ -1,78 +1,81 @@
 """Linking the logins of people who changed theirs.
 
-A change looks like one login falling silent for good and another taking its place. Logins have
-*traits*: their plain spelling, and each two of the repositories in which they mostly work. A login
-*succeeds* the one that was the last with one of its traits to fall silent before it appeared.
-That follows from ordering each trait's logins by time, so accounts are never paired up in groups.
+A change looks like one login falling silent for good and another soon taking its place. Two logins
+are compared if they follow each other like that and share a *rare trait*: a repository with few
+visitors, or their plain spelling. Rarity bounds the candidates of a login, so the visitors of a
+popular repository are never paired up. Each candidate is then scored on all that both logins did.
 
-A succession is a link on either of two kinds of evidence:
+A pair is a link on either of two kinds of evidence:
 
-``spelling``  The two differ only in case, padding or Unicode form.
-``habits``    The new one soon works at the same hour in the same repositories, and those are
-              so little visited that no other account is expected to share them by chance.
+``spelling``  The two differ only in case, padding or Unicode form, and share a repository.
+``habits``    Their score is high enough. It weighs the share of their events that fall on the same
+              repositories, how little visited those are, their usual hours and the silence between
+              them. Nothing in it depends on how many other accounts the table holds.
 """
 
-import math
-from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import combinations
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from growthflow.functions.events import is_bot, is_placeholder
-from growthflow.functions.times import DAY_SECONDS, add_seconds, clock_angle
+from growthflow.functions.times import DAY_SECONDS, add_seconds, clock_angle, to_instant
 from growthflow.operators.growth import activity_of, summarize
 from growthflow.operators.joins import join_lookup
 from growthflow.operators.keys import first_per_key
 from growthflow.operators.renames import chain_ends
-from growthflow.operators.series import with_earlier
 from growthflow.scratch import materialize
 
+_PAIR = ("old_login", "new_login")
+
 
 @dataclass(frozen=True)
-class HabitRule:
-    """When habits alone link two logins. The defaults prefer a missed link to a false one.
+class LinkRule:
+    """What counts as a change of login. The defaults prefer a missed link to a false one.
 
     Attributes:
-        min_events: Live events that a login needs to have habits at all.
-        homes: How many of its most used repositories make up those habits.
-        min_overlap: Share of both logins' events that must fall on common homes.
         max_silence_days: Longest time between the two logins.
-        max_hour_shift: Greatest difference between their usual hours of the day.
+        max_sharing: Most logins that may have a trait for it to be rare.
+        min_overlap: Share of both logins' events that must fall on common repositories, for a link
+            by habits.
+        min_score: The log odds that such a link needs.
     """
 
-    min_events: int = 10
-    homes: int = 4
-    min_overlap: float = 0.5
     max_silence_days: int = 90
-    max_hour_shift: float = 2.0
+    max_sharing: int = 500
+    min_overlap: float = 0.65
+    min_score: float = 1.0
 
 
-CAUTIOUS = HabitRule()
+CAUTIOUS = LinkRule()
 
 
-def link_logins(events: DataFrame, rule: HabitRule = CAUTIOUS) -> DataFrame:
+def link_logins(events: DataFrame, rule: LinkRule = CAUTIOUS) -> DataFrame:
     """One row per change of login, with its ``evidence`` and the person's ``current_login``.
 
     A login has one predecessor and one successor at most. Spelling beats habits, and then the
-    greater ``repo_overlap`` wins.
+    greater ``score`` wins.
     """
-    old, new = F.col("old"), F.col("new")
-    successions = _successions(_accounts(events, rule))
-    links = successions.where((F.col("evidence") == "spelling") | _habits_agree(rule)).select(
-        old["login"].alias("old_login"),
-        new["login"].alias("new_login"),
-        old["last_seen"].alias("last_seen_at"),
-        new["first_seen"].alias("first_seen_at"),
-        "evidence",
-        _overlap().alias("repo_overlap"),
-    )
-    strength = F.struct(
-        F.col("evidence") != "spelling", -F.col("repo_overlap"), "old_login", "new_login"
+    usage = materialize(_usage(events))
+    accounts = materialize(_accounts(usage))
+    pairs = _compared_pairs(materialize(_visits(usage, accounts)), accounts, rule)
+    for side in ("old", "new"):
+        pairs = pairs.join(accounts.toDF(f"{side}_login", side), f"{side}_login")
+
+    overlap = F.col("repo_overlap")
+    by_spelling = F.col("same_spelling") & (overlap > 0)
+    by_habits = (overlap >= rule.min_overlap) & (_score() >= rule.min_score)
+    links = pairs.where(by_spelling | by_habits).select(
+        *_PAIR,
+        F.col("old.last_seen").alias("last_seen_at"),
+        F.col("new.first_seen").alias("first_seen_at"),
+        F.when(by_spelling, "spelling").otherwise("habits").alias("evidence"),
+        overlap,
+        _score().alias("score"),
     )
-    for side in ("new_login", "old_login"):
+    strength = F.struct(F.col("evidence") != "spelling", -F.col("score"), *_PAIR)
+    for side in reversed(_PAIR):
         links = first_per_key(links, [side], strength)
     return _with_current_login(materialize(links))
 
@@ -85,24 +88,6 @@ def growth_of_people(events: DataFrame, links: DataFrame) -> DataFrame:
     return summarize(activity.select(person, "period").distinct())
 
 
-def _accounts(events: DataFrame, rule: HabitRule) -> DataFrame:
-    """Per human login: when it was seen, its usual hour, its ``homes`` and its ``traits``."""
-    usage = materialize(_usage(events))
-    logins = usage.groupBy("login").agg(
-        F.min("first_seen").alias("first_seen"),
-        F.max("last_seen").alias("last_seen"),
-        F.sum("events").alias("events"),
-        F.atan2(F.sum("sin"), F.sum("cos")).alias("usual_angle"),
-    )
-    accounts = logins.join(_homes(usage, rule.homes), "login", "left").withColumns(
-        {
-            "homes": F.when(F.col("events") >= rule.min_events, F.col("homes")),
-            "population": logins.agg(F.count("*")).scalar(),
-        }
-    )
-    return materialize(accounts.withColumn("traits", _traits(rule.homes)))
-
-
 def _usage(events: DataFrame) -> DataFrame:
     """Per human login and repository, the span of all events and the hours of the live ones."""
     time, is_live = F.col("event_created_at"), ~is_placeholder()
@@ -120,88 +105,81 @@ def _usage(events: DataFrame) -> DataFrame:
     )
 
 
-def _homes(usage: DataFrame, count: int) -> DataFrame:
-    """Per login, its most used repositories, with its events there and all their visitors."""
-    live = usage.where(F.col("events") > 0)
-    visitors = live.groupBy("repo_name").agg(F.count("*").alias("visitors"))
-    place = F.row_number().over(Window.partitionBy("login").orderBy(F.desc("events"), "repo_name"))
-    entry = F.struct("repo_name", "events", "visitors")
-    return (
-        join_lookup(live, visitors, ["repo_name"], spread_by=["login"])
-        .withColumn("place", place)
-        .where(F.col("place") <= count)
-        .groupBy("login")
-        .agg(F.sort_array(F.collect_list(entry)).alias("homes"))
+def _accounts(usage: DataFrame) -> DataFrame:
+    """Each ``login`` with its ``account``: when it was seen, its live events and its usual hour."""
+    account = F.struct(
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+        F.sum("events").alias("events"),
+        F.atan2(F.sum("sin"), F.sum("cos")).alias("usual_angle"),
     )
+    return usage.groupBy("login").agg(account.alias("account"))
+
+
+def _visits(usage: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Each repository of each login as a ``trait``, with its ``share`` of the login's events."""
+    live = usage.where(F.col("events") > 0).withColumnRenamed("repo_name", "trait")
+    visits = join_lookup(_with_sharing(live), accounts, ["login"], spread_by=["trait"])
+    share = (F.col("events") / F.col("account.events")).alias("share")
+    return visits.select("login", "account", "trait", "sharing", share)
 
 
-def _traits(homes: int) -> Column:
-    """The plain spelling, followed by each pair of homes."""
+def _with_sharing(traits: DataFrame) -> DataFrame:
+    sharing = traits.groupBy("trait").agg(F.count("*").alias("sharing"))
+    return join_lookup(traits, sharing.where(F.col("sharing") > 1), ["trait"], spread_by=["login"])
+
+
+def _compared_pairs(visits: DataFrame, accounts: DataFrame, rule: LinkRule) -> DataFrame:
+    """The candidates, with their ``repo_overlap`` and ``rarity`` over all common repositories."""
 
     @F.pandas_udf("string")
     def plain_spelling(logins: pd.Series) -> pd.Series:
         return logins.str.normalize("NFKC").str.strip().str.casefold()
 
-    names = [F.get("homes.repo_name", position) for position in range(homes)]
-    pairs = [F.when(pair[1].isNotNull(), F.array(*pair)) for pair in combinations(names, 2)]
-    return F.array_compact(F.array(F.array(plain_spelling("login")), *pairs))
-
-
-def _successions(accounts: DataFrame) -> DataFrame:
-    """Each account as ``new``, with the one that it succeeds as ``old``, for each of its traits."""
-    # The time of falling silent comes first, which makes the greatest account the latest to go.
-    account = F.struct("last_seen", *accounts.drop("last_seen", "traits").columns)
-    leaves, new = F.col("leaves"), F.col("new")
-    moments = (
-        accounts.select(account.alias("new"), F.posexplode("traits").alias("position", "trait"))
-        .withColumn("evidence", F.when(F.col("position") == 0, "spelling").otherwise("habits"))
-        .withColumn("leaves", F.explode(F.lit([False, True])))
-        .withColumn("time", F.when(leaves, new["last_seen"]).otherwise(new["first_seen"]))
-    )
-    paired = with_earlier(
-        moments,
-        value=F.when(leaves, new),
-        aggregate=F.max,
-        combine=F.greatest,
-        order=["time", "leaves", "new.login"],
-        block=F.to_date("time"),
-        by=["trait"],
-    )
-    return paired.withColumnRenamed("earlier", "old").where(~leaves & F.col("old").isNotNull())
+    def sides(traits: DataFrame) -> list[DataFrame]:
+        return [
+            traits.withColumnsRenamed({c: f"{side}_{c}" for c in ("login", "account", "share")})
+            for side in ("old", "new")
+        ]
 
+    def successions(traits: DataFrame) -> DataFrame:
+        old, new = sides(traits.where(F.col("sharing") <= rule.max_sharing))
+        left, came = F.col("old_account.last_seen"), F.col("new_account.first_seen")
+        deadline = add_seconds(left, rule.max_silence_days * DAY_SECONDS)
+        return old.join(new, ["trait", "sharing"]).where((left < came) & (came <= deadline))
 
-def _overlap() -> Column:
-    """The share of events that both accounts spend on the same homes; null without habits."""
-    old_events, new_events = F.col("old.events"), F.col("new.events")
-    return _sum_over_common_homes(
-        lambda old, new: F.least(old["events"] / old_events, new["events"] / new_events)
-    )
+    def summed(first: DataFrame, second: DataFrame) -> DataFrame:
+        sums = [F.sum(name).alias(name) for name in ("repo_overlap", "rarity")]
+        both = first.union(second).toDF(*_PAIR, "repo_overlap", "rarity", "same_spelling")
+        return both.groupBy(*_PAIR).agg(*sums, F.max("same_spelling").alias("same_spelling"))
+
+    overlap = (F.col("old_share") + F.col("new_share")) / 2
+    in_common = overlap, F.log1p(1000 / F.col("sharing")), F.lit(False)
+    spelled = _with_sharing(materialize(accounts.withColumn("trait", plain_spelling("login"))))
+    namesakes = successions(spelled).select(*_PAIR, F.lit(0.0), F.lit(0.0), F.lit(True))
+    candidates = materialize(summed(successions(visits).select(*_PAIR, *in_common), namesakes))
 
+    old, new = sides(visits.where(F.col("sharing") > rule.max_sharing))
+    popular = candidates.join(old, "old_login").join(new, ["new_login", "trait", "sharing"])
+    return summed(candidates, popular.select(*_PAIR, *in_common))
 
-def _habits_agree(rule: HabitRule) -> Column:
+
+def _score() -> Column:
+    """The log odds of a change. The weights were fitted to busy logins that were cut in two."""
     old, new = F.col("old"), F.col("new")
-    rarity = _sum_over_common_homes(lambda home, _: F.log(new["population"] / home["visitors"]))
-    deadline = add_seconds(old["last_seen"], rule.max_silence_days * DAY_SECONDS)
-    shift = F.acos(F.cos(old["usual_angle"] - new["usual_angle"])) * 24 / math.tau
+    events = F.least(old["events"], new["events"])
+    # A login with few events has habits too, but they say little.
+    trust = events / (events + 5)
+    left, came = (F.unix_seconds(to_instant(t)) for t in (old["last_seen"], new["first_seen"]))
     return (
-        (new["first_seen"] <= deadline)
-        & (shift <= rule.max_hour_shift)
-        & (_overlap() >= rule.min_overlap)
-        & (rarity >= F.log(new["population"]))
+        12 * trust * F.col("repo_overlap")
+        + 3.9 * trust * F.cos(old["usual_angle"] - new["usual_angle"])
+        + 2.9 * F.log("rarity")
+        - 0.85 * F.log((came - left) / DAY_SECONDS + 1 / 24)
+        - 13
     )
 
 
-def _sum_over_common_homes(term: Callable[[Column, Column], Column]) -> Column:
-    """Add up a function of the old and the new account's entries for the homes that both have."""
-
-    def add(total: Column, old: Column) -> Column:
-        position = F.array_position("new.homes.repo_name", old["repo_name"]).cast("int")
-        new = F.get("new.homes", position - 1)
-        return total + F.when(new.isNotNull(), term(old, new)).otherwise(0)
-
-    return F.when(F.col("new.homes").isNotNull(), F.aggregate("old.homes", F.lit(0.0), add))
-
-
 def _with_current_login(links: DataFrame) -> DataFrame:
     changes = links.select("old_login", "new_login", "first_seen_at")
     chains = chain_ends(changes.toDF("old_name", "new_name", "renamed_at"))

@@ -54,11 +54,14 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def folders(tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
-    """Data folders by name: two samples, one of awkward rows and one without any rows."""
+    """Data folders by name: three samples, one of awkward rows and one without any rows."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.")
     samples, tables = Path(os.environ["TEST_DATA_DIR"]), odd_tables()
     return {
         "small": str(samples / "sf0.001"),
         "sample": str(samples / "sf0.01"),
+        "large": str(samples / "sf0.1"),
         "odd": write_data_folder(tmp_path_factory.mktemp("odd"), **tables),
         "empty": write_data_folder(tmp_path_factory.mktemp("empty")),
     }

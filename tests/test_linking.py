@@ -3,8 +3,14 @@
 from datetime import timedelta
 from random import Random
 
+import pytest
+from pyspark.sql import functions as F
+
+from growthflow.functions.events import is_bot, is_placeholder
 from growthflow.models.linking import growth_of_people, link_logins
 from growthflow.operators.growth import growth_summary
+from growthflow.schemas import EVENTS
+from growthflow.sources.folder import read_table
 from tests.support.rows import active_in, at, event, events_of, rows_of
 
 START = at("2024-01-01")
@@ -35,7 +41,7 @@ def test_planted_changes_are_found_and_nobody_else_is_linked():
 
 def test_a_link_needs_the_right_order_and_enough_evidence():
     early, soon, late = range(10), range(20, 30), range(200, 210)
-    crowd = [row for n in range(50) for row in working(f"passer-by{n}", [5], ["big", "huge"])]
+    crowd = [row for n in range(500) for row in working(f"passer-by{n}", [5], ["big", "huge"])]
     pairs = {
         "linked": (soon, ["a", "b"], 9),
         "overlapping": (range(9, 19), ["c", "d"], 9),
@@ -54,6 +60,39 @@ def test_a_link_needs_the_right_order_and_enough_evidence():
     ]
 
 
+@pytest.mark.parametrize(("folder", "one_in"), [("sample", 1), ("large", 5)])
+def test_busy_logins_that_are_cut_in_two_are_joined_again(spark, folders, folder, one_in):
+    events = read_table(spark, folders[folder], EVENTS)
+    login, time = F.col("actor_login"), F.unix_timestamp("event_created_at")
+    people = events.where(~is_bot() & ~is_placeholder() & (F.crc32(login) % one_in == 0))
+    busy = people.groupBy(login).agg(F.count("*").alias("events"), F.median(time).alias("cut"))
+    cuts = busy.where("events >= 30")
+    renamed = F.when(time > F.col("cut"), F.md5(login)).otherwise(login)
+    altered = events.join(cuts, "actor_login", "left").withColumn("actor_login", renamed)
+
+    planted = set(rows_of(cuts.select(login, F.md5(login))))
+    found = set(rows_of(link_logins(altered), "old_login", "new_login"))
+    assert len(found & planted) >= 0.65 * len(planted)
+    assert len(found & planted) >= 0.85 * len(found)
+
+
+def test_neither_a_passer_by_nor_strangers_hide_a_change():
+    repos = [f"repo{n}" for n in range(12)]
+    rows = working("old", [0], repos + repos[:4]) + working("new", [9], repos + repos[8:])
+    rows += working("passer-by", [5], repos, hour=21)
+    strangers = [row for n in range(3000) for row in working(f"stranger{n}", [n % 9], [str(n)])]
+    links = rows_of(link_logins(events_of(*rows)))
+    assert [row[:2] for row in links] == [("old", "new")]
+    assert rows_of(link_logins(events_of(*rows, *strangers)), "score") == [pytest.approx(links[0][-2:-1])]
+
+
+def test_a_like_spelling_needs_a_common_repository_and_a_short_silence():
+    rows = working("ann", [0], ["a"]) + working("ANN", [9], ["b"])
+    rows += working("bob", [0], ["c"]) + working("BOB", [91], ["c"])
+    rows += working("cy", [0], ["d"]) + working("CY", [90], ["d"])
+    assert rows_of(link_logins(events_of(*rows)), "old_login", "evidence") == [("cy", "spelling")]
+
+
 def test_spellings_chain_to_the_current_login_and_count_as_one_user():
     spellings = {"jos\u00e9": "2024-01", "JOS\u00c9 ": "2024-02", "jose\u0301": "2024-03"}
     events = active_in(**spellings, jose="2024-04")
