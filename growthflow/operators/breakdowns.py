@@ -13,9 +13,9 @@ from growthflow.functions.events import (
     is_placeholder,
 )
 from growthflow.functions.periods import MONTH
-from growthflow.operators.growth import activity_of, summarize, with_neighbours
+from growthflow.operators.growth import activity_of, status_counts, summary_columns, with_neighbours
 from growthflow.operators.joins import join_lookup
-from growthflow.operators.series import tally
+from growthflow.operators.series import tally, trim_to
 from growthflow.scratch import materialize_measuring
 
 
@@ -58,7 +58,10 @@ def activity_rules() -> dict[str, Column]:
 
 
 def growth_by_rule(events: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
-    """The monthly growth summary under each named ``rule`` for what counts, in one pass."""
+    """The monthly growth summary under each named ``rule`` for what counts, in one pass.
+
+    Each rule's summary ends with the last month in which someone was active under that rule.
+    """
     met = F.array(*[F.when(F.bool_or(counts), name) for name, counts in rules.items()])
     user, month = F.col("actor_login"), MONTH.of("event_created_at")
     activity = (
@@ -67,4 +70,5 @@ def growth_by_rule(events: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
         .withColumn("rule", F.explode("rule"))
         .where(F.col("rule").isNotNull())
     )
-    return summarize(activity, by=["rule"])
+    counts = trim_to(status_counts(activity, by=["rule"]), "active_users", by=["rule"])
+    return counts.select("rule", MONTH.label(), *summary_columns())

@@ -44,7 +44,8 @@ def volume_summary(events: DataFrame) -> DataFrame:
 def active_day_curve(events: DataFrame) -> DataFrame:
     """Per month and number of active days, the users, and how many were active the month after.
 
-    Only live events count, since backfilled history does not know days.
+    Only live events count, since backfilled history does not know days. The month after the newest
+    has not happened, so ``active_next_month`` is null for that one.
     """
     days = F.bit_count(bit_set(F.dayofmonth("event_created_at")))
     activity = activity_of(events.where(~is_placeholder()), active_days=days)
@@ -54,9 +55,9 @@ def active_day_curve(events: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("users"), F.count_if(~F.col("leaves")).alias("active_next_month"))
     )
     share = F.col("users") / F.sum("users").over(Window.partitionBy("period"))
-    return cells.select(
-        MONTH.label(), "active_days", "users", share.alias("share"), "active_next_month"
-    )
+    known = F.col("period") < F.max("period").over(Window.partitionBy())
+    returned = F.when(known, F.col("active_next_month")).alias("active_next_month")
+    return cells.select(MONTH.label(), "active_days", "users", share.alias("share"), returned)
 
 
 def concentration(events: DataFrame) -> DataFrame:

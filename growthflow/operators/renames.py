@@ -26,13 +26,19 @@ def current_names(renames: DataFrame) -> DataFrame:
     )
 
 
-def growth_across_renames(events: DataFrame, renames: DataFrame) -> DataFrame:
-    """The monthly growth summary per repository, with all its names counted as the current one."""
+def under_current_names(events: DataFrame, renames: DataFrame) -> DataFrame:
+    """The events with each ``repo_name`` replaced by the name that the repository has now."""
     ends = chain_ends(renames).select(F.col("old_name").alias("repo_name"), "current_name")
     spread_by = ["actor_login", "event_created_at"]
     named = join_lookup(events, ends, ["repo_name"], spread_by, keep_unmatched=True)
-    current = named.withColumn("current_name", F.coalesce("current_name", "repo_name"))
-    return growth_summary(current, by=["current_name"])
+    current = named.withColumn("repo_name", F.coalesce("current_name", "repo_name"))
+    return current.select(*events.columns)
+
+
+def growth_across_renames(events: DataFrame, renames: DataFrame) -> DataFrame:
+    """The monthly growth summary per repository, with all its names counted as the current one."""
+    summary = growth_summary(under_current_names(events, renames), by=["repo_name"])
+    return summary.withColumnRenamed("repo_name", "current_name")
 
 
 def chain_ends(renames: DataFrame) -> DataFrame:

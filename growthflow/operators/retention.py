@@ -41,7 +41,8 @@ def cohorts_by_entry(events: DataFrame) -> DataFrame:
     """Each month's newcomers by the type of their first contribution, and how many came again.
 
     Equal times go to the type that sorts first. Users who began in the backfilled history are
-    left out, because it does not know types.
+    left out, because it does not know types. Whether the newest cohort comes again is not known
+    yet, so those columns are null for it.
     """
     time, types = F.col("event_created_at"), sorted(CONTRIBUTION_TYPES)
     firsts = {
@@ -49,15 +50,16 @@ def cohorts_by_entry(events: DataFrame) -> DataFrame:
         **{kind: F.min(F.when(F.col("event_type") == kind, time)) for kind in types},
     }
     entry = F.coalesce(*[F.when(F.col(kind) == F.least(*firsts), kind) for kind in firsts])
+    activity = activity_of(events, **firsts)
     return (
-        with_neighbours(activity_of(events, **firsts))
-        .withColumn("entry_type", entry)
+        with_neighbours(activity)
+        .withColumns({"entry_type": entry, "known": F.col("period") < last_period(activity)})
         .where((F.col("status") == "new") & F.col("entry_type").isin(*types))
         .groupBy(MONTH.label(name="cohort_month"), "entry_type")
         .agg(
             F.count("*").alias("newcomers"),
-            F.count_if(~F.col("leaves")).alias("retained"),
-            F.count("next").alias("ever_returned"),
+            F.when(F.max("known"), F.count_if(~F.col("leaves"))).alias("retained"),
+            F.when(F.max("known"), F.count("next")).alias("ever_returned"),
         )
         .withColumn("retention", F.col("retained") / F.col("newcomers"))
     )

@@ -54,9 +54,9 @@ def fill_gaps(
     )
 
 
-def trim_to(calendar: DataFrame, count: str) -> DataFrame:
-    """Keep the periods from the first to the last in which a count is positive."""
-    everything = in_order().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+def trim_to(calendar: DataFrame, count: str, by: Sequence[str] = ()) -> DataFrame:
+    """Keep each group's periods from the first to the last in which a count is positive."""
+    everything = in_order(*by).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     occupied = F.when(F.col(count) > 0, F.col("period"))
     inside = F.col("period").between(
         F.min(occupied).over(everything), F.max(occupied).over(everything)

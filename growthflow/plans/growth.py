@@ -101,7 +101,8 @@ def repo_growth_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repo_contributor_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether a repository gains and loses people outright, or trades them with other ones."""
-    return breakdowns.repo_flows(read_table(spark, data_dir, EVENTS))
+    tables = [read_table(spark, data_dir, spec) for spec in (EVENTS, RENAMES)]
+    return breakdowns.repo_flows(renames.under_current_names(*tables))
 
 
 def resolve_repo_names(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,9 +7,10 @@ WITH newcomers AS (
     FROM contributions GROUP BY user_id
 )
 SELECT cohort_month, entry_type, count(*) AS newcomers,
-       count(*) FILTER (CAST(cohort_month + INTERVAL 1 MONTH AS DATE) IN months) AS retained,
-       count(*) FILTER (len(months) > 1) AS ever_returned,
+       if(newest, NULL, count(*) FILTER (CAST(cohort_month + INTERVAL 1 MONTH AS DATE) IN months))
+           AS retained,
+       if(newest, NULL, count(*) FILTER (len(months) > 1)) AS ever_returned,
        retained / count(*) AS retention
-FROM newcomers
+FROM (SELECT *, cohort_month = (SELECT max(month) FROM contributions) AS newest FROM newcomers)
 WHERE entry_type <> ''
-GROUP BY cohort_month, entry_type
+GROUP BY cohort_month, entry_type, newest

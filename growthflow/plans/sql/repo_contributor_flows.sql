@@ -1,6 +1,6 @@
--- uses: repo_activity, user_states
-WITH present AS (SELECT scope, user_id, period AS month FROM repo_activity),
-expected AS (SELECT scope, user_id, period_after AS month FROM repo_activity),
+-- uses: renamed_repo_activity, user_states
+WITH present AS (SELECT scope, user_id, period AS month FROM renamed_repo_activity),
+expected AS (SELECT scope, user_id, period_after AS month FROM renamed_repo_activity),
 moves AS (
     SELECT *, true AS joined FROM (SELECT * FROM present EXCEPT SELECT * FROM expected)
     UNION ALL
