@@ -7,14 +7,6 @@ from uuid import uuid4
 from pyspark.sql import SparkSession
 
 
-def size_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of everything in a folder."""
-    context = spark.sparkContext
-    location = context._jvm.org.apache.hadoop.fs.Path(path)
-    file_system = location.getFileSystem(context._jsc.hadoopConfiguration())
-    return file_system.getContentSummary(location).getLength()
-
-
 class Folder:
     """A folder on the file system that its path names. It is created if absent."""
 
@@ -32,9 +24,10 @@ class Folder:
         return self._fs.exists(self._path_of(f"{self.path}/{name}"))
 
     def names(self, pattern: str) -> list[str]:
-        """The names of the entries that match a glob pattern, in text order."""
+        """The entries that match a glob pattern, as paths from this folder, in text order."""
         matches = self._fs.globStatus(self._path_of(f"{self.path}/{pattern}")) or []
-        return [entry.getPath().getName() for entry in matches]
+        depth = pattern.count("/") + 1
+        return ["/".join(entry.getPath().toString().split("/")[-depth:]) for entry in matches]
 
     def last(self, pattern: str) -> str | None:
         """The name of the last entry, in text order, that matches a glob pattern."""

@@ -7,6 +7,7 @@ from growthflow.operators.history import HISTORY_REPO, placeholder_events
 from growthflow.operators.keys import Probe
 from growthflow.reporting import Reporter, log_report
 from growthflow.schemas import EVENTS
+from growthflow.scratch import materialize
 from growthflow.sinks.warehouse import Warehouse
 
 
@@ -20,9 +21,24 @@ def backfill(
 
     A row always gets the same event id, so a rerun adds only what an interrupted load left out.
     """
+    insert_placeholders(prepare_placeholders(history, warehouse, repo_name, report), warehouse, report)
+
+
+def prepare_placeholders(
+    history: DataFrame,
+    warehouse: Warehouse,
+    repo_name: str = HISTORY_REPO,
+    report: Reporter = log_report,
+) -> Probe:
+    """The first half of a backfill, which parses the history once and needs no event table."""
+    rows = materialize(history)
+    quarantine_history(rows, warehouse, report)
+    return Probe.materializing(placeholder_events(rows, repo_name), EVENTS.key)
+
+
+def insert_placeholders(prepared: Probe, warehouse: Warehouse, report: Reporter = log_report) -> None:
+    """The second half, which adds the placeholders that the event table lacks."""
     events = warehouse.table(EVENTS)
-    quarantine_history(history, warehouse, report)
-    placeholders = Probe.materializing(placeholder_events(history, repo_name), EVENTS.key)
-    prepared = placeholders.rows.count()
-    written = events.append(placeholders.misses(events.read()))
-    report("backfill", {"prepared": prepared, "written": written, "total": events.read().count()})
+    written = events.append(prepared.misses(events.keys()))
+    total = events.read().count()
+    report("backfill", {"prepared": prepared.count, "written": written, "total": total})

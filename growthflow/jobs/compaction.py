@@ -3,12 +3,14 @@
 import operator
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from growthflow.functions.times import month_start
+from growthflow.operators.keys import Probe
 from growthflow.reporting import Reporter, log_report
 from growthflow.schemas import EVENTS, TableSpec
+from growthflow.sinks.parquet_table import ParquetTable
 from growthflow.sinks.warehouse import Warehouse
 
 # Ranges that end in the event id split even one login's month over as many tasks as it needs.
@@ -22,19 +24,32 @@ class CompactionError(Exception):
 def compact_events(warehouse: Warehouse, report: Reporter = log_report) -> DataFrame:
     """Rewrite the event table by month and login, and return the copy with ``activity_month``.
 
-    The old files are only read, and the table turns to the copy only once that is complete and
-    verified, so an interruption loses nothing. Ingestion can go on meanwhile.
+    Only the months with new events are rewritten. The old files are only read, and the table turns
+    to the copy only once that is complete and verified, so an interruption loses nothing.
+    Ingestion can go on meanwhile.
     """
-    spark = warehouse.spark
+    table = warehouse.parquet_table(EVENTS)
 
     def rewrite(events: DataFrame, path: str) -> None:
-        by_month = events.withColumn("activity_month", month_start("event_created_at"))
-        by_month.orderBy(*_ORDER).write.partitionBy("activity_month").parquet(path)
-        rows = events.count()
-        _verify(_read_copy(spark, path), rows)
-        report("compaction", {"written": rows})
+        _verify_new_ids(table)
+        report("compaction", {"written": write_by_month(events, path).count()})
 
-    return _read_copy(spark, warehouse.parquet_table(EVENTS).compact(rewrite))
+    table.compact(rewrite, month_part())
+    return table.starting_rows().withColumn("activity_month", month_start("event_created_at"))
+
+
+def month_part() -> Column:
+    """The folder in which :func:`write_by_month` puts an event."""
+    return F.concat(F.lit("activity_month="), month_start("event_created_at").cast("string"))
+
+
+def write_by_month(events: DataFrame, path: str) -> DataFrame:
+    """Write events by month and login, verify the copy and return it."""
+    by_month = events.withColumn("activity_month", month_start("event_created_at"))
+    by_month.orderBy(*_ORDER).write.partitionBy("activity_month").parquet(path)
+    copy = events.sparkSession.read.schema(f"{EVENTS.ddl}, activity_month date").parquet(path)
+    _verify(copy, events.count())
+    return copy
 
 
 def compact_by_key(warehouse: Warehouse, spec: TableSpec) -> None:
@@ -63,8 +78,12 @@ def month_layout(compacted: DataFrame) -> DataFrame:
     )
 
 
-def _read_copy(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(f"{EVENTS.ddl}, activity_month date").parquet(path)
+def _verify_new_ids(table: ParquetTable) -> None:
+    """A new event could repeat the id of one in a month that is not rewritten."""
+    if compacted := table.compacted_up_to():
+        new = Probe.of(table.written_after(compacted), EVENTS.key)
+        if (repeats := new.hits(table.keys()).count() - new.count) > 0:
+            raise CompactionError(f"{repeats} events repeat another's event_id.")
 
 
 def _verify(copy: DataFrame, expected_rows: int) -> None:

@@ -12,6 +12,8 @@ from growthflow.schemas import HISTORY, TableSpec
 from growthflow.scratch import cached
 from growthflow.sinks.warehouse import Warehouse
 
+_RUN_ROWS = 100_000
+
 BAD_MESSAGES = TableSpec(
     "quarantined_messages",
     {"msg_offset": "bigint", "value": "binary", "reason": "string", "null_fields": "string"},
@@ -30,6 +32,13 @@ BAD_FEED_ITEMS = TableSpec(
     optional=("content",),
 )
 
+BAD_PAGE_FILES = TableSpec(
+    "quarantined_page_files",
+    {"file_name": "string", "body": "string"},
+    key=("file_name",),
+    optional=("body",),
+)
+
 
 def quarantine_messages(
     decoded: DataFrame, warehouse: Warehouse, report: Reporter = log_report
@@ -52,12 +61,19 @@ def quarantine_history(
     table = warehouse.table(BAD_HISTORY)
     with cached(history_rows.rejected_history(history)) as rejected:
         counts = _count_reasons(rejected, history_rows.REJECT_REASONS)
-        stored = table.read().distinct()
-        same_row = [rejected[name].eqNullSafe(stored[name]) for name in HISTORY.columns]
-        written = table.append(rejected.join(stored, same_row, "left_anti"))
+        stored, counted = table.read().distinct(), rejected.groupBy(*BAD_HISTORY.columns).count()
+        same_row = [counted[name].eqNullSafe(stored[name]) for name in HISTORY.columns]
+        written = table.append(_repeated(counted.join(stored, same_row, "left_anti")))
     report(BAD_HISTORY.name, {**counts, "written": written})
 
 
+def _repeated(counted: DataFrame) -> DataFrame:
+    """Each row ``count`` times, made in runs so that no array grows with the count."""
+    count, first = F.col("count"), F.col("first")
+    runs = counted.withColumn("first", F.explode(F.sequence(F.lit(1), count, F.lit(_RUN_ROWS))))
+    return runs.withColumn("copy", F.explode(F.sequence(first, F.least(first + _RUN_ROWS - 1, count))))
+
+
 def _count_reasons(rejected: DataFrame, reasons: Sequence[str]) -> dict[str, int]:
     counts = [F.count_if(F.col("reason") == reason).alias(reason) for reason in reasons]
     return rejected.agg(*counts).first().asDict()

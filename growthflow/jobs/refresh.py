@@ -1,8 +1,11 @@
 """The whole chain in one run, from feed pages to the dashboard's files."""
 
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
-from growthflow.jobs.backfill import backfill
+from growthflow.jobs.backfill import insert_placeholders, prepare_placeholders
 from growthflow.jobs.export import export_dashboard
 from growthflow.jobs.views import SUMMARY_VIEW, define_views
 from growthflow.reporting import Reporter, log_report
@@ -25,10 +28,14 @@ def refresh_all(
     spark = warehouse.spark
     context = StreamContext.drain(warehouse, report)
 
-    await_all(start_publisher(stream_table(spark, data_dir, POLLS), context))
-    waiting = stream_table(spark, data_dir, MESSAGES)
-    run_processor(waiting.union(published_messages(warehouse)), context)
-    backfill(read_table(spark, data_dir, HISTORY), warehouse, report=report)
+    # The history is prepared while the streams run, but stored last, since their events go first.
+    with ThreadPoolExecutor(1) as pool:
+        prepare = inheritable_thread_target(spark)(prepare_placeholders)
+        history = pool.submit(prepare, read_table(spark, data_dir, HISTORY), warehouse, report=report)
+        await_all(start_publisher(stream_table(spark, data_dir, POLLS), context))
+        waiting = stream_table(spark, data_dir, MESSAGES)
+        run_processor(waiting.union(published_messages(warehouse)), context)
+    insert_placeholders(history.result(), warehouse, report)
 
     define_views(spark, warehouse.table(EVENTS).sql_relation())
     summary = materialize(spark.table(SUMMARY_VIEW))

@@ -2,17 +2,22 @@
 
 Lookups are made for a batch that is small against the table. They measure the batch's keys first,
 then read only the table's files in that range, and broadcast the keys if they are few enough. A
-larger batch is joined by a shuffle instead.
+larger batch is joined by a shuffle instead. The keys of a micro-batch are even handed to the scan
+one by one, so that a table in the order of its key is read only in the pages that hold them.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from growthflow.operators.joins import may_broadcast, size_of
 from growthflow.scratch import materialize_measuring
+from growthflow.session import KEYS_PER_LIST
+
+_MAX_LISTED_KEYS = 2048
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: str | Column) -> DataFrame:
@@ -37,6 +42,7 @@ class Probe:
             clear of this machine's time zone.
         greatest: Its largest value, likewise.
         size_bytes: The size of all keys together, repeats included.
+        count: The number of rows.
     """
 
     rows: DataFrame
@@ -44,6 +50,7 @@ class Probe:
     least: str | None
     greatest: str | None
     size_bytes: int
+    count: int
 
     @classmethod
     def of(cls, rows: DataFrame, key: Sequence[str]) -> "Probe":
@@ -60,7 +67,7 @@ class Probe:
     @property
     def is_empty(self) -> bool:
         """Whether the batch has no rows."""
-        return self.size_bytes == 0
+        return self.count == 0
 
     @property
     def is_small(self) -> bool:
@@ -71,7 +78,7 @@ class Probe:
         """The rows of a table that have one of the keys."""
         keys = self.rows.select(self.key)
         wanted = F.broadcast(keys) if self.is_small else keys.distinct()
-        return self._in_range(stored).join(wanted, self.key, "left_semi")
+        return stored.where(self._may_hit).join(wanted, self.key, "left_semi")
 
     def misses(self, stored: DataFrame, among: DataFrame | None = None) -> DataFrame:
         """The rows of the batch, or ``among`` some derived from it, whose key a table lacks.
@@ -79,13 +86,20 @@ class Probe:
         The table must hold each key once, so that its hits are no larger than the batch.
         """
         known = stored.select(self.key)
-        known = F.broadcast(self.hits(known)) if self.is_small else self._in_range(known)
+        known = F.broadcast(self.hits(known)) if self.is_small else known.where(self._may_hit)
         return (self.rows if among is None else among).join(known, self.key, "left_anti")
 
-    def _in_range(self, stored: DataFrame) -> DataFrame:
-        leading = self.rows.schema[self.key[0]]
-        bounds = [F.lit(text).cast(leading.dataType) for text in (self.least, self.greatest)]
-        return stored.where(F.col(leading.name).between(*bounds))
+    @cached_property
+    def _may_hit(self) -> Column:
+        """A condition on the first column of the key that a scan can skip data by."""
+        name, kind = self.key[0], self.rows.schema[self.key[0]].dataType.simpleString()
+        if self.count > _MAX_LISTED_KEYS:
+            return F.col(name).between(*[F.lit(t).cast(kind) for t in (self.least, self.greatest)])
+        ordered = F.sort_array(F.collect_set(name)).cast("array<string>").cast("array<binary>")
+        texts = self.rows.agg(ordered).first()[0]
+        values = [f"CAST(string(X'{text.hex()}') AS {kind})" for text in texts]
+        lists = [values[n : n + KEYS_PER_LIST] for n in range(0, len(values), KEYS_PER_LIST)]
+        return F.expr(" OR ".join(["false", *(f"`{name}` IN ({', '.join(v)})" for v in lists)]))
 
 
 def _measures(key: Sequence[str]) -> dict[str, Column]:
@@ -93,4 +107,5 @@ def _measures(key: Sequence[str]) -> dict[str, Column]:
         "least": F.min(key[0]).cast("string"),
         "greatest": F.max(key[0]).cast("string"),
         "size_bytes": size_of(key),
+        "count": F.count("*"),
     }

@@ -1,8 +1,10 @@
 """A keyed table in a relational database."""
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from growthflow.schemas import TableSpec
 from growthflow.scratch import cached
@@ -16,15 +18,25 @@ class JdbcTable(KeyedTable):
     Spark creates a missing table without constraints. Create it beforehand with its primary
     key, so that the database also refuses rows that a retried task would write twice.
     Lookups ask for ranges of keys, so text keys need a collation that orders by code point.
+
+    A table is read in one task, unless the option ``splitAt`` lists values of the key's first
+    column, ascending and separated by commas. Each range between them is then a task of its own.
     """
 
     def __init__(self, spark: SparkSession, spec: TableSpec, options: Mapping[str, str]) -> None:
         super().__init__(spark, spec)
         self._options = {"dbtable": spec.name, "preferTimestampNTZ": "true", **options}
+        self._splits = [value for value in self._options.pop("splitAt", "").split(",") if value]
         self._save(self._no_rows(), mode="ignore")
 
     def read(self) -> DataFrame:
-        return self.spark.read.load(format="jdbc", **self._options).select(*self.spec.columns)
+        rest = self.spark.read.load(format="jdbc", **self._options).select(*self.spec.columns)
+        ranges = []
+        for value in self._splits:
+            below = F.col(self.spec.key[0]) < F.lit(value).cast(self.spec.columns[self.spec.key[0]])
+            ranges.append(rest.where(below))
+            rest = rest.where(~below)
+        return reduce(DataFrame.union, [*ranges, rest])
 
     def is_blank(self) -> bool:
         return False

@@ -38,6 +38,10 @@ class KeyedTable(ABC):
     def _write(self, rows: DataFrame) -> int:
         """Add rows that have exactly the table's columns and return their number."""
 
+    def keys(self) -> DataFrame:
+        """The stored keys, each once, for lookups."""
+        return self.read().select(*self.spec.key)
+
     def append(self, rows: DataFrame) -> int:
         """Add rows without looking at the stored keys and return their number."""
         return self._write(rows.select(*map(self._stored_value, self.spec.columns)))
@@ -53,7 +57,7 @@ class KeyedTable(ABC):
             return self.append(rows)
         with cached(rows if keys_from is None else keys_from) as batch:
             probe = Probe.of(batch, self.spec.key)
-            return 0 if probe.is_empty else self.append(probe.misses(self.read(), among=rows))
+            return 0 if probe.is_empty else self.append(probe.misses(self.keys(), among=rows))
 
     def _no_rows(self) -> DataFrame:
         nulls = [f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in self.spec.columns.items()]

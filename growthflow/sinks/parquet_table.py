@@ -1,8 +1,8 @@
 """A keyed table as a plain Parquet folder."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from growthflow.files import Folder
@@ -12,7 +12,11 @@ from growthflow.sinks.keyed_table import KeyedTable
 from growthflow.sources.folder import parquet_relation
 
 # Spark skips folders that start with an underscore, so copies are not read along with commits.
-_COMPACTED = "_compacted"
+_COMPACTED, _MERGED, _KEYS = "_compacted", "_merged", "_keys"
+
+# Each run of this many commits is merged. Even the longest takes only days to build up, so a merge
+# never holds a stream up for long.
+MERGED_RUNS = (4096, 512, 64, 8)
 
 
 class ParquetTable(KeyedTable):
@@ -21,10 +25,12 @@ class ParquetTable(KeyedTable):
     A write is staged and then renamed into place, so readers see all of it or none, and no
     stored file is ever changed or removed. The file system must rename folders atomically.
 
-    ``base`` names existing Parquet data whose rows the table begins with. They are read where
-    they lie, as commit 0, so the copy costs nothing at any size. A compacted copy,
-    ``_compacted/N``, is read in place of the base and of all commits up to N, which are then not
-    even listed.
+    Three kinds of data are read in place of commits, which are then not even listed:
+
+    - ``base`` names existing Parquet data whose rows the table begins with, as commit 0.
+    - ``_merged/FIRST-LAST`` holds a run of commits in the order of the key. The write that
+      completes a run merges it, so a read opens a few dozen folders after thousands of writes.
+    - ``_compacted/N`` is a copy of the table up to commit N, or of the parts that had changed.
     """
 
     def __init__(
@@ -34,14 +40,16 @@ class ParquetTable(KeyedTable):
         self.path = path
         self._base = base
         self._folder = Folder(spark, path)
-        self._listed: dict[str, DataFrame] = {}
+        self._copy: str | None = None
+        self._parts = {} if base is None else {"": base}
+        self._listed: dict[tuple[str, ...], DataFrame] = {}
 
     def last_commit(self) -> int:
         """The number of the newest write, 0 before the first.
 
         The numbers have no gaps, so a few probes find it among millions without a listing.
         """
-        newest, step = self._start()[0], 1
+        newest, step = 0, 1
         while step:
             if self._folder.has(_partition(newest + step)):
                 newest, step = newest + step, step * 2
@@ -49,37 +57,46 @@ class ParquetTable(KeyedTable):
                 step //= 2
         return newest
 
+    def compacted_up_to(self) -> int:
+        """The last commit that a compacted copy holds, 0 without one."""
+        return self._start()[0]
+
     def is_blank(self) -> bool:
-        return self._base is None and self.last_commit() == 0
+        return self._base is None and not self._folder.has(_partition(1))
 
     def read(self) -> DataFrame:
         return self.read_with_commit().drop("commit")
 
+    def keys(self) -> DataFrame:
+        """A copy in parts is not in the order of the key, so its keys are read from a list that is."""
+        if self.spec.revisable:
+            return super().keys()
+        commit, parts = self._start()
+        lists = [f"{p.removesuffix(name)}{_KEYS}/{name}" if name else p for name, p in parts.items()]
+        stored = self._read_fixed(lists), self.written_after(commit)
+        return DataFrame.union(*[rows.select(*self.spec.key) for rows in stored])
+
     def read_with_commit(self) -> DataFrame:
         """The current rows, each with the number of the ``commit`` that wrote it."""
         return self._current(self.history())
 
     def history(self) -> DataFrame:
         """All rows, replaced ones included, each with the number of its ``commit``."""
-        commit, path = self._start()
-        later = self.written_after(commit)
-        if path is None:
-            return later
-        return self._read_whole(path).withColumn("commit", F.lit(commit)).unionByName(later)
+        commit, parts = self._start()
+        return self._on_top(list(parts.values()), commit, self.written_after(commit))
 
     def starting_rows(self) -> DataFrame:
         """The rows of the base or the compacted copy, which :meth:`stream` may not deliver."""
-        path = self._start()[1]
-        return self._no_rows() if path is None else self._read_whole(path)
+        return self._read_fixed(list(self._start()[1].values()))
 
     def written_after(self, commit: int) -> DataFrame:
         """The rows of all later writes, each with the number of its ``commit``."""
-        return self._read_commits(range(commit + 1, self.last_commit() + 1))
+        return self._read_commits(commit, self.last_commit())
 
     def newest_write(self) -> DataFrame:
         """The rows of the last commit; none before the first."""
         newest = self.last_commit()
-        return self._read_commits([newest] if newest else [])
+        return self._read_commits(max(newest - 1, 0), newest)
 
     def latest(self, column: str) -> int | None:
         """The greatest value of a counter in the newest write, or ``None`` before the first."""
@@ -97,15 +114,14 @@ class ParquetTable(KeyedTable):
     def sql_relation(self) -> str:
         if self.spec.revisable:
             raise ValueError(f"Plain SQL would also show the replaced rows of {self.spec.name}.")
-        commit, path = self._start()
+        commit, parts = self._start()
         if self.last_commit() == commit:
             # SQL can name a folder only if some file in it gives the schema.
             self._write(self._no_rows(), keep_empty=True)
         select = f"SELECT {', '.join(self.spec.columns)} FROM"
-        parts = [f"{select} {parquet_relation(self.path)} WHERE commit > {commit}"]
-        if path is not None:
-            parts.append(f"{select} {parquet_relation(path)}")
-        return f"({' UNION ALL '.join(parts)})"
+        later = f"{select} {parquet_relation(self.path)} WHERE commit > {commit}"
+        earlier = [f"{select} {parquet_relation(path)}" for path in parts.values()]
+        return f"({' UNION ALL '.join([later, *earlier])})"
 
     def upsert(self, rows: DataFrame) -> int:
         """Add rows that replace the stored ones with the same key; return their number."""
@@ -113,39 +129,95 @@ class ParquetTable(KeyedTable):
             raise ValueError(f"Rows of {self.spec.name} cannot be replaced.")
         return self.append(rows)
 
-    def compact(self, rewrite: Callable[[DataFrame, str], None]) -> str:
+    def compact(
+        self,
+        rewrite: Callable[[DataFrame, str], None],
+        part_of: Column | None = None,
+        again: Collection[str] = (),
+    ) -> None:
         """Have ``rewrite`` store the current rows at a path, and read them from there afterwards.
 
-        Returns the folder of the copy. Other jobs may go on writing meanwhile. If ``rewrite``
-        fails, or nothing was written since the last copy, the table stays as it is.
+        Other jobs may go on writing meanwhile. If ``rewrite`` fails, or nothing has changed since
+        the last copy, the table stays as it is.
+
+        Args:
+            rewrite: Writes rows to a path.
+            part_of: The subfolder ``NAME=VALUE`` in which ``rewrite`` puts a row, if it partitions
+                them. It is then given only the parts with new rows. Pass it always or never.
+            again: Parts to rewrite even if they have no new rows.
+        """
+        start, parts = self._start()
+        if again and self.last_commit() == start:
+            self._write(self._no_rows(), keep_empty=True)
+        commit, copies = self.last_commit(), Folder(self.spark, f"{self.path}/{_COMPACTED}")
+        if copies.has(_sortable(commit)):
+            return
+        later = self._read_commits(start, commit)
+        if part_of is not None:
+            changed = {"", *again, *later.agg(F.collect_set(part_of)).first()[0]}
+            parts = {name: path for name, path in parts.items() if name in changed}
+        rows = self._current(self._on_top(list(parts.values()), start, later)).drop("commit")
+        with copies.staging() as staged:
+            rewrite(rows, staged)
+            if part_of is not None:
+                self._finish_parts(staged, replaced=[name for name in parts if name])
+            copies.publish_folder(staged, _sortable(commit))
+
+    def _finish_parts(self, staged: str, replaced: Sequence[str]) -> None:
+        """List the keys of each new part in order, and stand in for parts that lost all rows."""
+        written = Folder(self.spark, staged).names("*=*")
+        if written:
+            column = written[0].partition("=")[0]
+            keys = self.spark.read.parquet(staged).select(column, *self.spec.key)
+            keys.orderBy(*keys.columns).write.partitionBy(column).parquet(f"{staged}/{_KEYS}")
+        for name in set(replaced) - set(written):
+            for folder in (name, f"{_KEYS}/{name}"):
+                self._no_rows().write.parquet(f"{staged}/{folder}")
+
+    def _start(self) -> tuple[int, dict[str, str]]:
+        """The commit from which reading starts, and the path of each part that has rows up to it.
+
+        Data that is not in parts has the empty name. Of each other part the newest copy counts.
         """
-        commit = self.last_commit()
-        copies, name = Folder(self.spark, f"{self.path}/{_COMPACTED}"), _sortable(commit)
-        if copies.last(name) is None:
-            rows = self._current(self.history().where(F.col("commit") <= commit)).drop("commit")
-            with copies.staging() as staged:
-                rewrite(rows, staged)
-                copies.publish_folder(staged, name)
-        return f"{copies.path}/{name}"
-
-    def _start(self) -> tuple[int, str | None]:
-        """The commit from which reading starts, and the data that holds all rows up to it."""
         copy = self._folder.last(f"{_COMPACTED}/[0-9]*")
-        return (int(copy), f"{self.path}/{_COMPACTED}/{copy}") if copy else (0, self._base)
+        if copy != self._copy:
+            copies = f"{self.path}/{_COMPACTED}"
+            found = Folder(self.spark, copies).names("[0-9]*/*=*") or [copy]
+            usable = [name for name in found if name.partition("/")[0] <= copy]
+            self._parts = {name.partition("/")[2]: f"{copies}/{name}" for name in usable}
+            self._copy = copy
+        return int(copy or 0), self._parts
+
+    def _on_top(self, paths: Sequence[str], commit: int, later: DataFrame) -> DataFrame:
+        if not paths:
+            return later
+        return self._read_fixed(paths).withColumn("commit", F.lit(commit)).unionByName(later)
 
-    def _read_whole(self, path: str) -> DataFrame:
+    def _read_fixed(self, paths: Sequence[str]) -> DataFrame:
         """A base or a copy never changes, so its files are listed once and not for every batch."""
-        if path not in self._listed:
-            rows = self.spark.read.schema(self.spec.ddl).parquet(path)
-            self._listed = {path: rows.select(*self.spec.columns)}
-        return self._listed[path]
-
-    def _read_commits(self, numbers: Sequence[int]) -> DataFrame:
-        if not numbers:
-            return self._no_rows().withColumn("commit", F.lit(0))
-        reader = self.spark.read.schema(f"{self.spec.ddl}, commit int")
-        partitions = [f"{self.path}/{_partition(number)}" for number in numbers]
-        return reader.option("basePath", self.path).parquet(*partitions)
+        if not paths:
+            return self._no_rows()
+        if tuple(paths) not in self._listed:
+            rows = self.spark.read.schema(self.spec.ddl).parquet(*paths)
+            self._listed = {tuple(paths): rows.select(*self.spec.columns)}
+        return self._listed[tuple(paths)]
+
+    def _read_commits(self, after: int, last: int) -> DataFrame:
+        """Read a range of commits from the longest merged runs that lie within it."""
+        merged, single = [], []
+        while after < last:
+            fitting = (n for n in MERGED_RUNS if after % n == 0 and after + n <= last)
+            if length := next((n for n in fitting if self._folder.has(_run(after, n))), None):
+                merged.append(f"{self.path}/{_run(after, length)}")
+            else:
+                single.append(f"{self.path}/{_partition(after + 1)}")
+            after += length or 1
+        rows = self._no_rows().withColumn("commit", F.lit(0))
+        for paths, options in ((merged, {}), (single, {"basePath": self.path})):
+            if paths:
+                reader = self.spark.read.schema(f"{self.spec.ddl}, commit int").options(**options)
+                rows = rows.unionByName(reader.parquet(*paths))
+        return rows
 
     def _current(self, history: DataFrame) -> DataFrame:
         versions = self.last_commit() + (self._base is not None) if self.spec.revisable else 1
@@ -157,13 +229,24 @@ class ParquetTable(KeyedTable):
             rows.observe(written, F.count("*").alias("rows")).write.parquet(staged)
             count = written.get["rows"]
             if count or keep_empty:
-                self._commit(staged)
+                self._merge_up_to(self._commit(staged))
         return count
 
-    def _commit(self, staged: str) -> None:
+    def _commit(self, staged: str) -> int:
         number = self.last_commit() + 1
         while not self._folder.publish_folder(staged, _partition(number)):
             number += 1
+        return number
+
+    def _merge_up_to(self, commit: int) -> None:
+        """A run that a crash leaves unmerged is read from its pieces until a longer one holds it."""
+        uncompacted = commit - self.compacted_up_to()
+        if length := next((n for n in MERGED_RUNS if commit % n == 0 and n <= uncompacted), None):
+            rows = self._read_commits(commit - length, commit)
+            runs = Folder(self.spark, f"{self.path}/{_MERGED}")
+            with runs.staging() as staged:
+                rows.orderBy(*self.spec.key, "commit").write.parquet(staged)
+                self._folder.publish_folder(staged, _run(commit - length, length))
 
 
 def _sortable(commit: int) -> str:
@@ -172,3 +255,7 @@ def _sortable(commit: int) -> str:
 
 def _partition(commit: int) -> str:
     return f"commit={_sortable(commit)}"
+
+
+def _run(after: int, length: int) -> str:
+    return f"{_MERGED}/{_sortable(after + 1)}-{_sortable(after + length)}"

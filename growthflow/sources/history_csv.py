@@ -1,16 +1,22 @@
 """The history file: CSV rows that say who was active in which month."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from growthflow.schemas import HISTORY
 
+_FIELD = '(?:(?:"[^"]*+")++|[^",]*+)'
+_WHOLE_ROW = f"^{_FIELD}(?:,{_FIELD})*+$"
 
-def read_history_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
+
+def read_history_csv(spark: SparkSession, path: str, multiline: bool | None = None) -> DataFrame:
     """Read ``user_id`` and ``activity_month`` as untrimmed text from CSV files with a header.
 
     Columns are found by name, others are ignored, and files whose headers disagree fail.
-    Quoted fields may span lines, which makes each file one task; pass ``multiline=False`` to
-    split large files that are known to have no such fields.
+    Files are split among tasks unless a quoted field spans lines, which no reader can tell from
+    the middle of a file. A parallel look at the lines settles that, if ``multiline`` does not.
     """
+    if multiline is None:
+        multiline = spark.read.text(path).where(~F.col("value").rlike(_WHOLE_ROW)).count() > 0
     rows = spark.read.csv(path, header=True, enforceSchema=False, escape='"', multiLine=multiline)
     return rows.select(*HISTORY.columns)

@@ -8,27 +8,31 @@ from pyspark.sql import functions as F
 from growthflow.functions.times import to_wall_time
 
 MAX_PARTITIONS = 65_536
+MAX_BATCH_RECORDS = 10_000_000
 
 
 @dataclass(frozen=True)
 class Topic:
-    """A topic and the bootstrap servers of its cluster."""
+    """A topic, the bootstrap servers of its cluster, and the most records to take in one batch."""
 
     servers: str
     name: str
+    max_batch_records: int = MAX_BATCH_RECORDS
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        """Read the topic as a message log, from its earliest record on a first start.
-
-        All cores share the reading, even if the topic has fewer partitions.
-        """
-        records = (
-            spark.readStream.format("kafka")
-            .options(**self.connection, subscribe=self.name, startingOffsets="earliest")
-            .option("minPartitions", spark.sparkContext.defaultParallelism)
-            .load()
-        )
-        return records_to_messages(records)
+        """Read the topic as a message log, from its earliest record on a first start."""
+        options = self.read_options(spark.sparkContext.defaultParallelism)
+        return records_to_messages(spark.readStream.load(format="kafka", **options))
+
+    def read_options(self, cores: int) -> dict[str, str]:
+        """A backlog comes in bounded batches, which all cores share however few the partitions."""
+        return {
+            **self.connection,
+            "subscribe": self.name,
+            "startingOffsets": "earliest",
+            "maxOffsetsPerTrigger": str(self.max_batch_records),
+            "minPartitions": str(cores),
+        }
 
     @property
     def connection(self) -> dict[str, str]:

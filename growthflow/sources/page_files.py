@@ -6,15 +6,19 @@ from pyspark.sql import functions as F
 from growthflow.functions.times import to_wall_time
 from growthflow.schemas import STATUS_OK
 
+_NAME = r"^([0-9]+)\.json$"
+
 
 def stream_page_files(spark: SparkSession, folder: str, polled_repo: str) -> DataFrame:
     """Follow files called ``POLL_ID.json``, each the whole body of an answer, as polls.
 
     A file must be complete when it gets that name, so write it under another one first.
+    One whose name only starts like that has a null ``poll_id``, and the publisher quarantines it.
     """
     files = spark.readStream.text(folder, wholetext=True, pathGlobFilter="[0-9]*.json")
     return files.select(
-        F.substring_index("_metadata.file_name", ".", 1).cast("bigint").alias("poll_id"),
+        F.regexp_extract("_metadata.file_name", _NAME, 1).try_cast("bigint").alias("poll_id"),
+        "_metadata.file_name",
         F.lit(polled_repo).alias("polled_repo"),
         to_wall_time(F.col("_metadata.file_modification_time")).alias("polled_at"),
         F.lit(STATUS_OK).alias("status_code"),

@@ -33,7 +33,7 @@ def start_arrivals(messages: DataFrame, context: StreamContext) -> StreamingQuer
     if known.is_blank():
         stored = activity_of(context.warehouse.table(EVENTS).read())
         unannounced = [F.lit(None).alias(name) for name in KNOWN_MONTHS.optional]
-        known.append(stored.select("user_id", MONTH.label(), *unannounced))
+        known.append(stored.select("user_id", MONTH.label(), *unannounced).orderBy("user_id"))
 
     def announce(batch: DataFrame) -> int:
         with cached(activity_of(valid_messages(batch), msg_offset=F.min("msg_offset"))) as firsts:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from growthflow.jobs.quarantine import BAD_FEED_ITEMS
+from growthflow.jobs.quarantine import BAD_FEED_ITEMS, BAD_PAGE_FILES
 from growthflow.operators.feed import first_appearances, parse_pages, rejected_feed_items
 from growthflow.operators.keys import Probe
 from growthflow.operators.messages import message_json
@@ -35,17 +35,26 @@ def start_publisher(polls: DataFrame, context: StreamContext) -> StreamingQuery:
     log = context.warehouse.parquet_table(PUBLISHED)
     quarantine = context.warehouse.table(BAD_FEED_ITEMS)
 
-    def unpublished(events: DataFrame) -> DataFrame:
-        return events if log.is_blank() else Probe.of(events, PUBLISHED.key).misses(log.read())
+    def numbered(batch: DataFrame) -> DataFrame:
+        if "file_name" not in batch.columns:
+            return batch
+        misnamed = batch.where(F.col("poll_id").isNull()).dropDuplicates(BAD_PAGE_FILES.key)
+        written = context.warehouse.table(BAD_PAGE_FILES).insert_absent(misnamed)
+        context.report(BAD_PAGE_FILES.name, {"written": written})
+        return batch.where(F.col("poll_id").isNotNull())
 
     def publish(batch: DataFrame) -> int:
         unparsed_body = F.when(F.col("page").isNull(), F.col("body"))
-        with cached(parse_pages(batch).withColumn("body", unparsed_body)) as pages:
+        with cached(parse_pages(numbered(batch)).withColumn("body", unparsed_body)) as pages:
             rejected = quarantine.insert_absent(rejected_feed_items(pages))
             context.report(BAD_FEED_ITEMS.name, {"written": rejected})
             with cached(first_appearances(pages)) as events:
+                probe = Probe.of(events, PUBLISHED.key)
+                if probe.is_empty:
+                    return 0
+                unpublished = events if log.is_blank() else probe.misses(log.keys())
                 log_end = log.latest("msg_offset") or OFFSET_BASE
-                return log.append(_as_messages(unpublished(events), log_end, events.count()))
+                return log.append(_as_messages(unpublished, log_end, probe.count))
 
     return context.start(PUBLISHED.name, polls, publish)
 

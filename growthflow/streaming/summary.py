@@ -18,7 +18,7 @@ _COUNTS = (*STATUS_COUNTS, "active_users")
 USER_MONTHS = TableSpec(
     "user_months",
     {"user_id": "string", "activity_month": "date"},
-    key=("activity_month", "user_id"),
+    key=("user_id", "activity_month"),
 )
 
 # The counts include the churn after the newest month, ready for when a further month begins.
@@ -39,7 +39,8 @@ def start_summary(context: StreamContext) -> StreamingQuery:
     counts = warehouse.parquet_table(GROWTH_COUNTS)
 
     def absorb(batch: DataFrame) -> int:
-        user_months.insert_absent(activity_of(batch).select("user_id", MONTH.label()))
+        months = activity_of(batch).select("user_id", MONTH.label())
+        user_months.insert_absent(months.orderBy(*USER_MONTHS.key))
         return _catch_up(counts, user_months)
 
     if counts.is_blank():

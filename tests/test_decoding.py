@@ -2,12 +2,13 @@
 
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from growthflow.operators import feed, history, messages
 from growthflow.schemas import EVENT_FIELDS, HISTORY, POLLS
 from growthflow.sources.history_csv import read_history_csv
-from growthflow.sources.kafka import messages_to_records, records_to_messages
+from growthflow.sources.kafka import Topic, messages_to_records, records_to_messages
 from tests.support.odd_tables import ODD_LOGINS
 from tests.support.rows import REPO, at, element, frame, in_any_order, message, poll, rows_of
 
@@ -75,6 +76,16 @@ def test_kafka_records_get_unique_offsets_in_partition_order():
     assert {time for _, time, _ in log} == {at("1970-01-02")}
 
 
+def test_a_topic_is_read_from_its_start_in_bounded_batches():
+    assert Topic("broker:9092", "events", max_batch_records=500).read_options(cores=12) == {
+        "kafka.bootstrap.servers": "broker:9092",
+        "subscribe": "events",
+        "startingOffsets": "earliest",
+        "maxOffsetsPerTrigger": "500",
+        "minPartitions": "12",
+    }
+
+
 def test_kafka_records_are_keyed_by_event_id():
     published = frame("event_id string, value binary", [("7", b"{}")])
     assert messages_to_records(published).first().asDict() == {"key": b"7", "value": b"{}"}
@@ -138,3 +149,13 @@ def test_history_files_are_read_by_column_name_and_untrimmed(spark, tmp_path):
         ("back\\slash", "2023-07-01"),
         ("two\nlines", "2023-06-01"),
     ]
+
+
+@pytest.mark.parametrize(("login", "is_split"), [('a,""b""', True), ("two\nlines", False)])
+def test_a_history_file_is_split_unless_a_field_spans_lines(spark, tmp_path, login, is_split):
+    file, session = tmp_path / "history.csv", spark.newSession()
+    file.write_text("user_id,activity_month\n" + f'"{login}",2023-05-01\n' * 500)
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    rows = read_history_csv(session, str(file))
+    assert rows_of(rows) == [(login.replace('""', '"'), "2023-05-01")] * 500
+    assert (rows.rdd.getNumPartitions() > 1) == is_split

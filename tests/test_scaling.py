@@ -1,6 +1,7 @@
 """Properties of the executed plans on which the cost at scale depends."""
 
 import re
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +10,9 @@ from growthflow.operators import joins, keys, messages
 from growthflow.plans import catalog
 from growthflow.schemas import EVENTS, MESSAGES
 from growthflow.sources.folder import read_table, table_path
+from growthflow.streaming.arrivals import KNOWN_MONTHS, start_arrivals
+from growthflow.streaming.runtime import await_all
+from growthflow.streaming.summary import USER_MONTHS, start_summary
 from tests.support.rows import frame, message
 
 COPIES = 200_000
@@ -114,13 +118,29 @@ def test_a_small_batch_is_looked_up_without_shuffling_the_table(spark, hot_folde
     probe = keys.Probe.of(frame("event_id string", [("17",), ("18",)]), EVENTS.key)
     plan = executed_plan(probe.misses(read_table(spark, hot_folder, EVENTS)))
     assert shuffled_rows(plan) == []
-    assert "GreaterThanOrEqual(event_id,17)" in plan
+    assert "In(event_id, [17,18])" in plan
     assert "ReadSchema: struct<event_id:string>" in plan
 
 
-@pytest.mark.parametrize(("size", "tasks"), [(1_000, 1), (3_000_000, 8), (10**12, 1)])
-def test_a_log_is_shuffled_only_to_occupy_idle_cores(spark, folders, monkeypatch, size, tasks):
-    monkeypatch.setattr("growthflow.sources.folder.size_bytes", lambda *_: size)
-    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 8)
-    log = read_table(spark, folders["odd"], MESSAGES)
-    assert log.select(F.spark_partition_id()).distinct().count() == tasks
+def test_a_large_batch_is_looked_up_by_its_range(spark, hot_folder, executed_plan):
+    batch = spark.range(10_000, 20_000).select(F.col("id").cast("string").alias("event_id"))
+    plan = executed_plan(keys.Probe.of(batch, EVENTS.key).misses(read_table(spark, hot_folder, EVENTS)))
+    assert "GreaterThanOrEqual(event_id,10000)" in plan
+
+
+def test_a_batch_of_scattered_users_reads_only_their_pages(spark, log, context, warehouse):
+    login, time = F.format_string("user%06d", "id"), F.lit("2024-01-01").cast("timestamp_ntz")
+    fields = [F.col("id"), F.lit("PushEvent"), login, F.lit("org/lib"), time, time]
+    warehouse.table(EVENTS).append(spark.range(600_000).select(*fields).toDF(*EVENTS.columns))
+    log.run(start_arrivals, context)
+    await_all(start_summary(context))
+
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    users = session.range(600_000).where("id % 299990 < 6").select(login.alias("user_id"))
+    for spec in (KNOWN_MONTHS, USER_MONTHS):
+        table = replace(warehouse, spark=session).parquet_table(spec)
+        found = table.lookup(keys.Probe.of(users, ["user_id"]))
+        assert len(found.collect()) == 18
+        scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+        assert 18 <= scan.metrics().apply("numOutputRows").value() <= 100_000

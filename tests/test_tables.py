@@ -14,6 +14,7 @@ from growthflow import scratch
 from growthflow.files import Folder
 from growthflow.operators.keys import Probe
 from growthflow.schemas import TableSpec
+from growthflow.sinks import parquet_table
 from growthflow.sinks.csv_file import read_lines, write_csv_file
 from growthflow.sinks.warehouse import Warehouse
 from tests.support.rows import at, frame, rows_of
@@ -131,6 +132,36 @@ def test_a_compacted_table_reads_the_copy_and_later_writes_only(warehouse):
     assert folders == {"000000002", "commit=000000003"}
 
 
+def test_the_files_that_a_lookup_opens_do_not_grow_with_the_writes(warehouse, monkeypatch):
+    monkeypatch.setattr(parquet_table, "MERGED_RUNS", (27, 9, 3))
+    table, opened = warehouse.parquet_table(NOTES), []
+    for n in range(1, 29):
+        table.append(notes((n, "a")).coalesce(1))
+        opened.append(len(table.keys().inputFiles()))
+    assert (max(opened), opened[-2:]) == (6, [1, 2])
+    assert table.insert_absent(notes((5, "again"), (28, "again"))) == 0
+    for commit in (0, 10):
+        later = rows_of(table.written_after(commit), "id", "commit")
+        assert later == [(n, n) for n in range(commit + 1, 29)]
+
+
+def test_a_run_that_was_not_merged_is_read_from_its_commits(warehouse, monkeypatch):
+    table = warehouse.parquet_table(DRAFTS)
+    for n in range(1, 5):
+        monkeypatch.setattr(parquet_table, "MERGED_RUNS", () if n == 2 else (4, 2))
+        table.upsert(notes((0, str(n)), (n, "a")))
+        expected = [(0, str(n)), *[(key, "a") for key in range(1, n + 1)]]
+        assert rows_of(table.read(), "id", "text") == expected
+
+
+def test_a_database_table_can_be_read_in_ranges(warehouse, tmp_path):
+    options = {"url": f"jdbc:derby:memory:{tmp_path.name};create=true", "splitAt": "2,10"}
+    table = replace(warehouse, databases={NOTES.name: options}).table(NOTES)
+    table.append(notes(*[(n, "a") for n in (1, 2, 9, 10)]))
+    tasks = rows_of(table.read().select("id", F.spark_partition_id()))
+    assert tasks == [(1, 0), (2, 1), (9, 1), (10, 2)]
+
+
 def test_csv_files_are_ordered_and_replaced(spark, tmp_path):
     folder, schema = tmp_path / "new" / "exports", "time timestamp_ntz, users int"
     rows = [(at("2025-03-09 02:30:00.25"), None), (at("2025-01-01"), 3)]
