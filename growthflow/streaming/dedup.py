@@ -12,7 +12,7 @@ from growthflow.operators.messages import valid_messages
 from growthflow.schemas import EVENT_COLUMNS, EVENT_FIELDS, TableSpec
 from growthflow.sinks.warehouse import Warehouse
 from growthflow.streaming.event_time import with_event_time
-from growthflow.streaming.runtime import StreamContext
+from growthflow.streaming.runtime import STATE_ON_DISK, StreamContext, stream_setting
 
 UNIQUE_EVENTS = TableSpec("unique_events", EVENT_COLUMNS)
 
@@ -22,14 +22,19 @@ def start_dedup(
 ) -> StreamingQuery:
     """Append one valid message per event id to a Parquet folder, without reading any table.
 
-    An id is forgotten once the stream is a horizon past its event. Events older than the horizon
-    are dropped, since they can no longer be told from repeats.
+    An id is forgotten a horizon after the log received it, which is no sooner than a horizon after
+    its event. A copy that comes later still passes again. Since the log's clock drives this, an
+    event that is months late is let through, and one dated years ahead makes nothing expire.
+    That clock must not go back by more than the horizon; Spark's progress would count what that
+    drops as ``numRowsDroppedByWatermark``.
     """
-    events = drop_nearby_repeats(valid_messages(messages).select(*EVENT_FIELDS), ["event_id"])
-    unique = with_event_time(events, horizon_seconds).dropDuplicatesWithinWatermark(["event_id"])
-    writer = unique.select(*EVENT_FIELDS).writeStream.format("parquet")
+    valid = valid_messages(messages).select(*EVENT_FIELDS, "appended_at")
+    timed = with_event_time(drop_nearby_repeats(valid, ["event_id"]), horizon_seconds, "appended_at")
+    unique = timed.dropDuplicatesWithinWatermark(["event_id"]).select(*EVENT_FIELDS)
     output = context.warehouse.path(UNIQUE_EVENTS.name)
-    return context.launch(UNIQUE_EVENTS.name, writer.option("path", output))
+    writer = unique.writeStream.format("parquet").option("path", output)
+    with stream_setting(messages.sparkSession, *STATE_ON_DISK):
+        return context.launch(UNIQUE_EVENTS.name, writer)
 
 
 def read_unique_events(warehouse: Warehouse) -> DataFrame:

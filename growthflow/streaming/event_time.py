@@ -14,9 +14,11 @@ _DAYS_IN_400_YEARS = 146_097
 _LEAD_SECONDS = 5 * _DAYS_IN_400_YEARS * DAY_SECONDS
 
 
-def with_event_time(events: DataFrame, lateness_seconds: int) -> DataFrame:
-    """Add ``event_time``, the events' time on this clock, with a watermark that far behind."""
-    event_time = to_instant(add_seconds(F.col("event_created_at"), _LEAD_SECONDS))
+def with_event_time(
+    events: DataFrame, lateness_seconds: int, time: str = "event_created_at"
+) -> DataFrame:
+    """Add ``event_time``, the column ``time`` on this clock, with a watermark that far behind."""
+    event_time = to_instant(add_seconds(F.col(time), _LEAD_SECONDS))
     timed = events.withColumn("event_time", event_time)
     return timed.withWatermark("event_time", f"{lateness_seconds} seconds")
 

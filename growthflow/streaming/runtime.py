@@ -11,7 +11,6 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from growthflow.functions.times import add_seconds
 from growthflow.reporting import Reporter, log_report
 from growthflow.schemas import TableSpec
-from growthflow.session import is_local
 from growthflow.sinks.warehouse import Warehouse
 from growthflow.timing import BATCH_SECONDS, LATENESS_SECONDS
 
@@ -21,7 +20,8 @@ STATE_ON_DISK = (
     "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 )
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
+# By default a file stream lists its folders, in every batch, with one task for each.
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _WATCH_SECONDS = 1
 
 
@@ -50,11 +50,14 @@ class StreamContext:
         return cls(warehouse, None, report)
 
     def plausible(self, decoded: DataFrame) -> DataFrame:
-        """The messages that are not dated more than ``max_ahead_seconds`` into the future."""
+        """The messages that are not dated more than ``max_ahead_seconds`` into the future.
+
+        The query's progress counts the others, as the observed metric ``dated_ahead``.
+        """
         if self.max_ahead_seconds is None:
             return decoded
-        limit = add_seconds(F.col("appended_at"), self.max_ahead_seconds)
-        return decoded.where(F.col("event_created_at") <= limit)
+        ahead = F.col("event_created_at") > add_seconds(F.col("appended_at"), self.max_ahead_seconds)
+        return decoded.observe("dated_ahead", F.count_if(ahead).alias("messages")).where(~ahead)
 
     def launch(self, job: str, writer: DataStreamWriter) -> StreamingQuery:
         """Start a writer with this context's trigger, resuming from the progress of ``job``."""
@@ -63,7 +66,7 @@ class StreamContext:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{self.trigger_seconds} seconds")
-        with stream_setting(spark, _PARTITIONS, _state_partitions(spark)):
+        with stream_setting(spark, _LISTING_TASKS, str(spark.sparkContext.defaultParallelism)):
             return writer.option("checkpointLocation", self.warehouse.progress(job)).start()
 
     def start(self, job: str, rows: DataFrame, write: Callable[[DataFrame], int]) -> StreamingQuery:
@@ -116,10 +119,3 @@ def stream_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]
             spark.conf.unset(name)
         else:
             spark.conf.set(name, previous)
-
-
-def _state_partitions(spark: SparkSession) -> str:
-    """Spark never merges partitions of state, so its default of 200 is slow on one machine."""
-    if is_local(spark):
-        return spark.conf.get(_PARTITIONS, str(spark.sparkContext.defaultParallelism))
-    return spark.conf.get(_PARTITIONS)

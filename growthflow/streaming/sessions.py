@@ -8,7 +8,7 @@ from growthflow.functions.events import is_bot
 from growthflow.operators.messages import valid_messages
 from growthflow.schemas import EVENT_FIELDS, TableSpec
 from growthflow.streaming.event_time import bounds, with_event_time
-from growthflow.streaming.runtime import StreamContext, stream_setting
+from growthflow.streaming.runtime import STATE_ON_DISK, StreamContext, stream_setting
 from growthflow.timing import PAUSE_SECONDS
 
 SESSIONS = TableSpec(
@@ -43,5 +43,6 @@ def start_sessions(
         .where(F.col("events") >= min_events)
         .select("actor_login", *bounds("session_window", name="session"), "events")
     )
-    with stream_setting(messages.sparkSession, _MERGE_LOCALLY, "true"):
+    spark = messages.sparkSession
+    with stream_setting(spark, _MERGE_LOCALLY, "true"), stream_setting(spark, *STATE_ON_DISK):
         return context.start_inserting(sessions, SESSIONS)

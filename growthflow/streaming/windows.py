@@ -15,7 +15,7 @@ from growthflow.functions.times import MINUTE_SECONDS
 from growthflow.operators.messages import timed_messages, valid_messages
 from growthflow.schemas import EVENT_FIELDS, WINDOW_COUNTS, WINDOW_KEY, WINDOWS, TableSpec
 from growthflow.streaming.event_time import bounds, with_event_time
-from growthflow.streaming.runtime import StreamContext, stream_setting
+from growthflow.streaming.runtime import STATE_ON_DISK, StreamContext, stream_setting
 from growthflow.timing import WINDOW_SECONDS
 
 _BOUNDS = dict.fromkeys(WINDOW_KEY, "timestamp_ntz")
@@ -61,7 +61,8 @@ def start_exact_activity(messages: DataFrame, context: StreamContext) -> Streami
             F.count("actor_login").alias("unique_active_users"),
         )
 
-    return context.start_inserting(per_login, EXACT_WINDOWS, add_up)
+    with stream_setting(messages.sparkSession, *STATE_ON_DISK):
+        return context.start_inserting(per_login, EXACT_WINDOWS, add_up)
 
 
 def start_repo_activity(messages: DataFrame, context: StreamContext) -> StreamingQuery:
@@ -78,7 +79,8 @@ def start_repo_activity(messages: DataFrame, context: StreamContext) -> Streamin
             F.count_distinct("actor_login").alias("contributors"),
         )
 
-    return context.start_inserting(distinct, REPO_WINDOWS, add_up)
+    with stream_setting(messages.sparkSession, *STATE_ON_DISK):
+        return context.start_inserting(distinct, REPO_WINDOWS, add_up)
 
 
 def _start_estimating(

@@ -54,9 +54,9 @@ class Log:
         os.utime(file, (modified, modified))
         self._files, self._rows = self._files + 1, self._rows + len(table)
 
-    def add(self, *values: bytes | None) -> None:
+    def add(self, *values: bytes | None, appended: str = "2025-01-01") -> None:
         """Add a batch of messages at the next offsets, which count from 0."""
-        self.add_rows((self._rows + n, at("2025-01-01"), value) for n, value in enumerate(values))
+        self.add_rows((self._rows + n, at(appended), value) for n, value in enumerate(values))
 
     def stream(self) -> DataFrame:
         """The log from its start."""
@@ -80,6 +80,12 @@ class Log:
             self.run(start, replace(context, report=report))
 
 
+def keeps_state_on_disk(query: StreamingQuery) -> bool:
+    """Whether all the state of a query was in RocksDB."""
+    operators = query.lastProgress.stateOperators
+    return bool(operators) and all("rocksdbGetCount" in o.customMetrics for o in operators)
+
+
 def state_rows(query: StreamingQuery) -> int:
     """The rows that a query held in its state after its last batch."""
     return sum(operator.numRowsTotal for operator in query.lastProgress.stateOperators)

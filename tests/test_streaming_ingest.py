@@ -1,7 +1,6 @@
 """Publishing, ingesting and deduplicating, across batches, crashes and restarts."""
 
 import json
-from dataclasses import replace
 from functools import partial
 from pathlib import Path
 
@@ -12,16 +11,17 @@ from growthflow.jobs.compaction import compact_by_key
 from growthflow.jobs.quarantine import BAD_FEED_ITEMS, BAD_MESSAGES
 from growthflow.operators.feed import WHOLE_PAGE
 from growthflow.plans.ingestion import stream_dedup_events
-from growthflow.schemas import EVENT_FIELDS, EVENTS, MESSAGES, POLLS, WINDOWS
-from growthflow.sources.folder import stream_log
+from growthflow.schemas import EVENT_FIELDS, EVENTS, POLLS, WINDOWS
 from growthflow.streaming.dedup import drop_nearby_repeats, read_unique_events, start_dedup
 from growthflow.streaming.ingest import start_ingest
 from growthflow.streaming.processor import run_processor
 from growthflow.streaming.publisher import PUBLISHED, start_publisher
-from growthflow.streaming.runtime import StreamContext, await_all
+from growthflow.streaming.runtime import StreamContext
+from growthflow.streaming.sessions import start_sessions
+from growthflow.streaming.windows import start_exact_activity, start_repo_activity
 from tests.support.comparisons import sql_rows
 from tests.support.rows import element, frame, message, poll, rows_of
-from tests.support.streams import Log, state_rows
+from tests.support.streams import Log, keeps_state_on_disk, state_rows
 
 # Made up to be rejected.
 BROKEN = b'{"event_id": '
@@ -102,7 +102,7 @@ def test_deduplication_remembers_ids_across_a_restart_until_the_horizon(log, con
     log.add(message("1", "soon"), message("1"), message("1"), message("2"))
     log.run(start, context)
     log.add(message("1", "2025-01-01T12:30:00Z"))
-    log.add(message("3", "2025-01-02T12:00:00Z"))
+    log.add(message("3", "2025-01-02T12:00:00Z"), appended="2025-01-02 12:00")
     query = log.run(start, context)
 
     assert rows_of(read_unique_events(warehouse), "event_id") == [("1",), ("2",), ("3",)]
@@ -119,16 +119,21 @@ def test_deduplication_keeps_one_whole_message_per_id(spark, folders, folder):
     assert set(kept) <= set(valid)
 
 
-def test_an_unconfigured_local_stream_has_one_partition_of_state_per_core(spark, log, warehouse):
-    setting, session = "spark.sql.shuffle.partitions", spark.newSession()
-    session.conf.unset(setting)
+def test_deduplication_loses_no_event_to_a_wrong_or_late_time(log, context, warehouse):
+    log.add(message("1"), message("2", "2030-01-01T00:00:00Z"))
+    log.add(message("3"), message("1"))
+    log.add(message("4", "2024-03-01T00:00:00Z"), message("5"), message("2"))
+    log.add(message("4", "2024-03-01T00:00:00Z"))
+    log.run(start_dedup, context)
+    assert rows_of(read_unique_events(warehouse), "event_id") == list(zip("12345"))
+
+
+@pytest.mark.parametrize(
+    "start", [start_dedup, start_sessions, start_exact_activity, start_repo_activity]
+)
+def test_state_that_grows_with_the_events_is_kept_on_disk(log, context, start):
     log.add(message("1"))
-    context = StreamContext.drain(replace(warehouse, spark=session))
-    query = start_dedup(stream_log(session, str(log.path), MESSAGES), context)
-    await_all(query)
-    (state,) = query.lastProgress.stateOperators
-    assert state.numShufflePartitions == spark.sparkContext.defaultParallelism
-    assert session.conf.get(setting, None) is None
+    assert keeps_state_on_disk(log.run(start, context))
 
 
 def test_a_flood_of_one_message_is_thinned_before_the_shuffle():
