@@ -28,7 +28,7 @@ def score_accounts(
     A login's text supplies the label only: features and folds come from behaviour.
     """
     accounts = materialize(
-        _behaviour(events)
+        behaviour(events)
         .where(F.col("events") >= min_events)
         .select(
             "actor_login",
@@ -63,12 +63,8 @@ def growth_of_humans(events: DataFrame, scores: DataFrame, threshold: float = 0.
     return summarize(activity_of(events).join(logins, "user_id", "left_anti"))
 
 
-def _behaviour(events: DataFrame) -> DataFrame:
-    """Per login, totals that describe when, what and where it acts.
-
-    ``repos`` and ``days`` count hash buckets and level off at 64. That is enough for a feature,
-    and it keeps the whole profile to a single shuffle.
-    """
+def behaviour(events: DataFrame) -> DataFrame:
+    """Per login, totals that describe when, what and where it acts."""
     time = F.col("event_created_at")
     day, angle = F.to_date(time), clock_angle(time)
     return (
@@ -76,8 +72,8 @@ def _behaviour(events: DataFrame) -> DataFrame:
         .groupBy("actor_login")
         .agg(
             F.count("*").alias("events"),
-            F.bit_count(bit_set(F.hash("repo_name"))).alias("repos"),
-            F.bit_count(bit_set(F.hash(day))).alias("days"),
+            F.count_distinct("repo_name").alias("repos"),
+            F.count_distinct(day).alias("days"),
             F.min(day).alias("first_day"),
             F.max(day).alias("last_day"),
             bit_set(F.hour(time)).alias("hours"),

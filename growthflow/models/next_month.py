@@ -2,6 +2,9 @@
 
 An example is a user at the end of a month, described only by what was known then and labelled by
 the month that follows. The newest month is held out: it labels the test and nothing else.
+
+To score a month that is still running, every month of the history is cut after the same day, so
+that the model learns from what it will be shown. A model folder keeps each version that was saved.
 """
 
 from collections.abc import Callable
@@ -10,6 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from growthflow.files import Folder
+from growthflow.functions.events import is_contribution
 from growthflow.functions.sketches import bit_set
 from growthflow.models import logistic
 from growthflow.operators.growth import activity_of, with_neighbours
@@ -19,6 +24,7 @@ from growthflow.scratch import materialize, materialize_measuring
 
 # Spans of months over which a user's recent activity is counted.
 _LOOKBACKS = (3, 6, 12)
+_WHOLE_MONTH = 31
 
 
 @dataclass(frozen=True)
@@ -42,10 +48,14 @@ COMEBACK = Forecast("comeback_model", False, lambda: -F.col("months_away"))
 
 @dataclass(frozen=True)
 class UserHistory:
-    """Each active user month with the user's record up to then, and the newest month's number."""
+    """Each active user month with the user's record up to then, and the newest month's number.
+
+    A month is described as it stood after its ``day``, and earlier months as a whole.
+    """
 
     months: DataFrame
     newest: int
+    day: int
 
 
 def train_and_test(
@@ -57,12 +67,15 @@ def train_and_test(
 ) -> DataFrame:
     """Learn from the months before the newest, save the model, and test it on the newest.
 
+    The examples are those of the last ``training_months`` months whose outcome is known. That
+    bounds the training set and lets the model follow the present; features use all months.
+
     Returns ``user_id``, ``probability`` and what really happened, as ``label``.
     """
     before = history.newest - 1
     training = _examples(forecast, history.months, before - training_months, before - 1)
     model = logistic.fit(training, len(_features()))
-    model.save(model_path)
+    _save(model, Folder(training.sparkSession, model_path), history.day)
     held_out = _examples(forecast, history.months, before, before)
     tested = materialize(logistic.predict(model, held_out))
     report(forecast.name, logistic.quality(tested))
@@ -70,18 +83,32 @@ def train_and_test(
 
 
 def score_newest_month(forecast: Forecast, history: UserHistory, model_path: str) -> DataFrame:
-    """With a saved model, each user's ``probability`` for the month after the newest."""
+    """With a saved model, each user's ``probability`` for the month after the newest.
+
+    Of the versions that were trained for the nearest day of the month, the newest is used.
+    """
+    versions = Folder(history.months.sparkSession, model_path).names("[0-9]*-day-*")
+    if not versions:
+        raise FileNotFoundError(f"No model has been saved in {model_path}.")
+    name = min(reversed(versions), key=lambda version: abs(int(version[-2:]) - history.day))
     examples = _examples(forecast, history.months, history.newest, history.newest)
-    scored = logistic.predict(logistic.Model.load(model_path), examples)
+    scored = logistic.predict(logistic.Model.load(f"{model_path}/{name}"), examples)
     return scored.select("user_id", "probability")
 
 
-def user_history(events: DataFrame) -> UserHistory:
+def history_to_date(events: DataFrame) -> UserHistory:
+    """The history with every month cut after the day of the latest contribution."""
+    latest = events.where(is_contribution()).agg(F.dayofmonth(F.max("event_created_at")))
+    return user_history(events, latest.first()[0] or _WHOLE_MONTH)
+
+
+def user_history(events: DataFrame, through_day: int = _WHOLE_MONTH) -> UserHistory:
     """Condense the events to what training and scoring need."""
     day = F.dayofmonth("event_created_at")
+    day = F.when(day <= through_day, day)
     activity = activity_of(
         events,
-        contributions=F.count("*"),
+        contributions=F.count(day),
         days=F.bit_count(bit_set(day)),
         last_day=F.max(day),
     )
@@ -92,10 +119,21 @@ def user_history(events: DataFrame) -> UserHistory:
         "days_of_last_6": F.sum("days").over(recent[6]),
         "months_ever": F.count("*").over(so_far),
         "tenure": F.col("period") - F.min("period").over(so_far),
+        "next_is_after_cut": F.lead("days").over(so_far) == 0,
+        "after_next": F.lead("period", 2).over(so_far),
     }
     records = with_neighbours(activity).withColumns(record)
     months, span = materialize_measuring(records, newest=F.max("period"))
-    return UserHistory(months, span["newest"] or 0)
+    return UserHistory(months, span["newest"] or 0, through_day)
+
+
+def _save(model: logistic.Model, folder: Folder, day: int) -> None:
+    """Add a version by one rename, so that scoring never sees half of it."""
+    with folder.staging() as staged:
+        model.save(staged)
+        version = int((folder.last("[0-9]*-day-*") or "0").partition("-")[0]) + 1
+        while not folder.publish_folder(staged, f"{version:06d}-day-{day:02d}"):
+            version += 1
 
 
 def _features() -> list[Column]:
@@ -113,13 +151,15 @@ def _examples(forecast: Forecast, history: DataFrame, first: int, last: int) ->
     """The users whom the forecast is about, at the end of each month from ``first`` to ``last``."""
     month, as_of = F.col("period"), F.col("as_of")
     if forecast.of_active_users:
-        moments = history.where(month.between(first, last)).withColumn("as_of", month)
+        moments = history.where(month.between(first, last) & (F.col("days") > 0))
+        moments = moments.withColumn("as_of", month)
     else:
         away_from = F.greatest(month + 1, F.lit(first))
-        away_until = F.least(F.col("next") - 1, F.lit(last))
+        seen_again = F.col("next") + F.col("next_is_after_cut").cast("int")
+        away_until = F.least(seen_again - 1, F.lit(last))
         absence = F.when(away_from <= away_until, F.sequence(away_from, away_until))
         moments = history.withColumn("as_of", F.explode(absence))
-    active_next = F.col("next").eqNullSafe(as_of + 1)
+    active_next = F.col("next").eqNullSafe(as_of + 1) | F.col("after_next").eqNullSafe(as_of + 1)
     return moments.withColumn("months_away", as_of - month).select(
         "user_id",
         logistic.feature_array(_features()),

@@ -31,11 +31,16 @@ def comeback_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return tested.toDF("user_id", "comeback_probability", "resurrected")
 
 
-def churn_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each current contributor's chance of churning next month, while there is time to act."""
-    history, path = _history(spark, data_dir), _model_path(spark)
-    next_month.train_and_test(next_month.CHURN, history, path)
-    scored = next_month.score_newest_month(next_month.CHURN, history, path)
+def churn_watchlist(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Each current contributor's chance of churning next month, while there is time to act.
+
+    Without the folder of a saved model, one is trained first.
+    """
+    history = next_month.history_to_date(read_table(spark, data_dir, EVENTS))
+    if model_path is None:
+        model_path = _model_path(spark)
+        next_month.train_and_test(next_month.CHURN, history, model_path)
+    scored = next_month.score_newest_month(next_month.CHURN, history, model_path)
     return scored.toDF("user_id", "churn_probability")
 
 

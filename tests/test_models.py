@@ -1,5 +1,7 @@
 """Learned scores and groups: held-out quality, and what they must not learn from."""
 
+from datetime import timedelta
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +15,7 @@ from growthflow.plans import models
 from growthflow.schemas import EVENTS
 from growthflow.sources.folder import read_table
 from tests.support.comparisons import sql_rows
-from tests.support.rows import active_in, frame, rows_of
+from tests.support.rows import active_in, at, event, events_of, frame, rows_of
 
 FORECASTS = pytest.mark.parametrize(
     "forecast", [next_month.CHURN, next_month.COMEBACK], ids=lambda forecast: forecast.name
@@ -82,6 +84,40 @@ def test_the_watchlist_scores_everyone_who_is_active_now(spark, folders):
     assert all(0 <= probability <= 1 for _, probability in scored)
 
 
+def test_a_saved_model_is_used_and_can_be_trained_again(spark, events, folders, tmp_path):
+    def watchlist():
+        return [risk for _, risk in rows_of(models.churn_watchlist(spark, folders["sample"], path))]
+
+    path, history = str(tmp_path / "m"), next_month.history_to_date(events)
+    next_month.train_and_test(next_month.CHURN, history, path, training_months=0)
+    assert np.allclose(watchlist(), 0.5)
+    next_month.train_and_test(next_month.CHURN, history, path)
+    assert np.std(watchlist()) > 0.1
+
+
+@FORECASTS
+def test_an_unfinished_month_is_scored_at_the_right_level(spark, folders, tmp_path, forecast):
+    events = read_table(spark, folders["large"], EVENTS)
+    history = next_month.history_to_date(events.where("event_created_at < '2025-07-04'"))
+    next_month.train_and_test(forecast, history, str(tmp_path))
+    users, scores = zip(*rows_of(next_month.score_newest_month(forecast, history, str(tmp_path))))
+
+    in_august = "SELECT DISTINCT user_id FROM contributions WHERE month = '2025-08-01'"
+    active = set(sql_rows(folders["large"], "contributions", in_august))
+    outcomes = [((user,) in active) != forecast.of_active_users for user in users]
+    assert np.mean(scores) == pytest.approx(np.mean(outcomes), abs=0.04)
+    assert area_under_curve(scores, outcomes) > 0.7
+
+
+def test_behaviour_counts_repositories_and_days_exactly():
+    def wandering(count):
+        days = [at("2020-01-01") + timedelta(days=n // 2) for n in range(count)]
+        return [event(str(count), day, repo=str(n)) for n, day in enumerate(days)]
+
+    found = automation.behaviour(events_of(*wandering(100), *wandering(1000)))
+    assert rows_of(found, "repos", "days") == [(100, 50), (1000, 500)]
+
+
 def test_a_forecast_without_training_months_is_undecided(tmp_path):
     history = next_month.user_history(active_in(ann="2024-01 2024-02", bob="2024-01"))
     tested = next_month.train_and_test(next_month.CHURN, history, str(tmp_path / "m"))
