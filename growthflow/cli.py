@@ -7,6 +7,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from growthflow.jobs.archive import archive_events
 from growthflow.jobs.backfill import backfill
 from growthflow.jobs.compaction import compact_by_key, compact_events
 from growthflow.jobs.export import export_dashboard
@@ -20,7 +21,7 @@ from growthflow.jobs.statuses import (
     ingested_since,
     refresh_statuses,
 )
-from growthflow.jobs.views import define_views
+from growthflow.jobs.views import define_views, install_views
 from growthflow.models import next_month
 from growthflow.operators.growth import growth_summary
 from growthflow.operators.history import HISTORY_REPO
@@ -31,11 +32,12 @@ from growthflow.session import build_session
 from growthflow.sinks.warehouse import Warehouse
 from growthflow.sources.folder import stream_log
 from growthflow.sources.history_csv import read_history_csv
-from growthflow.sources.kafka import Topic
+from growthflow.sources.kafka import MAX_BATCH_RECORDS, Topic
 from growthflow.sources.page_files import stream_page_files
 from growthflow.streaming import windows
 from growthflow.streaming.arrivals import KNOWN_MONTHS, start_arrivals
 from growthflow.streaming.dedup import start_dedup
+from growthflow.streaming.notices import NOTICED_MONTHS, NOTICES, start_churn_notices
 from growthflow.streaming.processor import run_processor
 from growthflow.streaming.publisher import (
     PUBLISHED,
@@ -43,7 +45,7 @@ from growthflow.streaming.publisher import (
     start_publisher,
     start_relay,
 )
-from growthflow.streaming.runtime import STATE_ON_DISK, StreamContext, await_all, stream_setting
+from growthflow.streaming.runtime import StreamContext, await_all
 from growthflow.streaming.sessions import SESSIONS, start_sessions
 from growthflow.streaming.summary import USER_MONTHS, start_summary
 from growthflow.timing import BATCH_SECONDS, LATENESS_SECONDS
@@ -53,6 +55,7 @@ Parser = argparse.ArgumentParser
 
 LIVE_JOBS = {
     "arrivals": start_arrivals,
+    "churn-notices": start_churn_notices,
     "dedup": start_dedup,
     "exact-windows": windows.start_exact_activity,
     "repo-windows": windows.start_repo_activity,
@@ -68,6 +71,8 @@ GROWING_TABLES = (
     GROWTH_STATUSES,
     USER_MONTHS,
     KNOWN_MONTHS,
+    NOTICED_MONTHS,
+    NOTICES,
     SESSIONS,
     windows.EXACT_WINDOWS,
     windows.REPO_WINDOWS,
@@ -96,9 +101,7 @@ def _process(spark: SparkSession, args: Arguments) -> None:
 
 def _live(spark: SparkSession, args: Arguments) -> None:
     """Feed one of the further live tables from the messages."""
-    with stream_setting(spark, *STATE_ON_DISK):
-        query = LIVE_JOBS[args.job](_messages(spark, args), _window_context(spark, args))
-    await_all(query)
+    await_all(LIVE_JOBS[args.job](_messages(spark, args), _window_context(spark, args)))
 
 
 def _summarize(spark: SparkSession, args: Arguments) -> None:
@@ -108,8 +111,7 @@ def _summarize(spark: SparkSession, args: Arguments) -> None:
 
 def _backfill(spark: SparkSession, args: Arguments) -> None:
     """Add placeholder events for the user months in history CSV files."""
-    history = read_history_csv(spark, args.history, multiline=not args.single_line)
-    backfill(history, _warehouse(spark, args), args.repo)
+    backfill(read_history_csv(spark, args.history), _warehouse(spark, args), args.repo)
 
 
 def _export(spark: SparkSession, args: Arguments) -> None:
@@ -129,15 +131,20 @@ def _repair(spark: SparkSession, args: Arguments) -> None:
 
 
 def _compact(spark: SparkSession, args: Arguments) -> None:
-    """Rewrite the event table by month and login, and the other growing tables by their keys."""
+    """Rewrite the changed months of the event table by login."""
     warehouse = _warehouse(spark, args)
     if EVENTS.name not in warehouse.databases:
         compact_events(warehouse)
-    for spec in GROWING_TABLES:
+    for spec in GROWING_TABLES if args.all else ():
         if spec.name not in warehouse.databases:
             compact_by_key(warehouse, spec)
 
 
+def _archive(spark: SparkSession, args: Arguments) -> None:
+    """Move the old events that the monthly growth numbers do not need to the archive."""
+    archive_events(_warehouse(spark, args), args.before)
+
+
 def _classify(spark: SparkSession, args: Arguments) -> None:
     """Build the stored table of growth statuses, or refresh it from later events."""
     events, warehouse = _events(spark, args), _warehouse(spark, args)
@@ -156,7 +163,7 @@ def _sketch(spark: SparkSession, args: Arguments) -> None:
 
 def _forecast(spark: SparkSession, args: Arguments) -> None:
     """Give each contributor's chance of churning or coming back next month."""
-    forecast, history = FORECASTS[args.outcome], next_month.user_history(_events(spark, args))
+    forecast, history = FORECASTS[args.outcome], next_month.history_to_date(_events(spark, args))
     if args.train:
         next_month.train_and_test(forecast, history, args.model)
     _deliver(next_month.score_newest_month(forecast, history, args.model), args)
@@ -164,8 +171,7 @@ def _forecast(spark: SparkSession, args: Arguments) -> None:
 
 def _views(spark: SparkSession, args: Arguments) -> None:
     """Put the three growth views into the catalog, for other applications to query."""
-    events = _warehouse(spark, args).parquet_table(EVENTS)
-    define_views(spark, events.sql_relation(), permanent=True)
+    install_views(_warehouse(spark, args), args.allow_transient)
 
 
 def _sql(spark: SparkSession, args: Arguments) -> None:
@@ -184,6 +190,8 @@ def _query(spark: SparkSession, args: Arguments) -> None:
 
 def _warehouse(spark: SparkSession, args: Arguments) -> Warehouse:
     databases = {table: {"url": url, "dbtable": name} for table, url, name in args.jdbc}
+    for table, option, value in args.jdbc_option:
+        databases[table][option] = value
     return Warehouse(spark, args.warehouse, dict(args.base), databases)
 
 
@@ -205,7 +213,7 @@ def _window_context(spark: SparkSession, args: Arguments) -> StreamContext:
 
 def _messages(spark: SparkSession, args: Arguments) -> DataFrame:
     if args.kafka:
-        return Topic(*args.kafka).stream(spark)
+        return Topic(*args.kafka, args.max_records).stream(spark)
     if args.messages:
         return stream_log(spark, args.messages, MESSAGES, args.max_files)
     return published_messages(_warehouse(spark, args))
@@ -236,6 +244,14 @@ def _warehouse_options(command: Parser) -> None:
         metavar=("TABLE", "URL", "NAME"),
         help="keep a table in a database, under that name",
     )
+    command.add_argument(
+        "--jdbc-option",
+        nargs=3,
+        action="append",
+        default=[],
+        metavar=("TABLE", "OPTION", "VALUE"),
+        help="an option of Spark's JDBC source, or splitAt with keys to read in parallel between",
+    )
 
 
 def _stream_options(command: Parser) -> None:
@@ -252,6 +268,9 @@ def _message_options(command: Parser) -> None:
     source.add_argument("--messages", help="read this Parquet log, not the published messages")
     source.add_argument("--kafka", nargs=2, metavar=("SERVERS", "TOPIC"), help="read a topic")
     command.add_argument("--max-files", type=int, help="most files of the log per batch")
+    command.add_argument(
+        "--max-records", type=int, default=MAX_BATCH_RECORDS, help="most Kafka records per batch"
+    )
     command.add_argument(
         "--lateness-seconds", type=int, default=LATENESS_SECONDS, help="how long windows stay open"
     )
@@ -279,6 +298,9 @@ def _parser() -> Parser:
     ) -> Parser:
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
+        command.add_argument(
+            "--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
+        )
         for add_options in shared:
             add_options(command)
         return command
@@ -297,9 +319,6 @@ def _parser() -> Parser:
     command = add("backfill", _backfill, _warehouse_options)
     command.add_argument("--history", required=True, help="CSV file or folder")
     command.add_argument("--repo", default=HISTORY_REPO, help="repository of the history")
-    command.add_argument(
-        "--single-line", action="store_true", help="no field spans lines, so files can be split"
-    )
 
     command = add("export", _export, _warehouse_options)
     command.add_argument("--to", required=True, help="export folder")
@@ -309,9 +328,18 @@ def _parser() -> Parser:
     command.add_argument("--to", required=True, help="export folder")
 
     add("repair", _repair, _warehouse_options)
-    add("compact", _compact, _warehouse_options)
     add("sketch", _sketch, _warehouse_options)
-    add("views", _views, _warehouse_options)
+
+    command = add("compact", _compact, _warehouse_options)
+    command.add_argument("--all", action="store_true", help="also rewrite the other tables in full")
+
+    command = add("archive", _archive, _warehouse_options)
+    command.add_argument("--before", required=True, help="the UTC time before which events are old")
+
+    command = add("views", _views, _warehouse_options)
+    command.add_argument(
+        "--allow-transient", action="store_true", help="accept a catalog that ends with the process"
+    )
 
     command = add("classify", _classify, _warehouse_options)
     command.add_argument("--since", help="apply only events ingested from this UTC time on")
@@ -334,4 +362,4 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logger.setLevel(logging.INFO)
-    args.run(spark or build_session(), args)
+    args.run(spark or build_session(dict(pair.split("=", 1) for pair in args.conf)), args)

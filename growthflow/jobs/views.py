@@ -8,6 +8,9 @@ the events that other applications have stored since.
 from pyspark.sql import DataFrame, SparkSession
 
 from growthflow.functions.events import IS_CONTRIBUTION_SQL
+from growthflow.reporting import logger
+from growthflow.schemas import EVENTS
+from growthflow.sinks.warehouse import Warehouse
 
 ACTIVITY_VIEW = "user_activity"
 CLASSIFICATION_VIEW = "growth_classification"
@@ -97,6 +100,27 @@ ORDER BY activity_month
 
 _VIEWS_ON_ACTIVITY = {CLASSIFICATION_VIEW: _CLASSIFICATION_SQL, SUMMARY_VIEW: _SUMMARY_SQL}
 
+_TRANSIENT = (
+    "The catalog is held in memory, so the views will not outlast this process."
+    " Set spark.sql.catalogImplementation=hive to keep them in a metastore."
+)
+
+
+def install_views(warehouse: Warehouse, allow_transient: bool = False) -> None:
+    """Create the event table if it is absent, and put the views over it into the catalog.
+
+    Other sessions then read current numbers by name alone. Installing again keeps all rows.
+
+    Raises:
+        ValueError: If the catalog is Spark's default one, which ends with the process. With
+            ``allow_transient`` that is only a warning.
+    """
+    if warehouse.spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
+        if not allow_transient:
+            raise ValueError(_TRANSIENT)
+        logger.warning(_TRANSIENT)
+    define_views(warehouse.spark, warehouse.parquet_table(EVENTS).sql_relation(), permanent=True)
+
 
 def define_views(spark: SparkSession, events: str, permanent: bool = False) -> None:
     """Create or replace all three views over ``events``, a table name or other SQL relation.

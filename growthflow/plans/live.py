@@ -10,6 +10,7 @@ from growthflow.sources.folder import stream_table
 from growthflow.streaming import windows
 from growthflow.streaming.arrivals import read_arrivals, start_arrivals
 from growthflow.streaming.ingest import start_ingest
+from growthflow.streaming.notices import NOTICES, start_churn_notices
 from growthflow.streaming.processor import run_processor
 from growthflow.streaming.runtime import StreamContext, await_all
 from growthflow.streaming.sessions import SESSIONS, start_sessions
@@ -57,6 +58,11 @@ def stream_contributor_arrivals(spark: SparkSession, data_dir: str) -> DataFrame
     return read_arrivals(drain_messages(spark, data_dir, start_arrivals, EVENTS))
 
 
+def stream_churn_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who has churned, as soon as a month closes, and whom a late event clears of that."""
+    return drain_messages(spark, data_dir, start_churn_notices, EVENTS).table(NOTICES).read()
+
+
 def stream_growth_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the messages and update the monthly summary from the added events alone."""
     warehouse = drain_messages(spark, data_dir, start_ingest, EVENTS)

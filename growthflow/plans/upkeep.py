@@ -1,7 +1,9 @@
 """Checking and maintaining the stored tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from growthflow.jobs.archive import ARCHIVE, archive_events
 from growthflow.jobs.compaction import compact_events, month_layout
 from growthflow.jobs.repair import repair_windows
 from growthflow.jobs.statuses import build_statuses, ingested_since, refresh_statuses
@@ -48,6 +50,14 @@ def compact_raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return month_layout(compact_events(Warehouse.temporary(spark, data_dir, EVENTS)))
 
 
+def archive_old_events(spark: SparkSession, data_dir: str, cutoff: str = "2025-01-01") -> DataFrame:
+    """Archive the old events that the growth numbers do not need, and return both tables."""
+    warehouse = Warehouse.temporary(spark, data_dir, EVENTS)
+    archive_events(warehouse, cutoff)
+    kept, moved = (warehouse.table(spec).read() for spec in (EVENTS, ARCHIVE))
+    return kept.withColumn("archived", F.lit(False)).union(moved.withColumn("archived", F.lit(True)))
+
+
 def repair_stored_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correct a copy of the window table from the events, and return it with each action."""
     return repair_windows(Warehouse.temporary(spark, data_dir, EVENTS, WINDOWS))

@@ -3,17 +3,18 @@
 from datetime import date, timedelta
 from pathlib import Path
 from random import Random
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
 
-from growthflow.jobs import compaction, quarantine, sketches, statuses
+from growthflow.jobs import archive, compaction, quarantine, sketches, statuses
 from growthflow.jobs.backfill import backfill
 from growthflow.jobs.export import SUMMARY_FILE, WINDOWS_FILE
 from growthflow.jobs.refresh import refresh_all
 from growthflow.jobs.repair import repair_windows
 from growthflow.operators import estimates
-from growthflow.operators.growth import growth_statuses
+from growthflow.operators.growth import growth_statuses, growth_summary
 from growthflow.schemas import EVENTS, HISTORY, WINDOWS
 from growthflow.sinks.warehouse import Warehouse
 from growthflow.streaming.publisher import PUBLISHED
@@ -77,6 +78,55 @@ def test_compaction_orders_months_by_login_and_keeps_every_row(warehouse):
     assert stored_files(warehouse) == files
 
 
+def test_compaction_rewrites_only_the_months_that_changed(spark, warehouse, reports):
+    table = warehouse.parquet_table(EVENTS)
+    table.append(active_in(ann="2024-01 2024-02 2024-03"))
+    compaction.compact_events(warehouse, reports)
+    table.append(active_in(bob="2024-02 2024-04"))
+    before = rows_of(table.read())
+    compaction.compact_events(warehouse, reports)
+
+    assert reports.written("compaction") == [3, 3]
+    copies = {Path(file).parts[-2][-5:-3]: int(Path(file).parts[-3]) for file in table.read().inputFiles()}
+    assert copies == {"01": 1, "02": 2, "03": 1, "04": 2}
+    assert rows_of(table.read()) == rows_of(spark.sql(f"FROM {table.sql_relation()}")) == before
+    assert table.insert_absent(events_of(*before)) == 0
+
+    table.append(events_of(event("cy", "2024-05-01", event_id=before[0][0])))
+    with pytest.raises(compaction.CompactionError, match="repeat"):
+        compaction.compact_events(warehouse)
+
+
+def test_archiving_survives_an_interruption_and_is_done_once(warehouse, reports, monkeypatch):
+    staying = [
+        event("ann", "2024-01-05", event_id="10"),
+        event("ann", "2024-01-09", repo="org/other", event_id="11"),
+        event("x[bot]", "2024-03-01", event_id="12"),
+    ]
+    moving = [
+        event("x[bot]", "2024-02-29 23:59:59", event_id="8"),
+        event("ann", "2024-01-05", event_id="9"),
+    ]
+    table = warehouse.parquet_table(EVENTS)
+    table.append(events_of(*staying, *moving))
+    compaction.compact_events(warehouse)
+    before, summary = rows_of(table.read()), rows_of(growth_summary(table.read()))
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made to fail"):
+        patch.setattr(archive, "write_by_month", Mock(side_effect=OSError("made to fail")))
+        archive.archive_events(warehouse, "2024-03-01")
+    assert rows_of(table.read()) == before
+
+    archive.archive_events(warehouse, "2024-03-01", reports)
+    files = stored_files(warehouse)
+    archive.archive_events(warehouse, "2024-03-01", reports)
+    assert stored_files(warehouse) == files
+    assert reports[archive.ARCHIVE.name] == [{"moved": 2, "kept": 3}, {"moved": 0, "kept": 3}]
+    assert rows_of(table.read()) == before[:3]
+    assert rows_of(warehouse.table(archive.ARCHIVE).read()) == before[3:]
+    assert rows_of(growth_summary(table.read())) == summary
+
+
 def test_a_copy_that_fails_its_checks_is_not_put_to_use(warehouse):
     table = warehouse.parquet_table(EVENTS)
     table.append(events_of(*[event(login, "2024-01-01", event_id="same") for login in "ab"]))

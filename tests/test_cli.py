@@ -6,6 +6,7 @@ import pytest
 
 from growthflow.cli import main
 from growthflow.jobs.export import SUMMARY_FILE
+from growthflow.jobs.quarantine import BAD_PAGE_FILES
 from growthflow.jobs.sketches import MONTHLY_SKETCHES
 from growthflow.jobs.statuses import GROWTH_STATUSES
 from growthflow.jobs.views import SUMMARY_VIEW
@@ -31,13 +32,15 @@ def test_from_fetched_pages_and_history_to_the_export(run, warehouse, tmp_path):
     (pages / "1.json").write_text(json.dumps([element("1")], indent=2))
     newer = element("2", "bob", created_at="2025-09-02T13:00:00Z")
     (pages / "2.json").write_text(json.dumps([newer, element("1")]))
+    (pages / "2-retry.json").write_text(json.dumps([element("3", "dee")]))
     history.write_text("user_id,activity_month\nann,2025-08-01\ncy,2025-08-01\n")
 
     run("publish", "--pages", pages, "org/lib", "--once")
     run("process", "--once")
     run("backfill", "--history", history, "--repo", "org/lib")
     run("summarize", "--once")
-    run("compact")
+    run("compact", "--all")
+    run("archive", "--before", "2025-09-01")
     run("repair")
     run("export", "--to", tmp_path / "exports")
 
@@ -45,6 +48,7 @@ def test_from_fetched_pages_and_history_to_the_export(run, warehouse, tmp_path):
         "2025-08-01,2,0,0,0,2,",
         "2025-09-01,1,1,0,1,2,1.0",
     ]
+    assert rows_of(warehouse.table(BAD_PAGE_FILES).read(), "file_name") == [("2-retry.json",)]
     assert rows_of(read_summary(warehouse))[-1] == (month("2025-09"), 1, 1, 0, 1, 2, 1.0)
     assert rows_of(warehouse.table(WINDOWS).read(), "window_start") == [(at("2025-09-02 12:00"),)]
 
@@ -59,7 +63,9 @@ def test_derived_tables_forecasts_and_sql(spark, run, warehouse, tmp_path, capsy
     events = warehouse.table(EVENTS)
     events.append(active_in(ann="2024-01 2024-02", bob="2024-01"))
     run("classify")
-    run("views")
+    with pytest.raises(ValueError, match="will not outlast"):
+        run("views")
+    run("views", "--allow-transient")
     events.append(active_in(ann="2024-03"))
     run("classify", "--since", "2024-01-01")
     run("sketch")

@@ -11,10 +11,20 @@ from growthflow.sinks.warehouse import Warehouse
 from growthflow.sources.folder import table_path
 from growthflow.streaming.arrivals import KNOWN_MONTHS, read_arrivals, start_arrivals
 from growthflow.streaming.ingest import start_ingest
+from growthflow.streaming.notices import NOTICES, start_churn_notices
 from growthflow.streaming.runtime import StreamContext, await_all
 from growthflow.streaming.summary import GROWTH_COUNTS, USER_MONTHS, read_summary, start_summary
 from tests.support.comparisons import assert_same_table, run_sql, table_rows
-from tests.support.rows import active_in, frame, message, month, rows_of
+from tests.support.rows import (
+    active_in,
+    at,
+    event,
+    frame,
+    message,
+    month,
+    rows_of,
+    write_data_folder,
+)
 
 
 def active(login, month_text):
@@ -57,6 +67,37 @@ def test_arrivals_do_not_depend_on_batch_boundaries(log, folders, odd_batches, o
     assert_same_table(read_arrivals(odd_context.warehouse).toArrow(), expected)
 
 
+@pytest.mark.parametrize("batch_size", [1, 3, 7])
+def test_churn_is_announced_when_a_month_closes_and_withdrawn(spark, log, tmp_path, batch_size):
+    stored = [event(user, "2024-02-15") for user in ("ann", "bob", "cy")]
+    stored.append(event("dee", "2024-01-15", ingested="2024-03-20"))
+    data_dir = write_data_folder(tmp_path / "data", raw_events=stored)
+    context = StreamContext.drain(Warehouse.temporary(spark, data_dir, EVENTS))
+    arrivals = [
+        ("2024-04-01 00:09:59", active("ann", "2024-03")),
+        ("2024-04-01 00:10:00", None),
+        ("2024-04-01 00:05:00", active("bob", "2024-03")),
+        ("2024-04-02 00:00:00", active("dee", "2024-02")),
+        ("2024-04-02 00:00:00", active("dee", "2024-02")),
+        ("2024-06-01 00:10:00", active("ann", "2024-04")),
+    ]
+    rows = [(offset, at(time), value) for offset, (time, value) in enumerate(arrivals)]
+    for first in range(0, len(rows), batch_size):
+        log.add_rows(rows[first : first + batch_size])
+    log.crash(start_churn_notices, context, NOTICES.name)
+    log.run(start_churn_notices, context)
+
+    assert rows_of(context.warehouse.table(NOTICES).read()) == [
+        ("ann", month("2024-05"), "churned", 5),
+        ("bob", month("2024-03"), "churned", 1),
+        ("bob", month("2024-03"), "withdrawn", 2),
+        ("bob", month("2024-04"), "churned", 5),
+        ("cy", month("2024-03"), "churned", 1),
+        ("dee", month("2024-02"), "withdrawn", 3),
+        ("dee", month("2024-03"), "churned", 3),
+    ]
+
+
 def test_the_summary_does_not_depend_on_batch_boundaries(log, folders, odd_batches, odd_context):
     for batch in odd_batches:
         log.add_rows(batch)
