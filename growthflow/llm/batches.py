@@ -147,7 +147,7 @@ class Words:
 class Memo:
     """A costly function of distinct strings that remembers its results up to a fixed size."""
 
-    def __init__(self, function: Callable[[pa.Array], pa.Array], max_bytes: int = 32 * MEGABYTE):
+    def __init__(self, function: Callable[[pa.Array], pa.Array], max_bytes: int = 16 * MEGABYTE):
         self._function, self._max_bytes = function, max_bytes
         self._strings = pa.array([], pa.string())
         self._results = function(self._strings)

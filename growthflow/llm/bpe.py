@@ -19,13 +19,19 @@ import tokenizers
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from growthflow.llm.batches import MEGABYTE, Memo, list_array, offsets_of, python_values, slices
+from growthflow.llm.batches import (
+    MEGABYTE,
+    Memo,
+    flat_lists,
+    list_array,
+    offsets_of,
+    python_values,
+    slices,
+)
 from growthflow.llm.bpe_trie import Merges
-from growthflow.llm.text import text_or_empty
-from growthflow.llm.workers import batch_function
+from growthflow.llm.workers import batch_function, map_texts
 
-_SLICE_BYTES = 8 * MEGABYTE
-_CHUNKS_PER_TRIE = 50_000
+_CHUNKS_PER_TRIE = 20_000
 _IDS = pa.list_(pa.int32())
 
 # The last byte but one of the white space characters beyond ASCII, in UTF-8.
@@ -58,12 +64,7 @@ class Tokenizer:
     def encode(self, text: Column | str = "text") -> Column:
         """The ids of a text, as ``array<int>``. A null or empty text has none."""
         codec = self._codec
-
-        @batch_function("array<int>")
-        def encode(texts: pa.Array) -> pa.Array:
-            return pa.concat_arrays([codec.value.encode(s) for s in slices(texts, _SLICE_BYTES)])
-
-        return encode(text_or_empty(text))
+        return map_texts(lambda texts: codec.value.encode(texts), text, "array<int>")
 
     def decode(self, ids: Column | str = "ids") -> Column:
         """The text of some ids, special tokens included. Null and unknown ids yield nothing."""
@@ -76,6 +77,23 @@ class Tokenizer:
 
         return decode(F.coalesce(ids, F.array()))
 
+    def round_trip(self, text: Column | str = "text") -> Column:
+        """Encode a text and decode its ids in the same worker, which shows what encoding loses.
+
+        The result is a struct of ``packed_ids``, as the little-endian 32-bit integers that training
+        jobs read, and the ``decoded`` text.
+        """
+        codec = self._codec
+
+        def there_and_back(texts: pa.Array) -> pa.Array:
+            ids = codec.value.encode(texts)
+            values, offsets = flat_lists(ids)
+            packed = [part.tobytes() for part in np.split(values.astype("<u4"), offsets[1:-1])]
+            fields = [pa.array(packed), codec.value.decode(ids)]
+            return pa.StructArray.from_arrays(fields, ["packed_ids", "decoded"])
+
+        return map_texts(there_and_back, text, "struct<packed_ids: binary, decoded: string>")
+
     def tokenize(self, docs: DataFrame) -> DataFrame:
         """Return ``doc_id``, ``ids`` and ``n_tokens`` for every row, repeated or not."""
         encoded = docs.select("doc_id", self.encode().alias("ids"))

@@ -1,15 +1,12 @@
 """The operators applied to the tables of a data folder, with their production settings."""
 
-import hashlib
 import os
 from importlib.resources import files
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from growthflow.llm.backoff import score_against_rest
-from growthflow.llm.batches import flat_lists
 from growthflow.llm.bpe import Tokenizer
 from growthflow.llm.decontamination import find_contamination
 from growthflow.llm.language import train_language_identifier
@@ -17,7 +14,6 @@ from growthflow.llm.near_duplicates import find_near_duplicates
 from growthflow.llm.quality_classifier import train_quality_classifier
 from growthflow.llm.quality_rules import calibrate
 from growthflow.llm.toxicity import train_on_documents
-from growthflow.llm.workers import batch_function
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 
@@ -49,12 +45,12 @@ def backoff_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of their decoded text."""
-    tokenizer = load_tokenizer(spark)
-    return tokenizer.tokenize(read_table(spark, data_dir, "documents")).select(
+    docs, tokenizer = read_table(spark, data_dir, "documents"), load_tokenizer(spark)
+    return docs.select("doc_id", tokenizer.round_trip().alias("both")).select(
         "doc_id",
-        "n_tokens",
-        _digest_of_ids(F.col("ids")).alias("ids_sha256"),
-        F.sha2(tokenizer.decode("ids"), 256).alias("decoded_sha256"),
+        F.floor(F.length("both.packed_ids") / 4).alias("n_tokens"),
+        F.sha2("both.packed_ids", 256).alias("ids_sha256"),
+        F.sha2("both.decoded", 256).alias("decoded_sha256"),
     )
 
 
@@ -111,15 +107,3 @@ def _in_fold(fold: int, of: int) -> Column:
 def _predictions(docs: DataFrame, held_out: Column, score: Column, threshold: float) -> DataFrame:
     scored = docs.select("doc_id", held_out.alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
-
-
-def _digest_of_ids(ids: Column) -> Column:
-    """SHA-256 of ids as little-endian 32-bit integers, which is how training jobs store them."""
-
-    @batch_function("string")
-    def digest(lists: pa.Array) -> pa.Array:
-        values, offsets = flat_lists(lists)
-        stored = (values[start:stop].astype("<u4") for start, stop in zip(offsets, offsets[1:]))
-        return pa.array([hashlib.sha256(data).hexdigest() for data in stored], pa.string())
-
-    return digest(ids)

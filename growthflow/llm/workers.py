@@ -1,12 +1,18 @@
 """Running this package's code in Python workers."""
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
+import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from growthflow.llm.batches import MEGABYTE, slices
+from growthflow.llm.text import text_or_empty
+
+RUN_BYTES = 4 * MEGABYTE
+
 _IMPORT_ROOT = str(Path(__file__).resolve().parents[2])
 
 
@@ -26,3 +32,22 @@ def batch_function(returns: str) -> Callable[[Callable], Callable[..., Column]]:
     """A decorator that turns a function of Arrow arrays into a function of columns."""
     make_importable(SparkSession.active())
     return F.arrow_udf(returns)
+
+
+def map_texts(
+    function: Callable[[pa.Array], pa.Array],
+    text: Column | str,
+    returns: str,
+    run_bytes: int = RUN_BYTES,
+) -> Column:
+    """Apply a function to runs of whole texts, with the empty text in place of null.
+
+    Each run's results leave the worker before the next run begins, which bounds its memory.
+    """
+
+    @batch_function(returns)
+    def in_runs(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            yield from map(function, slices(batch, run_bytes))
+
+    return in_runs(text_or_empty(text))
