@@ -10,6 +10,7 @@ most of them exactly zero. The shards of the sample learn side by side, and thei
 averaged after each pass. A temperature fitted on held-out documents calibrates the probabilities.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -34,9 +35,8 @@ from growthflow.llm.batches import (
 )
 from growthflow.llm.term_counts import TermCounts, inverse_document_frequency
 from growthflow.llm.text import let
-from growthflow.llm.training import SHARDS, SLICE_BYTES, Model, sample_examples, sum_over
-from growthflow.llm.workers import batch_function
-from growthflow.scratch import materialize
+from growthflow.llm.training import Model, held, sample_examples, sum_over
+from growthflow.llm.workers import RUN_BYTES, batch_function, map_texts
 
 UNDETERMINED = "und"
 
@@ -157,12 +157,12 @@ def train_language_identifier(
     if not len(languages):
         return LanguageIdentifier(languages, np.zeros(_CHARACTERS), np.ones(buckets), state[0], 1.0)
 
-    examples = materialize(_featurize(sample, languages, buckets))
-    idf = inverse_document_frequency(examples.where("whole"), buckets)
-    for _ in range(learner.passes):
-        state = state + _mean_change(examples.where(~F.col("held_out")), idf, state, learner)
-    weights = learner.weights(state)
-    temperature = _fit_temperature(examples.where("held_out"), idf, weights)
+    with held(_featurize(sample, languages, buckets)) as examples:
+        idf = inverse_document_frequency(examples.where("whole"), buckets)
+        for _ in range(learner.passes):
+            state = state + _mean_change(examples.where(~F.col("held_out")), idf, state, learner)
+        weights = learner.weights(state)
+        temperature = _fit_temperature(examples.where("held_out"), idf, weights)
     return LanguageIdentifier(languages, _alphabet(sample), idf, weights, temperature)
 
 
@@ -188,7 +188,7 @@ def _alphabet(sample: DataFrame) -> np.ndarray:
 
     def count(batch: pa.RecordBatch) -> np.ndarray:
         counts = np.zeros(_CHARACTERS)
-        for words in map(_plain_words, slices(batch["text"], SLICE_BYTES)):
+        for words in map(_plain_words, slices(batch["text"], RUN_BYTES)):
             points, offsets = code_points(words.vocabulary)
             uses = np.bincount(words.codes, minlength=len(words.vocabulary))
             counts += np.bincount(points % _CHARACTERS, uses[segment_of(offsets)], _CHARACTERS)
@@ -201,15 +201,11 @@ def _alphabet(sample: DataFrame) -> np.ndarray:
 def _featurize(sample: DataFrame, languages: np.ndarray, buckets: int) -> DataFrame:
     """The packed ``terms`` and the ``class`` of each ``whole`` text and of its excerpts."""
 
-    @batch_function("binary")
     def count_terms(texts: pa.Array) -> pa.Array:
-        packed = []
-        for run in slices(texts, SLICE_BYTES):
-            words = _plain_words(run)
-            of_word = list_array(*_terms_of(words.vocabulary, buckets))
-            for codes in np.split(words.codes, words.offsets[1:-1]):
-                packed.append(TermCounts.pack(of_word.take(codes).flatten().to_numpy()))
-        return pa.array(packed, pa.binary())
+        words = _plain_words(texts)
+        of_word = list_array(*_terms_of(words.vocabulary, buckets))
+        of_text = map(of_word.take, np.split(words.codes, words.offsets[1:-1]))
+        return pa.array([TermCounts.pack(terms.flatten().to_numpy()) for terms in of_text])
 
     def pieces(words: Column) -> Column:
         starts = {n: F.pmod(F.hash("key", F.lit(n)), F.size(words)) + 1 for n in _EXCERPT_WORDS}
@@ -218,12 +214,11 @@ def _featurize(sample: DataFrame, languages: np.ndarray, buckets: int) -> DataFr
 
     cut = F.posexplode(let(F.split("text", r"\s+"), pieces)).alias("number", "piece")
     return sample.select("*", cut).select(
-        "shard",
         F.xxhash64("key", "number", "label").alias("turn"),
         (F.col("number") == 0).alias("whole"),
         (F.pmod("key", F.lit(5)) == 0).alias("held_out"),
         (F.array_position(F.lit(languages.tolist()), F.col("label")) - 1).alias("class"),
-        count_terms("piece").alias("terms"),
+        map_texts(count_terms, "piece", "binary").alias("terms"),
     )
 
 
@@ -241,23 +236,25 @@ def _mean_change(
     """Let every shard make one pass from ``state``; only the terms that it saw are sent back."""
     shared = examples.sparkSession.sparkContext.broadcast((idf, state))
 
-    def learn(shard: pa.Table) -> pa.Table:
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not (shard := list(batches)):
+            return
         shard_idf, start = shared.value
         own, seen = start.copy(), np.zeros(len(shard_idf), bool)
-        for batch in shard.sort_by("turn").to_batches(learner.batch_rows):
+        for batch in pa.Table.from_batches(shard).sort_by("turn").to_batches(learner.batch_rows):
             rows, values = _weighted(batch["terms"], shard_idf)
             terms, columns = np.unique(rows.terms, return_inverse=True)
             features = np.zeros((batch.num_rows, len(terms)), np.float32)
             features[segment_of(rows.offsets), columns] = values
             own[:, terms] = learner.step(own[:, terms], features, batch["class"].to_numpy())
             seen[terms] = True
-        change = {"seen": [seen.tobytes()], "change": [(own - start)[:, seen].tobytes()]}
-        return pa.table({"shard": shard["shard"][:1], **change})
+        change = (own - start)[:, seen]
+        yield pa.record_batch({"seen": [seen.tobytes()], "change": [change.tobytes()]})
 
-    learned = examples.groupBy("shard").applyInArrow(learn, "shard long, seen binary, change binary")
-    shards, total = sorted(learned.coalesce(SHARDS).collect()), np.zeros_like(state)
+    shards = examples.mapInArrow(learn, "seen binary, change binary").collect()
     shared.unpersist()
-    for _, seen, change in shards:
+    total = np.zeros_like(state)
+    for seen, change in shards:
         change = np.frombuffer(change, np.float32).reshape(2, -1, state.shape[2])
         total[:, np.frombuffer(seen, bool)] += change
     return total / max(len(shards), 1)

@@ -19,24 +19,21 @@ from growthflow.llm.batches import (
     mix,
     ngram_hashes,
     offsets_of,
-    slices,
 )
-from growthflow.llm.text import text_or_empty
-from growthflow.llm.workers import batch_function
+from growthflow.llm.workers import map_texts
 
 # The shingles of this much text stay in the processor's cache while they are hashed many times.
-_SLICE_BYTES = MEGABYTE
+_RUN_BYTES = MEGABYTE
 
 
 def shingle_set(text: Column | str, size: int) -> Column:
     """The distinct shingles of ``size`` words, as ``array<long>``."""
 
-    @batch_function("array<long>")
     def shingles(texts: pa.Array) -> pa.Array:
-        sets = (_shingle_sets(run, size) for run in slices(texts, _SLICE_BYTES))
-        return pa.concat_arrays([list_array(v.view(np.int64), offsets) for v, offsets in sets])
+        values, offsets = _shingle_sets(texts, size)
+        return list_array(values.view(np.int64), offsets)
 
-    return shingles(text_or_empty(text))
+    return map_texts(shingles, text, "array<long>", _RUN_BYTES)
 
 
 def fingerprint(text: Column | str, size: int, digits: int) -> Column:
@@ -62,11 +59,8 @@ def fingerprint(text: Column | str, size: int, digits: int) -> Column:
         fields = [pa.array(sizes), pa.array(digests), binary_rows(signatures)]
         return pa.StructArray.from_arrays(fields, ["n_shingles", "digest", "signature"])
 
-    @batch_function("struct<n_shingles: long, digest: binary, signature: binary>")
-    def fingerprints(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([summarize(run) for run in slices(texts, _SLICE_BYTES)])
-
-    return fingerprints(text_or_empty(text))
+    returns = "struct<n_shingles: long, digest: binary, signature: binary>"
+    return map_texts(summarize, text, returns, _RUN_BYTES)
 
 
 def _shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:

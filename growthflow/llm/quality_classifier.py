@@ -16,18 +16,17 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from growthflow.llm.batches import Words, binary_rows, mix, segment_of, slices, string_hashes
+from growthflow.llm.batches import Words, binary_rows, mix, segment_of, string_hashes
 from growthflow.llm.term_counts import TermCounts, inverse_document_frequency
 from growthflow.llm.training import (
-    SLICE_BYTES,
     Model,
     as_matrix,
+    held,
     label_weights,
     sample_examples,
     sum_over,
 )
-from growthflow.llm.workers import batch_function
-from growthflow.scratch import materialize
+from growthflow.llm.workers import batch_function, map_texts
 
 _BLOCK_ROWS = 256
 _POWER_STEPS = 4
@@ -96,24 +95,21 @@ def train_quality_classifier(
         neighbours: How many examples vote on a document.
         buckets: The number of hashed terms.
     """
-
-    @batch_function("binary")
-    def count_terms(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_count_terms(run, buckets) for run in slices(texts, SLICE_BYTES)])
-
     sample = sample_examples(docs, labels.where(F.col("label").isin(0, 1)), max_examples)
     weight_of = label_weights(sample)
     if not weight_of:
         return QualityClassifier(*[np.empty(0)] * 4, neighbours)
-    examples = materialize(sample.select("key", "label", count_terms("text").alias("terms")))
-    idf = inverse_document_frequency(examples, buckets)
-    projection = idf[:, None] * _leading_directions(examples, idf, dimensions)
+    terms = map_texts(lambda texts: _count_terms(texts, buckets), "text", "binary")
 
     @batch_function("binary")
     def embed(packed: pa.Array) -> pa.Array:
         return pa.concat_arrays([binary_rows(block) for block in _embed(packed, projection)])
 
-    placed = examples.select("key", "label", embed("terms").alias("vector")).toArrow().sort_by("key")
+    with held(sample.select("key", "label", terms.alias("terms"))) as examples:
+        idf = inverse_document_frequency(examples, buckets)
+        projection = idf[:, None] * _leading_directions(examples, idf, dimensions)
+        placed = examples.select("key", "label", embed("terms").alias("vector")).toArrow()
+    placed = placed.sort_by("key")
     marks, vectors = placed["label"].to_numpy(), as_matrix(placed["vector"].combine_chunks())
     weights = np.array([weight_of[mark] for mark in marks])
     return QualityClassifier(projection, vectors, marks, weights, neighbours)

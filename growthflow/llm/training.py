@@ -2,6 +2,7 @@
 
 import io
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import fields
 from typing import Any, Self
 
@@ -10,15 +11,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from growthflow.llm.batches import MEGABYTE, python_values, slices
+from growthflow.llm.batches import python_values
 from growthflow.llm.text import text_or_empty
-from growthflow.llm.workers import batch_function
+from growthflow.llm.workers import map_texts
 from growthflow.operators.joins import join_lookup
-from growthflow.scratch import materialize
+from growthflow.scratch import cached, materialize
 
 # A sample is dealt into this many shards, whatever the cluster, so that training is repeatable.
 SHARDS = 8
-SLICE_BYTES = 8 * MEGABYTE
 
 
 def sample_examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
@@ -34,8 +34,8 @@ def sample_examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> Da
         max_examples: The bound on the sample, which also bounds what is broadcast here.
 
     Returns:
-        A stored table of ``text``, ``label``, a ``key`` that is a hash of the text, the ``shard``
-        that follows from it, and the label's ``population`` among all labelled documents.
+        ``text``, ``label``, the label's ``population`` among all labelled documents, and a ``key``
+        that is a hash of the text. The rows are stored, and come in one partition for each shard.
     """
     known = labels.select("doc_id", "label").dropna()
     single = known.groupBy("doc_id").agg(F.max("label").alias("label"))
@@ -49,7 +49,23 @@ def sample_examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> Da
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     examples = texts.groupBy("doc_id", "label", "population").agg(F.max(text_or_empty()).alias("text"))
     keyed = examples.select("text", "label", "population", F.xxhash64("text").alias("key"))
-    return materialize(keyed.withColumn("shard", F.pmod("key", F.lit(SHARDS))).coalesce(SHARDS))
+    return into_shards(materialize(keyed.coalesce(SHARDS)), F.col("key"))
+
+
+def into_shards(rows: DataFrame, key: Column) -> DataFrame:
+    """Deal the rows of a sample into ``SHARDS`` partitions by an integer."""
+    return rows.repartitionById(SHARDS, F.pmod(key, F.lit(SHARDS)).cast("int"))
+
+
+@contextmanager
+def held(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep features on the executors for many passes; lost parts are computed again.
+
+    They are computed at once, so that no task needs one worker for them and another for a pass.
+    """
+    with cached(rows):
+        rows.count()
+        yield rows
 
 
 def sum_over(rows: DataFrame, summand: Callable[[pa.RecordBatch], np.ndarray]) -> np.ndarray:
@@ -100,9 +116,4 @@ class Model:
     ) -> Column:
         """Broadcast the model and apply it to runs of texts that fit into a worker's memory."""
         model = SparkSession.active().sparkContext.broadcast(self)
-
-        @batch_function(returns)
-        def predict(texts: pa.Array) -> pa.Array:
-            return pa.concat_arrays([apply(model.value, run) for run in slices(texts, SLICE_BYTES)])
-
-        return predict(text_or_empty(text))
+        return map_texts(lambda texts: apply(model.value, texts), text, returns)

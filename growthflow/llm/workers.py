@@ -49,5 +49,6 @@ def map_texts(
     def in_runs(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             yield from map(function, slices(batch, run_bytes))
+            pa.default_memory_pool().release_unused()
 
     return in_runs(text_or_empty(text))

@@ -67,7 +67,7 @@ def test_odd_rows_and_a_stored_model(spark, model, tmp_path):
 
 
 def test_the_filter_keeps_sure_texts_in_wanted_languages(model):
-    rows = [row[:2] for row in spoken(range(3), 40)] + [(3, "中文"), (4, None)]
+    rows = [row[:2] for row in spoken(range(3), 40)] + [(3, "λόγος " * 500), (4, None)]
     assert rows_of(model.keep(docs_of(rows))) == rows_of(docs_of(rows[:3]))
     assert rows_of(model.keep(docs_of(rows), wanted=["de"]), "doc_id") == [(1,)]
 
@@ -75,7 +75,7 @@ def test_the_filter_keeps_sure_texts_in_wanted_languages(model):
 @pytest.mark.parametrize(("rows", "expected"), [([], ("und", 0.0)), ([(1, "ein", "de")], ("de", 1.0))])
 def test_no_language_or_only_one(rows, expected):
     model = train_language_identifier(docs_of(rows, WITH_LANGUAGE))
-    assert predictions_of(model, [(1, "some words")]) == [(1, *expected)]
+    assert predictions_of(model, [(1, "nie eine")]) == [(1, *expected)]
     assert predictions_of(model, []) == []
 
 
