@@ -31,22 +31,20 @@ from growthflow.llm.batches import (
     python_values,
     segment_of,
     segment_sums,
-    slices,
 )
 from growthflow.llm.string_kernel import SubsequenceKernel
-from growthflow.llm.text import text_or_empty
 from growthflow.llm.training import (
-    SHARDS,
-    SLICE_BYTES,
     Model,
     as_matrix,
+    held,
+    into_shards,
     label_weights,
     sample_examples,
     sigmoid,
     sum_over,
 )
-from growthflow.llm.workers import batch_function
-from growthflow.scratch import cached, materialize, materialize_measuring
+from growthflow.llm.workers import RUN_BYTES, batch_function, map_texts
+from growthflow.scratch import materialize, materialize_measuring
 
 # A longer sentence is cut into pieces, so that harmless words cannot outweigh an insult.
 _SENTENCE_WORDS = 16
@@ -140,7 +138,7 @@ def train_on_sentences(
 
     chance = F.pmod(F.xxhash64("text"), F.lit(2**52)) / 2**52
     quota = F.when(F.col("label") == 1, 0.25 / seen["toxic"]).otherwise(0.75 / max(seen["clean"], 1))
-    sample = rows.where(chance < max_sentences * quota).repartition(SHARDS)
+    sample = into_shards(rows.where(chance < max_sentences * quota), F.hash("text"))
     spellings = F.explode(F.array("text", _with_inserted_letters("text")))
     coefficients, bias = _fit_machine(sample.withColumn("text", spellings), pa.array(chosen), cost)
     return ToxicityModel(np.array(chosen), coefficients, bias, by_worst_margin)
@@ -235,12 +233,11 @@ def _spell(words: Words) -> pa.Array:
 
 
 def _sentences_of(text: str) -> Column:
-    @batch_function("array<string>")
     def sentences(texts: pa.Array) -> pa.Array:
-        split = map(_split_sentences, slices(texts, SLICE_BYTES))
-        return pa.concat_arrays([list_array(_spell(words), offsets) for words, offsets in split])
+        words, offsets = _split_sentences(texts)
+        return list_array(_spell(words), offsets)
 
-    return sentences(text_or_empty(text))
+    return map_texts(sentences, text, "array<string>")
 
 
 def _with_inserted_letters(text: str) -> Column:
@@ -302,13 +299,10 @@ def _fit_machine(sample: DataFrame, landmarks: pa.Array, cost: float) -> tuple[n
     values, vectors = np.linalg.eigh(kernel.matrix(landmarks).astype(np.float64))
     whitening = (vectors / np.sqrt(np.maximum(values, 1e-3))).astype(np.float32)
 
-    @batch_function("binary")
     def nystroem_features(texts: pa.Array) -> pa.Array:
-        def embed(words: Words) -> pa.Array:
-            sums = segment_sums(kernel.matrix(words.vocabulary)[words.codes], words.offsets)
-            return binary_rows(np.pad(sums @ whitening, ((0, 0), (0, 1)), constant_values=1))
-
-        return pa.concat_arrays([embed(Words.of(run)) for run in slices(texts, 1 << 16)])
+        words = Words.of(texts)
+        sums = segment_sums(kernel.matrix(words.vocabulary)[words.codes], words.offsets)
+        return binary_rows(np.pad(sums @ whitening, ((0, 0), (0, 1)), constant_values=1))
 
     def normal_equations(batch: pa.RecordBatch) -> np.ndarray:
         features, signs = as_matrix(batch["features"]), 2 * batch["label"].to_numpy() - 1
@@ -317,7 +311,8 @@ def _fit_machine(sample: DataFrame, landmarks: pa.Array, cost: float) -> tuple[n
         return np.vstack([support.T @ support, signs[inside] @ support])
 
     weights = np.zeros(size, np.float32)
-    with cached(sample.select("label", nystroem_features("text").alias("features"))) as examples:
+    embedded = map_texts(nystroem_features, "text", "binary", run_bytes=RUN_BYTES // 128)
+    with held(sample.select("label", embedded.alias("features"))) as examples:
         for _ in range(_NEWTON_STEPS):
             sums = 2 * cost * sum_over(examples, normal_equations).reshape(size + 1, size)
             solution = np.linalg.solve(np.eye(size) + sums[:-1], sums[-1]).astype(np.float32)
