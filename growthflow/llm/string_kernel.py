@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 
 from growthflow.llm.batches import code_points, mix, offsets_of, segment_of, slices
 
-DECAY = 0.7
+DECAY = 0.8
 MAX_SKIPPED = 2
 POWER = 3
 

@@ -49,6 +49,8 @@ from growthflow.scratch import materialize, materialize_measuring
 # A longer sentence is cut into pieces, so that harmless words cannot outweigh an insult.
 _SENTENCE_WORDS = 16
 _SPELLED_OUT_LETTERS = 4
+# A toxic sentence is learned in this many disguises, a harmless one in one.
+_DISGUISES = 3
 _MAX_CUES = 2000
 _LONGEST_LANDMARK = 64
 _NEWTON_STEPS = 20
@@ -139,7 +141,9 @@ def train_on_sentences(
     chance = F.pmod(F.xxhash64("text"), F.lit(2**52)) / 2**52
     quota = F.when(F.col("label") == 1, 0.25 / seen["toxic"]).otherwise(0.75 / max(seen["clean"], 1))
     sample = into_shards(rows.where(chance < max_sentences * quota), F.hash("text"))
-    spellings = F.explode(F.array("text", _with_inserted_letters("text")))
+    disguises = [_with_inserted_letters("text", seed) for seed in range(_DISGUISES)]
+    count = F.when(F.col("label") == 1, _DISGUISES).otherwise(1)
+    spellings = F.explode(F.slice(F.array("text", *disguises), 1, 1 + count))
     coefficients, bias = _fit_machine(sample.withColumn("text", spellings), pa.array(chosen), cost)
     return ToxicityModel(np.array(chosen), coefficients, bias, by_worst_margin)
 
@@ -240,12 +244,12 @@ def _sentences_of(text: str) -> Column:
     return map_texts(sentences, text, "array<string>")
 
 
-def _with_inserted_letters(text: str) -> Column:
+def _with_inserted_letters(text: str, seed: int) -> Column:
     """A sentence with one arbitrary letter put into each of its words."""
 
     def disguised(word: Column) -> Column:
-        place = F.pmod(F.hash(text, word), F.length(word) + 1) + 1
-        letter = F.char(ord("a") + F.pmod(F.hash(word, text), F.lit(26)))
+        place = F.pmod(F.hash(text, word, F.lit(seed)), F.length(word) + 1) + 1
+        letter = F.char(ord("a") + F.pmod(F.hash(word, text, F.lit(seed)), F.lit(26)))
         return F.overlay(word, letter, place, 0)
 
     return F.array_join(F.transform(F.split(text, " "), disguised), " ")
