@@ -4,8 +4,9 @@ A text that is very short or mostly repeats itself always fails. All other cutof
 labels, by the "learn then test" procedure (Angelopoulos et al., 2021):
 
 1. One part of the labelled documents proposes, for each signal, the cutoff that best tells bad
-   from good. Scaling all proposals by a common slack gives a sequence of ever milder rule sets.
-2. The other part is held out. For each stratum, such as a language, an exact binomial test walks
+   from good in a stratum, such as a language, or failing that in all strata together. Scaling the
+   proposals by a common slack gives a sequence of ever milder rule sets.
+2. The other part is held out. For each stratum, an exact binomial test walks
    that sequence from mild to strict for as long as it proves the rate of false rejections to be
    within the limit. Testing in a fixed sequence spends no error probability, and a Bonferroni
    correction divides it among the strata.
@@ -44,6 +45,12 @@ SIGNALS = {
 # Signals and cutoffs are compared as whole steps of 2% on a logarithmic scale of fixed length.
 _STEP = 1.02
 _LAST_STEP = 400
+# A cutoff is proposed only if it rejects this many more bad documents than good ones.
+_MIN_GAIN = 2
+# Proposals treat a good document as this many steps worse than it is, and its loss as this many
+# mistakes. A signal that only just tells the two kinds apart then proposes nothing.
+_SAFETY_STEPS = 5
+_COST_OF_GOOD = 5
 
 
 def measures(text: Column | str = "text") -> Column:
@@ -145,12 +152,12 @@ def calibrate(
     examples = materialize(sound.select("stratum", "label", "hash", steps.alias("own")).distinct())
 
     held_out = F.pmod("hash", F.lit(1000)) < 1000 * holdout_share
-    proposal = materialize(_propose(examples.where(~held_out)))
     good = examples.where(held_out & (F.col("label") == 1))
-    return QualityRules(by, materialize(_certify(good, proposal, max_false_rejection, confidence)))
+    proposals = materialize(_propose(examples.where(~held_out), good.select("stratum").distinct()))
+    return QualityRules(by, materialize(_certify(good, proposals, max_false_rejection, confidence)))
 
 
-def allowed_failures(trials: Column, rate: float, significance: Column) -> Column:
+def allowed_failures(trials: Column, rate: float, significance: float) -> Column:
     """The most failures that still prove the true rate to be below ``rate``, or -1 if none do.
 
     That is the largest k with P(Binomial(trials, rate) <= k) <= significance, which is at most
@@ -174,27 +181,37 @@ def allowed_failures(trials: Column, rate: float, significance: Column) -> Colum
     return F.aggregate(F.sequence(F.lit(0), F.floor(trials * rate)), empty, add)["allowed"]
 
 
-def _propose(examples: DataFrame) -> DataFrame:
-    """One row with a map from each useful signal to the step that makes the fewest mistakes."""
-    signals = examples.select("label", F.inline("own").alias("signal", "step"))
-    histogram = signals.groupBy("signal", "step").agg(F.sum(1 - 2 * F.col("label")).alias("gain"))
-    downwards = Window.partitionBy("signal").orderBy(F.desc("step"))
-    options = histogram.select(
-        "signal",
-        F.sum("gain").over(downwards).alias("gain"),
-        F.floor((F.col("step") + F.lead("step").over(downwards)) / 2).alias("cutoff"),
+def _propose(examples: DataFrame, strata: DataFrame) -> DataFrame:
+    """For each ``stratum``, a ``proposal`` that maps the useful signals to their cutoffs."""
+    own = strata.join(_best_cutoffs(examples, "stratum"), "stratum", "left")
+    both = own.withColumn("pooled", _best_cutoffs(examples).scalar())
+    merged = F.map_zip_with(F.coalesce("steps", "pooled"), "pooled", lambda _, a, b: F.coalesce(a, b))
+    return both.select("stratum", merged.alias("proposal"))
+
+
+def _best_cutoffs(examples: DataFrame, *by: str) -> DataFrame:
+    """For each group, the ``steps`` that make the fewest mistakes, each in the middle of its gap."""
+    signals = examples.select(*by, "label", F.inline("own").alias("signal", "step"))
+    step = (F.col("step") + _SAFETY_STEPS * F.col("label")).alias("step")
+    gain = F.sum(F.when(F.col("label") == 1, -_COST_OF_GOOD).otherwise(1)).alias("gain")
+    downwards = Window.partitionBy(*by, "signal").orderBy(F.desc("step"))
+    options = (
+        signals.groupBy(*by, "signal", step)
+        .agg(gain)
+        .withColumn("gain", F.sum("gain").over(downwards))
+        .withColumn("cutoff", F.floor((F.col("step") + F.lead("step").over(downwards)) / 2))
+        .where((F.col("gain") >= _MIN_GAIN) & F.col("cutoff").isNotNull())
     )
-    useful = options.where((F.col("gain") > 0) & F.col("cutoff").isNotNull())
-    best = useful.groupBy("signal").agg(F.max(F.struct("gain", "cutoff"))["cutoff"].alias("cutoff"))
-    return best.agg(F.map_from_entries(F.collect_list(F.struct("signal", "cutoff"))).alias("steps"))
+    best = options.groupBy(*by, "signal").agg(F.max(F.struct("gain", "cutoff")).alias("best"))
+    steps = F.map_from_entries(F.collect_list(F.struct("signal", "best.cutoff")))
+    return best.groupBy(*by).agg(steps.alias("steps"))
 
 
-def _certify(good: DataFrame, proposal: DataFrame, rate: float, confidence: float) -> DataFrame:
-    """For each stratum, the proposal with the least slack that passes the binomial test."""
-    own = good.select("stratum", "own", proposal.scalar().alias("proposal"))
+def _certify(good: DataFrame, proposals: DataFrame, rate: float, confidence: float) -> DataFrame:
+    """For each stratum, its proposal with the least slack that passes the binomial test."""
     excess = F.transform("own", lambda s: s["value"] - F.col("proposal")[s["key"]])
-    needed = F.greatest(F.array_max(excess), F.lit(0))
-    histogram = own.groupBy("stratum", needed.alias("slack")).count()
+    needed = F.greatest(F.array_max(excess), F.lit(0)).alias("slack")
+    histogram = join_lookup(good, proposals, ["stratum"], ["hash"]).groupBy("stratum", needed).count()
     strata = histogram.groupBy("stratum").agg(
         F.sum("count").alias("held_out"), F.collect_list(F.struct("slack", "count")).alias("needs")
     )
@@ -203,11 +220,11 @@ def _certify(good: DataFrame, proposal: DataFrame, rate: float, confidence: floa
         beyond = F.filter("needs", lambda need: need["slack"] > slack)
         return F.aggregate(beyond["count"], F.lit(0).cast("long"), lambda total, n: total + n)
 
-    significance = (1 - confidence) / good.agg(F.count_distinct("stratum")).scalar()
-    tested = strata.withColumns({"significance": significance, "proposal": proposal.scalar()})
+    significance = (1 - confidence) / max(proposals.count(), 1)
+    tested = strata.join(proposals, "stratum")
     slacks = F.array_append(F.col("needs")["slack"], F.lit(0).cast("long"))
     least = let(
-        allowed_failures(F.col("held_out"), rate, F.col("significance")),
+        allowed_failures(F.col("held_out"), rate, significance),
         lambda allowed: F.array_min(F.filter(slacks, lambda slack: rejected_at(slack) <= allowed)),
     )
     certified = tested.withColumn("slack", F.explode(F.array_compact(F.array(least))))

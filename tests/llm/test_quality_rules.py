@@ -49,7 +49,7 @@ def test_the_binomial_bound_is_exact():
         return sum(Fraction(mass, 20**trials) <= Fraction(1, 100) for mass in accumulate(terms)) - 1
 
     sizes = [1, 89, 90, 129, 130, 1000, 16_000]
-    found = frame("n bigint", zip(sizes)).select("n", allowed_failures(F.col("n"), 0.05, F.lit(0.01)))
+    found = frame("n bigint", zip(sizes)).select("n", allowed_failures(F.col("n"), 0.05, 0.01))
     assert rows_of(found) == [(n, exact(n)) for n in sizes]
     assert (exact(89), exact(90)) == (-1, 0)
 
