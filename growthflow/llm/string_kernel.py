@@ -15,8 +15,8 @@ import pyarrow.compute as pc
 
 from growthflow.llm.batches import code_points, mix, offsets_of, segment_of, slices
 
-DECAY = 0.8
-MAX_SKIPPED = 2
+DECAY = 0.7
+MAX_SKIPPED = 3
 POWER = 3
 
 # An occurrence is one integer, of its word, its hashed characters and how many others it skips.
