@@ -10,12 +10,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from growthflow.llm.batches import MEGABYTE, python_values
 from growthflow.llm.http_payload import Response, read_response
 from growthflow.llm.warc import digest, header, new_record, parse_headers, record_id
-from growthflow.llm.workers import batch_function
+from growthflow.llm.workers import map_runs
 from growthflow.operators.columns import with_costly_column
 
-_RESPONSE = pa.struct(
+_PLAIN_TEXT = "text/plain; charset=utf-8"
+_PAGE = "head string, problem string, text string, title string, links array<string>"
+_PAGE_ARROW = pa.struct(
     [(name, pa.list_(pa.string()) if name == "links" else pa.string()) for name in Response._fields]
 )
 
@@ -36,8 +39,8 @@ def derive_records(records: DataFrame) -> DataFrame:
     responses = records.where(F.lower(header("WARC-Type")) == "response").select(
         "version", "headers", F.coalesce("block", F.lit(b"")).alias("block")
     )
-    parsed = responses.withColumn("page", _read_responses(F.col("block")))
-    sources = with_costly_column(parsed, "source", _describe_source())
+    read = map_runs(_read_responses, F.col("block"), _PAGE, MEGABYTE)
+    sources = with_costly_column(responses.withColumn("page", read), "source", _describe_source())
 
     source, page = F.col("source"), F.col("page")
     identity = source["id"], source["uri"], source["block_digest"]
@@ -47,8 +50,8 @@ def derive_records(records: DataFrame) -> DataFrame:
         F.lit(2),
         *(F.lit("metadata"), record_id(F.lit("metadata"), *identity), _metadata_json()),
         *(F.lit("conversion"), F.col("conversion_id"), page["text"]),
-    )
-    rows = named.select("source", "conversion_id", derived.alias("warc_type", "record_id", "content"))
+    ).alias("warc_type", "record_id", "content")
+    rows = named.select("source", "conversion_id", derived)
 
     is_metadata = F.col("warc_type") == "metadata"
     headers = {
@@ -58,7 +61,7 @@ def derive_records(records: DataFrame) -> DataFrame:
         "WARC-Target-URI": source["uri"],
         "WARC-Refers-To": source["id"],
         "WARC-Concurrent-To": F.when(is_metadata, F.col("conversion_id")),
-        "Content-Type": F.when(is_metadata, "application/json").otherwise("text/plain; charset=utf-8"),
+        "Content-Type": F.when(is_metadata, "application/json").otherwise(_PLAIN_TEXT),
     }
     return rows.where(F.col("record_id").isNotNull()).select(
         "warc_type",
@@ -70,12 +73,8 @@ def derive_records(records: DataFrame) -> DataFrame:
     )
 
 
-def _read_responses(block: Column) -> Column:
-    @batch_function("head string, problem string, text string, title string, links array<string>")
-    def read_responses(blocks: pa.Array) -> pa.Array:
-        return pa.array((read_response(data.as_py()) for data in blocks), _RESPONSE, size=len(blocks))
-
-    return read_responses(block)
+def _read_responses(blocks: pa.Array) -> pa.Array:
+    return pa.array(list(map(read_response, python_values(blocks))), _PAGE_ARROW)
 
 
 def _describe_source() -> Column:

@@ -26,7 +26,6 @@ _RECORD_END = b"\r\n\r\n"
 _VERSION = re.compile(rb"WARC/\d+\.\d+\r?\n")
 _LENGTH = re.compile(rb"^content-length[ \t]*:[ \t]*(\d{1,18})\s*$", re.IGNORECASE | re.MULTILINE)
 _FRAMED_COLUMNS = ("file", "head", "block", "problem")
-_BATCH_BYTES = 4 * MEGABYTE
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
@@ -46,8 +45,8 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     whole = spark.read.load(path, "binaryFile", pathGlobFilter="*.warc{,.wat,.wet}")
     restored = F.concat(F.col("value").cast("binary"), F.lit(_RECORD_END))
     pieces = whole.select(file, "content").union(streamed.select(file, restored))
-    framed = pieces.mapInArrow(_frame_files, "file string, head string, block binary, problem string")
-    return framed.select(
+    schema = "file string, head string, block binary, problem string"
+    return pieces.mapInArrow(_frame_files, schema).select(
         "file",
         F.regexp_substr("head", F.lit(r"^\S+")).alias("version"),
         parse_headers(F.col("head")).alias("headers"),
@@ -136,7 +135,7 @@ def _frame_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for head, block, problem in _frame(stream):
             rows.append((file, head.decode("utf-8", "replace"), block, problem))
             size += len(head) + len(block)
-            if size >= _BATCH_BYTES:
+            if size >= MEGABYTE:
                 yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(columns)))
                 rows, size = [], 0
     yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(columns)))

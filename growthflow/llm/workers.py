@@ -34,13 +34,13 @@ def batch_function(returns: str) -> Callable[[Callable], Callable[..., Column]]:
     return F.arrow_udf(returns)
 
 
-def map_texts(
+def map_runs(
     function: Callable[[pa.Array], pa.Array],
-    text: Column | str,
+    values: Column,
     returns: str,
     run_bytes: int = RUN_BYTES,
 ) -> Column:
-    """Apply a function to runs of whole texts, with the empty text in place of null.
+    """Apply a function to runs of whole strings or binary values, none of which may be null.
 
     Each run's results leave the worker before the next run begins, which bounds its memory.
     """
@@ -51,4 +51,14 @@ def map_texts(
             yield from map(function, slices(batch, run_bytes))
             pa.default_memory_pool().release_unused()
 
-    return in_runs(text_or_empty(text))
+    return in_runs(values)
+
+
+def map_texts(
+    function: Callable[[pa.Array], pa.Array],
+    text: Column | str,
+    returns: str,
+    run_bytes: int = RUN_BYTES,
+) -> Column:
+    """Like :func:`map_runs`, with the empty text in place of null."""
+    return map_runs(function, text_or_empty(text), returns, run_bytes)
