@@ -61,10 +61,8 @@ def _subsequences(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     points, offsets = code_points(pc.binary_join_element_wise("<", words, ">", ""))
     word = segment_of(offsets)
     room = offsets[word + 1] - np.arange(len(word)) - 1
-    first, second, third = (
-        (mix(points.astype(np.uint64) * 3 + role) >> (64 - _HASH_BITS)).astype(np.int64) << _SKIP_BITS
-        for role in range(3)
-    )
+    roles = (mix(points.astype(np.uint64) * 3 + role) >> (64 - _HASH_BITS) for role in range(3))
+    first, second, third = (hashes.astype(np.int64) << _SKIP_BITS for hashes in roles)
     first |= word << (_HASH_BITS + _SKIP_BITS)
     found = [
         (first[:-c] ^ second[b : b - c] ^ third[c:] | (c - 2))[room[:-c] >= c] for b, c in _STEPS

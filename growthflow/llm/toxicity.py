@@ -32,6 +32,7 @@ from growthflow.llm.batches import (
     segment_of,
     segment_sums,
 )
+from growthflow.llm.linear import fit_logistic, fit_svm, sigmoid
 from growthflow.llm.string_kernel import SubsequenceKernel
 from growthflow.llm.training import (
     Model,
@@ -40,8 +41,6 @@ from growthflow.llm.training import (
     into_shards,
     label_weights,
     sample_examples,
-    sigmoid,
-    sum_over,
 )
 from growthflow.llm.workers import RUN_BYTES, batch_function, map_texts
 from growthflow.scratch import materialize, materialize_measuring
@@ -53,7 +52,6 @@ _SPELLED_OUT_LETTERS = 4
 _DISGUISES = 3
 _MAX_CUES = 2000
 _LONGEST_LANDMARK = 64
-_NEWTON_STEPS = 20
 _EVIDENCE_SIZE = 5
 
 
@@ -123,23 +121,25 @@ def train_on_sentences(
     """Train the machine. A text then scores over one half if it has a sentence that is toxic.
 
     Args:
-        sentences: ``text`` and ``label``, 1 for toxic and 0 for harmless. Other rows are ignored,
-            and repeated ones count once. Without a toxic sentence nothing is found toxic.
+        sentences: ``text`` and ``label``, 1 for toxic and 0 for harmless. Other rows and those
+            without a letter are ignored, and repeated ones count once. Without a toxic sentence
+            nothing is found toxic.
         max_sentences: About the most sentences to learn from, of which at most a quarter are
             toxic. The landmarks are chosen on all.
         landmarks: The most landmark words.
         cost: The weight of the squared hinge loss against the norm of the machine.
     """
-    usable = sentences.where(F.col("label").isin(0, 1) & F.col("text").isNotNull())
+    usable = sentences.where(F.col("label").isin(0, 1))
     spelled = usable.select("label", F.array_join(_sentences_of("text"), " ").alias("text"))
-    rows, seen = materialize_measuring(spelled.distinct(), **_label_counts())
+    rows, seen = materialize_measuring(spelled.where("text != ''").distinct(), **_label_counts())
     chosen = _choose_landmarks(_word_evidence(rows, **seen), landmarks) if seen["toxic"] else []
     by_worst_margin = 3 * np.eye(_EVIDENCE_SIZE)[1]
     if not chosen:
         return ToxicityModel(np.array([], str), np.empty(0, np.float32), -1.0, by_worst_margin)
 
     chance = F.pmod(F.xxhash64("text"), F.lit(2**52)) / 2**52
-    quota = F.when(F.col("label") == 1, 0.25 / seen["toxic"]).otherwise(0.75 / max(seen["clean"], 1))
+    of_toxic, of_clean = 0.25 / seen["toxic"], 0.75 / max(seen["clean"], 1)
+    quota = F.when(F.col("label") == 1, of_toxic).otherwise(of_clean)
     sample = into_shards(rows.where(chance < max_sentences * quota), F.hash("text"))
     disguises = [_with_inserted_letters("text", seed) for seed in range(_DISGUISES)]
     count = F.when(F.col("label") == 1, _DISGUISES).otherwise(1)
@@ -171,8 +171,8 @@ def train_on_documents(
     table, weight_of = sample.select("label", evidence).toArrow(), label_weights(sample)
     marks = table["label"].to_numpy()
     weights = np.array([weight_of[mark] for mark in marks])
-    curve = _fit_curve(as_matrix(table["evidence"].combine_chunks()), marks, weights / weights.mean())
-    return replace(model, curve=curve)
+    rows = as_matrix(table["evidence"].combine_chunks())
+    return replace(model, curve=fit_logistic(rows, marks, weights / weights.mean()))
 
 
 def label_sentences(examples: DataFrame) -> DataFrame:
@@ -266,7 +266,8 @@ def _word_evidence(rows: DataFrame, toxic: int, clean: int) -> DataFrame:
     """
     words = rows.select("label", F.explode(F.array_distinct(F.split("text", " "))).alias("word"))
     counts = [count.alias(name) for name, count in _label_counts().items()]
-    counted = words.where(F.length("word").between(1, _LONGEST_LANDMARK)).groupBy("word").agg(*counts)
+    eligible = words.where(F.length("word").between(1, _LONGEST_LANDMARK))
+    counted = eligible.groupBy("word").agg(*counts)
     total = F.col("toxic") + F.col("clean")
 
     def surprise(count: Column, overall: int) -> Column:
@@ -279,7 +280,7 @@ def _word_evidence(rows: DataFrame, toxic: int, clean: int) -> DataFrame:
 
 
 def _choose_landmarks(evidence: DataFrame, count: int) -> list[str]:
-    """The words with most evidence, and then the frequent harmless words that are most like them."""
+    """The words with most evidence, then the frequent harmless words that are most like them."""
 
     def top(words: DataFrame, merit: Column, limit: int) -> list[str]:
         rated = words.select("word", merit.alias("merit")).orderBy(F.desc("merit"), "word")
@@ -298,8 +299,8 @@ def _choose_landmarks(evidence: DataFrame, count: int) -> list[str]:
 
 
 def _fit_machine(sample: DataFrame, landmarks: pa.Array, cost: float) -> tuple[np.ndarray, float]:
-    """Minimize half the squared norm plus ``cost`` times the squared hinge loss."""
-    kernel, size = SubsequenceKernel(landmarks), len(landmarks) + 1
+    """The coefficients of the landmarks and the bias, from a linear machine in Nyström space."""
+    kernel = SubsequenceKernel(landmarks)
     values, vectors = np.linalg.eigh(kernel.matrix(landmarks).astype(np.float64))
     whitening = (vectors / np.sqrt(np.maximum(values, 1e-3))).astype(np.float32)
 
@@ -308,30 +309,7 @@ def _fit_machine(sample: DataFrame, landmarks: pa.Array, cost: float) -> tuple[n
         sums = segment_sums(kernel.matrix(words.vocabulary)[words.codes], words.offsets)
         return binary_rows(np.pad(sums @ whitening, ((0, 0), (0, 1)), constant_values=1))
 
-    def normal_equations(batch: pa.RecordBatch) -> np.ndarray:
-        features, signs = as_matrix(batch["features"]), 2 * batch["label"].to_numpy() - 1
-        inside = signs * (features @ weights) < 1
-        support = features[inside].astype(np.float64)
-        return np.vstack([support.T @ support, signs[inside] @ support])
-
-    weights = np.zeros(size, np.float32)
     embedded = map_texts(nystroem_features, "text", "binary", run_bytes=RUN_BYTES // 128)
     with held(sample.select("label", embedded.alias("features"))) as examples:
-        for _ in range(_NEWTON_STEPS):
-            sums = 2 * cost * sum_over(examples, normal_equations).reshape(size + 1, size)
-            solution = np.linalg.solve(np.eye(size) + sums[:-1], sums[-1]).astype(np.float32)
-            change, weights = np.linalg.norm(solution - weights), solution
-            if change <= 0.02 * np.linalg.norm(weights):
-                break
+        weights = fit_svm(examples, len(landmarks) + 1, cost)
     return whitening @ weights[:-1], float(weights[-1])
-
-
-def _fit_curve(evidence: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Logistic regression with a unit ridge, by Newton steps."""
-    curve = np.zeros(_EVIDENCE_SIZE)
-    for _ in range(_NEWTON_STEPS):
-        fitted = sigmoid(evidence @ curve)
-        curvature = (evidence.T * (weights * fitted * (1 - fitted))) @ evidence
-        gradient = evidence.T @ (weights * (fitted - labels)) + curve
-        curve = curve - np.linalg.solve(curvature + np.eye(_EVIDENCE_SIZE), gradient)
-    return curve

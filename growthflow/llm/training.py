@@ -47,7 +47,8 @@ def sample_examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> Da
     chosen = likely.orderBy(rank, "doc_id").limit(max_examples)
 
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    examples = texts.groupBy("doc_id", "label", "population").agg(F.max(text_or_empty()).alias("text"))
+    text = F.max(text_or_empty()).alias("text")
+    examples = texts.groupBy("doc_id", "label", "population").agg(text)
     keyed = examples.select("text", "label", "population", F.xxhash64("text").alias("key"))
     return into_shards(materialize(keyed.coalesce(SHARDS)), F.col("key"))
 
@@ -80,11 +81,6 @@ def sum_over(rows: DataFrame, summand: Callable[[pa.RecordBatch], np.ndarray]) -
     return np.sum([np.frombuffer(part.total) for part in parts], axis=0)
 
 
-def sigmoid(values: np.ndarray) -> np.ndarray:
-    """The logistic function, without overflow."""
-    return 0.5 * (1 + np.tanh(values / 2))
-
-
 def label_weights(examples: DataFrame) -> dict[Any, float]:
     """For how many labelled documents an example of each label stands."""
     weight = (F.max("population") / F.count("*")).alias("weight")

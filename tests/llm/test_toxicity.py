@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 
 from growthflow.llm import queries
+from growthflow.llm.linear import fit_svm
 from growthflow.llm.string_kernel import DECAY, MAX_SKIPPED, POWER, SubsequenceKernel
 from growthflow.llm.toxicity import (
     ToxicityModel,
@@ -32,7 +33,8 @@ def insulting(seed, words, insults):
 
 
 def scores_of(model, texts):
-    return [score for _, score in rows_of(docs_of(enumerate(texts)).select("doc_id", model.score()))]
+    scored = docs_of(enumerate(texts)).select("doc_id", model.score())
+    return [score for _, score in rows_of(scored)]
 
 
 @pytest.fixture(scope="module")
@@ -48,7 +50,8 @@ def test_the_kernel_equals_listing_all_subsequences():
         for a, b, c in combinations(range(len(marked)), 3):
             if c - a - 2 <= MAX_SKIPPED:
                 weights[marked[a] + marked[b] + marked[c]] += DECAY ** (c - a + 1)
-        return Counter({key: value / math.hypot(*weights.values()) for key, value in weights.items()})
+        norm = math.hypot(*weights.values())
+        return Counter({key: value / norm for key, value in weights.items()})
 
     words = ["a", "ab", "banana", "bananas", "nitwit", "nitxwit", "éé中é", "a" * 30]
     listed = list(map(features, words))
@@ -57,22 +60,31 @@ def test_the_kernel_equals_listing_all_subsequences():
     assert found == pytest.approx(np.array(expected), abs=1e-5)
 
 
+def test_the_machine_reaches_its_optimum_despite_wrong_labels():
+    features = np.random.default_rng(1).standard_normal((400, 60), np.float32)
+    signs = np.sign(features[:, 0]) * np.where(np.arange(400) < 3, -1, 1)
+    rows = [(int(sign > 0), row.tobytes()) for sign, row in zip(signs, features)]
+    weights = fit_svm(frame("label int, features binary", rows).coalesce(2), 60, 10, tolerance=1e-9)
+    shortfall = np.maximum(1 - signs * (features @ weights), 0)
+    assert weights == pytest.approx(20 * (signs * shortfall) @ features, abs=1e-3)
+
+
 def test_disguised_insults_are_found(sentence_model):
     disguised = ["NITWIT!", "n.i.t.w.i.t", "b u f f o o n", "block-head", "scum8bag", "imb*ecile"]
     disguised += ["blockxhead", "buffooon", "imbeciles", "scuumbag", "nitqwit"]
-    scores = scores_of(sentence_model, [insulting(n, 10, [word]) for n, word in enumerate(disguised)])
+    scores = scores_of(sentence_model, [insulting(n, 10, [w]) for n, w in enumerate(disguised)])
     assert [word for word, score in zip(disguised, scores) if score < 0.5] == []
     assert max(scores_of(sentence_model, [prose(n, 200) for n in range(1000, 1030)])) < 0.5
 
 
 def test_the_last_sentence_of_a_long_text_counts(sentence_model):
     docs = docs_of([(1, f"{prose(1, 30_000)} the end. What a Buffoon!")])
-    ((score, sentences),) = rows_of(docs.select(sentence_model.score(), sentence_model.toxic_sentences()))
+    score, sentences = docs.select(sentence_model.score(), sentence_model.toxic_sentences()).first()
     assert score > 0.5 and sentences == ["what a buffoon"]
 
 
 def test_only_the_suspect_sentences_of_a_toxic_document_are_labelled_toxic():
-    rows = [(f"Good day. You {'nitwit' if n < 20 else 'friend'}! Bye", int(n < 20)) for n in range(99)]
+    rows = [("Good day. You nitwit! Bye", 1)] * 20 + [("Good day. You friend! Bye", 0)] * 79
     sentences = label_sentences(frame("text string, label int", rows))
     assert Counter(rows_of(sentences)) == {
         ("you nitwit", 1): 20,
@@ -84,10 +96,12 @@ def test_documents_train_a_model_that_copes_with_odd_rows(spark, tmp_path):
     texts = [insulting(n, 100, Random(n).sample(INSULTS, 2 * (n % 5 == 0))) for n in range(400)]
     marks = [(n, int(n % 5 == 0)) for n in range(300)] + [(doc_id, 0) for doc_id, _ in odd_rows()]
     docs = docs_of([*enumerate(texts), *odd_rows()])
-    train_on_documents(docs, labels_of([*marks, (-99, 1), (1, None)])).save(spark, str(tmp_path / "m"))
+    trained = train_on_documents(docs, labels_of([*marks, (-99, 1), (1, None)]))
+    trained.save(spark, str(tmp_path / "m"))
     model = ToxicityModel.load(spark, str(tmp_path / "m"))
 
-    assert [score >= 0.5 for score in scores_of(model, texts[300:])] == [n % 5 == 0 for n in range(100)]
+    flagged = [n for n, score in enumerate(scores_of(model, texts[300:])) if score >= 0.5]
+    assert flagged == list(range(0, 100, 5))
     scores = scores_of(model, [text for _, text in odd_rows()])
     assert scores[:6] == [0.0] * 6 and all(0 <= score < 0.5 for score in scores)
     assert scores_of(model, []) == []
