@@ -63,9 +63,11 @@ class QualityClassifier(Model):
         if not len(self.labels):
             return pa.repeat(0.5, len(texts))
         blocks = _embed(_count_terms(texts, len(self.projection)), self.projection)
-        return pa.array(np.concatenate([self._vote(block @ self.vectors.T) for block in blocks]))
+        return pa.array(np.concatenate(list(map(self._vote, blocks))))
 
-    def _vote(self, cosines: np.ndarray) -> np.ndarray:
+    def _vote(self, block: np.ndarray) -> np.ndarray:
+        # Rounding from double precision makes a cosine the same wherever in a block its text is.
+        cosines = (block @ self.vectors.T).astype(np.float32)
         last = -min(self.neighbours, len(self.labels))
         least = np.maximum(np.partition(cosines, last)[:, [last]], np.finfo(np.float32).tiny)
         row, example = np.nonzero(cosines >= least)
@@ -103,7 +105,7 @@ def train_quality_classifier(
 
     @batch_function("binary")
     def embed(packed: pa.Array) -> pa.Array:
-        return pa.concat_arrays([binary_rows(block) for block in _embed(packed, projection)])
+        return binary_rows(np.concatenate(list(_embed(packed, projection)), dtype=np.float32))
 
     with held(sample.select("key", "label", terms.alias("terms"))) as examples:
         idf = inverse_document_frequency(examples, buckets)
@@ -150,7 +152,7 @@ def _dense_blocks(packed: pa.Array, buckets: int) -> Iterator[np.ndarray]:
     """The roots of the counts, a bounded number of rows at a time."""
     for start in range(0, len(packed), _BLOCK_ROWS):
         rows = TermCounts.unpack(packed[start : start + _BLOCK_ROWS])
-        block = np.zeros((len(rows.offsets) - 1, buckets), np.float32)
+        block = np.zeros((len(rows.offsets) - 1, buckets))
         block[segment_of(rows.offsets), rows.terms] = np.sqrt(rows.counts)
         yield block
 

@@ -17,7 +17,7 @@ SPOILERS = (
     lambda text: "!! ".join(text.upper().split()),
     lambda text: " ".join(word for word in text.split()[:20] for _ in range(6)),
 )
-LABELLED = [(n, prose(n) if n % 4 else SPOILERS[n % 3](prose(n)), int(n % 4 > 0)) for n in range(400)]
+LABELLED = [(n, prose(n), 1) if n % 4 else (n, SPOILERS[n % 3](prose(n)), 0) for n in range(400)]
 
 
 @pytest.fixture(scope="module")
@@ -48,6 +48,11 @@ def test_the_score_is_the_cosine_weighted_vote_of_the_exact_neighbours():
     assert found == pytest.approx(sorted(expected), abs=1e-4)
 
 
+def test_copies_of_a_text_get_the_very_same_score(model):
+    scores = scores_of(model, [(n % 7, prose(n % 7, 3) + " | x" * (n % 7)) for n in range(600)])
+    assert len(set(scores)) == 7
+
+
 def test_neighbours_that_tie_all_vote():
     ones = np.ones((4, 1), np.float32)
     model = QualityClassifier(ones, ones, np.array([1, 0, 1, 1]), np.ones(4), neighbours=1)
@@ -69,7 +74,8 @@ def test_without_examples_every_text_is_undecided():
 
 
 def test_the_sample_is_bounded_and_keeps_a_rare_label():
-    docs, labels = docs_of((n, str(n)) for n in range(2000)), labels_of((n, int(n < 20)) for n in range(2000))
+    docs = docs_of((n, str(n)) for n in range(2000))
+    labels = labels_of((n, int(n < 20)) for n in range(2000))
     counts = sample_examples(docs, labels, 100).groupBy("label", "population").count()
     assert rows_of(counts) == [(0, 1980, 80), (1, 20, 20)]
 
