@@ -41,6 +41,16 @@ _PRINTABLE = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 _BYTE_OF_CHARACTER = {byte: byte for byte in _PRINTABLE} | dict(
     enumerate((byte for byte in range(0x100) if byte not in _PRINTABLE), 0x100)
 )
+# The two common ways to split words, one that keeps white space and one that drops it.
+_BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False}
+_WORDS = {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"}
+_SPLITTERS = (
+    [_BYTE_LEVEL | {"use_regex": True}],
+    [
+        {"type": "Split", "pattern": _WORDS, "behavior": "Removed", "invert": True},
+        _BYTE_LEVEL | {"use_regex": False},
+    ],
+)
 
 
 class Tokenizer:
@@ -208,14 +218,18 @@ def _check_supported(description: dict[str, Any]) -> None:
     """Chunks are encoded apart, so no rule may add to a text or reach across a cut."""
 
     def steps(rule: dict[str, Any] | None, parts: str) -> list[dict[str, Any]]:
-        return [s for p in rule[parts] for s in steps(p, parts)] if rule and parts in rule else [rule]
+        if rule and parts in rule:
+            return [step for part in rule[parts] for step in steps(part, parts)]
+        return [rule] if rule else []
 
     model = description["model"]
-    normalizers = list(filter(None, steps(description["normalizer"], "normalizers")))
-    splitters = list(filter(None, steps(description["pre_tokenizer"], "pretokenizers")))
+    normalizers = steps(description["normalizer"], "normalizers")
+    splitters = [
+        {name: value for name, value in step.items() if name != "trim_offsets"}
+        for step in steps(description["pre_tokenizer"], "pretokenizers")
+    ]
     options = ("dropout", "continuing_subword_prefix", "ignore_merges")
     matching = ("single_word", "lstrip", "rstrip", "normalized")
-    drops_spaces = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
     supported = {
         "model": model.get("type") == "BPE"
         and not any(map(model.get, options))
@@ -225,14 +239,7 @@ def _check_supported(description: dict[str, Any]) -> None:
             or (step.get("pattern"), step.get("content")) == ({"Regex": r"\s+"}, " ")
             for step in normalizers
         ),
-        "pre-tokenizer": [
-            (step["type"], step.get("pattern"), step.get("use_regex"), step.get("add_prefix_space"))
-            for step in splitters
-        ]
-        in (
-            [("ByteLevel", None, True, False)],
-            [("Split", {"Regex": drops_spaces}, None, None), ("ByteLevel", None, False, False)],
-        ),
+        "pre-tokenizer": splitters in _SPLITTERS,
         "added tokens": not any(
             any(map(token.get, matching)) or re.search(r"\s", token["content"])
             for token in description["added_tokens"]

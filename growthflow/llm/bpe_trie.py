@@ -49,7 +49,8 @@ class Trie:
         points = points + np.uint32(_WORD_END * mark_ends) * last
 
         previous_length = np.insert(lengths, 0, 0)[word]
-        same = (place < previous_length) & (points == points[np.arange(len(word)) - previous_length])
+        above = points[np.arange(len(word)) - previous_length]
+        same = (place < previous_length) & (points == above)
         differences = np.cumsum(np.insert(~same, 0, False))
         new = differences[1:] > differences[offsets[word]]
         symbols = points[new].astype("<u4").tobytes().decode("utf-32-le")

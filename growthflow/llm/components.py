@@ -29,9 +29,11 @@ def connected_components(links: DataFrame) -> DataFrame:
         smallest = edges.groupBy("node").agg(F.min("other").alias("parent")).coalesce(tasks)
         parents, measured = materialize_measuring(smallest, size=size_of(smallest.columns))
         size = measured["size"]
-        joined = join_lookup(edges, parents, ["node"], ["other"], size_bytes=size)
+        linked = join_lookup(edges, parents, ["node"], ["other"], size_bytes=size)
         above = parents.toDF("other", "above_other")
-        joined = join_lookup(joined, above, ["other"], ["node"], keep_unmatched=True, size_bytes=size)
+        joined = join_lookup(
+            linked, above, ["other"], ["node"], keep_unmatched=True, size_bytes=size
+        )
 
         to_parent = F.col("other") == F.col("parent")
         moved = _downwards(

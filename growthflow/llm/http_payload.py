@@ -17,7 +17,8 @@ _CHARSET = re.compile(r"""charset\s*=\s*["']?([\w-]+)""", re.IGNORECASE)
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
            | (?P<raw>script|style|title)\b[^>]*>? (?P<inside>.*?) (?:</(?P=raw)\s*>|\Z)
-           | [/!?]?(?P<tag>[a-z][a-z0-9]*) (?P<attributes>(?:[^>=]+|=\s*"[^"]*"?|=\s*'[^']*'?|=)*) >?
+           | [/!?]?(?P<tag>[a-z][a-z0-9]*)
+             (?P<attributes>(?:[^>=]+|=\s*"[^"]*"?|=\s*'[^']*'?|=)*) >?
         )""",
     re.IGNORECASE | re.DOTALL | re.VERBOSE,
 )
@@ -55,7 +56,8 @@ def read_response(block: bytes) -> Response:
         if (payload := _unpack(payload)) is None:
             return Response(head, "not_unpacked")
     text = _decode(payload, kind)
-    return Response(head, None, *_strip_markup(text)) if "html" in kind else Response(head, None, text)
+    content = _strip_markup(text) if "html" in kind else [text]
+    return Response(head, None, *content)
 
 
 def _join_chunks(payload: bytes) -> bytes:

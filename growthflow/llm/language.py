@@ -176,7 +176,8 @@ def _terms_of(words: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray]:
     """The hashed n-grams of each word in turn, other than a lone space, and their offsets."""
     points, offsets = code_points(pc.binary_join_element_wise(" ", words, " ", ""))
     terms = np.empty((len(points), _LONGEST_NGRAM), np.int32)
-    for n, hashes in enumerate(ngram_hashes(mix(points.astype(np.uint64)), offsets, _LONGEST_NGRAM)):
+    symbols = mix(points.astype(np.uint64))
+    for n, hashes in enumerate(ngram_hashes(symbols, offsets, _LONGEST_NGRAM)):
         terms[:, n] = (hashes >> 32) * buckets >> 32
     whole = place_in_segment(offsets)[:, None] >= np.arange(_LONGEST_NGRAM)
     whole[:, 0] = points != ord(" ")

@@ -53,19 +53,19 @@ class Forest:
             ``population`` and the document's ``path`` below it.
         """
         start = F.col("tree") * self.min_depth + 1
-        upper = F.substring("ring", start, self.min_depth)
-        lower = F.substring("ring", start + self.min_depth, _LOWER_LEVELS)
+        region = F.xxhash64("tree", F.substring("ring", start, self.min_depth)).alias("region")
+        path = F.substring("ring", start + self.min_depth, _LOWER_LEVELS).alias("path")
         placed = (
             signatures.withColumn("ring", F.concat("signature", "signature"))
             .withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(self.trees - 1))))
-            .select(F.xxhash64("tree", upper).alias("region"), "doc_id", "n_shingles", lower.alias("path"))
+            .select(region, "doc_id", "n_shingles", path)
         )
         counted = placed.groupBy("region").agg(F.count("*").alias("population"))
         shared = placed.join(materialize(counted.where(F.col("population") > 1)), "region")
         return shared.withColumn("path", F.conv(F.hex("path"), 16, 10).cast("long"))
 
     def neighbours(self, regions: DataFrame) -> DataFrame:
-        """Pairs ``first`` and ``second`` with their ``first_size`` and ``second_size``; some repeat."""
+        """Pairs ``first`` and ``second``, with repeats, and their ``_size`` in shingles."""
         part = F.pmod(F.xxhash64("region", "doc_id"), F.ceil(F.col("population") / self.max_sorted))
         order = Window.partitionBy("region", part).orderBy("path", F.xxhash64("doc_id"))
         entry = F.struct("doc_id", "n_shingles", "path")
@@ -78,7 +78,8 @@ class Forest:
 
         pairs = leaves.select("*", F.posexplode("following").alias("distance", "next"))
         same_leaf = _common_levels(F.col("path"), F.col("next.path")) >= F.col("depth")
-        return pairs.where(F.col("next").isNotNull() & (same_leaf | (F.col("distance") == 0))).select(
+        near = F.col("next").isNotNull() & (same_leaf | (F.col("distance") == 0))
+        return pairs.where(near).select(
             F.col("doc_id").alias("first"),
             F.col("next.doc_id").alias("second"),
             F.col("n_shingles").alias("first_size"),
@@ -86,7 +87,7 @@ class Forest:
         )
 
     def crowds(self, regions: DataFrame) -> DataFrame:
-        """The ``region`` and ``doc_id`` of the regions in which not all documents are neighbours."""
+        """The ``region`` and ``doc_id`` wherever not all of a region are neighbours."""
         limit = min(self.leaf_size, self.max_sorted)
         return regions.where(F.col("population") > limit).select("region", "doc_id")
 

@@ -8,7 +8,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from growthflow.llm.batches import (
@@ -55,7 +54,7 @@ def fingerprint(text: Column | str, size: int, digits: int) -> Column:
             np.multiply(narrow, factors[digit], out=hashed)
             hashed += shifts[digit]
             signatures[filled, digit] = np.minimum.reduceat(hashed, offsets[filled]) & 0xFF
-        digests = [xxh3_128_digest(shingles[start:stop]) for start, stop in zip(offsets, offsets[1:])]
+        digests = list(map(xxh3_128_digest, np.split(shingles, offsets[1:-1])))
         fields = [pa.array(sizes), pa.array(digests), binary_rows(signatures)]
         return pa.StructArray.from_arrays(fields, ["n_shingles", "digest", "signature"])
 

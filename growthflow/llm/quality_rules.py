@@ -185,12 +185,13 @@ def _propose(examples: DataFrame, strata: DataFrame) -> DataFrame:
     """For each ``stratum``, a ``proposal`` that maps the useful signals to their cutoffs."""
     own = strata.join(_best_cutoffs(examples, "stratum"), "stratum", "left")
     both = own.withColumn("pooled", _best_cutoffs(examples).scalar())
-    merged = F.map_zip_with(F.coalesce("steps", "pooled"), "pooled", lambda _, a, b: F.coalesce(a, b))
+    steps = F.coalesce("steps", "pooled")
+    merged = F.map_zip_with(steps, "pooled", lambda _, step, pooled: F.coalesce(step, pooled))
     return both.select("stratum", merged.alias("proposal"))
 
 
 def _best_cutoffs(examples: DataFrame, *by: str) -> DataFrame:
-    """For each group, the ``steps`` that make the fewest mistakes, each in the middle of its gap."""
+    """For each group, the ``steps`` with the fewest mistakes, each in the middle of its gap."""
     signals = examples.select(*by, "label", F.inline("own").alias("signal", "step"))
     step = (F.col("step") + _SAFETY_STEPS * F.col("label")).alias("step")
     gain = F.sum(F.when(F.col("label") == 1, -_COST_OF_GOOD).otherwise(1)).alias("gain")
@@ -211,7 +212,8 @@ def _certify(good: DataFrame, proposals: DataFrame, rate: float, confidence: flo
     """For each stratum, its proposal with the least slack that passes the binomial test."""
     excess = F.transform("own", lambda s: s["value"] - F.col("proposal")[s["key"]])
     needed = F.greatest(F.array_max(excess), F.lit(0)).alias("slack")
-    histogram = join_lookup(good, proposals, ["stratum"], ["hash"]).groupBy("stratum", needed).count()
+    proposed = join_lookup(good, proposals, ["stratum"], ["hash"])
+    histogram = proposed.groupBy("stratum", needed).count()
     strata = histogram.groupBy("stratum").agg(
         F.sum("count").alias("held_out"), F.collect_list(F.struct("slack", "count")).alias("needs")
     )
@@ -290,7 +292,8 @@ def _repeated_words(words: Column) -> Column:
 
     def count(hashes: Column) -> Column:
         repeats = F.size(F.array_distinct(hashes)) < F.size(hashes)
-        return F.when(repeats, let(F.sort_array(F.transform(hashes, located)), covered)).otherwise(0)
+        ordered = F.sort_array(F.transform(hashes, located))
+        return F.when(repeats, let(ordered, covered)).otherwise(0)
 
     starts = first_integers(F.size(words) - REPEAT_WINDOW + 1)
     return let(F.transform(starts, lambda i: F.xxhash64(F.slice(words, i, REPEAT_WINDOW))), count)

@@ -10,7 +10,8 @@ from growthflow.llm.backoff import count_ngrams, score, score_against_rest
 from tests.llm.corpus import docs_of, edited, odd_rows, prose
 from tests.support.rows import in_any_order, rows_of
 
-ROWS = [*enumerate([*map(prose, range(30)), edited(prose(0), 0, 9), "Th, (th) TH!", "th"]), *odd_rows()]
+TEXTS = [*map(prose, range(30)), edited(prose(0), 0, 9), "Th, (th) TH!", "th"]
+ROWS = [*enumerate(TEXTS), *odd_rows()]
 
 
 def words_of(text):

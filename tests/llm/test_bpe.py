@@ -20,7 +20,8 @@ from growthflow.llm.bpe_trie import Merges, Trie
 from tests.llm.corpus import column_of, docs_of, odd_rows
 from tests.support.rows import in_any_order, rows_of
 
-TRICKY = [*"aab  \n\t'sSΣσ.!1e\u0301\u00a0\u3000\u2028\x1c\x85İ😀中\x00", "<|endoftext|>", "'re", "</w>"]
+TRICKY = [*"aab  \n\t'sSΣσ.!1e\u0301\u00a0\u3000\u2028\x1c\x85İ😀中\x00"]
+TRICKY += ["<|endoftext|>", "'re", "</w>"]
 
 
 @pytest.fixture(scope="module", params=[queries.TOKENIZER_FILE, "byte_bpe_50k.json"])
@@ -88,6 +89,7 @@ def test_odd_rows_make_the_round_trip_in_spark(spark, file, library):
     tokenizer = Tokenizer(spark, str(file))
     result = tokenizer.tokenize(docs_of(odd_rows())).select("doc_id", "ids", tokenizer.decode())
     assert rows_of(result) == in_any_order((i, *round_trip(library, t)) for i, t in odd_rows())
+    assert rows_of(tokenizer.tokenize(docs_of([(1, None)]))) == [(1, [], 0)]
     assert rows_of(tokenizer.tokenize(docs_of([]))) == []
 
 

@@ -47,7 +47,10 @@ def test_the_whole_text_counts(model):
 
 def test_scores_are_calibrated_when_labels_are_noisy():
     def noisy(numbers):
-        return [(n, text, LANGUAGES[n // 3 % 3] if n % 5 < 2 else own) for n, text, own in spoken(numbers, 4)]
+        return [
+            (n, text, LANGUAGES[n // 3 % 3] if n % 5 < 2 else own)
+            for n, text, own in spoken(numbers, 4)
+        ]
 
     model = train_language_identifier(docs_of(noisy(range(3000)), WITH_LANGUAGE))
     rows = noisy(range(5000, 6500))
@@ -63,7 +66,8 @@ def test_odd_rows_and_a_stored_model(spark, model, tmp_path):
     assert undetermined == [(doc_id, 0.0) for doc_id in (*range(-100, -94), None)]
     assert len(found) == len(odd_rows()) and all(0 <= row[2] <= 1 for row in found)
     model.save(spark, str(tmp_path / "model"))
-    assert predictions_of(LanguageIdentifier.load(spark, str(tmp_path / "model")), odd_rows()) == found
+    stored = LanguageIdentifier.load(spark, str(tmp_path / "model"))
+    assert predictions_of(stored, odd_rows()) == found
 
 
 def test_the_filter_keeps_sure_texts_in_wanted_languages(model):
@@ -72,7 +76,9 @@ def test_the_filter_keeps_sure_texts_in_wanted_languages(model):
     assert rows_of(model.keep(docs_of(rows), wanted=["de"]), "doc_id") == [(1,)]
 
 
-@pytest.mark.parametrize(("rows", "expected"), [([], ("und", 0.0)), ([(1, "ein", "de")], ("de", 1.0))])
+@pytest.mark.parametrize(
+    ("rows", "expected"), [([], ("und", 0.0)), ([(1, "ein", "de")], ("de", 1.0))]
+)
 def test_no_language_or_only_one(rows, expected):
     model = train_language_identifier(docs_of(rows, WITH_LANGUAGE))
     assert predictions_of(model, [(1, "nie eine")]) == [(1, *expected)]

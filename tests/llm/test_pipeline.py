@@ -42,7 +42,10 @@ def test_each_filter_removes_its_own_cases_among_odd_rows(spark, data_dir):
     rows = rows_of(read_table(spark, data_dir, "documents")) + odd
     also_removed = {
         "quality_rules": [row for row in odd if len((row[1] or "").split()) < 20],
-        "near_dedup": [(-40, prose("repeated"), None), (-30, max(prose("one"), prose("other")), None)],
+        "near_dedup": [
+            (-40, prose("repeated"), None),
+            (-30, max(prose("one"), prose("other")), None),
+        ],
     }
     docs = docs_of(rows, WITH_LANGUAGE)
     for name, stage in corpus_pipeline.STAGES[:-1]:

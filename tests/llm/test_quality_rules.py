@@ -7,7 +7,6 @@ from fractions import Fraction
 from itertools import accumulate
 from random import Random
 
-import pytest
 from pyspark.sql import functions as F
 
 from growthflow.llm import queries
@@ -61,7 +60,8 @@ def test_false_rejections_stay_within_the_limit_in_every_stratum():
     for language, label, symbols, count in kinds:
         for n in range(2 * count):
             marks += [(len(rows), label)] * (n % 2)
-            rows.append((len(rows), with_symbols(len(rows), random.gauss(symbols, 5)), language, label))
+            text = with_symbols(len(rows), random.gauss(symbols, 5))
+            rows.append((len(rows), text, language, label))
     docs = docs_of(rows, WITH_LANGUAGE + ", truth int")
 
     rules = calibrate(docs, labels_of([*marks, *marks[:9], (None, 1), (0, None), (2, 7)]))
@@ -78,7 +78,7 @@ def test_without_labels_only_the_fixed_rules_apply():
     def words(first, count):
         return " ".join(map(str, range(first, first + count))) + " "
 
-    edges = [words(0, 19), words(0, 20), words(0, 15) * 2 + words(20, 70), words(0, 15) * 2 + words(20, 69)]
+    edges = [words(0, 19), words(0, 20), *[words(0, 15) * 2 + words(20, n) for n in (70, 69)]]
     rows = [(*row, None) for row in [*enumerate(edges), *odd_rows()]]
     docs = docs_of(rows, WITH_LANGUAGE)
     rules = calibrate(docs, labels_of([]))
@@ -97,6 +97,6 @@ def test_an_empty_table():
 def test_the_sample_loses_bad_documents_and_hardly_a_good_one(spark, folders):
     labels = column_of(folders["sample"], "labels", "quality")
     judged = queries.quality_verdicts(spark, folders["sample"]).where("NOT base_failed")
-    outcomes = Counter((labels.get(doc_id), kept) for doc_id, kept in rows_of(judged, "doc_id", "kept"))
+    outcomes = Counter((labels.get(i), kept) for i, kept in rows_of(judged, "doc_id", "kept"))
     assert outcomes[1, False] <= 0.02 * outcomes[1, True]
     assert outcomes[0, False] > outcomes[0, True]

@@ -33,7 +33,7 @@ def pages_of(rows):
 def mined():
     """Neither word is suspect alone."""
     sites = {"cheap-pills": BLOCK, "cheap-books": ALLOW, "about-pills": ALLOW}
-    rows = [(f"http://{site}.com/{n}", verdict) for site, verdict in sites.items() for n in range(9)]
+    rows = [(f"http://{site}.com/{n}", sites[site]) for site in sites for n in range(9)]
     return mine_rules(labelled([*rows, (None, BLOCK), ("http://x.com", None)])).cache()
 
 
@@ -44,9 +44,9 @@ def test_a_combination_is_mined_where_its_tokens_are_not(mined):
 @pytest.mark.parametrize("broadcast_limit", [joins.BROADCAST_LIMIT_BYTES, 0])
 def test_the_longest_listed_rule_goes_before_mined_ones(spark, mined, monkeypatch, broadcast_limit):
     monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", broadcast_limit)
-    deep = "a." * 5000 + "net"
+    deep, suspect = "a." * 5000 + "net", "É.pills.cheap.example.net"
     cases = [
-        ("HTTP://WWW.Example.NET/en/x?q=/de/#f", "www.example.net", "/en/x", "example.net/en/", ALLOW),
+        ("HTTP://W.Example.NET/en/x?q=/#f", "w.example.net", "/en/x", "example.net/en/", ALLOW),
         ("http://example.net/EN/", "example.net", "/EN/", "net/", BLOCK),
         ("http://badexample.net/en/", "badexample.net", "/en/", "net/", BLOCK),
         ("http://example.net?x=/", "example.net", "", None, ALLOW),
@@ -54,7 +54,7 @@ def test_the_longest_listed_rule_goes_before_mined_ones(spark, mined, monkeypatc
         ("http://planet/\n://net/", "planet", "/\n://net/", None, ALLOW),
         ("http://a.org/abc", "a.org", "/abc", "org/ab", BLOCK),
         (f"://{deep}/", deep, "/", "net/", BLOCK),
-        ("http://É.pills.cheap.example.net/en/", "É.pills.cheap.example.net", "/en/", "example.net/en/", ALLOW),
+        (f"http://{suspect}/en/", suspect, "/en/", "example.net/en/", ALLOW),
         ("http://PILLS4cheap.info", "pills4cheap.info", "", None, BLOCK),
         ("http://cheap.info/pills", "cheap.info", "/pills", None, ALLOW),
         *[(url, "", "", None, ALLOW) for url in (None, "", "example.net/")],

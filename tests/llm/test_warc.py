@@ -81,9 +81,16 @@ def test_damage_is_reported_and_costs_no_other_record(read):
 
 
 def test_derived_records_link_to_their_source_and_keep_its_headers(spark, read, tmp_path):
-    fields = {"Record_ID": "<urn:x:1>", "Target_URI": "http://a.example/", "Date": "2025-01-01T00:00:00Z"}
-    source = record(HEAD + PAGE, **fields, Payload_Digest=sha1(PAGE), Block_Digest=sha1(HEAD + PAGE))
-    write_warc(derive_records(read(record(b"GET /", "request") + source)), str(tmp_path / "derived"))
+    source = record(
+        HEAD + PAGE,
+        Record_ID="<urn:x:1>",
+        Target_URI="http://a.example/",
+        Date="2025-01-01T00:00:00Z",
+        Payload_Digest=sha1(PAGE),
+        Block_Digest=sha1(HEAD + PAGE),
+    )
+    records = read(record(b"GET /", "request") + source)
+    write_warc(derive_records(records), str(tmp_path / "derived"))
     metadata, conversion = read_warc(spark, str(tmp_path / "derived")).collect()
 
     for derived, kind in ((metadata, "metadata"), (conversion, "conversion")):
@@ -94,10 +101,12 @@ def test_derived_records_link_to_their_source_and_keep_its_headers(spark, read,
             ("WARC-Date", "2025-01-01T00:00:00Z"),
             ("WARC-Block-Digest", sha1(derived.block)),
         }
-    conversion_id, described = dict(conversion.headers)["WARC-Record-ID"], json.loads(metadata.block)
+    conversion_id = dict(conversion.headers)["WARC-Record-ID"]
+    described = json.loads(metadata.block)
     assert conversion.block.decode() == TEXT
     assert dict(metadata.headers)["WARC-Concurrent-To"] == conversion_id
-    assert described["page"] == {"title": "Café", "links": ["/x?a=1&b"], "conversion_id": conversion_id}
+    page = {"title": "Café", "links": ["/x?a=1&b"], "conversion_id": conversion_id}
+    assert described["page"] == page
     assert (described["warc"]["payload_digest"], described["warc"]["intact"]) == (sha1(PAGE), True)
     for part, original in (("warc", source), ("http", HEAD)):
         lines = original.split(b"\r\n\r\n")[0].decode().split("\r\n")[1:]
@@ -110,7 +119,8 @@ def test_odd_responses_have_defined_derivatives(read):
     records = read(image + forged * 2 + record(HEAD) + record(b"", Record_ID="null"))
     extra = {name: F.lit(1) for name in ("page", "source", "warc_type", "content")}
     derived = derive_records(records.withColumns({"block": F.nullif("block", F.lit(b"")), **extra}))
-    assert rows_of(derived.groupBy("refers_to", "warc_type", "intact", "record_id").count().drop("record_id")) == [
+    copies = derived.groupBy("refers_to", "warc_type", "intact", "record_id").count()
+    assert rows_of(copies.drop("record_id")) == [
         ("forged", "conversion", False, 2),
         ("forged", "metadata", False, 2),
         ("image", "metadata", None, 1),
@@ -118,7 +128,8 @@ def test_odd_responses_have_defined_derivatives(read):
         (None, "conversion", None, 1),
         (None, "metadata", None, 1),
     ]
-    assert rows_of(derive_records(records.withColumn("headers", F.when(F.lit(False), F.col("headers"))))) == []
+    headless = records.withColumn("headers", F.when(F.lit(False), F.col("headers")))
+    assert rows_of(derive_records(headless)) == []
 
 
 def test_an_empty_archive(read):
@@ -127,8 +138,10 @@ def test_an_empty_archive(read):
 
 def test_a_header_cannot_break_out_of_its_line():
     rows = frame("uri string, text string", [("a\r\n\r\nb", None)])
-    made = rows.select(new_record({"URI": F.col("uri"), "Gone": F.col("text")}, F.col("text"))).first()[0]
-    assert dict(made.headers) == {"URI": "a b", "WARC-Block-Digest": sha1(b""), "Content-Length": "0"}
+    fields = {"URI": F.col("uri"), "Gone": F.col("text")}
+    made = rows.select(new_record(fields, F.col("text"))).first()[0]
+    expected = {"URI": "a b", "WARC-Block-Digest": sha1(b""), "Content-Length": "0"}
+    assert dict(made.headers) == expected
 
 
 def chunked(data):
