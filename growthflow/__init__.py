@@ -10,6 +10,8 @@ The packages build on each other in this order:
 ``streaming``  Structured Streaming jobs
 ``models``     learned scores and groups
 ``plans``      ready-made queries that take a session and a data folder
+
+``llm`` stands apart: it prepares text for training language models, and no other package uses it.
 """
 
 __version__ = "0.1.0"

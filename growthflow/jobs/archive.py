@@ -18,7 +18,7 @@ ARCHIVE = replace(EVENTS, name="archived_events", stamp=None)
 
 
 def archive_events(warehouse: Warehouse, cutoff: str, report: Reporter = log_report) -> None:
-    """Of the events before a UTC time, keep each login's first contribution per repository and month.
+    """Before a UTC time, keep only each login's first contribution per repository and month.
 
     The others are added to the archive first and only then leave the event table, by a compaction
     of their months. A run that is interrupted in between is completed by the next one. The
@@ -28,9 +28,9 @@ def archive_events(warehouse: Warehouse, cutoff: str, report: Reporter = log_rep
     events = warehouse.parquet_table(EVENTS)
     old = events.read().where(F.col("event_created_at") < wall_time(cutoff))
     first = F.min(F.struct("event_created_at", "event_id"))["event_id"].alias("event_id")
-    firsts = old.where(is_contribution()).groupBy("actor_login", "repo_name", month_part()).agg(first)
+    months = old.where(is_contribution()).groupBy("actor_login", "repo_name", month_part())
     moved, seen = materialize_measuring(
-        old.join(firsts, "event_id", "left_anti"),
+        old.join(months.agg(first), "event_id", "left_anti"),
         events=F.count("*"),
         months=F.collect_set(month_part()),
     )

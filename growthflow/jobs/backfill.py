@@ -21,7 +21,8 @@ def backfill(
 
     A row always gets the same event id, so a rerun adds only what an interrupted load left out.
     """
-    insert_placeholders(prepare_placeholders(history, warehouse, repo_name, report), warehouse, report)
+    prepared = prepare_placeholders(history, warehouse, repo_name, report)
+    insert_placeholders(prepared, warehouse, report)
 
 
 def prepare_placeholders(
@@ -36,7 +37,9 @@ def prepare_placeholders(
     return Probe.materializing(placeholder_events(rows, repo_name), EVENTS.key)
 
 
-def insert_placeholders(prepared: Probe, warehouse: Warehouse, report: Reporter = log_report) -> None:
+def insert_placeholders(
+    prepared: Probe, warehouse: Warehouse, report: Reporter = log_report
+) -> None:
     """The second half, which adds the placeholders that the event table lacks."""
     events = warehouse.table(EVENTS)
     written = events.append(prepared.misses(events.keys()))

@@ -71,7 +71,8 @@ def _repeated(counted: DataFrame) -> DataFrame:
     """Each row ``count`` times, made in runs so that no array grows with the count."""
     count, first = F.col("count"), F.col("first")
     runs = counted.withColumn("first", F.explode(F.sequence(F.lit(1), count, F.lit(_RUN_ROWS))))
-    return runs.withColumn("copy", F.explode(F.sequence(first, F.least(first + _RUN_ROWS - 1, count))))
+    last = F.least(first + _RUN_ROWS - 1, count)
+    return runs.withColumn("copy", F.explode(F.sequence(first, last)))
 
 
 def _count_reasons(rejected: DataFrame, reasons: Sequence[str]) -> dict[str, int]:

@@ -31,11 +31,12 @@ def refresh_all(
     # The history is prepared while the streams run, but stored last, since their events go first.
     with ThreadPoolExecutor(1) as pool:
         prepare = inheritable_thread_target(spark)(prepare_placeholders)
-        history = pool.submit(prepare, read_table(spark, data_dir, HISTORY), warehouse, report=report)
+        history = read_table(spark, data_dir, HISTORY)
+        placeholders = pool.submit(prepare, history, warehouse, report=report)
         await_all(start_publisher(stream_table(spark, data_dir, POLLS), context))
         waiting = stream_table(spark, data_dir, MESSAGES)
         run_processor(waiting.union(published_messages(warehouse)), context)
-    insert_placeholders(history.result(), warehouse, report)
+    insert_placeholders(placeholders.result(), warehouse, report)
 
     define_views(spark, warehouse.table(EVENTS).sql_relation())
     summary = materialize(spark.table(SUMMARY_VIEW))

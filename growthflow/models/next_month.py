@@ -73,10 +73,10 @@ def train_and_test(
     Returns ``user_id``, ``probability`` and what really happened, as ``label``.
     """
     before = history.newest - 1
-    training = _examples(forecast, history.months, before - training_months, before - 1)
+    training = _examples(forecast, history, before - training_months, before - 1)
     model = logistic.fit(training, len(_features()))
     _save(model, Folder(training.sparkSession, model_path), history.day)
-    held_out = _examples(forecast, history.months, before, before)
+    held_out = _examples(forecast, history, before, before)
     tested = materialize(logistic.predict(model, held_out))
     report(forecast.name, logistic.quality(tested))
     return tested.select("user_id", "probability", "label")
@@ -91,7 +91,7 @@ def score_newest_month(forecast: Forecast, history: UserHistory, model_path: str
     if not versions:
         raise FileNotFoundError(f"No model has been saved in {model_path}.")
     name = min(reversed(versions), key=lambda version: abs(int(version[-2:]) - history.day))
-    examples = _examples(forecast, history.months, history.newest, history.newest)
+    examples = _examples(forecast, history, history.newest, history.newest)
     scored = logistic.predict(logistic.Model.load(f"{model_path}/{name}"), examples)
     return scored.select("user_id", "probability")
 
@@ -105,13 +105,9 @@ def history_to_date(events: DataFrame) -> UserHistory:
 def user_history(events: DataFrame, through_day: int = _WHOLE_MONTH) -> UserHistory:
     """Condense the events to what training and scoring need."""
     day = F.dayofmonth("event_created_at")
-    day = F.when(day <= through_day, day)
-    activity = activity_of(
-        events,
-        contributions=F.count(day),
-        days=F.bit_count(bit_set(day)),
-        last_day=F.max(day),
-    )
+    measures = _month_measures(day)
+    at_cut = _month_measures(F.when(day <= through_day, day))
+    activity = activity_of(events, **measures, **{f"cut_{n}": m for n, m in at_cut.items()})
     so_far = in_order("user_id")
     recent = {n: so_far.rangeBetween(1 - n, 0) for n in _LOOKBACKS}
     record = {
@@ -119,7 +115,7 @@ def user_history(events: DataFrame, through_day: int = _WHOLE_MONTH) -> UserHist
         "days_of_last_6": F.sum("days").over(recent[6]),
         "months_ever": F.count("*").over(so_far),
         "tenure": F.col("period") - F.min("period").over(so_far),
-        "next_is_after_cut": F.lead("days").over(so_far) == 0,
+        "next_is_after_cut": F.lead("cut_days").over(so_far) == 0,
         "after_next": F.lead("period", 2).over(so_far),
     }
     records = with_neighbours(activity).withColumns(record)
@@ -127,6 +123,14 @@ def user_history(events: DataFrame, through_day: int = _WHOLE_MONTH) -> UserHist
     return UserHistory(months, span["newest"] or 0, through_day)
 
 
+def _month_measures(day: Column) -> dict[str, Column]:
+    return {
+        "contributions": F.count(day),
+        "days": F.bit_count(bit_set(day)),
+        "last_day": F.max(day),
+    }
+
+
 def _save(model: logistic.Model, folder: Folder, day: int) -> None:
     """Add a version by one rename, so that scoring never sees half of it."""
     with folder.staging() as staged:
@@ -144,23 +148,32 @@ def _features() -> list[Column]:
         F.col("last_day") / 31,
         F.col("status") == "new",
         F.log1p("months_away") * F.log("months_ever"),
+        # Every record lengthens as the history does. This keeps that from looking like loyalty.
+        F.col("months_ago") / 12,
     ]
 
 
-def _examples(forecast: Forecast, history: DataFrame, first: int, last: int) -> DataFrame:
+def _examples(forecast: Forecast, history: UserHistory, first: int, last: int) -> DataFrame:
     """The users whom the forecast is about, at the end of each month from ``first`` to ``last``."""
     month, as_of = F.col("period"), F.col("as_of")
     if forecast.of_active_users:
-        moments = history.where(month.between(first, last) & (F.col("days") > 0))
-        moments = moments.withColumn("as_of", month)
+        active = history.months.where(month.between(first, last) & (F.col("cut_days") > 0))
+        moments = active.withColumns(
+            {
+                "as_of": month,
+                "days_of_last_6": F.col("days_of_last_6") - F.col("days") + F.col("cut_days"),
+                **{name: F.col(f"cut_{name}") for name in ("contributions", "days", "last_day")},
+            }
+        )
     else:
         away_from = F.greatest(month + 1, F.lit(first))
         seen_again = F.col("next") + F.col("next_is_after_cut").cast("int")
         away_until = F.least(seen_again - 1, F.lit(last))
         absence = F.when(away_from <= away_until, F.sequence(away_from, away_until))
-        moments = history.withColumn("as_of", F.explode(absence))
+        moments = history.months.withColumn("as_of", F.explode(absence))
     active_next = F.col("next").eqNullSafe(as_of + 1) | F.col("after_next").eqNullSafe(as_of + 1)
-    return moments.withColumn("months_away", as_of - month).select(
+    ages = {"months_away": as_of - month, "months_ago": history.newest - as_of}
+    return moments.withColumns(ages).select(
         "user_id",
         logistic.feature_array(_features()),
         (active_next != forecast.of_active_users).alias("label"),

@@ -54,8 +54,11 @@ def archive_old_events(spark: SparkSession, data_dir: str, cutoff: str = "2025-0
     """Archive the old events that the growth numbers do not need, and return both tables."""
     warehouse = Warehouse.temporary(spark, data_dir, EVENTS)
     archive_events(warehouse, cutoff)
-    kept, moved = (warehouse.table(spec).read() for spec in (EVENTS, ARCHIVE))
-    return kept.withColumn("archived", F.lit(False)).union(moved.withColumn("archived", F.lit(True)))
+    kept, moved = (
+        warehouse.table(spec).read().withColumn("archived", F.lit(spec is ARCHIVE))
+        for spec in (EVENTS, ARCHIVE)
+    )
+    return kept.union(moved)
 
 
 def repair_stored_windows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -68,11 +68,14 @@ class ParquetTable(KeyedTable):
         return self.read_with_commit().drop("commit")
 
     def keys(self) -> DataFrame:
-        """A copy in parts is not in the order of the key, so its keys are read from a list that is."""
+        """A copy in parts is not in the order of the key, so each part has a list that is."""
         if self.spec.revisable:
             return super().keys()
         commit, parts = self._start()
-        lists = [f"{p.removesuffix(name)}{_KEYS}/{name}" if name else p for name, p in parts.items()]
+        lists = [
+            f"{path.removesuffix(name)}{_KEYS}/{name}" if name else path
+            for name, path in parts.items()
+        ]
         stored = self._read_fixed(lists), self.written_after(commit)
         return DataFrame.union(*[rows.select(*self.spec.key) for rows in stored])
 
@@ -239,7 +242,7 @@ class ParquetTable(KeyedTable):
         return number
 
     def _merge_up_to(self, commit: int) -> None:
-        """A run that a crash leaves unmerged is read from its pieces until a longer one holds it."""
+        """A run that a crash leaves unmerged is read in pieces until a longer one holds it."""
         uncompacted = commit - self.compacted_up_to()
         if length := next((n for n in MERGED_RUNS if commit % n == 0 and n <= uncompacted), None):
             rows = self._read_commits(commit - length, commit)

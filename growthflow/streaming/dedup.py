@@ -29,7 +29,8 @@ def start_dedup(
     drops as ``numRowsDroppedByWatermark``.
     """
     valid = valid_messages(messages).select(*EVENT_FIELDS, "appended_at")
-    timed = with_event_time(drop_nearby_repeats(valid, ["event_id"]), horizon_seconds, "appended_at")
+    thinned = drop_nearby_repeats(valid, ["event_id"])
+    timed = with_event_time(thinned, horizon_seconds, "appended_at")
     unique = timed.dropDuplicatesWithinWatermark(["event_id"]).select(*EVENT_FIELDS)
     output = context.warehouse.path(UNIQUE_EVENTS.name)
     writer = unique.writeStream.format("parquet").option("path", output)

@@ -56,7 +56,8 @@ class StreamContext:
         """
         if self.max_ahead_seconds is None:
             return decoded
-        ahead = F.col("event_created_at") > add_seconds(F.col("appended_at"), self.max_ahead_seconds)
+        limit = add_seconds(F.col("appended_at"), self.max_ahead_seconds)
+        ahead = F.col("event_created_at") > limit
         return decoded.observe("dated_ahead", F.count_if(ahead).alias("messages")).where(~ahead)
 
     def launch(self, job: str, writer: DataStreamWriter) -> StreamingQuery:

@@ -87,7 +87,8 @@ def test_compaction_rewrites_only_the_months_that_changed(spark, warehouse, repo
     compaction.compact_events(warehouse, reports)
 
     assert reports.written("compaction") == [3, 3]
-    copies = {Path(file).parts[-2][-5:-3]: int(Path(file).parts[-3]) for file in table.read().inputFiles()}
+    months = {Path(file).parent for file in table.read().inputFiles()}
+    copies = {folder.name[-5:-3]: int(folder.parent.name) for folder in months}
     assert copies == {"01": 1, "02": 2, "03": 1, "04": 2}
     assert rows_of(table.read()) == rows_of(spark.sql(f"FROM {table.sql_relation()}")) == before
     assert table.insert_absent(events_of(*before)) == 0

@@ -83,7 +83,8 @@ def test_neither_a_passer_by_nor_strangers_hide_a_change():
     strangers = [row for n in range(3000) for row in working(f"stranger{n}", [n % 9], [str(n)])]
     links = rows_of(link_logins(events_of(*rows)))
     assert [row[:2] for row in links] == [("old", "new")]
-    assert rows_of(link_logins(events_of(*rows, *strangers)), "score") == [pytest.approx(links[0][-2:-1])]
+    among_strangers = link_logins(events_of(*rows, *strangers))
+    assert rows_of(among_strangers, "score") == [pytest.approx(links[0][-2:-1])]
 
 
 def test_a_like_spelling_needs_a_common_repository_and_a_short_silence():

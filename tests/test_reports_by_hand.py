@@ -1,4 +1,4 @@
-"""Audits and reports on a few rows at their ties and boundaries, with answers worked out by hand."""
+"""Audits and reports at their ties and boundaries, with answers worked out by hand."""
 
 import pytest
 
@@ -31,7 +31,10 @@ def log_of(*entries):
 
 @pytest.fixture
 def run(spark, tmp_path):
-    return lambda name, **tables: rows_of(catalog()[name](spark, write_data_folder(tmp_path, **tables)))
+    def run_on(name, **tables):
+        return rows_of(catalog()[name](spark, write_data_folder(tmp_path, **tables)))
+
+    return run_on
 
 
 def test_poll_health(run):
@@ -139,7 +142,8 @@ def test_onlooker_conversion(run):
 def test_history_parity_check(run):
     history = [("ann", "2024-01-01"), ("ann", "2024-1-9"), ("ann", "2024-03-01")]
     history += [("x[bot]", "2023-01-01"), ("bob", "2024-02-30")]
-    found = run("history_parity_check", history_rows=history, raw_events=[event("cy", "2024-03-31")])
+    live = [event("cy", "2024-03-31")]
+    found = run("history_parity_check", history_rows=history, raw_events=live)
     assert found == [
         (JANUARY, 1, 1, 1, 1, 0, 0, True),
         (FEBRUARY, 0, 0, 0, 0, 1, 1, True),

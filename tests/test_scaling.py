@@ -124,7 +124,8 @@ def test_a_small_batch_is_looked_up_without_shuffling_the_table(spark, hot_folde
 
 def test_a_large_batch_is_looked_up_by_its_range(spark, hot_folder, executed_plan):
     batch = spark.range(10_000, 20_000).select(F.col("id").cast("string").alias("event_id"))
-    plan = executed_plan(keys.Probe.of(batch, EVENTS.key).misses(read_table(spark, hot_folder, EVENTS)))
+    probe = keys.Probe.of(batch, EVENTS.key)
+    plan = executed_plan(probe.misses(read_table(spark, hot_folder, EVENTS)))
     assert "GreaterThanOrEqual(event_id,10000)" in plan
 
 
