@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from growthflow.llm.text import let, lower_ascii, matches, text_or_empty
+from growthflow.operators.columns import with_costly_column
 from growthflow.operators.joins import join_lookup
 from growthflow.scratch import materialize, materialize_measuring
 
@@ -122,7 +123,7 @@ def judge_urls(
         .unionByName(by_tokens.toDF("id", "url", "mined"), allowMissingColumns=True)
     )
     best = evidence.groupBy("id", "url").agg(
-        F.sum("copy").alias("copies"), F.max("listed").alias("listed"), F.max("mined").alias("mined")
+        F.sum("copy").alias("copies"), *[F.max(kind).alias(kind) for kind in ("listed", "mined")]
     )
     otherwise = F.when(F.col("mined").isNull(), ALLOW).otherwise(BLOCK)
     return best.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(
@@ -146,10 +147,11 @@ def _rated(postings: DataFrame, key: str) -> DataFrame:
 
 def _match_mined(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """Pair rows with the rules that they fit. Each rule is indexed under its first token alone."""
-    postings = rows.withColumn("token", F.explode(tokens_of(F.col("url"))))
+    own = with_costly_column(rows, "own", tokens_of(F.col("url")))
+    postings = own.withColumn("token", F.explode("own"))
     index = rules.withColumn("token", F.col("tokens")[0])
-    missing = F.array_except("tokens", tokens_of(F.col("url")))
-    return join_lookup(postings, index, ["token"], rows.columns).where(F.size(missing) == 0)
+    fits = F.forall("tokens", lambda token: F.array_contains("own", token))
+    return join_lookup(postings, index, ["token"], rows.columns).where(fits)
 
 
 def _match_listed(rows: DataFrame, listed: DataFrame) -> DataFrame:
