@@ -23,7 +23,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from growthflow.llm.batches import (
@@ -67,7 +67,8 @@ def score_against_rest(
         return _answers(ngrams, totals[matches], offsets)
 
     # Both sides of the join are the same rows, so one shuffle serves the count and the lookup.
-    found = _explode(blocks, layout).groupBy("shard").applyInArrow(count_and_join, _ANSWERS)
+    shards = _by_task(_explode(blocks, layout), "shard", layout.shards)
+    found = shards.applyInArrow(count_and_join, _ANSWERS)
     return _sum_per_document(blocks, found, layout, penalty, without_own=True)
 
 
@@ -80,8 +81,8 @@ def count_ngrams(corpus: DataFrame, order: int = 3, block_bytes: int = BLOCK_BYT
         packed = {"keys": [_pack(keys, ascending=True)], "counts": [_pack(totals)]}
         return pa.table({"shard": ngrams["shard"][:1], **packed})
 
-    shards = _explode(blocks, layout).groupBy("shard")
-    table = shards.applyInArrow(count, "shard long, keys binary, counts binary")
+    shards = _by_task(_explode(blocks, layout), "shard", layout.shards)
+    table = shards.applyInArrow(count, "shard int, keys binary, counts binary")
     return table.withColumns({"order": F.lit(order), "shard_bits": F.lit(layout.shard_bits)})
 
 
@@ -97,11 +98,12 @@ def score(
     # A shard of a small model meets a large corpus in several parts, to keep the groups bounded.
     parts = max(1, blocks.count >> layout.shard_bits)
     asked = _explode(blocks, layout).withColumn("part", F.col("block") % parts).drop("counts")
-    known = counts.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1))))
+    known = counts.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
 
     def join(ngrams: pa.Table, table: pa.Table) -> pa.Table:
         wanted, offsets = _unpack_all(ngrams["keys"])
-        keys, totals = (np.append(_unpack_all(table[c])[0], np.uint64(0)) for c in ("keys", "counts"))
+        stored = (_unpack_all(table[name])[0] for name in ("keys", "counts"))
+        keys, totals = (np.append(values, np.uint64(0)) for values in stored)
         places = np.searchsorted(keys[:-1], wanted)
         return _answers(ngrams, np.where(keys[places] == wanted, totals[places], 0), offsets)
 
@@ -125,19 +127,24 @@ class _Layout:
     order: int
     shard_bits: int
 
+    @property
+    def shards(self) -> int:
+        return 1 << self.shard_bits
+
     @property
     def key_bits(self) -> int:
         return min(64, self.shard_bits + _BITS_WITHIN_SHARD)
 
     def shard_of(self, keys: np.ndarray) -> np.ndarray:
-        return (keys >> (self.key_bits - self.shard_bits)).astype(np.int64)
+        return (keys >> (self.key_bits - self.shard_bits)).astype(np.int32)
 
     def keys_of(self, words: Words) -> list[np.ndarray]:
         """For n from 1 to the order, the keys of all n-grams in the order of the texts."""
         history = place_in_segment(words.offsets)
         hashes = ngram_hashes(words.hashes(), words.offsets, self.order)
         # Key 0 is kept for the empty n-gram, whose count is the number of words.
-        return [np.maximum(h[history >= n] >> (64 - self.key_bits), 1) for n, h in enumerate(hashes)]
+        whole = (of_order[history >= n] for n, of_order in enumerate(hashes))
+        return [np.maximum(of_order >> (64 - self.key_bits), 1) for of_order in whole]
 
 
 def _deal(docs: DataFrame, order: int, block_bytes: int) -> tuple[_Blocks, _Layout]:
@@ -147,11 +154,16 @@ def _deal(docs: DataFrame, order: int, block_bytes: int) -> tuple[_Blocks, _Layo
     make_importable(docs.sparkSession)
     size = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 16)).first()[0] or 0
     count = max(math.ceil(size / block_bytes), docs.sparkSession.sparkContext.defaultParallelism)
-    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(count))
+    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).cast("int")
     rows = docs.select(block.alias("block"), "doc_id", text_or_empty().alias("text"))
     return _Blocks(rows, count), _Layout(order, (count - 1).bit_length())
 
 
+def _by_task(rows: DataFrame, number: str, count: int) -> GroupedData:
+    """Group by a number below ``count``. Hashing it would give some tasks many groups."""
+    return rows.repartitionById(count, number).groupBy(number)
+
+
 def _words_of(block: pa.Table) -> Words:
     words = Words.of(block["text"].combine_chunks())
     lowered = pc.utf8_lower(words.vocabulary)
@@ -176,8 +188,8 @@ def _explode(blocks: _Blocks, layout: _Layout) -> DataFrame:
             }
         )
 
-    schema = "shard long, block long, keys binary, counts binary"
-    return blocks.rows.groupBy("block").applyInArrow(explode, schema)
+    schema = "shard int, block int, keys binary, counts binary"
+    return _by_task(blocks.rows, "block", blocks.count).applyInArrow(explode, schema)
 
 
 def _sum_by_key(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -186,7 +198,7 @@ def _sum_by_key(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.nd
     return distinct, np.bincount(places, counts).astype(np.uint64), places
 
 
-_ANSWERS = "block long, shard long, totals binary"
+_ANSWERS = "block int, shard int, totals binary"
 
 
 def _answers(asked: pa.Table, totals: np.ndarray, offsets: np.ndarray) -> pa.Table:
@@ -233,9 +245,10 @@ def _sum_per_document(
 
     id_type = blocks.rows.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {id_type}, n_words long, n_backoffs long, n_unknown long, log_score double"
-    joined = blocks.rows.groupBy("block").cogroup(found.groupBy("block"))
+    texts, counts = (_by_task(rows, "block", blocks.count) for rows in (blocks.rows, found))
     perplexity = F.pow(F.lit(10.0), -F.try_divide("log_score", "n_words"))
-    return joined.applyInArrow(sum_scores, schema).withColumn("perplexity", perplexity)
+    sums = texts.cogroup(counts).applyInArrow(sum_scores, schema)
+    return sums.withColumn("perplexity", perplexity)
 
 
 def _pack(values: np.ndarray, ascending: bool = False) -> bytes:
