@@ -122,8 +122,8 @@ def train_on_sentences(
 
     Args:
         sentences: ``text`` and ``label``, 1 for toxic and 0 for harmless. Other rows and those
-            without a letter are ignored, and repeated ones count once. Without a toxic sentence
-            nothing is found toxic.
+            without a letter are ignored. A repeated sentence counts once, as harmless if it has
+            both labels. Without a toxic sentence nothing is found toxic.
         max_sentences: About the most sentences to learn from, of which at most a quarter are
             toxic. The landmarks are chosen on all.
         landmarks: The most landmark words.
@@ -131,7 +131,8 @@ def train_on_sentences(
     """
     usable = sentences.where(F.col("label").isin(0, 1))
     spelled = usable.select("label", F.array_join(_sentences_of("text"), " ").alias("text"))
-    rows, seen = materialize_measuring(spelled.where("text != ''").distinct(), **_label_counts())
+    distinct = spelled.where(F.col("text") != "").groupBy("text").agg(F.min("label").alias("label"))
+    rows, seen = materialize_measuring(distinct, **_label_counts())
     chosen = _choose_landmarks(_word_evidence(rows, **seen), landmarks) if seen["toxic"] else []
     by_worst_margin = 3 * np.eye(_EVIDENCE_SIZE)[1]
     if not chosen:
