@@ -79,16 +79,16 @@ def mine_rules(
     known = labelled.where(F.col("verdict").isin(ALLOW, BLOCK))
     blocked = (F.col("verdict") == BLOCK).alias("blocked")
     addresses, seen = materialize_measuring(
-        known.select("url", blocked).distinct(), blocked=F.count_if("blocked")
+        known.select(_address(), "url", blocked).distinct(), blocked=F.count_if("blocked")
     )
     needed = max(min_count, math.ceil(min_support * seen["blocked"]), 1)
-    postings = addresses.withColumn("token", F.explode(tokens_of(F.col("url"))))
+    postings = addresses.withColumn("token", F.explode(tokens_of(F.col("url")))).drop("url")
     frequent = materialize(_rated(postings, "token").where(F.col("support") >= needed))
 
-    rated = join_lookup(postings.where("blocked"), frequent, ["token"], ["url"])
+    rated = join_lookup(postings.where("blocked"), frequent, ["token"], ["address"])
     item = F.format_string("%019d %s", "addresses", "token").alias("item")
     telling = F.sort_array(F.collect_list(F.struct("confidence", item)), asc=False)
-    baskets = rated.groupBy("url").agg(F.slice(telling, 1, basket_size)["item"].alias("items"))
+    baskets = rated.groupBy("address").agg(F.slice(telling, 1, basket_size)["item"].alias("items"))
     share = min(1.0, (needed - 0.5) / max(seen["blocked"], 1))
     itemsets = FPGrowth(minSupport=share).fit(materialize(baskets.select("items"))).freqItemsets
 
@@ -114,17 +114,15 @@ def judge_urls(
         The id, ``host``, ``path``, the listed ``rule`` as host and path or null, ``verdict``, and
         the surest fitting ``mined_rule`` with its ``confidence``, or nulls.
     """
-    rows = pages.select(F.col(id_column).alias("id"), "url")
+    rows = pages.select(F.col(id_column).alias("id"), _address(), "url")
     name = F.array_join(F.sort_array("tokens"), " & ").alias("name")
-    by_tokens = _match_mined(rows, mined).select("id", "url", F.struct("confidence", name))
-    evidence = (
-        rows.withColumn("copy", F.lit(1))
-        .unionByName(_match_listed(rows, listed), allowMissingColumns=True)
-        .unionByName(by_tokens.toDF("id", "url", "mined"), allowMissingColumns=True)
-    )
-    best = evidence.groupBy("id", "url").agg(
-        F.sum("copy").alias("copies"), *[F.max(kind).alias(kind) for kind in ("listed", "mined")]
-    )
+    surest = F.struct("confidence", name).alias("mined")
+    by_tokens = _match_mined(rows, mined).select("id", "address", surest)
+    evidence = rows.withColumn("copy", F.lit(1))
+    for more in (_match_listed(rows, listed), by_tokens):
+        evidence = evidence.unionByName(more, allowMissingColumns=True)
+    greatest = [F.max(column).alias(column) for column in ("url", "listed", "mined")]
+    best = evidence.groupBy("id", "address").agg(F.sum("copy").alias("copies"), *greatest)
     otherwise = F.when(F.col("mined").isNull(), ALLOW).otherwise(BLOCK)
     return best.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(
         F.col("id").alias(id_column),
@@ -145,13 +143,22 @@ def _rated(postings: DataFrame, key: str) -> DataFrame:
     )
 
 
+def _address() -> Column:
+    """A short key for an address, so that a long one is not copied for each of its tokens."""
+    return F.unhex(F.sha1(text_or_empty("url"))).alias("address")
+
+
 def _match_mined(rows: DataFrame, rules: DataFrame) -> DataFrame:
-    """Pair rows with the rules that they fit. Each rule is indexed under its first token alone."""
-    own = with_costly_column(rows, "own", tokens_of(F.col("url")))
-    postings = own.withColumn("token", F.explode("own"))
+    """Pair rows with the rules that they fit. Each rule is indexed under its first token alone.
+
+    However many addresses were mined, the rules have at most ``basket_size / min_support`` tokens.
+    """
+    used = rules.select(F.explode("tokens")).agg(F.collect_set("col")).first()[0]
+    relevant = F.filter(tokens_of(F.col("url")), lambda token: token.isin(used))
+    postings = with_costly_column(rows, "own", relevant).withColumn("token", F.explode("own"))
     index = rules.withColumn("token", F.col("tokens")[0])
     fits = F.forall("tokens", lambda token: F.array_contains("own", token))
-    return join_lookup(postings, index, ["token"], rows.columns).where(fits)
+    return join_lookup(postings.drop("url"), index, ["token"], rows.drop("url").columns).where(fits)
 
 
 def _match_listed(rows: DataFrame, listed: DataFrame) -> DataFrame:
@@ -166,7 +173,7 @@ def _match_listed(rows: DataFrame, listed: DataFrame) -> DataFrame:
     joined = join_lookup(postings, rules, ["domain"], rows.columns)
     name = F.concat("domain", "path")
     return joined.where(path_of(F.col("url")).startswith(F.col("path"))).select(
-        *rows.columns, F.struct(F.length(name), "verdict", name.alias("name")).alias("listed")
+        "id", "address", F.struct(F.length(name), "verdict", name.alias("name")).alias("listed")
     )
 
 

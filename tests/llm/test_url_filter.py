@@ -2,6 +2,7 @@
 
 from itertools import combinations
 from random import Random
+from string import ascii_lowercase
 
 import pytest
 from pyspark.sql import functions as F
@@ -84,8 +85,8 @@ def test_mined_rules_equal_counting_all_combinations():
 
 
 def test_a_frequent_address_of_many_tokens_does_not_explode():
-    path = "/".join(map("".join, combinations("abcdefghijklmn", 2)))
-    rules = mine_rules(labelled((f"http://{n}/{path}", BLOCK) for n in range(50)))
+    path = "/".join(map("".join, combinations(ascii_lowercase, 4)))
+    rules = mine_rules(labelled((f"http://{n}/{path}", BLOCK) for n in range(5)))
     assert [len(tokens) for (tokens,) in rows_of(rules, "tokens")] == [1] * 8
 
 
