@@ -5,6 +5,7 @@ original order, and its ``block`` as bytes. Files go through Spark's own readers
 file system that Spark reaches will do.
 """
 
+import gzip
 import io
 import re
 from collections.abc import Iterator, Mapping
@@ -17,9 +18,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from growthflow.files import Folder
-from growthflow.llm.batches import MEGABYTE
+from growthflow.llm.batches import MEGABYTE, python_values
 from growthflow.llm.text import let
-from growthflow.llm.workers import make_importable
+from growthflow.llm.workers import make_importable, map_runs
 
 CRLF = "\r\n"
 _RECORD_END = b"\r\n\r\n"
@@ -56,13 +57,18 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_warc(records: DataFrame, path: str, compress: bool = True) -> None:
-    """Add one file for each partition of ``records`` to a folder, compressed as a whole or not."""
+    """Add one file for each partition of ``records`` to a folder.
+
+    Records are compressed one by one, as other tools expect, so that an index can point at each.
+    """
     folder, suffix = Folder(records.sparkSession, path), ".warc.gz" if compress else ".warc"
     lines = F.transform("headers", lambda h: F.concat(h["name"], F.lit(": "), h["value"]))
     head = F.concat_ws(CRLF, "version", lines, F.lit(CRLF))
-    contents = records.select(F.concat(head.cast("binary"), "block").cast("string"))
+    contents, ending = F.concat(head.cast("binary"), F.coalesce("block", F.lit(b""))), _RECORD_END
+    if compress:
+        contents, ending = map_runs(_gzip_members, contents, "binary"), b"\0"
     with folder.staging() as staged:
-        contents.write.text(staged, "gzip" if compress else "none", lineSep=_RECORD_END.decode())
+        records.select(contents.cast("string")).write.text(staged, lineSep=ending.decode())
         for name in Folder(records.sparkSession, staged).names("part-*"):
             folder.publish_file(f"{staged}/{name}", name.partition(".")[0] + suffix)
 
@@ -125,6 +131,16 @@ def _one_line(value: Column) -> Column:
     return F.regexp_replace(value.cast("string"), r"[\r\n]+", " ")
 
 
+def _gzip_members(records: pa.Array) -> pa.Array:
+    """Each record compressed, less the final zero byte, which the writer adds as a separator.
+
+    A member ends with the top byte of its size. Where that is not zero, an empty member follows.
+    """
+    members = [gzip.compress(record + _RECORD_END, 6, mtime=0) for record in python_values(records)]
+    padded = (member + gzip.compress(b"", mtime=0) if member[-1] else member for member in members)
+    return pa.array([member[:-1] for member in padded])
+
+
 def _frame_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Turn the pieces of files, which arrive in their order, into records."""
     columns = [(c, pa.binary() if c == "block" else pa.string()) for c in _FRAMED_COLUMNS]

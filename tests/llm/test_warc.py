@@ -60,11 +60,15 @@ def test_any_bytes_are_read_back(read, name):
 
 @pytest.mark.parametrize("compress", [False, True])
 def test_what_was_read_is_written_byte_for_byte(read, tmp_path, compress):
-    data = b"".join(record(block, Target_URI="http://é.example/a:b") for block in awkward_blocks())
+    blocks = [*awkward_blocks(), bytes(17 << 20), b"last"]
+    data = b"".join(record(block, Target_URI="http://é.example/a:b") for block in blocks)
     write_warc(read(data), str(tmp_path / "copy"), compress)
     (file,) = (tmp_path / "copy").glob("[!.]*")
     assert file.name.endswith(".warc.gz" if compress else ".warc")
     assert (gzip.decompress if compress else bytes)(file.read_bytes()) == data
+    if compress:
+        first_member = zlib.decompressobj(31).decompress(file.read_bytes())
+        assert first_member == record(b"", Target_URI="http://é.example/a:b")
 
 
 def test_damage_is_reported_and_costs_no_other_record(read):
