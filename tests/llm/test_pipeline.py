@@ -8,6 +8,7 @@ import pytest
 import tokenizers
 
 import corpus_pipeline
+from growthflow.llm.__main__ import main
 from growthflow.llm.queries import TOKENIZER_FILE, read_table
 from growthflow.scratch import materialize
 from tests.llm.corpus import SYLLABLES, docs_of, edited, odd_rows, prose
@@ -65,3 +66,9 @@ def test_a_run_ends_with_the_tokens_of_the_clean_documents(spark, data_dir):
 @pytest.mark.parametrize("stage", dict(corpus_pipeline.STAGES).values())
 def test_no_documents_pass_every_stage(spark, data_dir, stage):
     assert rows_of(stage(spark, docs_of([], WITH_LANGUAGE), data_dir)) == []
+
+
+def test_a_single_operator_runs_from_the_command_line(spark, data_dir, tmp_path):
+    main(["backoff_scores", data_dir, str(tmp_path / "scores")], spark)
+    scored = spark.read.parquet(str(tmp_path / "scores"))
+    assert rows_of(scored, "doc_id") == rows_of(read_table(spark, data_dir, "documents"), "doc_id")
