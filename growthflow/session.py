@@ -4,18 +4,13 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Lookups hand their keys to a scan in lists of this length.
-KEYS_PER_LIST = 64
-
 # No result depends on these. The time zone only makes logs show the same times as the tables.
-# The threshold lets a scan skip pages by each key of a lookup, and not only by their range.
 # The last three cut the fixed cost of a micro-batch: generated code is compiled once and shared
 # by all streams, and building an expression does not record where in Python it was written.
 SETTINGS = {
     "spark.app.name": "growthflow",
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.parquet.pushdown.inFilterThreshold": str(KEYS_PER_LIST),
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from growthflow.files import Folder
-from growthflow.operators.keys import Probe, first_per_key
+from growthflow.operators.keys import Probe, first_per_key, skip_pages_by_key
 from growthflow.schemas import TableSpec
 from growthflow.sinks.keyed_table import KeyedTable
 from growthflow.sources.folder import parquet_relation
@@ -37,6 +37,7 @@ class ParquetTable(KeyedTable):
         self, spark: SparkSession, spec: TableSpec, path: str, base: str | None = None
     ) -> None:
         super().__init__(spark, spec)
+        skip_pages_by_key(spark)
         self.path = path
         self._base = base
         self._folder = Folder(spark, path)
