@@ -4,7 +4,7 @@
    their first document, so copies cost nothing from here on.
 2. The forest proposes neighbours, and each pair is confirmed on its whole sets.
 3. A crowded region compares only neighbours. If that leaves its documents in more than one
-   component, an exact join finds all the links between those components.
+   component, an exact join finds out which of those are linked.
 
 So every link is true, and the components are those of all similar pairs that share a region. With
 the default forest, a pair with a similarity of exactly 0.8 shares none three times in a million.
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from growthflow.llm.components import connected_components
 from growthflow.llm.lsh_forest import Forest
 from growthflow.llm.minhash import fingerprint, shingle_set
-from growthflow.llm.set_join import confirm, pairs_across_groups, plausible_pairs
+from growthflow.llm.set_join import confirm, links_across_groups, plausible_pairs
 from growthflow.operators.joins import join_lookup
 from growthflow.scratch import materialize
 
@@ -85,8 +85,9 @@ def _links(
     members = _with_component(crowds, components).withColumnRenamed("component_id", "group")
     spans = members.groupBy("region").agg((F.min("group") < F.max("group")).alias("divided"))
     divided = join_lookup(members, spans.where("divided"), ["region"], ["doc_id"])
-    doubtful = join_lookup(sets, divided.select("doc_id", "group").distinct(), ["doc_id"], ["shingles"])
-    return components.union(confirm(pairs_across_groups(doubtful, min_percent), sets, min_percent))
+    groups = divided.select("doc_id", "group").distinct()
+    doubtful = join_lookup(sets, groups, ["doc_id"], ["shingles"])
+    return components.union(links_across_groups(doubtful, min_percent))
 
 
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:

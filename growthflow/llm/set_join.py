@@ -3,67 +3,88 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from growthflow.operators.joins import join_lookup
+from growthflow.operators.keys import first_per_key
 from growthflow.scratch import materialize
 
+_ENDS = ("first", "second")
+
 
 def plausible_pairs(pairs: DataFrame, min_percent: int) -> DataFrame:
     """The distinct pairs whose ``first_size`` and ``second_size`` allow that similarity."""
-    sizes, ids = ("first_size", "second_size"), ("first", "second")
+    sizes = ("first_size", "second_size")
     alike = 100 * F.least(*sizes) >= min_percent * F.greatest(*sizes)
-    ordered = F.least(*ids).alias("first"), F.greatest(*ids).alias("second")
+    ordered = F.least(*_ENDS).alias("first"), F.greatest(*_ENDS).alias("second")
     return pairs.where(alike & (F.col("first") != F.col("second"))).select(*ordered).distinct()
 
 
 def confirm(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
-    """The pairs ``first`` and ``second`` whose whole sets reach the similarity."""
-    both = pairs.join(sets.toDF("first", "first_set"), "first")
-    both = both.join(sets.toDF("second", "second_set"), "second")
+    """The rows of ``pairs`` whose whole sets ``first`` and ``second`` reach the similarity."""
+    both = pairs
+    for side in ("first", "second"):
+        both = both.join(sets.select("doc_id", "shingles").toDF(side, f"{side}_set"), side)
     overlap = F.size(F.array_intersect("first_set", "second_set"))
     similar = _is_enough(overlap, F.size("first_set"), F.size("second_set"), min_percent)
-    return both.where(similar).select("first", "second")
+    return both.where(similar).select(*pairs.columns)
 
 
-def pairs_across_groups(sets: DataFrame, min_percent: int) -> DataFrame:
-    """Candidates that include every similar pair of sets with different values of ``group``.
+def links_across_groups(sets: DataFrame, min_percent: int) -> DataFrame:
+    """Similar pairs that connect all the values of ``group`` which any similar pairs connect.
 
     Shingles that only one group has can link nothing and are struck out. The rest of each set is
     ordered by rarity, and two similar sets must meet in the first few (Bayardo et al., 2007). So a
-    passage that many sets share pairs only those that consist of little else. The group with most
-    of a shingle never looks that shingle up, which keeps a huge group from meeting itself.
+    passage that many sets share pairs only those that consist of little else.
+
+    The group with most of a shingle owns it and never looks it up, so a huge group does not meet
+    itself. The other sets first try the owner's most typical set alone, the one whose shared
+    shingles most outnumber its others. A group that links to it counts as the owner from then on,
+    and only what is left is joined in full.
     """
+    prefixes, owns = materialize(_prefixes(sets, min_percent)), F.col("group") == F.col("owner")
+    typical = F.struct(F.col("size") - 2 * F.col("n_shared"), "doc_id")
+    champions = materialize(first_per_key(prefixes.where(owns), ["shingle"], typical))
+    met = _meet(prefixes.where(~owns), champions, min_percent)
+    tried = met.select(*_ENDS, "a.group", "a.owner").distinct()
+    joined = materialize(confirm(tried, sets, min_percent))
+
+    merged = joined.select("group", "owner", F.col("owner").alias("merged")).distinct()
+    marked = join_lookup(prefixes, merged, ["group", "owner"], ["doc_id"], keep_unmatched=True)
+    rest = marked.withColumn("group", F.coalesce("merged", "group"))
+    once = (F.col("b.group") == F.col("b.owner")) | (F.col("a.group") < F.col("b.group"))
+    pairs = _meet(rest.where(~owns), rest, min_percent).where(once).select(*_ENDS)
+    return joined.select(*_ENDS).union(confirm(pairs.distinct(), sets, min_percent))
+
+
+def _prefixes(sets: DataFrame, min_percent: int) -> DataFrame:
+    """Each ``shingle`` of each prefix, with its ``owner`` and the shared shingles ``left``."""
     size = F.size("shingles").cast("long").alias("size")
     variant = F.xxhash64("shingles").alias("variant")
     described = sets.select("doc_id", "group", size, variant, "shingles")
     postings = described.withColumn("shingle", F.explode("shingles")).drop("shingles")
-    holders = postings.groupBy("shingle", "group").count().groupBy("shingle").agg(
+    by_group = postings.groupBy("shingle", "group").count()
+    holders = by_group.groupBy("shingle").agg(
         F.count("*").alias("groups"),
         F.sum("count").alias("frequency"),
         F.max(F.struct("count", "group"))["group"].alias("owner"),
     )
     shared = materialize(holders.where(F.col("groups") > 1).drop("groups"))
 
-    rarest_first = F.sort_array(F.collect_list(F.struct("frequency", "shingle", "owner")))
+    rarest_first = F.sort_array(F.collect_set(F.struct("frequency", "shingle", "owner")))
     by_set = postings.join(shared, "shingle").groupBy("doc_id", "variant", "group", "size")
     ordered = by_set.agg(rarest_first.alias("shared")).withColumn("n_shared", F.size("shared"))
     spare = F.col("n_shared") - F.ceil(F.col("size") * min_percent / 100)
     prefix = F.slice("shared", 1, F.greatest(spare + 1, F.lit(0)).cast("int"))
-    prefixes = materialize(
-        ordered.select("*", F.posexplode(prefix).alias("place", "entry")).select(
-            "entry.shingle",
-            "doc_id",
-            "group",
-            "size",
-            (F.col("n_shared") - F.col("place")).alias("left"),
-            (F.col("group") == F.col("entry.owner")).alias("owns"),
-        )
-    )
+    entries = ordered.select("*", F.posexplode(prefix).alias("place", "entry"))
+    left = (F.col("n_shared") - F.col("place")).alias("left")
+    return entries.select("entry.*", "doc_id", "group", "size", "n_shared", left).drop("frequency")
+
 
+def _meet(probes: DataFrame, index: DataFrame, min_percent: int) -> DataFrame:
+    """Join prefixes, as ``a`` and ``b``, where enough is left of both sets to make them similar."""
     at_most = F.least("a.left", "b.left")
-    met = prefixes.where(~F.col("owns")).alias("a").join(prefixes.alias("b"), "shingle")
-    met = met.where(F.col("b.owns") | (F.col("a.group") < F.col("b.group")))
-    met = met.where(_is_enough(at_most, F.col("a.size"), F.col("b.size"), min_percent))
-    pairs = met.select("a.doc_id", "b.doc_id", "a.size", "b.size")
-    return plausible_pairs(pairs.toDF("first", "second", "first_size", "second_size"), min_percent)
+    met = probes.alias("a").join(index.alias("b"), "shingle")
+    possible = met.where(_is_enough(at_most, F.col("a.size"), F.col("b.size"), min_percent))
+    return possible.withColumns({"first": F.col("a.doc_id"), "second": F.col("b.doc_id")})
 
 
 def _is_enough(overlap: Column, size: Column, other_size: Column, min_percent: int) -> Column:

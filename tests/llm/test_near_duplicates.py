@@ -5,14 +5,12 @@ from itertools import combinations
 from random import Random
 
 import pytest
-from pyspark.sql import functions as F
 
-from growthflow.llm import queries
+from growthflow.llm import queries, set_join
 from growthflow.llm.components import connected_components
 from growthflow.llm.lsh_forest import Forest
 from growthflow.llm.minhash import fingerprint
 from growthflow.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
-from growthflow.llm.set_join import confirm, pairs_across_groups
 from growthflow.operators import joins
 from tests.llm.corpus import docs_of, edited, odd_rows, prose, run_sql
 from tests.support.comparisons import assert_same_table
@@ -39,7 +37,8 @@ def smallest_reachable(links):
 def brute_force(rows, size):
     sets = [(doc_id, shingles_of(text, size)) for doc_id, text in rows]
     named = [entry for entry in sets if entry[0] is not None]
-    least = smallest_reachable((a, b) for (a, x), (b, y) in combinations(named, 2) if is_similar(x, y))
+    links = [(a, b) for (a, x), (b, y) in combinations(named, 2) if is_similar(x, y)]
+    least = smallest_reachable(links)
     return in_any_order((i, len(s), least.get(i, i), least.get(i, i) == i) for i, s in sets)
 
 
@@ -57,7 +56,8 @@ def test_groups_equal_those_of_all_pairs(size, forest):
     texts = [*crowd, *boilerplate, *chain, *map(prose, range(40)), "Word", "wORD\n", "É", "é", ""]
     Random(1).shuffle(texts)
     rows = [*enumerate(texts), *odd_rows(), (900, prose("other")), (901, prose("no id"))]
-    assert rows_of(find_near_duplicates(docs_of(rows), size, forest=forest)) == brute_force(rows, size)
+    found = find_near_duplicates(docs_of(rows), size, forest=forest)
+    assert rows_of(found) == brute_force(rows, size)
 
 
 def test_one_row_of_each_group_stays_and_the_threshold_is_inclusive():
@@ -80,7 +80,8 @@ def test_the_sample_matches_its_definition(spark, folders):
 
 
 def test_signatures_agree_as_often_as_the_sets_overlap():
-    texts = [numbered_words(range(1000 * n + d, 1000 * n + d + 90)) for n in range(60) for d in (0, 10)]
+    starts = [1000 * pair + shift for pair in range(60) for shift in (0, 10)]
+    texts = [numbered_words(range(start, start + 90)) for start in starts]
     prints = docs_of(enumerate(texts)).select("doc_id", fingerprint("text", 1, 160)["signature"])
     signatures = [signature for _, signature in rows_of(prints)]
     first, second = b"".join(signatures[::2]), b"".join(signatures[1::2])
@@ -99,16 +100,33 @@ def test_a_dense_region_is_searched_deeper_and_never_in_all_pairs():
     assert pairs == [(0, 1), (0, 2), (1, 2), (2, 3), (3, 4), (4, 5)]
 
 
-def test_the_exact_join_finds_every_link_between_groups(spark):
+def test_the_exact_join_connects_all_the_groups_that_are_linked(spark):
     random = Random(5)
-    rows = [(n, n % 7 % 4, random.sample(range(14), random.randint(1, 12))) for n in range(150)]
-    sets = spark.createDataFrame(rows, "doc_id long, group long, shingles array<long>")
-    expected = [
-        (a, b)
-        for (a, group, first), (b, other_group, second) in combinations(rows, 2)
-        if group != other_group and is_similar(set(first), set(second))
-    ]
-    assert rows_of(confirm(pairs_across_groups(sets, 80), sets.drop("group"), 80)) == expected
+    group_of = {n: random.randrange(300) if n % 9 else 0 for n in range(400)}
+    sets = {n: set(random.sample(range(16), random.randint(1, 12))) for n in group_of}
+    rows = [(n, group_of[n], list(sets[n])) for n in sets]
+    table = spark.createDataFrame(rows, "doc_id long, group long, shingles array<long>")
+    found = rows_of(set_join.links_across_groups(table, 80))
+
+    def connected(pairs):
+        return smallest_reachable(g for p in pairs if len(g := set(map(group_of.get, p))) > 1)
+
+    similar = [(a, b) for a, b in combinations(sets, 2) if is_similar(sets[a], sets[b])]
+    assert {tuple(sorted(pair)) for pair in found} <= set(similar)
+    assert connected(found) == connected(similar)
+
+
+def test_a_crowd_around_the_threshold_is_not_compared_in_all_pairs(monkeypatch):
+    compared, confirm = [], set_join.confirm
+
+    def counting(pairs, *arguments):
+        compared.append(pairs.count())
+        return confirm(pairs, *arguments)
+
+    monkeypatch.setattr(set_join, "confirm", counting)
+    rows = [(n, edited(prose("crowd", 150), n, n % 13)) for n in range(1000)]
+    assert rows_of(find_near_duplicates(docs_of(rows), 2)) == brute_force(rows, 2)
+    assert 0 < sum(compared) < 2 * len(rows)
 
 
 @pytest.mark.parametrize("broadcast_limit", [joins.BROADCAST_LIMIT_BYTES, 0])
