@@ -10,7 +10,8 @@ rule out the starts that do not fit in the document, and at the others a stretch
 size is compared with the windows word for word. Hashes only ever propose; they decide nothing.
 
 Everything is DataFrame functions. All documents are split into words once, and those with a
-candidate a second time. The benchmark is broadcast only if it proves small.
+candidate a second time. A Bloom filter of fixed size discards most shingles where they are read.
+The benchmark itself is broadcast only if it proves small.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -29,6 +30,10 @@ from growthflow.scratch import materialize
 
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
+# The filter has this many cells of 64 bits. It passes one shingle in a hundred by mistake once the
+# benchmark has five million; that costs time, but changes no result.
+_FILTER_CELLS = 1 << 20
+
 
 def find_contamination(
     docs: DataFrame,
@@ -53,7 +58,8 @@ def find_contamination(
     Returns:
         ``doc_id``; ``n_words``; ``n_hit``, the words inside any occurrence of a window;
         ``item_ids``, the items whose windows occur, as sorted strings; ``spans``, the sorted
-        occurrences as word positions ``start`` and ``stop``; and ``contaminated``.
+        occurrences as word positions ``start`` and ``stop``; ``contaminated``; and a ``text_hash``
+        that tells rows with the same id apart.
     """
     windows = materialize(_windows(benchmark, window_words))
     shingles = _shingles_of_windows(windows, shingle_words)
@@ -64,9 +70,7 @@ def find_contamination(
 
     found = scanned.where("opens").select("document", "n_words").join(hits, "document", "left")
     spans = F.coalesce("spans", F.array())
-    counted = found.select(
-        "document", "n_words", covered_length(spans).alias("n_hit"), "item_ids", spans.alias("spans")
-    )
+    counted = found.withColumns({"n_hit": covered_length(spans), "spans": spans})
     n_words, n_hit = F.col("n_words"), F.col("n_hit")
     return counted.select(
         "document.doc_id",
@@ -98,7 +102,7 @@ def _words() -> Column:
 
 
 def _windows(benchmark: DataFrame, size: int) -> DataFrame:
-    """Each distinct ``window``, as its words joined by spaces, with the ``item_ids`` that have it."""
+    """Each distinct ``window``, as words joined by spaces, with the ``item_ids`` that have it."""
 
     def cut(words: Column) -> Column:
         length = F.least(F.size(words), F.lit(size))
@@ -124,7 +128,7 @@ def _shingles_of_windows(windows: DataFrame, size: int) -> DataFrame:
 
 
 def _scan(docs: DataFrame, shingles: DataFrame) -> DataFrame:
-    """Each ``position`` of a ``known`` shingle, and for each document the row that ``opens`` it."""
+    """Each ``position`` of a shingle that may be ``known``, and the row that ``opens`` a text."""
     sizes = sorted(shingles.agg(F.collect_set("size")).first()[0]) or [1]
 
     def by_size(words: Column) -> Column:
@@ -143,12 +147,24 @@ def _scan(docs: DataFrame, shingles: DataFrame) -> DataFrame:
     exploded = hashed.select(
         "document", "n_words", "size", F.posexplode_outer("hashes").alias("position", "shingle")
     )
-    wanted = shingles.select("shingle", F.lit(True).alias("known")).distinct()
-    marked = join_lookup(exploded, wanted, ["shingle"], ["document"], keep_unmatched=True)
+    marked = _with_known(exploded, shingles)
     opens = (F.col("size") == sizes[0]) & (F.coalesce("position", F.lit(0)) == 0)
     return marked.withColumn("opens", opens).where(F.col("known") | F.col("opens")).drop("size")
 
 
+def _with_known(rows: DataFrame, shingles: DataFrame) -> DataFrame:
+    """Add ``known``, which holds for every row whose ``shingle`` is one of ``shingles``."""
+    cell = F.pmod("shingle", F.lit(_FILTER_CELLS))
+    first, second, third = (
+        F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright("shingle", n).cast("int"))
+        for n in (40, 46, 52)
+    )
+    bits = first.bitwiseOR(second).bitwiseOR(third)
+    cells = shingles.groupBy(cell.alias("cell")).agg(F.bit_or(bits).alias("bits"))
+    probed = rows.withColumn("cell", cell).join(F.broadcast(cells), "cell", "left")
+    return probed.withColumn("known", F.col("bits").bitwiseAND(bits) == bits).drop("cell", "bits")
+
+
 def _prefixes(shingles: DataFrame, occurrences: DataFrame) -> DataFrame:
     """The rarest shingle of each window; windows that agree in it and its place share a row."""
     counted = join_lookup(

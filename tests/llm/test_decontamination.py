@@ -44,6 +44,8 @@ def brute_force(rows, items, size):
 )
 def test_hits_equal_those_of_a_full_search(monkeypatch, size, shingle, broadcast_limit):
     monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", broadcast_limit)
+    if not broadcast_limit:
+        monkeypatch.setattr("growthflow.llm.decontamination._FILTER_CELLS", 4)
     random = Random(size)
 
     def babble(words):
@@ -51,7 +53,7 @@ def test_hits_equal_those_of_a_full_search(monkeypatch, size, shingle, broadcast
 
     items = [(n, babble(n + 3)) for n in range(16)] + [(2, prose("one")[90:300]), (None, "12, 34")]
     items += [(20, None), (21, "..."), (22, "中文"), (100, items[3][1]), items[5]]
-    texts = [babble(random.randrange(60)) + random.choice(items[:16])[1][n % 3 :] for n in range(90)]
+    texts = [babble(n % 60) + random.choice(items[:16])[1][n % 3 :] for n in range(90)]
     rows = [*enumerate(texts), *odd_rows()]
 
     found = find_contamination(docs_of(rows), items_of(items), size, shingle_words=shingle)
@@ -60,7 +62,8 @@ def test_hits_equal_those_of_a_full_search(monkeypatch, size, shingle, broadcast
 
 def test_a_twentieth_of_the_words_contaminates_even_at_the_very_end():
     passage = " ".join(f"Q{n}" for n in range(13))
-    rows = [(1, "w " * 247 + passage), (1, "w " * 248 + passage), (None, passage), (3, passage[:-4])]
+    rows = [(1, "w " * 247 + passage), (1, "w " * 248 + passage)]
+    rows += [(None, passage), (3, passage[:-4])]
     docs, benchmark = docs_of(rows + odd_rows()), items_of([(7, f"{passage.lower()} more")])
     assert rows_of(drop_contaminated(docs, benchmark)) == rows_of(docs_of(rows[1::2] + odd_rows()))
     spans = rows_of(find_contamination(docs, benchmark).where("n_hit > 0"), "spans")
