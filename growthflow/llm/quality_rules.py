@@ -6,10 +6,10 @@ labels, by the "learn then test" procedure (Angelopoulos et al., 2021):
 1. One part of the labelled documents proposes, for each signal, the cutoff that best tells bad
    from good in a stratum, such as a language, or failing that in all strata together. Scaling the
    proposals by a common slack gives a sequence of ever milder rule sets.
-2. The other part is held out. For each stratum, an exact binomial test walks
-   that sequence from mild to strict for as long as it proves the rate of false rejections to be
-   within the limit. Testing in a fixed sequence spends no error probability, and a Bonferroni
-   correction divides it among the strata.
+2. The other part is held out. For each stratum, an exact binomial test walks that sequence from
+   mild to strict for as long as it proves the rate of false rejections to be within the limit.
+   Testing in a fixed sequence spends no error probability, and a Bonferroni correction divides it
+   among the strata.
 
 Everything is DataFrame functions. Only histograms of a fixed size are sorted or windowed.
 """
@@ -45,7 +45,7 @@ SIGNALS = {
 # Signals and cutoffs are compared as whole steps of 2% on a logarithmic scale of fixed length.
 _STEP = 1.02
 _LAST_STEP = 400
-# A cutoff is proposed only if it rejects this many more bad documents than good ones.
+# A cutoff is proposed only if it rejects this many more bad documents than it costs.
 _MIN_GAIN = 2
 # Proposals treat a good document as this many steps worse than it is, and its loss as this many
 # mistakes. A signal that only just tells the two kinds apart then proposes nothing.

@@ -52,7 +52,7 @@ _SPELLED_OUT_LETTERS = 4
 _DISGUISES = 3
 _MAX_CUES = 2000
 _LONGEST_LANDMARK = 64
-_EVIDENCE_SIZE = 5
+_GREATEST_MARGIN = 4
 
 
 @dataclass(frozen=True, eq=False)
@@ -82,7 +82,7 @@ class ToxicityModel(Model):
 
     def _score(self, texts: pa.Array) -> pa.Array:
         evidence = self._evidence(texts)
-        return pa.array(np.where(evidence[:, -1] > 0, sigmoid(evidence @ self.curve), 0.0))
+        return pa.array(sigmoid(_curve_inputs(evidence) @ self.curve) * (evidence[:, -1] > 0))
 
     def _toxic_sentences(self, texts: pa.Array) -> pa.Array:
         words, offsets = _split_sentences(texts)
@@ -90,13 +90,14 @@ class ToxicityModel(Model):
         return list_array(_spell(words).take(toxic), np.searchsorted(toxic, offsets))
 
     def _evidence(self, texts: pa.Array) -> np.ndarray:
+        """For each text: its two greatest margins, its total positive margin and its sentences."""
         words, offsets = _split_sentences(texts)
         margins, text = self._margins(words), segment_of(offsets)
-        ranked, rank = margins[np.lexsort((-margins, text))].clip(-1, 2), place_in_segment(offsets)
+        ranked, rank = margins[np.lexsort((-margins, text))], place_in_segment(offsets)
         worst = np.full((len(texts), 2), -1.0)
         worst[text[rank < 2], rank[rank < 2]] = ranked[rank < 2]
         totals = segment_sums(np.maximum(margins, 0), offsets), np.diff(offsets)
-        return np.column_stack([np.ones(len(texts)), worst, *map(np.log1p, totals)])
+        return np.column_stack([worst, *totals])
 
     def _margins(self, words: Words) -> np.ndarray:
         of_word = self._word_scores(words.vocabulary).to_numpy()
@@ -134,7 +135,7 @@ def train_on_sentences(
     distinct = spelled.where(F.col("text") != "").groupBy("text").agg(F.min("label").alias("label"))
     rows, seen = materialize_measuring(distinct, **_label_counts())
     chosen = _choose_landmarks(_word_evidence(rows, **seen), landmarks) if seen["toxic"] else []
-    by_worst_margin = 3 * np.eye(_EVIDENCE_SIZE)[1]
+    by_worst_margin = np.array([0.0, 3.0, 0.0, 0.0, 0.0])
     if not chosen:
         return ToxicityModel(np.array([], str), np.empty(0, np.float32), -1.0, by_worst_margin)
 
@@ -169,11 +170,11 @@ def train_on_documents(
         return binary_rows(own._evidence(texts).astype(np.float32))
 
     evidence = model._column(pack_evidence, "text", "binary").alias("evidence")
-    table, weight_of = sample.select("label", evidence).toArrow(), label_weights(sample)
-    marks = table["label"].to_numpy()
+    table = sample.select("key", "label", evidence).toArrow().sort_by("key")
+    marks, weight_of = table["label"].to_numpy(), label_weights(sample)
     weights = np.array([weight_of[mark] for mark in marks])
-    rows = as_matrix(table["evidence"].combine_chunks())
-    return replace(model, curve=fit_logistic(rows, marks, weights / weights.mean()))
+    rows = as_matrix(table["evidence"].combine_chunks()).astype(np.float64)
+    return replace(model, curve=_fit_curve(rows, marks, weights / weights.mean()))
 
 
 def label_sentences(examples: DataFrame) -> DataFrame:
@@ -314,3 +315,18 @@ def _fit_machine(sample: DataFrame, landmarks: pa.Array, cost: float) -> tuple[n
     with held(sample.select("label", embedded.alias("features"))) as examples:
         weights = fit_svm(examples, len(landmarks) + 1, cost)
     return whitening @ weights[:-1], float(weights[-1])
+
+
+def _fit_curve(evidence: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Fit each document alone and joined to a long harmless one, so that length hides nothing."""
+    chances = (labels == 0) * evidence[:, -1] + 1e-9
+    padding = np.random.default_rng(0).choice(evidence, len(evidence), p=chances / chances.sum())
+    worst = -np.sort(-np.hstack([evidence[:, :2], padding[:, :2]]))[:, :2]
+    joined = np.hstack([worst, evidence[:, 2:] + padding[:, 2:]])
+    inputs = _curve_inputs(np.vstack([evidence, joined]))
+    return fit_logistic(inputs, np.tile(labels, 2), np.tile(weights, 2))
+
+
+def _curve_inputs(evidence: np.ndarray) -> np.ndarray:
+    worst, totals = evidence[:, :2].clip(-1, _GREATEST_MARGIN), np.log1p(evidence[:, 2:])
+    return np.column_stack([np.ones(len(evidence)), worst, totals])

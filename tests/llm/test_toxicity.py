@@ -104,6 +104,7 @@ def test_documents_train_a_model_that_copes_with_odd_rows(spark, tmp_path):
     assert flagged == list(range(0, 100, 5))
     scores = scores_of(model, [text for _, text in odd_rows()])
     assert scores[:6] == [0.0] * 6 and all(0 <= score < 0.5 for score in scores)
+    assert scores_of(model, [f"{prose('long', 10_000)} nitwit. Such a scumbag!"])[0] > 0.5
     assert scores_of(model, []) == []
 
 
