@@ -117,7 +117,7 @@ class QualityRules:
     def _with_steps(self, docs: DataFrame, carried: Column) -> DataFrame:
         rows = docs.select(carried, "text", _stratum(self.by))
         steps = self.limits.select("stratum", "steps")
-        return join_lookup(rows, steps, ["stratum"], rows.columns[:2], keep_unmatched=True)
+        return join_lookup(rows, steps, ["stratum"], ["text"], keep_unmatched=True)
 
 
 def calibrate(
