@@ -10,20 +10,14 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from growthflow.operators.joins import may_broadcast, size_of
 from growthflow.scratch import materialize_measuring
 
 _MAX_LISTED_KEYS = 2048
-_KEYS_PER_LIST = 64
-_LONGEST_EXACT_LIST = "spark.sql.parquet.pushdown.inFilterThreshold"
-
-
-def skip_pages_by_key(spark: SparkSession) -> None:
-    """Have scans test a lookup's lists key by key, not by their range, unless a session says so."""
-    spark.conf.set(_LONGEST_EXACT_LIST, spark.conf.get(_LONGEST_EXACT_LIST, str(_KEYS_PER_LIST)))
+KEYS_PER_LIST = 64
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: str | Column) -> DataFrame:
@@ -104,7 +98,7 @@ class Probe:
         ordered = F.sort_array(F.collect_set(name)).cast("array<string>").cast("array<binary>")
         texts = self.rows.agg(ordered).first()[0]
         values = [f"CAST(string(X'{text.hex()}') AS {kind})" for text in texts]
-        lists = [values[n : n + _KEYS_PER_LIST] for n in range(0, len(values), _KEYS_PER_LIST)]
+        lists = [values[n : n + KEYS_PER_LIST] for n in range(0, len(values), KEYS_PER_LIST)]
         return F.expr(" OR ".join(["false", *(f"`{name}` IN ({', '.join(v)})" for v in lists)]))
 
 

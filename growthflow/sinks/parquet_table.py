@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from growthflow.files import Folder
-from growthflow.operators.keys import Probe, first_per_key, skip_pages_by_key
+from growthflow.operators.keys import KEYS_PER_LIST, Probe, first_per_key
 from growthflow.schemas import TableSpec
 from growthflow.sinks.keyed_table import KeyedTable
 from growthflow.sources.folder import parquet_relation
@@ -37,7 +37,7 @@ class ParquetTable(KeyedTable):
         self, spark: SparkSession, spec: TableSpec, path: str, base: str | None = None
     ) -> None:
         super().__init__(spark, spec)
-        skip_pages_by_key(spark)
+        _tune_reading(spark)
         self.path = path
         self._base = base
         self._folder = Folder(spark, path)
@@ -50,7 +50,7 @@ class ParquetTable(KeyedTable):
 
         The numbers have no gaps, so a few probes find it among millions without a listing.
         """
-        newest, step = 0, 1
+        newest, step = self.compacted_up_to(), 1
         while step:
             if self._folder.has(_partition(newest + step)):
                 newest, step = newest + step, step * 2
@@ -63,7 +63,7 @@ class ParquetTable(KeyedTable):
         return self._start()[0]
 
     def is_blank(self) -> bool:
-        return self._base is None and not self._folder.has(_partition(1))
+        return self._base is None and self.last_commit() == 0
 
     def read(self) -> DataFrame:
         return self.read_with_commit().drop("commit")
@@ -253,6 +253,21 @@ class ParquetTable(KeyedTable):
                 self._folder.publish_folder(staged, _run(commit - length, length))
 
 
+def _tune_reading(spark: SparkSession) -> None:
+    """Change two defaults that affect only the cost of reading, unless the session sets them.
+
+    A scan would test a list of keys by its range alone, and a stream would list the table, in
+    every batch, with one task for each commit.
+    """
+    tasks = max(spark.sparkContext.defaultParallelism, 16)
+    preferred = {
+        "spark.sql.parquet.pushdown.inFilterThreshold": KEYS_PER_LIST,
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks,
+    }
+    for name, value in preferred.items():
+        spark.conf.set(name, spark.conf.get(name, str(value)))
+
+
 def _sortable(commit: int) -> str:
     return f"{commit:09d}"
 

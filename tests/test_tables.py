@@ -1,5 +1,6 @@
 """Keyed tables, CSV files and the shared folder."""
 
+import shutil
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from datetime import datetime, timedelta, timezone
@@ -132,6 +133,16 @@ def test_a_compacted_table_reads_the_copy_and_later_writes_only(warehouse):
     assert folders == {"000000002", "commit=000000003"}
 
 
+def test_commits_may_be_expired_once_they_are_compacted(warehouse):
+    table = warehouse.parquet_table(NOTES)
+    for n in (1, 2):
+        table.append(notes((n, "a")))
+    table.compact(lambda rows, path: rows.write.parquet(path))
+    shutil.rmtree(Path(table.path, "commit=000000001"))
+    assert table.insert_absent(notes((1, "again"), (3, "a"))) == 1
+    assert rows_of(table.read_with_commit(), "id", "commit") == [(1, 2), (2, 2), (3, 3)]
+
+
 def test_the_files_that_a_lookup_opens_do_not_grow_with_the_writes(warehouse, monkeypatch):
     monkeypatch.setattr(parquet_table, "MERGED_RUNS", (27, 9, 3))
     table, opened = warehouse.parquet_table(NOTES), []
