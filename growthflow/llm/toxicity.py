@@ -204,7 +204,8 @@ def label_sentences(examples: DataFrame) -> DataFrame:
 
     toxic = split.where(F.col("label") == 1).select("label", suspect("sentences"))
     labelled = split.where(F.col("label") == 0).union(toxic)
-    return labelled.select(F.explode("sentences").alias("text"), "label")
+    # Stored, so that a task that reads them does not need a second worker to make them.
+    return materialize(labelled.select(F.explode("sentences").alias("text"), "label"))
 
 
 def _split_sentences(texts: pa.Array) -> tuple[Words, np.ndarray]:
