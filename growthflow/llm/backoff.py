@@ -36,7 +36,7 @@ from growthflow.llm.batches import (
     segment_sums,
 )
 from growthflow.llm.text import text_or_empty
-from growthflow.llm.workers import make_importable
+from growthflow.llm.workers import prepare_workers
 
 BLOCK_BYTES = 6 * MEGABYTE
 
@@ -151,7 +151,7 @@ def _deal(docs: DataFrame, order: int, block_bytes: int) -> tuple[_Blocks, _Layo
     """Assign blocks by content, so that a repeated task puts every document where it was."""
     if order < 1:
         raise ValueError("The order of an n-gram model must be at least 1.")
-    make_importable(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     size = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 16)).first()[0] or 0
     count = max(math.ceil(size / block_bytes), docs.sparkSession.sparkContext.defaultParallelism)
     block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).cast("int")

@@ -12,6 +12,7 @@ averaged after each pass. A temperature fitted on held-out documents calibrates
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from growthflow.llm.batches import (
+    MEGABYTE,
     Words,
     code_points,
     flat_lists,
@@ -42,6 +44,7 @@ UNDETERMINED = "und"
 
 _LONGEST_NGRAM = 4
 _CHARACTERS = 1 << 16
+_WORD_BYTES = 1 << 17
 _MAX_WEIGHTS = 1 << 25
 # Whole documents are too easy to learn much from, so each also gives excerpts of these many words.
 _EXCERPT_WORDS = (1, 2, 4, 8, 32)
@@ -116,25 +119,31 @@ class LanguageIdentifier(Model):
 
     def _predict(self, texts: pa.Array) -> pa.StructArray:
         words = _plain_words(texts)
-        terms = _terms_of(words.vocabulary, len(self.idf))
-        points, offsets = code_points(words.vocabulary)
-        letters = points % _CHARACTERS, offsets
-
-        def total(values: np.ndarray, entries: np.ndarray, of_words: np.ndarray) -> np.ndarray:
-            of_word = segment_sums(values.astype(np.float64)[entries], of_words)
-            return segment_sums(of_word[words.codes], words.offsets)
-
-        length = np.maximum(total(np.ones(_CHARACTERS), *letters), 1)
-        familiar = total(self.alphabet, *letters) / length
-        scale = np.sqrt(np.maximum(total(self.idf**2, *terms), 1)) * self.temperature
-        logits = [total(self.idf * weights, *terms) / scale for weights in self.weights.T]
-        shares = _softmax(np.column_stack(logits)) if logits else np.zeros((len(texts), 1))
+        of_words = map(self._sums_of, slices(words.vocabulary, _WORD_BYTES))
+        sums = np.hstack([np.empty((len(self._tables) + 2, 0)), *of_words])
+        length, known, mass, *logits = (segment_sums(s[words.codes], words.offsets) for s in sums)
+
+        familiar = known / np.maximum(length, 1)
+        scale = np.sqrt(np.maximum(mass, 1)) * self.temperature
+        shares = _softmax((np.array(logits) / scale).T) if logits else np.zeros((len(texts), 1))
         best = pa.array([*self.languages.tolist(), UNDETERMINED]).take(shares.argmax(axis=1))
         has_letter = pc.match_substring_regex(texts, r"\pL")
         language = pc.if_else(has_letter, best, UNDETERMINED)
         score = pc.if_else(has_letter, shares.max(axis=1) * familiar, 0.0)
         return pa.StructArray.from_arrays([language, score], ["lang_pred", "score"])
 
+    def _sums_of(self, words: pa.Array) -> np.ndarray:
+        """A column for each word: its letters, the familiar ones, and its sum in each table."""
+        (points, letters), (terms, offsets) = code_points(words), _terms_of(words, len(self.idf))
+        known = segment_sums(self.alphabet[points % _CHARACTERS].astype(np.float64), letters)
+        sums = [segment_sums(table[terms], offsets) for table in self._tables]
+        return np.array([np.diff(letters), known, *sums])
+
+    @cached_property
+    def _tables(self) -> np.ndarray:
+        """What a term adds to the squared norm, and then to the logit of each language."""
+        return np.vstack([self.idf, self.weights.T]) * self.idf
+
 
 def train_language_identifier(
     docs: DataFrame, max_examples: int = 12_000, buckets: int = 1 << 17, learner: Ftrl = Ftrl()
@@ -219,7 +228,7 @@ def _featurize(sample: DataFrame, languages: np.ndarray, buckets: int) -> DataFr
         (F.col("number") == 0).alias("whole"),
         (F.pmod("key", F.lit(5)) == 0).alias("held_out"),
         (F.array_position(F.lit(languages.tolist()), F.col("label")) - 1).alias("class"),
-        map_texts(count_terms, "piece", "binary").alias("terms"),
+        map_texts(count_terms, "piece", "binary", MEGABYTE).alias("terms"),
     )
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from growthflow.files import Folder
 from growthflow.llm.batches import MEGABYTE, python_values
 from growthflow.llm.text import let
-from growthflow.llm.workers import make_importable, map_runs
+from growthflow.llm.workers import map_runs, prepare_workers
 
 CRLF = "\r\n"
 _RECORD_END = b"\r\n\r\n"
@@ -40,7 +40,7 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     Returns:
         ``file``, ``version``, ``headers``, ``block`` and ``problem``.
     """
-    make_importable(spark)
+    prepare_workers(spark)
     file = F.col("_metadata.file_path").alias("file")
     streamed = spark.read.text(path, lineSep=_RECORD_END.decode(), pathGlobFilter="*.warc*.gz")
     whole = spark.read.load(path, "binaryFile", pathGlobFilter="*.warc{,.wat,.wet}")

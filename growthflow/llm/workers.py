@@ -13,15 +13,17 @@ from growthflow.llm.text import text_or_empty
 
 RUN_BYTES = 4 * MEGABYTE
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _IMPORT_ROOT = str(Path(__file__).resolve().parents[2])
 
 
-def make_importable(spark: SparkSession) -> None:
-    """Let workers also look for the package where this process found it.
+def prepare_workers(spark: SparkSession) -> None:
+    """Bound the batches that workers are sent, unless the session does, and show them this package.
 
-    That serves a checkout that is not installed. Executors on other machines need it installed, or
-    sent along with ``--py-files``.
+    Workers then also look for it where this process found it, which serves a checkout that is not
+    installed. Executors on other machines need it installed, or sent along with ``--py-files``.
     """
+    spark.conf.set(_BATCH_BYTES, spark.conf.get(_BATCH_BYTES, str(RUN_BYTES * 3 // 4)))
     environment = spark.sparkContext.environment
     paths = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
     if _IMPORT_ROOT not in paths:
@@ -30,7 +32,7 @@ def make_importable(spark: SparkSession) -> None:
 
 def batch_function(returns: str) -> Callable[[Callable], Callable[..., Column]]:
     """A decorator that turns a function of Arrow arrays into a function of columns."""
-    make_importable(SparkSession.active())
+    prepare_workers(SparkSession.active())
     return F.arrow_udf(returns)
 
 
@@ -47,8 +49,8 @@ def map_runs(
 
     @batch_function(returns)
     def in_runs(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            yield from map(function, slices(batch, run_bytes))
+        for run in (run for batch in batches for run in slices(batch, run_bytes)):
+            yield function(run)
             pa.default_memory_pool().release_unused()
 
     return in_runs(values)
