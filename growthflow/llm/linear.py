@@ -17,20 +17,20 @@ def fit_svm(examples: DataFrame, size: int, cost: float, tolerance: float = 0.01
     that tries several lengths of it. Full steps alone are not sure to converge.
 
     Args:
-        examples: A ``label`` of 0 or 1, and ``features`` as the bytes of 32-bit floats.
+        examples: A ``label`` of 0 or 1, and ``features`` as the bytes of 16-bit floats.
         size: The number of features.
         cost: The weight of the loss.
         tolerance: The relative gain, as Newton's model predicts it, at which to stop.
     """
 
     def normal_equations(batch: pa.RecordBatch) -> np.ndarray:
-        features, signs = as_matrix(batch["features"]), 2 * batch["label"].to_numpy() - 1
+        features, signs = _features_and_signs(batch)
         inside = signs * (features @ weights.astype(np.float32)) < 1
         support = features[inside].astype(np.float64)
         return np.vstack([support.T @ support, signs[inside] @ support])
 
     def losses(batch: pa.RecordBatch) -> np.ndarray:
-        features, signs = as_matrix(batch["features"]), 2 * batch["label"].to_numpy() - 1
+        features, signs = _features_and_signs(batch)
         margins = signs * (trials.astype(np.float32) @ features.T)
         return (np.maximum(1 - margins, 0) ** 2).sum(axis=1)
 
@@ -64,3 +64,7 @@ def fit_logistic(features: np.ndarray, labels: np.ndarray, importance: np.ndarra
 def sigmoid(values: np.ndarray) -> np.ndarray:
     """The logistic function, without overflow."""
     return 0.5 * (1 + np.tanh(values / 2))
+
+
+def _features_and_signs(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    return as_matrix(batch["features"], np.float16), 2 * batch["label"].to_numpy() - 1

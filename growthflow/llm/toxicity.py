@@ -43,6 +43,7 @@ from growthflow.llm.training import (
     sample_examples,
 )
 from growthflow.llm.workers import RUN_BYTES, batch_function, map_texts
+from growthflow.operators.columns import with_costly_column
 from growthflow.scratch import materialize, materialize_measuring
 
 # A longer sentence is cut into pieces, so that harmless words cannot outweigh an insult.
@@ -131,7 +132,7 @@ def train_on_sentences(
         cost: The weight of the squared hinge loss against the norm of the machine.
     """
     usable = sentences.where(F.col("label").isin(0, 1))
-    spelled = usable.select("label", F.array_join(_sentences_of("text"), " ").alias("text"))
+    spelled = with_costly_column(usable, "text", F.array_join(_sentences_of("text"), " "))
     distinct = spelled.where(F.col("text") != "").groupBy("text").agg(F.min("label").alias("label"))
     rows, seen = materialize_measuring(distinct, **_label_counts())
     chosen = _choose_landmarks(_word_evidence(rows, **seen), landmarks) if seen["toxic"] else []
@@ -202,10 +203,11 @@ def label_sentences(examples: DataFrame) -> DataFrame:
 
         return pa.array(map(pick, documents.to_pylist()), pa.list_(pa.string()))
 
-    toxic = split.where(F.col("label") == 1).select("label", suspect("sentences"))
+    # Stored, so that a task that reads them does not need a second worker to pick them.
+    picked = suspect("sentences").alias("sentences")
+    toxic = materialize(split.where(F.col("label") == 1).select("label", picked))
     labelled = split.where(F.col("label") == 0).union(toxic)
-    # Stored, so that a task that reads them does not need a second worker to make them.
-    return materialize(labelled.select(F.explode("sentences").alias("text"), "label"))
+    return labelled.select(F.explode("sentences").alias("text"), "label")
 
 
 def _split_sentences(texts: pa.Array) -> tuple[Words, np.ndarray]:
@@ -310,7 +312,8 @@ def _fit_machine(sample: DataFrame, landmarks: pa.Array, cost: float) -> tuple[n
     def nystroem_features(texts: pa.Array) -> pa.Array:
         words = Words.of(texts)
         sums = segment_sums(kernel.matrix(words.vocabulary)[words.codes], words.offsets)
-        return binary_rows(np.pad(sums @ whitening, ((0, 0), (0, 1)), constant_values=1))
+        with_bias = np.pad(sums @ whitening, ((0, 0), (0, 1)), constant_values=1)
+        return binary_rows(with_bias.astype(np.float16))
 
     embedded = map_texts(nystroem_features, "text", "binary", run_bytes=RUN_BYTES // 128)
     with held(sample.select("label", embedded.alias("features"))) as examples:

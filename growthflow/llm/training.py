@@ -19,6 +19,7 @@ from growthflow.scratch import cached, materialize
 
 # A sample is dealt into this many shards, whatever the cluster, so that training is repeatable.
 SHARDS = 8
+_SUMMED_ROWS = 1024
 
 
 def sample_examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
@@ -73,7 +74,8 @@ def sum_over(rows: DataFrame, summand: Callable[[pa.RecordBatch], np.ndarray]) -
     """Add up an array of fixed size over all the batches of a sample, which must not be empty."""
 
     def partial_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum(summand(batch).astype(np.float64) for batch in batches if batch.num_rows)
+        runs = (b[n : n + _SUMMED_ROWS] for b in batches for n in range(0, len(b), _SUMMED_ROWS))
+        total = sum(summand(run).astype(np.float64) for run in runs)
         if isinstance(total, np.ndarray):
             yield pa.record_batch({"total": [total.tobytes()]})
 
@@ -87,9 +89,10 @@ def label_weights(examples: DataFrame) -> dict[Any, float]:
     return dict(examples.groupBy("label").agg(weight).collect())
 
 
-def as_matrix(rows: pa.Array) -> np.ndarray:
-    """Vectors of equal length, each stored as the bytes of its 32-bit floats."""
-    return np.frombuffer(b"".join(python_values(rows)), np.float32).reshape(len(rows), -1)
+def as_matrix(rows: pa.Array, stored_as: type = np.float32) -> np.ndarray:
+    """Vectors of equal length, each stored as the bytes of its floats."""
+    values = np.frombuffer(b"".join(python_values(rows)), stored_as)
+    return values.astype(np.float32).reshape(len(rows), -1)
 
 
 class Model:

@@ -61,7 +61,7 @@ def test_the_kernel_equals_listing_all_subsequences():
 
 
 def test_the_machine_reaches_its_optimum_despite_wrong_labels():
-    features = np.random.default_rng(1).standard_normal((400, 60), np.float32)
+    features = np.random.default_rng(1).standard_normal((400, 60)).astype(np.float16)
     signs = np.sign(features[:, 0]) * np.where(np.arange(400) < 3, -1, 1)
     rows = [(int(sign > 0), row.tobytes()) for sign, row in zip(signs, features)]
     weights = fit_svm(frame("label int, features binary", rows).coalesce(2), 60, 10, tolerance=1e-9)
