@@ -7,10 +7,10 @@ depend on how many rules do not fit it. Everything is DataFrame functions and Sp
 """
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from growthflow.llm.text import let, lower_ascii, matches, text_or_empty
@@ -68,9 +68,8 @@ def mine_rules(
         min_count: The least number of them.
         min_confidence: The least share of blocked ones among the addresses that it fits.
         max_tokens: The most tokens in a rule.
-        basket_size: How many tokens of an address, the most telling first, may propose rules.
-            One long address that is frequent would otherwise propose all the subsets of its
-            tokens. Support and confidence are counted, and rules matched, on all tokens.
+        basket_size: The longest basket that FP-growth is given, since it lists all subsets of a
+            frequent one. Longer baskets are mined level by level. This affects only the cost.
 
     Returns:
         ``tokens`` (rarest first), ``support`` (blocked addresses) and ``confidence``. A rule is
@@ -83,21 +82,26 @@ def mine_rules(
     )
     needed = max(min_count, math.ceil(min_support * seen["blocked"]), 1)
     postings = addresses.withColumn("token", F.explode(tokens_of(F.col("url")))).drop("url")
-    frequent = materialize(_rated(postings, "token").where(F.col("support") >= needed))
-
-    rated = join_lookup(postings.where("blocked"), frequent, ["token"], ["address"])
-    item = F.format_string("%019d %s", "addresses", "token").alias("item")
-    telling = F.sort_array(F.collect_list(F.struct("confidence", item)), asc=False)
-    baskets = rated.groupBy("address").agg(F.slice(telling, 1, basket_size)["item"].alias("items"))
-    share = min(1.0, (needed - 0.5) / max(seen["blocked"], 1))
-    itemsets = FPGrowth(minSupport=share).fit(materialize(baskets.select("items"))).freqItemsets
-
-    # An item starts with its frequency, so sorting puts the rarest token first.
-    tokens = F.transform(F.sort_array("items"), lambda i: F.substring_index(i, " ", -1))
-    proposed = itemsets.where(F.size("items") <= max_tokens).select(tokens.alias("tokens"))
-    counted = _rated(_match_mined(addresses, proposed), "tokens")
-    strong = counted.where((F.col("support") >= needed) & (F.col("confidence") >= min_confidence))
-    return _minimal(materialize(strong.drop("addresses")))
+    # Twins are tokens that occur in the same addresses, which 128 bits of hashes tell.
+    hashes = F.xxhash64("address", "blocked"), F.xxhash64("blocked", "address")
+    rated = _rated(postings, "token", F.array(*map(F.bit_xor, hashes)).alias("occurrences"))
+    frequent = materialize(rated.where(F.col("support") >= needed))
+    sure = F.col("confidence") >= min_confidence
+    alone = frequent.where(sure).select(F.array("token").alias("tokens"), "support", "confidence")
+
+    # A longer rule holds neither a token that is a rule alone nor two twins, so one leads them all.
+    item = F.format_string("%019d %s", "addresses", "token")
+    leader = F.min(item).over(Window.partitionBy("addresses", "occurrences")).alias("leader")
+    weak = materialize(frequent.where(~sure).select("token", item.alias("item"), leader))
+    leaders = weak.where(F.col("item") == F.col("leader")).drop("leader")
+    items = join_lookup(postings.where("blocked"), leaders, ["token"], ["address"])
+    baskets = items.groupBy("address").agg(F.sort_array(F.collect_list("item")).alias("items"))
+
+    proposed = _combinations(baskets, needed, max_tokens, basket_size).select(_rarest_first())
+    counted = _rated(_match_mined(addresses, materialize(proposed)), "tokens")
+    strong = materialize(counted.where((F.col("support") >= needed) & sure).drop("addresses"))
+    rules = alone.unionByName(_for_all_twins(_minimal(strong), weak, max_tokens))
+    return materialize(rules.where(F.size("tokens") <= max_tokens))
 
 
 def judge_urls(
@@ -135,12 +139,70 @@ def judge_urls(
     )
 
 
-def _rated(postings: DataFrame, key: str) -> DataFrame:
+def _rated(postings: DataFrame, key: str, *more: Column) -> DataFrame:
     return postings.groupBy(key).agg(
         F.count("*").alias("addresses"),
         F.count_if("blocked").alias("support"),
         (F.count_if("blocked") / F.count("*")).alias("confidence"),
+        *more,
+    )
+
+
+def _combinations(baskets: DataFrame, needed: int, max_tokens: int, basket_size: int) -> DataFrame:
+    """All sets of 2 to ``max_tokens`` ``items`` that ``needed`` baskets hold, and some rarer ones.
+
+    A set that falls short both among the short and among the long baskets is in fewer than that.
+    """
+    is_long = F.size("items") > basket_size
+    baskets, seen = materialize_measuring(
+        baskets, long=F.count_if(is_long), short=F.count_if(~is_long)
     )
+    of_long = min(seen["long"], needed // 2) + 1
+    of_short = needed + 1 - of_long
+    share = min(1.0, (of_short - 0.5) / max(seen["short"], 1))
+    itemsets = FPGrowth(minSupport=share).fit(baskets.where(~is_long).select("items")).freqItemsets
+    found = itemsets.select(F.sort_array("items").alias("items"))
+    if seen["long"] >= of_long:
+        for level in _frequent_levels(baskets.where(is_long), of_long, max_tokens):
+            found = found.union(level)
+    return found.where(F.size("items").between(2, max_tokens)).distinct()
+
+
+def _frequent_levels(baskets: DataFrame, needed: int, max_tokens: int) -> Iterator[DataFrame]:
+    """The frequent items, pairs and so on. Each extends a frequent set by a later item."""
+    held = baskets.select("address", _no_items().alias("items"), F.col("items").alias("rest"))
+    for size in range(1, max_tokens + 1):
+        extended = held.select("*", F.posexplode("rest")).select(
+            "address",
+            F.array_append("items", F.col("col")).alias("items"),
+            F.slice("rest", F.col("pos") + 2, F.size("rest")).alias("rest"),
+        )
+        counts = extended.groupBy("items").count()
+        level = materialize(counts.where(F.col("count") >= needed).select("items"))
+        yield level
+        if size < max_tokens:
+            held = join_lookup(extended, level, ["items"], ["address"])
+
+
+def _for_all_twins(rules: DataFrame, weak: DataFrame, max_tokens: int) -> DataFrame:
+    """Repeat each rule of leaders for every choice of the tokens that they lead."""
+    twins = weak.select(F.substring_index("leader", " ", -1).alias("token"), "item")
+    rules = rules.withColumn("items", _no_items())
+    for place in range(max_tokens):
+        choices = rules.withColumn("token", F.get("tokens", place)).join(twins, "token", "left")
+        chosen = F.array_compact(F.array_append("items", F.col("item")))
+        rules = choices.withColumn("items", chosen).drop("item")
+    return rules.select(_rarest_first(), "support", "confidence")
+
+
+def _no_items() -> Column:
+    return F.array().cast("array<string>")
+
+
+def _rarest_first() -> Column:
+    """The ``tokens`` of ``items``. An item starts with its frequency, so it sorts by that."""
+    tokens = F.transform(F.sort_array("items"), lambda item: F.substring_index(item, " ", -1))
+    return tokens.alias("tokens")
 
 
 def _address() -> Column:
@@ -151,7 +213,8 @@ def _address() -> Column:
 def _match_mined(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """Pair rows with the rules that they fit. Each rule is indexed under its first token alone.
 
-    However many addresses were mined, the rules have at most ``basket_size / min_support`` tokens.
+    However many addresses were mined, the rules have at most ``1 / min_support`` times as many
+    tokens as the average blocked address.
     """
     used = rules.select(F.explode("tokens")).agg(F.collect_set("col")).first()[0]
     relevant = F.filter(tokens_of(F.col("url")), lambda token: token.isin(used))

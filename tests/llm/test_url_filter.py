@@ -66,14 +66,15 @@ def test_the_longest_listed_rule_goes_before_mined_ones(spark, mined, monkeypatc
     assert rows_of(judged) == in_any_order((page_id, *case[1:]) for page_id, case in rows)
 
 
-def test_mined_rules_equal_counting_all_combinations():
+@pytest.mark.parametrize(("letters", "longest"), [("abcdefghij", 6), (ascii_lowercase[:20], 14)])
+def test_mined_rules_equal_counting_all_combinations(letters, longest):
     random, examples = Random(3), {}
     for n in range(600):
-        words = set(random.sample("abcdefghij", random.randint(1, 6)))
+        words = set(random.sample(letters, random.randint(1, longest)))
         unwanted = words >= {"a", "b"} or words >= {"c", "d", "e"} or "j" in words
         examples[f"://{n}/{'-'.join(words)}"] = words, unwanted != (random.random() < 0.03)
     strong = {}
-    for rule in (set(r) for size in (1, 2, 3) for r in combinations("abcdefghij", size)):
+    for rule in (set(r) for size in (1, 2, 3) for r in combinations(letters, size)):
         marks = [blocked for words, blocked in examples.values() if words >= rule]
         if sum(marks) >= max(8, 0.9 * len(marks)) and not any(rule > part for part in strong):
             strong[frozenset(rule)] = sum(marks), sum(marks) / len(marks)
@@ -87,7 +88,26 @@ def test_mined_rules_equal_counting_all_combinations():
 def test_a_frequent_address_of_many_tokens_does_not_explode():
     path = "/".join(map("".join, combinations(ascii_lowercase, 4)))
     rules = mine_rules(labelled((f"http://{n}/{path}", BLOCK) for n in range(5)))
-    assert [len(tokens) for (tokens,) in rows_of(rules, "tokens")] == [1] * 8
+    assert [len(tokens) for (tokens,) in rows_of(rules, "tokens")] == [1] * len(path.split("/"))
+
+
+def test_a_combination_is_mined_behind_a_long_template(spark):
+    template = "/".join(map("".join, combinations(ascii_lowercase, 3)))
+    rows = [(f"http://cheap-pills.com/{n}/{template}", BLOCK) for n in range(20)]
+    rows += [(f"http://shop.com/{n}/{template}", ALLOW) for n in range(5)]
+    rows += [(f"http://{site}.com/{n}", ALLOW) for site in ("cheap", "pills") for n in range(20)]
+    rules = mine_rules(labelled(rows))
+    hosts = ["host:cheap", "host:pills"]
+    with_template = [[f"path:{word}", host] for word in template.split("/") for host in hosts]
+    assert rows_of(rules) == in_any_order((tokens, 20, 1.0) for tokens in [hosts, *with_template])
+    judged = judge_urls(pages_of([(1, rows[0][0])]), listed_rules(spark, []), rules)
+    assert rows_of(judged, "verdict") == [(BLOCK,)]
+
+
+def test_tokens_that_always_occur_together_each_get_their_rules():
+    paths = {"a/b/x/y": BLOCK, "a/b": ALLOW, "x/y": ALLOW}
+    rules = mine_rules(labelled((f"://{n}/{p}", paths[p]) for p in paths for n in range(4)))
+    assert rows_of(rules) == [([f"path:{a}", f"path:{x}"], 4, 1.0) for a in "ab" for x in "xy"]
 
 
 def test_empty_tables(spark, mined):
