@@ -1,9 +1,9 @@
 """Linking the logins of people who changed theirs.
 
 A change looks like one login falling silent for good and another soon taking its place. Two logins
-are compared if they follow each other like that and share a *rare trait*: a repository with few
-visitors, or their plain spelling. Rarity bounds the candidates of a login, so the visitors of a
-popular repository are never paired up. Each candidate is then scored on all that both logins did.
+are compared if they follow each other like that and share a *trait*: a repository or their plain
+spelling. The visitors of a popular repository are paired up by time, and only where an upper bound
+on their score allows a link, so none is lost. Each candidate is scored on all that both logins did.
 
 A pair is a link on either of two kinds of evidence:
 
@@ -16,7 +16,7 @@ A pair is a link on either of two kinds of evidence:
 from dataclasses import dataclass
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from growthflow.functions.events import is_bot, is_placeholder
@@ -28,6 +28,11 @@ from growthflow.operators.renames import chain_ends
 from growthflow.scratch import materialize
 
 _PAIR = ("old_login", "new_login")
+_SILENCE_WEIGHT, _HOUR = 0.85, 1 / 24
+# The longest silence is cut into this many bands of time.
+_BANDS = 30
+# Keeps rounding from pushing an upper bound below the value that it bounds.
+_SLACK = 1e-6
 
 
 @dataclass(frozen=True)
@@ -36,7 +41,8 @@ class LinkRule:
 
     Attributes:
         max_silence_days: Longest time between the two logins.
-        max_sharing: Most logins that may have a trait for it to be rare.
+        max_sharing: Most visitors of a repository that are paired up directly, without bands of
+            time and bounds. This affects only the cost.
         min_overlap: Share of both logins' events that must fall on common repositories, for a link
             by habits.
         min_score: The log odds that such a link needs.
@@ -64,15 +70,16 @@ def link_logins(events: DataFrame, rule: LinkRule = CAUTIOUS) -> DataFrame:
         pairs = pairs.join(accounts.toDF(f"{side}_login", side), f"{side}_login")
 
     overlap = F.col("repo_overlap")
+    score = _score(F.col("old"), F.col("new"), overlap, F.col("rarity"))
     by_spelling = F.col("same_spelling") & (overlap > 0)
-    by_habits = (overlap >= rule.min_overlap) & (_score() >= rule.min_score)
+    by_habits = (overlap >= rule.min_overlap) & (score >= rule.min_score)
     links = pairs.where(by_spelling | by_habits).select(
         *_PAIR,
         F.col("old.last_seen").alias("last_seen_at"),
         F.col("new.first_seen").alias("first_seen_at"),
         F.when(by_spelling, "spelling").otherwise("habits").alias("evidence"),
         overlap,
-        _score().alias("score"),
+        score.alias("score"),
     )
     strength = F.struct(F.col("evidence") != "spelling", -F.col("score"), *_PAIR)
     for side in reversed(_PAIR):
@@ -136,48 +143,101 @@ def _compared_pairs(visits: DataFrame, accounts: DataFrame, rule: LinkRule) -> D
     def plain_spelling(logins: pd.Series) -> pd.Series:
         return logins.str.normalize("NFKC").str.strip().str.casefold()
 
-    def sides(traits: DataFrame) -> list[DataFrame]:
-        return [
-            traits.withColumnsRenamed({c: f"{side}_{c}" for c in ("login", "account", "share")})
-            for side in ("old", "new")
-        ]
-
-    def successions(traits: DataFrame) -> DataFrame:
-        old, new = sides(traits.where(F.col("sharing") <= rule.max_sharing))
-        left, came = F.col("old_account.last_seen"), F.col("new_account.first_seen")
-        deadline = add_seconds(left, rule.max_silence_days * DAY_SECONDS)
-        return old.join(new, ["trait", "sharing"]).where((left < came) & (came <= deadline))
-
     def summed(first: DataFrame, second: DataFrame) -> DataFrame:
         sums = [F.sum(name).alias(name) for name in ("repo_overlap", "rarity")]
         both = first.union(second).toDF(*_PAIR, "repo_overlap", "rarity", "same_spelling")
         return both.groupBy(*_PAIR).agg(*sums, F.max("same_spelling").alias("same_spelling"))
 
     overlap = (F.col("old_share") + F.col("new_share")) / 2
-    in_common = overlap, F.log1p(1000 / F.col("sharing")), F.lit(False)
-    spelled = _with_sharing(materialize(accounts.withColumn("trait", plain_spelling("login"))))
-    namesakes = successions(spelled).select(*_PAIR, F.lit(0.0), F.lit(0.0), F.lit(True))
-    candidates = materialize(summed(successions(visits).select(*_PAIR, *in_common), namesakes))
+    in_common = overlap, _rarity(), F.lit(False)
+    is_popular = F.col("sharing") > rule.max_sharing
+    old, new = _sides(visits.where(~is_popular))
+    by_rare = old.join(new, ["trait", "sharing"]).where(_follows(rule)).select(*_PAIR, *in_common)
 
-    old, new = sides(visits.where(F.col("sharing") > rule.max_sharing))
+    spelled = _with_sharing(materialize(accounts.withColumn("trait", plain_spelling("login"))))
+    namesakes = _successions(spelled.withColumn("reach", F.lit(rule.max_silence_days)), rule)
+    promising = _promising_pairs(visits.where(is_popular), rule)
+    unscored = *_PAIR, F.lit(0.0), F.lit(0.0)
+    others = namesakes.select(*unscored, F.lit(True))
+    others = others.union(promising.select(*unscored, F.lit(False)))
+    candidates = materialize(summed(by_rare, others))
+
+    old, new = _sides(visits.where(is_popular))
     popular = candidates.join(old, "old_login").join(new, ["new_login", "trait", "sharing"])
     return summed(candidates, popular.select(*_PAIR, *in_common))
 
 
-def _score() -> Column:
+def _promising_pairs(visits: DataFrame, rule: LinkRule) -> DataFrame:
+    """All pairs that these visits alone could link by habits.
+
+    Two logins meet in the least visited repository that they share. They have no more in common
+    than either has in that one and in its more visited ones, which bounds their score and so their
+    silence. The more visitors a repository has, the shorter that gets, until no pair is left.
+    """
+    onwards = Window.partitionBy("login").orderBy(F.desc("sharing"), "trait")
+    bounds = {"share": F.sum("share"), "rarity": F.sum(_rarity())}
+    bounded = visits.withColumns({name: b.over(onwards) + _SLACK for name, b in bounds.items()})
+    best_overlap = (F.col("share") + 1) / 2
+    best = _likeness(F.col("account.events"), best_overlap, F.lit(1.0), F.col("rarity"))
+    reach = F.least(_silence_costing(best - rule.min_score), F.lit(rule.max_silence_days))
+    hopeful = bounded.withColumn("reach", reach).where(best_overlap >= rule.min_overlap)
+    pairs = _successions(materialize(hopeful.where(F.col("reach") >= 0)), rule)
+
+    overlap = (F.col("old_share") + F.col("new_share")) / 2
+    rarity = F.least("old_rarity", "new_rarity")
+    score = _score(F.col("old_account"), F.col("new_account"), overlap, rarity)
+    return pairs.where((overlap >= rule.min_overlap) & (score >= rule.min_score))
+
+
+def _successions(traits: DataFrame, rule: LinkRule) -> DataFrame:
+    """Pair logins with all that share a trait and follow within ``reach`` days, band by band."""
+    width = max(rule.max_silence_days * DAY_SECONDS / _BANDS, 1)
+    left, came = _seconds(F.col("old_account.last_seen")), _seconds(F.col("new_account.first_seen"))
+    latest = left + F.ceil(F.col("old_reach").cast("double") * DAY_SECONDS)
+    bands = F.sequence(F.floor(left / width), F.floor(latest / width))
+    old, new = _sides(traits)
+    old = old.withColumn("band", F.explode(bands))
+    new = new.withColumn("band", F.floor(came / width))
+    pairs = join_lookup(old, new, ["trait", "sharing", "band"], spread_by=["old_login"])
+    return pairs.where(_follows(rule))
+
+
+def _sides(traits: DataFrame) -> list[DataFrame]:
+    own = [name for name in traits.columns if name not in ("trait", "sharing")]
+    return [traits.withColumnsRenamed({c: f"{side}_{c}" for c in own}) for side in ("old", "new")]
+
+
+def _follows(rule: LinkRule) -> Column:
+    left, came = F.col("old_account.last_seen"), F.col("new_account.first_seen")
+    return (left < came) & (came <= add_seconds(left, rule.max_silence_days * DAY_SECONDS))
+
+
+def _seconds(time: Column) -> Column:
+    return F.unix_seconds(to_instant(time))
+
+
+def _rarity() -> Column:
+    return F.log1p(1000 / F.col("sharing"))
+
+
+def _score(old: Column, new: Column, overlap: Column, rarity: Column) -> Column:
     """The log odds of a change. The weights were fitted to busy logins that were cut in two."""
-    old, new = F.col("old"), F.col("new")
     events = F.least(old["events"], new["events"])
+    same_hours = F.cos(old["usual_angle"] - new["usual_angle"])
+    days = (_seconds(new["first_seen"]) - _seconds(old["last_seen"])) / DAY_SECONDS
+    return _likeness(events, overlap, same_hours, rarity) - _SILENCE_WEIGHT * F.log(days + _HOUR)
+
+
+def _likeness(events: Column, overlap: Column, same_hours: Column, rarity: Column) -> Column:
+    """The score without the cost of the silence."""
     # A login with few events has habits too, but they say little.
     trust = events / (events + 5)
-    left, came = (F.unix_seconds(to_instant(t)) for t in (old["last_seen"], new["first_seen"]))
-    return (
-        12 * trust * F.col("repo_overlap")
-        + 3.9 * trust * F.cos(old["usual_angle"] - new["usual_angle"])
-        + 2.9 * F.log("rarity")
-        - 0.85 * F.log((came - left) / DAY_SECONDS + 1 / 24)
-        - 13
-    )
+    return 12 * trust * overlap + 3.9 * trust * same_hours + 2.9 * F.log(rarity) - 13
+
+
+def _silence_costing(points: Column) -> Column:
+    """The days of silence that lower a score by so much."""
+    return F.exp(points / _SILENCE_WEIGHT) - _HOUR
 
 
 def _with_current_login(links: DataFrame) -> DataFrame:

@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from growthflow.functions.events import is_bot, is_placeholder
-from growthflow.models.linking import growth_of_people, link_logins
+from growthflow.models.linking import LinkRule, growth_of_people, link_logins
+from growthflow.operators import joins
 from growthflow.operators.growth import growth_summary
 from growthflow.schemas import EVENTS
 from growthflow.sources.folder import read_table
@@ -87,6 +88,34 @@ def test_neither_a_passer_by_nor_strangers_hide_a_change():
     assert rows_of(among_strangers, "score") == [pytest.approx(links[0][-2:-1])]
 
 
+def test_a_change_is_found_in_popular_repositories_alone():
+    repos = ["big", "huge"]
+    crowd = [row for n in range(499) for row in working(f"passer-by{n}", [5], repos)]
+    rows = working("old", range(30), repos) + working("new", range(30, 60), repos)
+    found = rows_of(link_logins(events_of(*crowd, *rows)), "old_login", "new_login", "score")
+    assert found == [("old", "new", pytest.approx(3.92, abs=0.01))]
+
+
+@pytest.mark.parametrize(("max_sharing", "limit"), [(1, joins.BROADCAST_LIMIT_BYTES), (40, 0)])
+def test_bands_and_bounds_equal_comparing_all_visitors(monkeypatch, max_sharing, limit):
+    random, rows = Random(5), working("cy", [0], ["0"]) + working("CY", [90], ["0"])
+    for person in range(150):
+        repos = list(map(str, random.sample(range(20), random.randint(1, 4))))
+        hour, day = random.randrange(24), random.randrange(200)
+        for login in (f"old{person}", f"new{person}"):
+            for day in range(day, day + random.randint(2, 15)):
+                rows += working(login, [day], random.choices(repos, k=2), hour + random.gauss(0, 1))
+            day += random.choice([0, 1, 5, 30, 89])
+
+    def links(rule):
+        found = link_logins(events_of(*rows), rule).withColumn("score", F.round("score", 6))
+        return rows_of(found, "old_login", "new_login", "evidence", "score")
+
+    expected = links(LinkRule(max_sharing=len(rows)))
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", limit)
+    assert len(expected) > 50 and links(LinkRule(max_sharing=max_sharing)) == expected
+
+
 def test_a_like_spelling_needs_a_common_repository_and_a_short_silence():
     rows = working("ann", [0], ["a"]) + working("ANN", [9], ["b"])
     rows += working("bob", [0], ["c"]) + working("BOB", [91], ["c"])
