@@ -10,6 +10,9 @@ toxic sentences, and the harmless ones that are most like them. The machine is l
 and is trained by Newton steps that the executors sum up. Its margin for a sentence is then a sum
 over words, so each distinct word meets the landmarks once. A logistic curve turns the margins of
 a document's worst sentences, wherever they stand, into its probability of being toxic.
+
+So that subsequences cross a space, every two neighbouring words are also scored joined. They count
+as one word where that is toxic by itself and more so than they are apart, as with ``stu pid``.
 """
 
 import math
@@ -87,34 +90,57 @@ class ToxicityModel(Model):
 
     def _toxic_sentences(self, texts: pa.Array) -> pa.Array:
         words, offsets = _split_sentences(texts)
-        toxic = np.flatnonzero(self._margins(words) > 0)
+        toxic = np.flatnonzero(self._margins(words, offsets) > 0)
         return list_array(_spell(words).take(toxic), np.searchsorted(toxic, offsets))
 
     def _evidence(self, texts: pa.Array) -> np.ndarray:
         """For each text: its two greatest margins, its total positive margin and its sentences."""
         words, offsets = _split_sentences(texts)
-        margins, text = self._margins(words), segment_of(offsets)
+        margins, text = self._margins(words, offsets), segment_of(offsets)
         ranked, rank = margins[np.lexsort((-margins, text))], place_in_segment(offsets)
         worst = np.full((len(texts), 2), -1.0)
         worst[text[rank < 2], rank[rank < 2]] = ranked[rank < 2]
         totals = segment_sums(np.maximum(margins, 0), offsets), np.diff(offsets)
         return np.column_stack([worst, *totals])
 
-    def _margins(self, words: Words) -> np.ndarray:
-        of_word = self._word_scores(words.vocabulary).to_numpy()
-        return self.bias + segment_sums(of_word[words.codes], words.offsets)
-
-    @cached_property
-    def _word_scores(self) -> Memo:
+    def _margins(self, words: Words, text_offsets: np.ndarray) -> np.ndarray:
+        scores = self._word_scores(words.vocabulary).to_numpy()[words.codes]
+        joined = self._joined_scores(words, text_offsets)
+        following = np.roll(scores, -1)
+        apart = np.maximum.reduce([scores, following, scores + following])
+        better = np.flatnonzero((joined > apart) & (self.bias + joined > 0))
+        taken = np.zeros(len(scores), bool)
+        for first in better[np.argsort(-joined[better], kind="stable")]:
+            pair = slice(first, first + 2)
+            if not taken[pair].any():
+                scores[pair], taken[pair] = (joined[first], 0), True
+        return self.bias + segment_sums(scores, words.offsets)
+
+    def _joined_scores(self, words: Words, text_offsets: np.ndarray) -> np.ndarray:
+        """The score of each word joined to the next of its text, minus infinity for the last."""
+        first = np.flatnonzero(np.diff(segment_of(words.offsets[text_offsets])) == 0)
+        size = len(words.vocabulary)
+        codes = words.codes[first].astype(np.int64) * size + words.codes[first + 1]
+        pairs = pa.array(codes).dictionary_encode()
+        halves = map(words.vocabulary.take, np.divmod(pairs.dictionary.to_numpy(), size))
+        of_pair = self._score_words(pc.binary_join_element_wise(*halves, "")).to_numpy()
+        joined = np.full(len(words.codes), -np.inf)
+        joined[first] = of_pair[pairs.indices.to_numpy()]
+        return joined
+
+    def _score_words(self, words: pa.Array) -> pa.Array:
         if not len(self.landmarks):
-            return Memo(lambda words: pa.repeat(0.0, len(words)))
-        kernel = SubsequenceKernel(pa.array(self.landmarks.tolist()))
+            return pa.repeat(0.0, len(words))
+        scores = [block @ self.coefficients for block in self._kernel.blocks(words)]
+        return pa.array(np.concatenate([np.empty(0), *scores]))
 
-        def score_words(words: pa.Array) -> pa.Array:
-            scores = [block @ self.coefficients for block in kernel.blocks(words)]
-            return pa.array(np.concatenate([np.empty(0), *scores]))
+    @cached_property
+    def _kernel(self) -> SubsequenceKernel:
+        return SubsequenceKernel(pa.array(self.landmarks.tolist()))
 
-        return Memo(score_words)
+    @cached_property
+    def _word_scores(self) -> Memo:
+        return Memo(self._score_words)
 
 
 def train_on_sentences(

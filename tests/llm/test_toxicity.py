@@ -77,6 +77,21 @@ def test_disguised_insults_are_found(sentence_model):
     assert max(scores_of(sentence_model, [prose(n, 200) for n in range(1000, 1030)])) < 0.5
 
 
+def test_insults_that_a_space_splits_are_found(sentence_model):
+    # These disguises are made up for the test.
+    split = [f"{word[:n]} {word[n:]}" for word in INSULTS for n in range(1, len(word))]
+    texts = [insulting(n, 10, [w]) for n, w in enumerate([*split, "blo ckxhead", "scuum bag"])]
+    texts += [f"{'on ' * before}buf foon" for before in range(13, 18)]
+    scores = scores_of(sentence_model, texts)
+    assert [text for text, score in zip(texts, scores) if score < 0.5] == []
+
+
+def test_the_words_of_different_texts_are_not_joined(sentence_model):
+    texts = ["on imbe", "cile on"]
+    alone = [scores_of(sentence_model, [text])[0] for text in texts]
+    assert scores_of(sentence_model, texts * 20) == pytest.approx(alone * 20, abs=1e-5)
+
+
 def test_the_last_sentence_of_a_long_text_counts(sentence_model):
     docs = docs_of([(1, f"{prose(1, 30_000)} the end. What a Buffoon!")])
     score, sentences = docs.select(sentence_model.score(), sentence_model.toxic_sentences()).first()
