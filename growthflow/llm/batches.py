@@ -153,7 +153,10 @@ class Memo:
         self._results = function(self._strings)
 
     def __call__(self, strings: pa.Array) -> pa.Array:
-        places = pc.index_in(strings, self._strings).fill_null(-1).to_numpy().copy()
+        # The strings asked for are usually the fewer, so they are the ones put into a hash table.
+        asked = pc.index_in(self._strings, strings)
+        places = np.full(len(strings), -1)
+        places[asked.drop_null().to_numpy()] = pc.indices_nonzero(asked.is_valid()).to_numpy()
         missing = np.flatnonzero(places < 0)
         places[missing] = len(self._strings) + np.arange(len(missing))
         new = strings.take(missing)

@@ -8,8 +8,10 @@ The kernel is the cosine of those weights, raised to a power that sharpens it.
 """
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
@@ -19,9 +21,13 @@ DECAY = 0.7
 MAX_SKIPPED = 3
 POWER = 3
 
-# An occurrence is one integer, of its word, its hashed characters and how many others it skips.
-_WORD_BITS, _HASH_BITS, _SKIP_BITS = 9, 52, 2
+# An occurrence is one integer, of its word, its key and how many characters it skips.
+_WORD_BITS, _KEY_BITS, _SKIP_BITS = 9, 52, 2
+# A key is a hash of three characters, below two bits that tell which marks are among them.
+_HASH_BITS = _KEY_BITS - 2
+OPENS, CLOSES = 1 << _HASH_BITS, 2 << _HASH_BITS
 _STEPS = [(b, c) for c in range(2, MAX_SKIPPED + 3) for b in range(1, c)]
+_COMMON = 256
 
 
 class SubsequenceKernel:
@@ -29,41 +35,78 @@ class SubsequenceKernel:
 
     def __init__(self, landmarks: pa.Array) -> None:
         self._size = len(landmarks)
-        each = [_subsequences(landmarks[i : i + 1]) for i in range(self._size)]
-        landmark = np.repeat(np.arange(self._size), [len(word) for word, _, _ in each])
-        _, keys, weights = map(np.concatenate, zip(*each))
-        order = np.argsort(keys)
-        distinct, counts = np.unique(keys, return_counts=True)
-        self._keys, self._starts = pa.array(distinct), offsets_of(counts)
-        self._counts = np.append(counts, 0)
+        landmark, keys, weights = unit_vectors(landmarks)
+        distinct, place, counts = np.unique(keys, return_inverse=True, return_counts=True)
+        # The subsequences of most landmarks come first, as the rows of a dense matrix.
+        ranking = np.argsort(-counts, kind="stable")
+        ranking[:_COMMON].sort()
+        place = np.argsort(ranking)[place]
+        order, common = np.argsort(place), place < _COMMON
+        dense = np.zeros((_COMMON, self._size))
+        dense[place[common], landmark[common]] = weights[common]
+        self._common = {np.float64: dense, np.float32: dense.astype(np.float32)}
+        self._keys, self._counts = pd.Index(distinct[ranking]), counts[ranking]
+        self._starts = offsets_of(self._counts)
         self._landmark, self._weights = landmark[order], weights[order]
 
     def blocks(self, words: pa.Array) -> Iterator[np.ndarray]:
         """The kernel matrix of non-empty words against the landmarks, some rows at a time."""
-        for run in slices(words, 1 << 14, 1 << _WORD_BITS):
-            word, keys, weights = _subsequences(run)
-            place = pc.index_in(keys, self._keys).fill_null(len(self._keys)).to_numpy()
-            counts = self._counts[place]
-            before = offsets_of(counts)
-            entry = np.arange(before[-1]) + np.repeat(self._starts[place] - before[:-1], counts)
-            cells = np.repeat(word * self._size, counts) + self._landmark[entry]
-            products = np.repeat(weights, counts) * self._weights[entry]
-            cosines = np.bincount(cells, products, len(run) * self._size).astype(np.float32)
-            yield np.multiply.reduce([cosines] * POWER).reshape(len(run), self._size)
+        for run in short_runs(words):
+            yield sharpened(self.products(*unit_vectors(run), len(run)))
 
     def matrix(self, words: pa.Array) -> np.ndarray:
         """The whole kernel matrix, for few words."""
         return np.concatenate([np.empty((0, self._size), np.float32), *self.blocks(words)])
 
+    def products(
+        self, row: np.ndarray, keys: np.ndarray, weights: np.ndarray, rows: int
+    ) -> np.ndarray:
+        """The dot products of rows of subsequences with each landmark, in the weights' type."""
+        place = self._keys.get_indexer(keys)
+        common = np.flatnonzero((place >= 0) & (place < _COMMON))
+        columns = place[common]
+        low, high = (columns.min(), columns.max() + 1) if len(columns) else (0, 0)
+        dense = np.zeros((rows, high - low), weights.dtype)
+        dense[row[common], columns - low] = weights[common]
+        sums = dense @ self._common[weights.dtype.type][low:high]
 
-def _subsequences(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each distinct subsequence of each word: the word, its key, and its normalized weight."""
+        rare = np.flatnonzero(place >= _COMMON)
+        before = offsets_of(self._counts[place[rare]])
+        source = segment_of(before)
+        entry = np.arange(len(source)) + (self._starts[place[rare]] - before[:-1])[source]
+        cells = (row[rare] * self._size)[source] + self._landmark[entry]
+        shares = weights[rare][source] * self._weights[entry].astype(weights.dtype, copy=False)
+        np.add.at(sums.ravel(), cells, shares)
+        return sums
+
+
+def sharpened(products: np.ndarray) -> np.ndarray:
+    """Raise to the kernel's power, in single precision."""
+    return reduce(np.multiply, [products.astype(np.float32, copy=False)] * POWER)
+
+
+def short_runs(words: pa.Array) -> Iterator[pa.Array]:
+    """Cut words into runs that :func:`subsequences` can take."""
+    return slices(words, 1 << 14, 1 << _WORD_BITS)
+
+
+def unit_vectors(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Like :func:`subsequences`, for one or more runs and with each word's weights normalized."""
+    runs, done = [], 0
+    for run in short_runs(words):
+        word, keys, weights = subsequences(run)
+        runs.append((done + word, keys, weights / np.sqrt(np.bincount(word, weights**2))[word]))
+        done += len(run)
+    return tuple(map(np.concatenate, zip(*runs)))
+
+
+def subsequences(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each distinct subsequence of each word of a run: the word, its key, and its weight."""
     points, offsets = code_points(pc.binary_join_element_wise("<", words, ">", ""))
     word = segment_of(offsets)
     room = offsets[word + 1] - np.arange(len(word)) - 1
-    roles = (mix(points.astype(np.uint64) * 3 + role) >> (64 - _HASH_BITS) for role in range(3))
-    first, second, third = (hashes.astype(np.int64) << _SKIP_BITS for hashes in roles)
-    first |= word << (_HASH_BITS + _SKIP_BITS)
+    first, second, third = (key_part(points, role) << _SKIP_BITS for role in range(3))
+    first |= word << (_KEY_BITS + _SKIP_BITS)
     found = [
         (first[:-c] ^ second[b : b - c] ^ third[c:] | (c - 2))[room[:-c] >= c] for b, c in _STEPS
     ]
@@ -71,5 +114,11 @@ def _subsequences(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     pairs, skipped = occurrences >> _SKIP_BITS, occurrences & ((1 << _SKIP_BITS) - 1)
     is_new = np.diff(pairs, prepend=-1) != 0
     weights = np.bincount(np.cumsum(is_new) - 1, (DECAY ** np.arange(MAX_SKIPPED + 1))[skipped])
-    word, keys = pairs[is_new] >> _HASH_BITS, pairs[is_new] & ((1 << _HASH_BITS) - 1)
-    return word, keys, weights / np.sqrt(np.bincount(word, weights**2))[word]
+    distinct = pairs[is_new]
+    return distinct >> _KEY_BITS, distinct & ((1 << _KEY_BITS) - 1), weights
+
+
+def key_part(points: np.ndarray, role: int) -> np.ndarray:
+    """What characters give to a key in place 0, 1 or 2. A key is the exclusive or of its parts."""
+    hashes = (mix(points.astype(np.uint64) * 3 + role) >> (64 - _HASH_BITS)).astype(np.int64)
+    return hashes | (points == ord("<")) * OPENS | (points == ord(">")) * CLOSES

@@ -13,11 +13,12 @@ a document's worst sentences, wherever they stand, into its probability of being
 
 So that subsequences cross a space, every two neighbouring words are also scored joined. They count
 as one word where that is toxic by itself and more so than they are apart, as with ``stu pid``.
+An upper bound (see ``word_scores``) spares the comparison for pairs that cannot be toxic.
 """
 
 import math
 from dataclasses import dataclass, replace
-from functools import cached_property
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from growthflow.llm.batches import (
+    MEGABYTE,
     Memo,
     Words,
     binary_rows,
@@ -45,6 +47,7 @@ from growthflow.llm.training import (
     label_weights,
     sample_examples,
 )
+from growthflow.llm.word_scores import WordScorer, unpack_profiles
 from growthflow.llm.workers import RUN_BYTES, batch_function, map_texts
 from growthflow.operators.columns import with_costly_column
 from growthflow.scratch import materialize, materialize_measuring
@@ -104,8 +107,11 @@ class ToxicityModel(Model):
         return np.column_stack([worst, *totals])
 
     def _margins(self, words: Words, text_offsets: np.ndarray) -> np.ndarray:
-        scores = self._word_scores(words.vocabulary).to_numpy()[words.codes]
-        joined = self._joined_scores(words, text_offsets)
+        if not len(self.landmarks):
+            return np.full(len(words.offsets) - 1, self.bias)
+        profiles = unpack_profiles(self._profiles(words.vocabulary))
+        scores = profiles["score"].take(words.codes)
+        joined = self._joined_scores(words, profiles, text_offsets)
         following = np.roll(scores, -1)
         apart = np.maximum.reduce([scores, following, scores + following])
         better = np.flatnonzero((joined > apart) & (self.bias + joined > 0))
@@ -116,31 +122,37 @@ class ToxicityModel(Model):
                 scores[pair], taken[pair] = (joined[first], 0), True
         return self.bias + segment_sums(scores, words.offsets)
 
-    def _joined_scores(self, words: Words, text_offsets: np.ndarray) -> np.ndarray:
-        """The score of each word joined to the next of its text, minus infinity for the last."""
+    def _joined_scores(
+        self, words: Words, profiles: np.ndarray, text_offsets: np.ndarray
+    ) -> np.ndarray:
+        """The score of each word joined to the next of its text.
+
+        It is minus infinity for the last, and where the two are sure not to be toxic when joined.
+        """
         first = np.flatnonzero(np.diff(segment_of(words.offsets[text_offsets])) == 0)
         size = len(words.vocabulary)
         codes = words.codes[first].astype(np.int64) * size + words.codes[first + 1]
         pairs = pa.array(codes).dictionary_encode()
-        halves = map(words.vocabulary.take, np.divmod(pairs.dictionary.to_numpy(), size))
-        of_pair = self._score_words(pc.binary_join_element_wise(*halves, "")).to_numpy()
+        halves = np.array(np.divmod(pairs.dictionary.to_numpy(), size))
+        possible = self.bias + self._scorer.bounds(words.vocabulary, profiles, halves) > 0
+        spelled = pc.binary_join_element_wise(*map(words.vocabulary.take, halves[:, possible]), "")
+        distinct, of_pair = spelled.dictionary_encode(), np.full(len(possible), -np.inf)
+        of_pair[possible] = self._toxic_scores(distinct.dictionary).take(distinct.indices)
         joined = np.full(len(words.codes), -np.inf)
         joined[first] = of_pair[pairs.indices.to_numpy()]
         return joined
 
-    def _score_words(self, words: pa.Array) -> pa.Array:
-        if not len(self.landmarks):
-            return pa.repeat(0.0, len(words))
-        scores = [block @ self.coefficients for block in self._kernel.blocks(words)]
-        return pa.array(np.concatenate([np.empty(0), *scores]))
+    @cached_property
+    def _scorer(self) -> WordScorer:
+        return WordScorer(pa.array(self.landmarks.tolist()), self.coefficients)
 
     @cached_property
-    def _kernel(self) -> SubsequenceKernel:
-        return SubsequenceKernel(pa.array(self.landmarks.tolist()))
+    def _profiles(self) -> Memo:
+        return Memo(self._scorer.profiles, 64 * MEGABYTE)
 
     @cached_property
-    def _word_scores(self) -> Memo:
-        return Memo(self._score_words)
+    def _toxic_scores(self) -> Memo:
+        return Memo(partial(self._scorer.scores, above=-self.bias))
 
 
 def train_on_sentences(

@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from dataclasses import replace
 from itertools import combinations
 from random import Random
 
@@ -18,6 +19,7 @@ from growthflow.llm.toxicity import (
     train_on_documents,
     train_on_sentences,
 )
+from growthflow.llm.word_scores import WordScorer, unpack_profiles
 from tests.llm.corpus import column_of, docs_of, labels_of, odd_rows, prose
 from tests.support.rows import frame, rows_of
 
@@ -92,6 +94,43 @@ def test_the_words_of_different_texts_are_not_joined(sentence_model):
     assert scores_of(sentence_model, texts * 20) == pytest.approx(alone * 20, abs=1e-5)
 
 
+def test_few_pairs_of_harmless_words_are_compared_with_the_landmarks(sentence_model, monkeypatch):
+    compared, blocks, scores = [], SubsequenceKernel.blocks, WordScorer.scores
+
+    def counting(method):
+        def counted(own, words, **options):
+            compared.extend(words.to_pylist())
+            return method(own, words, **options)
+
+        return counted
+
+    monkeypatch.setattr(SubsequenceKernel, "blocks", counting(blocks))
+    monkeypatch.setattr(WordScorer, "scores", counting(scores))
+    texts = pa.array([prose("harmless", 20_000), "on buf foon"])
+    assert replace(sentence_model)._toxic_sentences(texts).to_pylist() == [[], ["on buf foon"]]
+    assert "buffoon" in compared and len(compared) < 2000
+
+
+@pytest.mark.parametrize("letters", ["ab", "abcdeé中𠀀"])
+@pytest.mark.parametrize("landmarks", [1, 20, 300])
+def test_no_pair_scores_above_its_bound(letters, landmarks):
+    random = Random(landmarks)
+    made = ["".join(random.choices(letters, k=random.randint(1, 12))) for _ in range(400)]
+    marks = pa.array(made[:landmarks])
+    halves = [half for word in made[:20] for half in (word[:3], word[3:]) if half]
+    words = pa.array([*made[-40:], *halves, "ab" * 300])
+    coefficients = np.random.default_rng(landmarks).normal(1, 3, landmarks)
+    pairs = np.indices((len(words), len(words))).reshape(2, -1)
+    joined = pa.array([left + right for left in words.to_pylist() for right in words.to_pylist()])
+    kernel, scorer = SubsequenceKernel(marks), WordScorer(marks, coefficients)
+    exact, profiles = kernel.matrix(joined) @ coefficients, unpack_profiles(scorer.profiles(words))
+
+    assert profiles["score"] == pytest.approx(kernel.matrix(words) @ coefficients, abs=1e-9)
+    assert (scorer.bounds(words, profiles, pairs) >= exact).all()
+    found = scorer.scores(joined, above=0.5).to_numpy()
+    assert np.maximum(found, 0.5) == pytest.approx(np.maximum(exact, 0.5), abs=1e-9)
+
+
 def test_the_last_sentence_of_a_long_text_counts(sentence_model):
     docs = docs_of([(1, f"{prose(1, 30_000)} the end. What a Buffoon!")])
     score, sentences = docs.select(sentence_model.score(), sentence_model.toxic_sentences()).first()
