@@ -7,8 +7,10 @@ file system that Spark reaches will do.
 
 import gzip
 import io
+import math
 import re
 from collections.abc import Iterator, Mapping
+from functools import reduce
 from itertools import groupby
 from operator import itemgetter
 from string import ascii_uppercase, digits
@@ -27,13 +29,14 @@ _RECORD_END = b"\r\n\r\n"
 _VERSION = re.compile(rb"WARC/\d+\.\d+\r?\n")
 _LENGTH = re.compile(rb"^content-length[ \t]*:[ \t]*(\d{1,18})\s*$", re.IGNORECASE | re.MULTILINE)
 _FRAMED_COLUMNS = ("file", "head", "block", "problem")
+_PLAIN_SUFFIXES = (".warc", ".warc.wat", ".warc.wet")
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
     """Read the ``.warc.gz`` and ``.warc`` files at a path; each is one task's work.
 
-    A compressed file is streamed, whether it is compressed as a whole or record by record. An
-    uncompressed one is held in memory. Records are framed by their stated length, so a block may
+    Every file is streamed, whether it is compressed as a whole, record by record or not at all,
+    so memory does not depend on its size. Records are framed by their stated length, so a block may
     hold any bytes, even another archive. Nothing is skipped in silence: ``problem`` is ``unframed``
     for bytes outside any record, ``no_length`` or ``truncated`` for a damaged one, and else null.
 
@@ -41,11 +44,9 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
         ``file``, ``version``, ``headers``, ``block`` and ``problem``.
     """
     prepare_workers(spark)
-    file = F.col("_metadata.file_path").alias("file")
-    streamed = spark.read.text(path, lineSep=_RECORD_END.decode(), pathGlobFilter="*.warc*.gz")
-    whole = spark.read.load(path, "binaryFile", pathGlobFilter="*.warc{,.wat,.wet}")
-    restored = F.concat(F.col("value").cast("binary"), F.lit(_RECORD_END))
-    pieces = whole.select(file, "content").union(streamed.select(file, restored))
+    plain = [_pieces(spark, path, f"*{end}", _unsplit(spark, end)) for end in _PLAIN_SUFFIXES]
+    compressed = _pieces(spark, path, "*.warc*.gz", {}).withColumn("size", F.lit(-1))
+    pieces = reduce(lambda rows, more: rows.union(more), [*plain, compressed])
     schema = "file string, head string, block binary, problem string"
     return pieces.mapInArrow(_frame_files, schema).select(
         "file",
@@ -127,6 +128,27 @@ def record_id(*names: Column) -> Column:
     return F.regexp_replace(F.sha1(F.concat_ws(" ", *names)), layout, "<urn:uuid:$1-$2-5$3-8$4-$5>")
 
 
+def _pieces(spark: SparkSession, path: str, pattern: str, options: Mapping[str, str]) -> DataFrame:
+    """Files cut after every empty line, with their ``size``. The last piece always ends in one."""
+    reader = spark.read.options(**options)
+    return reader.text(path, lineSep=_RECORD_END.decode(), pathGlobFilter=pattern).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_size").alias("size"),
+        F.concat(F.col("value").cast("binary"), F.lit(_RECORD_END)).alias("piece"),
+    )
+
+
+def _unsplit(spark: SparkSession, suffix: str) -> dict[str, str]:
+    """Options that keep an uncompressed file in one task, by a codec that changes nothing.
+
+    A task that began in the middle of a file could not tell a record from one inside a block.
+    """
+    codec = "org.apache.hadoop.io.compress.PassthroughCodec"
+    # The codec is asked for the name of its option, which differs in Hadoop's shaded client.
+    option = getattr(spark.sparkContext._jvm, codec).OPT_EXTENSION
+    return {"io.compression.codecs": codec, option: suffix}
+
+
 def _one_line(value: Column) -> Column:
     return F.regexp_replace(value.cast("string"), r"[\r\n]+", " ")
 
@@ -144,10 +166,10 @@ def _gzip_members(records: pa.Array) -> pa.Array:
 def _frame_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Turn the pieces of files, which arrive in their order, into records."""
     columns = [(c, pa.binary() if c == "block" else pa.string()) for c in _FRAMED_COLUMNS]
-    pieces = ((file.as_py(), data) for batch in batches for file, data in zip(*batch.columns))
+    pieces = (row for batch in batches for row in zip(*map(python_values, batch.columns)))
     rows, size = [], 0
-    for file, of_file in groupby(pieces, itemgetter(0)):
-        stream = io.BufferedReader(_Joined(data.as_buffer() for _, data in of_file))
+    for (file, file_size), of_file in groupby(pieces, itemgetter(0, 1)):
+        stream = io.BufferedReader(_Joined(map(itemgetter(2), of_file), int(file_size)))
         for head, block, problem in _frame(stream):
             rows.append((file, head.decode("utf-8", "replace"), block, problem))
             size += len(head) + len(block)
@@ -192,17 +214,20 @@ def _read_record(first_line: bytes, stream: io.BufferedReader) -> tuple[bytes, b
 
 
 class _Joined(io.RawIOBase):
-    """Consecutive buffers as one stream."""
+    """Consecutive pieces as one stream, which ends after ``size`` bytes unless that is negative."""
 
-    def __init__(self, buffers: Iterator[pa.Buffer]) -> None:
-        self._buffers, self._current = buffers, pa.BufferReader(b"")
+    def __init__(self, pieces: Iterator[bytes], size: int) -> None:
+        self._pieces, self._current = pieces, io.BytesIO()
+        self._left = size if size >= 0 else math.inf
 
     def readable(self) -> bool:
         return True
 
     def readinto(self, target: memoryview) -> int:
         while not (size := self._current.readinto(target)):
-            if (buffer := next(self._buffers, None)) is None:
+            if (piece := next(self._pieces, None)) is None:
                 break
-            self._current = pa.BufferReader(buffer)
+            self._current = io.BytesIO(piece)
+        size = min(size, self._left)
+        self._left -= size
         return size

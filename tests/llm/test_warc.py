@@ -10,7 +10,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from growthflow.llm import http_payload
+from growthflow.llm import http_payload, warc
 from growthflow.llm.derivatives import derive_records
 from growthflow.llm.http_payload import read_response
 from growthflow.llm.warc import header, new_record, read_warc, write_warc
@@ -58,6 +58,39 @@ def test_any_bytes_are_read_back(read, name):
     assert rows_of(found, "version", "block", "problem") == expected
 
 
+@pytest.fixture
+def small_splits(spark):
+    setting = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "1m")
+    yield
+    spark.conf.set(setting, before)
+
+
+@pytest.mark.parametrize("name", ["crawl.warc", "crawl.warc.wat", "crawl.warc.wet"])
+def test_an_uncompressed_file_is_streamed(read, small_splits, monkeypatch, name):
+    frame_files = warc._frame_files
+
+    def small(batch):
+        if batch.nbytes > 4 << 20:
+            raise ValueError(f"A worker was sent {batch.nbytes} bytes at once.")
+        return batch
+
+    monkeypatch.setattr(warc, "_frame_files", lambda batches: frame_files(map(small, batches)))
+    blocks = [record(Random(n).randbytes(10_000)) * 4 for n in range(300)]
+    found = read(b"".join(map(record, blocks)), name).select(F.sha1("block"), "problem")
+    assert rows_of(found) == sorted((hashlib.sha1(block).hexdigest(), None) for block in blocks)
+
+
+def test_each_uncompressed_file_ends_where_it_was_cut(spark, tmp_path):
+    for cut in range(7):
+        data = record(b"%d body" % cut)
+        (tmp_path / f"{cut}.warc").write_bytes(data[: len(data) - cut])
+    blocks = [b"1 body", b"2 body", b"3 body", b"4 body", b"5 bod", b"6 bo"]
+    expected = [(b"0 body", None), *[(block, "truncated") for block in blocks]]
+    assert rows_of(read_warc(spark, str(tmp_path)), "block", "problem") == expected
+
+
 @pytest.mark.parametrize("compress", [False, True])
 def test_what_was_read_is_written_byte_for_byte(read, tmp_path, compress):
     blocks = [*awkward_blocks(), bytes(17 << 20), b"last"]
