benchmark_overlap: spend less CPU on each word of the scan

Symptom: Searching documents for benchmark passages took 271 CPU seconds per GB, although it shuffles almost nothing.
Evidence: On 0.51 GB, the stage that turns texts into shingle hashes took 125 of 135 JVM CPU seconds. It matched words with a slow negated character class and hashed them in an interpreted lambda.
Fix: Match the same words with a positive class and hash each shingle after exploding its position, so the whole scan runs as generated code.
Effect: at 0.6 GB of input CPU 434 -> 301 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.23 -> 1.23 GB, longest task 24 -> 15 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 2532 -> 1350 s, shuffle 0.17 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 12.32 -> 12.32 GB, longest task 104 -> 37 s, peak JVM execution memory of a task 172 -> 172 MB; with hot keys, at 0.6 GB of input CPU 267 -> 223 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 17 -> 10 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -28,7 +28,8 @@ from growthflow.llm.text import (
 from growthflow.operators.joins import join_lookup
 from growthflow.scratch import materialize
 
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# In Java, Alnum is ASCII only. This matches several times faster than a negated list of ranges.
+_WORD = r"[\p{Alnum}\P{ASCII}]+"
 
 # The filter has this many cells of 64 bits. It passes one shingle in a hundred by mistake once the
 # benchmark has five million; that costs time, but changes no result.
@@ -114,40 +115,34 @@ def _windows(benchmark: DataFrame, size: int) -> DataFrame:
     return windows.groupBy("window").agg(F.collect_set("item_id").alias("item_ids"))
 
 
-def _shingle_hashes(words: Column, size: Column) -> Column:
-    starts = first_integers(F.size(words) - size + 1)
-    return F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, size)))
+def _shingle_hashes(rows: DataFrame) -> DataFrame:
+    """Turn ``words`` into a row for each ``shingle`` of that ``size``, with its ``position``.
+
+    Too few words give one row in which both are null. Hashing after the explode runs as generated
+    code, which the function of a ``transform`` does not. That code also passes the words on
+    without copying them, so they must be dropped here, before any shuffle or write.
+    """
+    starts = first_integers(F.size("words") - F.col("size") + 1)
+    placed = rows.select("*", F.posexplode_outer(starts).alias("position", "start"))
+    shingle = F.when(F.col("start").isNotNull(), F.xxhash64(F.slice("words", "start", "size")))
+    return placed.withColumn("shingle", shingle).drop("words", "start")
 
 
 def _shingles_of_windows(windows: DataFrame, size: int) -> DataFrame:
     """Every ``shingle`` of every window with its ``offset``; a short window is its own shingle."""
-    sized = windows.select("window", F.size(F.split("window", " ")).alias("length"))
-    sized = sized.withColumn("size", F.least("length", F.lit(size)))
-    hashes = let(F.split("window", " "), lambda words: _shingle_hashes(words, F.col("size")))
-    return sized.select("*", F.posexplode(hashes).alias("offset", "shingle"))
+    words = F.split("window", " ")
+    worded = windows.select("window", words.alias("words"), F.size(words).alias("length"))
+    sized = worded.withColumn("size", F.least("length", F.lit(size)))
+    return _shingle_hashes(sized).withColumnRenamed("position", "offset")
 
 
 def _scan(docs: DataFrame, shingles: DataFrame) -> DataFrame:
     """Each ``position`` of a shingle that may be ``known``, and the row that ``opens`` a text."""
     sizes = sorted(shingles.agg(F.collect_set("size")).first()[0]) or [1]
-
-    def by_size(words: Column) -> Column:
-        return F.array(
-            *[
-                F.struct(
-                    F.size(words).alias("n_words"),
-                    F.lit(size).alias("size"),
-                    _shingle_hashes(words, F.lit(size)).alias("hashes"),
-                )
-                for size in sizes
-            ]
-        )
-
-    hashed = docs.select(_document(), "text").select("document", F.inline(let(_words(), by_size)))
-    exploded = hashed.select(
-        "document", "n_words", "size", F.posexplode_outer("hashes").alias("position", "shingle")
-    )
-    marked = _with_known(exploded, shingles)
+    worded = docs.select(_document(), _words().alias("words"))
+    counted = worded.withColumn("n_words", F.size("words"))
+    sized = counted.withColumn("size", F.explode(F.lit(sizes)))
+    marked = _with_known(_shingle_hashes(sized), shingles)
     opens = (F.col("size") == sizes[0]) & (F.coalesce("position", F.lit(0)) == 0)
     return marked.withColumn("opens", opens).where(F.col("known") | F.col("opens")).drop("size")
 

@@ -5,9 +5,10 @@ from random import Random
 
 import pytest
 
-from growthflow.llm import queries
+from growthflow.llm import decontamination, queries
 from growthflow.llm.decontamination import drop_contaminated, find_contamination
 from growthflow.operators import joins
+from growthflow.scratch import materialize
 from tests.llm.corpus import docs_of, odd_rows, prose, run_sql
 from tests.support.comparisons import assert_same_table
 from tests.support.rows import frame, in_any_order, rows_of
@@ -70,6 +71,34 @@ def test_a_twentieth_of_the_words_contaminates_even_at_the_very_end():
     assert spans == [([(0, 13)],), ([(247, 260)],), ([(248, 261)],)]
 
 
+def test_only_ascii_characters_other_than_letters_and_digits_part_words():
+    points = [*range(0x180), 0x2003, 0x212A, 0xFFFD, 0xFFFF, 0x1F600, 0x10FFFF]
+    rows, items = [(point, f"A{chr(point)}b") for point in points], [(1, "a b"), (2, "akb")]
+    found = find_contamination(docs_of(rows), items_of(items))
+    assert rows_of(found, *REPORTED) == in_any_order(brute_force(rows, items, 13))
+
+
+def test_null_short_and_repeated_rows_are_reported_once_under_shingles_of_every_size():
+    items = [(1, "a"), (2, "b c"), (3, "c d e"), (4, "d e f g h")]
+    rows = [(1, None), (1, ""), (2, "..."), (None, "b c"), (None, "b"), *[(3, "c d e f g h")] * 2]
+    found = find_contamination(docs_of(rows), items_of(items))
+    assert rows_of(found, *REPORTED) == in_any_order(brute_force(rows, items, 13))
+
+
+def test_texts_are_split_once_and_hashed_in_one_stage_of_generated_code(capsys):
+    windows = materialize(frame("window string", [("a b",), ("a b c d e",)]))
+    docs = materialize(docs_of([(1, "a b c d e f")]))
+    scanned = decontamination._scan(docs, decontamination._shingles_of_windows(windows, 4))
+    scanned.collect()
+    scanned.explain()
+    plan = capsys.readouterr().out.partition("== Initial Plan ==")[0]
+
+    assert plan.count("regexp_extract_all") == 1
+    assert "lambdafunction" not in plan
+    steps = plan[plan.index("BroadcastHashJoin") : plan.index("ColumnarToRow")].splitlines()[1:]
+    assert len({re.search(r"\*\(\d+\)", step)[0] for step in steps}) == 1
+
+
 def test_empty_tables():
     assert rows_of(drop_contaminated(docs_of([]), items_of([(1, "a")]))) == []
     found = find_contamination(docs_of([(1, "a b")]), items_of([]))
