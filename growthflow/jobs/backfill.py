@@ -20,8 +20,9 @@ def backfill(
     """Add a placeholder event for each valid history row and quarantine the other rows.
 
     A row always gets the same event id, so a rerun adds only what an interrupted load left out.
+    The history is parsed only once.
     """
-    prepared = prepare_placeholders(history, warehouse, repo_name, report)
+    prepared = prepare_placeholders(materialize(history), warehouse, repo_name, report)
     insert_placeholders(prepared, warehouse, report)
 
 
@@ -31,10 +32,9 @@ def prepare_placeholders(
     repo_name: str = HISTORY_REPO,
     report: Reporter = log_report,
 ) -> Probe:
-    """The first half of a backfill, which parses the history once and needs no event table."""
-    rows = materialize(history)
-    quarantine_history(rows, warehouse, report)
-    return Probe.materializing(placeholder_events(rows, repo_name), EVENTS.key)
+    """The first half of a backfill, which reads a stored history twice and needs no event table."""
+    quarantine_history(history, warehouse, report)
+    return Probe.materializing(placeholder_events(history, repo_name), EVENTS.key)
 
 
 def insert_placeholders(
@@ -43,5 +43,4 @@ def insert_placeholders(
     """The second half, which adds the placeholders that the event table lacks."""
     events = warehouse.table(EVENTS)
     written = events.append(prepared.misses(events.keys()))
-    total = events.read().count()
-    report("backfill", {"prepared": prepared.count, "written": written, "total": total})
+    report("backfill", {"prepared": prepared.count, "written": written, "total": events.count()})

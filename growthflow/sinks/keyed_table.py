@@ -42,6 +42,10 @@ class KeyedTable(ABC):
         """The stored keys, each once, for lookups."""
         return self.read().select(*self.spec.key)
 
+    def count(self) -> int:
+        """The number of rows that the table holds now."""
+        return self.read().count()
+
     def append(self, rows: DataFrame) -> int:
         """Add rows without looking at the stored keys and return their number."""
         return self._write(rows.select(*map(self._stored_value, self.spec.columns)))

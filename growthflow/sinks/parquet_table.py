@@ -80,6 +80,16 @@ class ParquetTable(KeyedTable):
         stored = self._read_fixed(lists), self.written_after(commit)
         return DataFrame.union(*[rows.select(*self.spec.key) for rows in stored])
 
+    def count(self) -> int:
+        """Unless rows can be replaced, the files' footers give the number without a scan."""
+        if self.spec.revisable:
+            return super().count()
+        commit, parts = self._start()
+        merged, single = self._commit_paths(commit, self.last_commit())
+        reader = _counting_session(self.spark).read.schema(self.spec.ddl)
+        stored = [paths for paths in (parts.values(), merged + single) if paths]
+        return sum(reader.parquet(*paths).count() for paths in stored)
+
     def read_with_commit(self) -> DataFrame:
         """The current rows, each with the number of the ``commit`` that wrote it."""
         return self._current(self.history())
@@ -206,8 +216,8 @@ class ParquetTable(KeyedTable):
             self._listed = {tuple(paths): rows.select(*self.spec.columns)}
         return self._listed[tuple(paths)]
 
-    def _read_commits(self, after: int, last: int) -> DataFrame:
-        """Read a range of commits from the longest merged runs that lie within it."""
+    def _commit_paths(self, after: int, last: int) -> tuple[list[str], list[str]]:
+        """The longest merged runs that lie within a range of commits, and its other commits."""
         merged, single = [], []
         while after < last:
             fitting = (n for n in MERGED_RUNS if after % n == 0 and after + n <= last)
@@ -216,6 +226,10 @@ class ParquetTable(KeyedTable):
             else:
                 single.append(f"{self.path}/{_partition(after + 1)}")
             after += length or 1
+        return merged, single
+
+    def _read_commits(self, after: int, last: int) -> DataFrame:
+        merged, single = self._commit_paths(after, last)
         rows = self._no_rows().withColumn("commit", F.lit(0))
         for paths, options in ((merged, {}), (single, {"basePath": self.path})):
             if paths:
@@ -268,6 +282,19 @@ def _tune_reading(spark: SparkSession) -> None:
         spark.conf.set(name, spark.conf.get(name, str(value)))
 
 
+def _counting_session(spark: SparkSession) -> SparkSession:
+    """A copy of a session that answers a count of Parquet files from their footers.
+
+    Only Spark's second-generation reader does that, and other reads are not to be switched to it.
+    """
+    session = spark.newSession()
+    changed = dict(spark.conf.getAll.items() - session.conf.getAll.items())
+    needed = {"spark.sql.sources.useV1SourceList": "", "spark.sql.parquet.aggregatePushdown": True}
+    for name, value in (changed | needed).items():
+        session.conf.set(name, value)
+    return session
+
+
 def _sortable(commit: int) -> str:
     return f"{commit:09d}"
 

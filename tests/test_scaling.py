@@ -4,16 +4,19 @@ import re
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from growthflow.jobs.refresh import refresh_all
 from growthflow.operators import joins, keys, messages
 from growthflow.plans import catalog
 from growthflow.schemas import EVENTS, MESSAGES
+from growthflow.sinks.warehouse import Warehouse
 from growthflow.sources.folder import read_table, table_path
 from growthflow.streaming.arrivals import KNOWN_MONTHS, start_arrivals
 from growthflow.streaming.runtime import await_all
 from growthflow.streaming.summary import USER_MONTHS, start_summary
-from tests.support.rows import frame, message
+from tests.support.rows import event, frame, message, write_data_folder
 
 COPIES = 200_000
 
@@ -64,6 +67,27 @@ def executed_plan(capsys):
     return run
 
 
+@pytest.fixture
+def actions(spark, monkeypatch):
+    """The plan of every count, collect and Parquet write from now on, by the kind of action."""
+    plans = {"count": [], "collect": [], "parquet": []}
+
+    def watch(owner, name):
+        action = getattr(owner, name)
+
+        def record(self, *args, **options):
+            rows = self._df if owner is DataFrameWriter else self
+            result = rows.groupBy().count() if name == "count" else rows
+            plans[name].append(result._jdf.queryExecution().optimizedPlan().toString())
+            return action(self, *args, **options)
+
+        monkeypatch.setattr(owner, name, record)
+
+    for name in plans:
+        watch(DataFrameWriter if name == "parquet" else type(spark.range(0)), name)
+    return plans
+
+
 def shuffled_rows(plan):
     return [float(rows) for rows in re.findall(r"ShuffleQueryStage.*rowCount=([\d.E+]+)", plan)]
 
@@ -83,6 +107,23 @@ def test_events_are_read_once_and_a_hot_key_shrinks_before_any_shuffle(
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan)
 
 
+def test_a_refresh_neither_copies_the_history_nor_scans_events_to_count_them(
+    spark, tmp_path, reports, actions
+):
+    data_dir = write_data_folder(
+        tmp_path / "data",
+        raw_events=[event("ann", "2025-08-01")],
+        history_rows=[("bob", "2025-07-01"), (None, None)] * 2,
+    )
+    warehouse = Warehouse.temporary(spark, data_dir, EVENTS)
+    refresh_all(data_dir, warehouse, str(tmp_path / "exports"), reports)
+
+    assert reports["backfill"] == [{"prepared": 1, "written": 1, "total": 2}]
+    assert reports.written("quarantined_history") == [2]
+    assert not any(plan.startswith("Relation [user_id") for plan in actions["parquet"])
+    assert ["RelationV2[count(*)" in plan for plan in actions["count"]] == [True, True]
+
+
 def test_copies_of_one_message_shrink_before_the_shuffle(spark, executed_plan):
     copies = spark.range(COPIES, numPartitions=4).toDF("msg_offset")
     decoded = messages.decode(copies.withColumn("value", F.lit(message("1"))))

@@ -54,6 +54,35 @@ def test_stored_rows_win_and_repeats_add_nothing(table):
     assert rows_of(table.read(), "id", "text") == [(1, "first"), (2, "second"), (3, "first")]
 
 
+def test_a_table_is_counted_before_and_after_its_first_rows(table):
+    assert table.count() == 0
+    table.sql_relation()
+    assert table.count() == 0
+    table.append(notes((1, "a"), (2, "b")))
+    assert table.count() == 2
+
+
+def test_a_count_takes_each_row_of_base_runs_and_copies_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(parquet_table, "MERGED_RUNS", (2,))
+    base, odd = str(tmp_path / "base"), [(None, None, None), *[(1, "twice", None)] * 2]
+    frame(NOTES.ddl, odd).write.partitionBy("text").parquet(base)
+    table = Warehouse(spark, str(tmp_path / "store"), {"notes": base}).parquet_table(NOTES)
+    settings = spark.conf.getAll
+    for n in range(4, 9):
+        table.append(notes((n, "a")))
+        if n == 7:
+            table.compact(lambda rows, path: rows.write.parquet(path))
+        assert table.count() == table.read().count() == n
+    assert spark.conf.getAll == settings
+
+
+def test_replaced_rows_are_not_counted(warehouse):
+    table = warehouse.parquet_table(DRAFTS)
+    for text in ("old", "revised"):
+        table.upsert(notes((1, text)))
+    assert table.count() == 1
+
+
 def test_rows_are_stamped_in_utc(table):
     table.append(notes((1, "a")))
     stamp = table.read().first().written_at.replace(tzinfo=timezone.utc)
