@@ -37,10 +37,17 @@ def archive_events(warehouse: Warehouse, cutoff: str, report: Reporter = log_rep
 
     def rewrite(rows: DataFrame, path: str) -> None:
         kept = write_by_month(rows.join(moved, "event_id", "left_anti"), path)
-        if not activity_of(rows).subtract(activity_of(kept)).isEmpty():
+        if not _lost_activity(rows, kept).isEmpty():
             raise CompactionError("Archiving would change the monthly growth summary.")
 
     if seen["events"]:
         warehouse.table(ARCHIVE).insert_absent(moved)
         events.compact(rewrite, month_part(), again=seen["months"])
-    report(ARCHIVE.name, {"moved": seen["events"], "kept": events.read().count()})
+    report(ARCHIVE.name, {"moved": seen["events"], "kept": events.count()})
+
+
+def _lost_activity(events: DataFrame, kept: DataFrame) -> DataFrame:
+    """The active user months of ``events`` that ``kept`` lacks, found in a single shuffle."""
+    before = events.withColumn("is_kept", F.lit(False))
+    after = kept.select(*events.columns).withColumn("is_kept", F.lit(True))
+    return activity_of(before.union(after), is_kept=F.bool_or("is_kept")).where(~F.col("is_kept"))

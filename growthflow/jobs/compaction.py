@@ -3,7 +3,7 @@
 import operator
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from growthflow.functions.times import month_start
@@ -46,9 +46,15 @@ def month_part() -> Column:
 def write_by_month(events: DataFrame, path: str) -> DataFrame:
     """Write events by month and login, verify the copy and return it."""
     by_month = events.withColumn("activity_month", month_start("event_created_at"))
-    by_month.orderBy(*_ORDER).write.partitionBy("activity_month").parquet(path)
+    has_null = reduce(operator.or_, [F.col(name).isNull() for name in EVENTS.columns])
+    seen, measures = Observation(), [F.count("*").alias("rows"), F.count_if(has_null).alias("bad")]
+    # The sort reads its input twice to choose its ranges, so the rows are measured after it.
+    ordered = by_month.orderBy(*_ORDER).observe(seen, *measures)
+    ordered.write.partitionBy("activity_month").parquet(path)
+    if incomplete := seen.get["bad"]:
+        raise CompactionError(f"{incomplete} events have a null column.")
     copy = events.sparkSession.read.schema(f"{EVENTS.ddl}, activity_month date").parquet(path)
-    _verify(copy, events.count())
+    _verify(copy, seen.get["rows"])
     return copy
 
 
@@ -87,10 +93,7 @@ def _verify_new_ids(table: ParquetTable) -> None:
 
 
 def _verify(copy: DataFrame, expected_rows: int) -> None:
-    """Only the ids are read: Parquet's statistics show which files could hold a null."""
-    has_null = reduce(operator.or_, [F.col(name).isNull() for name in EVENTS.columns])
-    if incomplete := copy.where(has_null).count():
-        raise CompactionError(f"{incomplete} events have a null column.")
+    """Read the ids back, to see that every row arrived and that no id is there twice."""
     rows, ids = copy.agg(F.count("*"), F.count_distinct("event_id")).first()
     if rows != expected_rows:
         raise CompactionError(f"{rows} events were written, but {expected_rows} were read.")

@@ -7,6 +7,7 @@ from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from growthflow.jobs import archive, compaction, quarantine, sketches, statuses
 from growthflow.jobs.backfill import backfill
@@ -128,6 +129,59 @@ def test_archiving_survives_an_interruption_and_is_done_once(warehouse, reports,
     assert rows_of(growth_summary(table.read())) == summary
 
 
+@pytest.mark.parametrize("rows", [[], [event("ann", "2024-01-05", kind="WatchEvent")]])
+def test_archiving_may_leave_no_events(spark, tmp_path, reports, rows):
+    warehouse = Warehouse.temporary(spark, write_data_folder(tmp_path, raw_events=rows), EVENTS)
+    archive.archive_events(warehouse, "2024-03-01", reports)
+    assert reports[archive.ARCHIVE.name] == [{"moved": len(rows), "kept": 0}]
+    assert rows_of(warehouse.table(EVENTS).read()) == []
+    assert rows_of(warehouse.table(archive.ARCHIVE).read()) == rows
+
+
+@pytest.mark.parametrize(
+    ("odd", "problem"),
+    [
+        # Made up to break the rules of the event table.
+        ([event("bob", "2024-04-01")] * 2, "1 events repeat"),
+        ([event("bob", "2024-02-01")] * 2, "1 events repeat"),
+        ([(None,) * 6, event("bob", "2024-02-01", repo=None)], "2 events have a null"),
+    ],
+)
+def test_archiving_refuses_to_keep_repeated_ids_and_nulls(spark, tmp_path, odd, problem):
+    rows = [event("ann", "2024-01-05"), event("ann", "2024-01-06"), *odd]
+    warehouse = Warehouse.temporary(spark, write_data_folder(tmp_path, raw_events=rows), EVENTS)
+    with pytest.raises(compaction.CompactionError, match=problem):
+        archive.archive_events(warehouse, "2024-03-01")
+    assert rows_of(warehouse.table(EVENTS).read()) == rows_of(events_of(*rows))
+
+
+def test_archiving_refuses_a_copy_that_lacks_an_active_month(warehouse, monkeypatch):
+    def lose_february(events, path):
+        return compaction.write_by_month(events.where("month(event_created_at) != 2"), path)
+
+    monkeypatch.setattr(archive, "write_by_month", lose_february)
+    table = warehouse.parquet_table(EVENTS)
+    table.append(active_in(ann="2024-01 2024-01 2024-02"))
+    with pytest.raises(compaction.CompactionError, match="growth summary"):
+        archive.archive_events(warehouse, "2024-03-01")
+    assert table.read().count() == 3
+
+
+def test_a_copy_that_lacks_rows_is_not_put_to_use(warehouse, monkeypatch):
+    write = DataFrameWriter.parquet
+
+    def write_and_lose_a_file(writer, path):
+        write(writer, path)
+        next(Path(path).rglob("*.parquet")).unlink()
+
+    table = warehouse.parquet_table(EVENTS)
+    table.append(active_in(ann="2024-01 2024-02"))
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_lose_a_file)
+    with pytest.raises(compaction.CompactionError, match="1 events were written, but 2"):
+        compaction.compact_events(warehouse)
+    assert table.read().count() == 2
+
+
 def test_a_copy_that_fails_its_checks_is_not_put_to_use(warehouse):
     table = warehouse.parquet_table(EVENTS)
     table.append(events_of(*[event(login, "2024-01-01", event_id="same") for login in "ab"]))

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from growthflow.jobs.archive import ARCHIVE, archive_events
 from growthflow.jobs.refresh import refresh_all
 from growthflow.operators import joins, keys, messages
 from growthflow.plans import catalog
@@ -69,8 +70,8 @@ def executed_plan(capsys):
 
 @pytest.fixture
 def actions(spark, monkeypatch):
-    """The plan of every count, collect and Parquet write from now on, by the kind of action."""
-    plans = {"count": [], "collect": [], "parquet": []}
+    """The plans that are run from now on, by the name of the action or writer that runs them."""
+    plans = {"count": [], "collect": [], "isEmpty": [], "parquet": []}
 
     def watch(owner, name):
         action = getattr(owner, name)
@@ -124,6 +125,16 @@ def test_a_refresh_neither_copies_the_history_nor_scans_events_to_count_them(
     assert ["RelationV2[count(*)" in plan for plan in actions["count"]] == [True, True]
 
 
+def test_archiving_does_not_repeat_its_joins_to_verify_them(spark, hot_folder, reports, actions):
+    archive_events(Warehouse.temporary(spark, hot_folder, EVENTS), "2024-02-01", reports)
+
+    assert reports[ARCHIVE.name] == [{"moved": COPIES // 2 - 1, "kept": COPIES // 2 + 1}]
+    assert sum("Join" in plan for plan in actions["parquet"]) == 2
+    checks = [*actions["collect"], *actions["isEmpty"]]
+    assert checks and not any("Join" in plan for plan in checks)
+    assert ["RelationV2[count(*)" in plan for plan in actions["count"]] == [True]
+
+
 def test_copies_of_one_message_shrink_before_the_shuffle(spark, executed_plan):
     copies = spark.range(COPIES, numPartitions=4).toDF("msg_offset")
     decoded = messages.decode(copies.withColumn("value", F.lit(message("1"))))
